@@ -8,4 +8,11 @@
 ``kernels``    the few NumPy routines that run inside Spark tasks.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Code that runs in a task travels with the task, so executors need no installation of Quotemill.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

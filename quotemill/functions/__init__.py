@@ -1 +1 @@
-"""Column expressions. They take column names and return a ``Column``."""
+"""Column expressions. They take column names, or SQL expressions, and return a ``Column``."""

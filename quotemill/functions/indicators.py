@@ -10,10 +10,23 @@ from pyspark.sql import functions as F
 from quotemill.functions.series import Series
 
 
+def is_full(value: str, series: Series, rows: int) -> Column:
+    """Whether each of the last ``rows`` rows holds a value."""
+    # Spark walks a sliding frame afresh for every row. Two running counts take one step each.
+    values = F.expr(f"count({value})")
+    return values.over(series.so_far) - values.over(series.before_last(rows)) == rows
+
+
 def rolling(aggregate: Callable[[str], Column], value: str, series: Series, rows: int) -> Column:
     """An aggregate over the last ``rows`` rows; null unless all of them hold a value."""
-    frame = series.trailing(rows)
-    return F.when(F.count(value).over(frame) == rows, aggregate(value).over(frame))
+    return F.when(is_full(value, series, rows), aggregate(value).over(series.trailing(rows)))
+
+
+def series_mean(value: str, series: Series) -> Column:
+    """The mean over the whole series. No value of a constant series ever lies above it."""
+    # A floating-point mean of equal values can fall just below them.
+    mean, lowest = F.expr(f"avg({value})"), F.expr(f"min({value})")
+    return F.greatest(mean.over(series.whole), lowest.over(series.whole))
 
 
 def gain(change: str) -> Column:
@@ -26,12 +39,11 @@ def loss(change: str) -> Column:
     return F.expr(f"CASE WHEN {change} < 0 THEN -({change}) ELSE 0D END")
 
 
-def relative_strength(mean_gain: str, mean_loss: str) -> Column:
+def relative_strength(gains: str, losses: str) -> Column:
     """The gains' share of all movement, from 0 to 100; null if the price did not move."""
     return F.expr(
-        f"""CASE WHEN {mean_loss} > 0
-                 THEN least(100 * {mean_gain} / ({mean_gain} + {mean_loss}), 100D)
-                 WHEN {mean_gain} > 0 THEN 100D END"""
+        f"""CASE WHEN {losses} > 0 THEN least(100 * {gains} / ({gains} + {losses}), 100D)
+                 WHEN {gains} > 0 THEN 100D END"""
     )
 
 

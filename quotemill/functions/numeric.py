@@ -6,15 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _finite(column: str) -> str:
+    # Spark orders NaN above infinity, so one comparison rules out both.
+    return f"abs(double({column})) < double('inf')"
+
+
 def is_finite(*columns: str) -> Column:
     """True where every column holds a number; not true for null, NaN or an infinity."""
-    # Spark orders NaN above infinity, so one comparison rules out both.
-    return F.expr(" AND ".join(f"abs({column}) < double('inf')" for column in columns))
+    return F.expr(" AND ".join(map(_finite, columns)))
 
 
 def finite_or_null(column: str) -> Column:
     """The value if it is finite, else null."""
-    return F.expr(f"CASE WHEN abs({column}) < double('inf') THEN {column} END")
+    return F.expr(f"CASE WHEN {_finite(column)} THEN {column} END")
 
 
 def relative_change(value: str, previous: str) -> Column:
@@ -33,3 +37,8 @@ def ratio_or_zero(numerator: str, denominator: str) -> Column:
 def root_mean_squared_error(predicted: str, actual: str) -> Column:
     """Aggregate: the typical size of an error, in the units of the two columns."""
     return F.expr(f"sqrt(avg(({predicted} - {actual}) * ({predicted} - {actual})))")
+
+
+def repeatable_sum(value: str) -> Column:
+    """Aggregate: a sum, below 1e18, whose last bit does not depend on the order of the rows."""
+    return F.expr(f"double(sum(CAST({value} AS decimal(38, 20))))")

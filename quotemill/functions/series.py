@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Window, WindowSpec
 
@@ -19,22 +20,22 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
 
-    @property
+    @cached_property
     def ordered(self) -> WindowSpec:
         """The series in order, for ``lag``, ``lead`` and ``row_number``."""
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
-    @property
+    @cached_property
     def so_far(self) -> WindowSpec:
         """This row and all before it."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    @property
+    @cached_property
     def earlier(self) -> WindowSpec:
         """All rows before this one."""
-        return self.ordered.rowsBetween(Window.unboundedPreceding, -1)
+        return self.before_last(1)
 
-    @property
+    @cached_property
     def whole(self) -> WindowSpec:
         """Every row of the series."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -43,6 +44,10 @@ class Series:
         """The last ``rows`` rows, this one included."""
         return self.ordered.rowsBetween(1 - rows, Window.currentRow)
 
+    def before_last(self, rows: int) -> WindowSpec:
+        """All rows before the last ``rows``."""
+        return self.ordered.rowsBetween(Window.unboundedPreceding, -rows)
+
 
 DAILY = Series(("symbol",), ("trade_date",))
 MINUTES = Series(("symbol",), ("minute_start",))

@@ -1,11 +1 @@
-"""NumPy routines that run inside Spark tasks, each on a piece of bounded size.
-
-They import nothing else from the package and are shipped with the task, so executors need NumPy
-and PyArrow but no installation of Quotemill.
-"""
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+"""NumPy routines that run inside Spark tasks, each on a piece of bounded size."""

@@ -11,6 +11,7 @@ from quotemill.functions.numeric import finite_or_null
 from quotemill.functions.series import DAILY, DAY_KEY, Series
 from quotemill.operators.changes import latest_per_key
 from quotemill.settings import Scope
+from quotemill.workspace import spread
 
 
 def in_scope(scope: Scope) -> Column:
@@ -32,7 +33,7 @@ def current_closes(bars: DataFrame) -> DataFrame:
 def forward_fill(rows: DataFrame, columns: Sequence[str], series: Series = DAILY) -> DataFrame:
     """Give null and non-finite values the series' latest finite one. Leading gaps stay null."""
     so_far = series.so_far
-    return rows.withColumns(
+    return spread(rows, *series.keys).withColumns(
         {name: F.last(finite_or_null(name), ignorenulls=True).over(so_far) for name in columns}
     )
 

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.series import DAILY, Series
+from quotemill.kernels.columns import matrix
 from quotemill.kernels.kmeans import kmeans
 from quotemill.settings import KMEANS_MAX_ITERATIONS, KMEANS_STARTS, KMEANS_TOLERANCE, SEED
-from quotemill.sources.workspace import materialize, task_slots
+from quotemill.workspace import materialize, spread
 
 Centres = Sequence[Sequence[float]]
 
@@ -42,31 +43,33 @@ class Clusters:
 def with_nearest_centre(rows: DataFrame, columns: Sequence[str], centres: Centres) -> DataFrame:
     """Add the nearest centre's ``cluster_id``, the lowest in a tie, and ``centre_distance``."""
     given = rows.selectExpr("*", f"{_array_literal([centres])}[0] AS _centres")
-    return _nearest(given, columns, len(centres)).selectExpr(
-        "* EXCEPT (_squared)", "sqrt(_squared) AS centre_distance"
+    return with_nearest_of(given, columns, "_centres", len(centres)).selectExpr(
+        "* EXCEPT (_centres, squared_distance)", "sqrt(squared_distance) AS centre_distance"
     )
 
 
-def _array_literal(centre_sets: Sequence[Centres]) -> str:
-    nested = json.dumps([np.asarray(centres, float).tolist() for centres in centre_sets])
-    return f"from_json('{nested}', 'array<array<array<double>>>')"
-
-
-def _nearest(rows: DataFrame, columns: Sequence[str], most_centres: int) -> DataFrame:
-    """Replace each row's array of ``_centres`` by ``cluster_id`` and the ``_squared`` distance."""
+def with_nearest_of(rows: DataFrame, columns: Sequence[str], centres: str, most: int) -> DataFrame:
+    """Add ``cluster_id`` and ``squared_distance`` from a column of at ``most`` so many centres."""
 
     def squared_distance(centre: int) -> str:
-        gaps = [f"({name} - get(_centres, {centre})[{i}])" for i, name in enumerate(columns)]
+        gaps = [f"({name} - get({centres}, {centre})[{i}])" for i, name in enumerate(columns)]
         return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-    distances = ", ".join(map(squared_distance, range(most_centres)))
-    return rows.selectExpr("* EXCEPT (_centres)", f"array({distances}) AS _distances").selectExpr(
+    distances = ", ".join(map(squared_distance, range(most)))
+    return rows.selectExpr("*", f"array({distances}) AS _distances").selectExpr(
         "* EXCEPT (_distances)",
         "int(array_position(_distances, array_min(_distances)) - 1) AS cluster_id",
-        "array_min(_distances) AS _squared",
+        "array_min(_distances) AS squared_distance",
     )
 
 
+def _array_literal(centre_sets: Sequence[Centres]) -> str:
+    # Spark compiles plain numbers into its generated code, but passes an array as data. This way
+    # every iteration reuses the code of the first.
+    nested = json.dumps([np.asarray(centres, float).tolist() for centres in centre_sets])
+    return f"from_json('{nested}', 'array<array<array<double>>>')"
+
+
 def cluster_each_series(
     rows: DataFrame,
     columns: Sequence[str],
@@ -83,17 +86,14 @@ def cluster_each_series(
 
     def cluster(days):
         days = days.sort_by(in_order)
-        points = np.column_stack([days[name].to_numpy() for name in columns])
+        points = matrix(days, columns)
         weights, rng = np.ones(len(points)), np.random.default_rng(seed)
         tries = [kmeans(points, weights, k, KMEANS_MAX_ITERATIONS, rng) for _ in range(starts)]
         labels = min(tries, key=lambda found: found.error).labels if all(tries) else []
         return days.slice(0, len(labels)).append_column("cluster_id", pa.array(labels, pa.int32()))
 
-    return (
-        rows.repartition(task_slots(rows.sparkSession), *series.keys)
-        .groupBy(*series.keys)
-        .applyInArrow(cluster, f"{rows.schema.toDDL()}, cluster_id int")
-    )
+    each_series = spread(rows, *series.keys).groupBy(*series.keys)
+    return each_series.applyInArrow(cluster, f"{rows.schema.toDDL()}, cluster_id int")
 
 
 def refine_centres(
@@ -131,9 +131,9 @@ def _lloyd_step(
         *columns, f"posexplode({_array_literal(centre_sets)}) AS (start, _centres)"
     )
     totals = (
-        _nearest(paired, columns, max(map(len, centre_sets)))
+        with_nearest_of(paired, columns, "_centres", max(map(len, centre_sets)))
         .groupBy("start", "cluster_id")
-        .agg(F.count("*"), F.sum("_squared"), *map(F.avg, columns))
+        .agg(F.count("*"), F.sum("squared_distance"), *map(F.avg, columns))
         .collect()
     )
     means = [centres.copy() for centres in centre_sets]
@@ -156,19 +156,21 @@ def cluster_all_rows(
     cluster_counts: Sequence[int],
     starts: int = KMEANS_STARTS,
     seed: int = SEED,
+    tolerance: float = KMEANS_TOLERANCE,
 ) -> dict[int, Clusters]:
     """For each cluster count that the distinct points allow, the best of several k-means starts.
 
-    MLlib would need a fit, of dozens of passes, for every count and start. Here each start first
-    settles on a weighted grid of all points, which takes one pass for all of them. It then needs
-    only a few shared passes over the points themselves.
+    MLlib would need a fit, of dozens of passes, for every count and start. Here all starts first
+    settle on a weighted grid of the points, which takes one pass. A second pass measures their
+    true errors, and only each count's winner is refined to the end, in a few shared passes.
     """
     settled = _settle_on_grid(_condensed(points, columns), columns, cluster_counts, starts, seed)
-    best = {}
-    outcomes = refine_centres(points, columns, settled)
-    for outcome in sorted(outcomes, key=lambda found: (0 in found.sizes, found.within_squares)):
-        best.setdefault(len(outcome.means), outcome)
-    return dict(sorted(best.items()))
+    trials = refine_centres(points, columns, settled, max_iterations=1)
+    winners = {}
+    for trial in sorted(trials, key=lambda found: (0 in found.sizes, found.within_squares)):
+        winners.setdefault(len(trial.means), trial.means)
+    refined = refine_centres(points, columns, [winners[k] for k in sorted(winners)], tolerance)
+    return dict(zip(sorted(winners), refined, strict=True))
 
 
 def _condensed(points: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -196,7 +198,7 @@ def _settle_on_grid(
         k, start = (part.as_py() for part in key)
         table = table.sort_by([(name, "ascending") for name in columns])
         found = kmeans(
-            np.column_stack([table[name].to_numpy() for name in columns]),
+            matrix(table, columns),
             table["weight"].to_numpy().astype(float),
             k,
             KMEANS_MAX_ITERATIONS,
@@ -205,12 +207,9 @@ def _settle_on_grid(
         centres = [sorted(found.centres.tolist())] if found else []
         return pa.table({"centres": pa.array(centres, pa.list_(pa.list_(pa.float64())))})
 
-    reached = (
-        cells.withColumn("k", F.explode(F.lit(list(cluster_counts))))
-        .selectExpr("*", f"explode(sequence(1, {starts})) AS start")
-        .repartition(min(task_slots(cells.sparkSession), starts * len(cluster_counts)), "k", "start")
-        .groupBy("k", "start")
-        .applyInArrow(settle, "centres array<array<double>>")
-        .collect()
+    copies = cells.withColumn("k", F.explode(F.lit(list(cluster_counts)))).selectExpr(
+        "*", f"explode(sequence(1, {starts})) AS start"
     )
+    each_start = spread(copies, "k", "start").groupBy("k", "start")
+    reached = each_start.applyInArrow(settle, "centres array<array<double>>").collect()
     return sorted({tuple(map(tuple, row.centres)) for row in reached})

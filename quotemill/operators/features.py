@@ -6,9 +6,12 @@ moving average. RSI and MACD then start on what is left, and the second trim rem
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.indicators import is_full
 from quotemill.functions.numeric import is_finite
 from quotemill.functions.series import DAILY, DAY_KEY, Series
 from quotemill.operators.cleaning import filled_closes, in_scope
@@ -20,7 +23,14 @@ from quotemill.operators.indicators import (
     with_volatility,
 )
 from quotemill.operators.smoothing import with_macd
-from quotemill.settings import MODEL_FEATURES, TRAIN_FRACTION, WHOLE_STUDY, Scope
+from quotemill.settings import (
+    MODEL_FEATURES,
+    SMA_WINDOWS,
+    TRAIN_FRACTION,
+    VOLATILITY_WINDOW,
+    WHOLE_STUDY,
+    Scope,
+)
 
 BASE_COLUMNS = ("close_px", "ret", "sma_50", "sma_200", "volatility", "next_close", "target_class")
 BASE_SCHEMA = (
@@ -29,23 +39,31 @@ BASE_SCHEMA = (
 )
 IS_TRAINING = "split_name = 'train'"
 IS_TEST = "split_name = 'test'"
-
-_KNOWN_ON_THE_DAY = ("close_px", "ret", "sma_50", "sma_200", "volatility")
+WARM_UP_ROWS = max(*SMA_WINDOWS, VOLATILITY_WINDOW)
 
 
 def with_base_indicators(closes: DataFrame, series: Series = DAILY) -> DataFrame:
-    """To filled closes, add return, moving averages, volatility and targets. Nothing is trimmed."""
+    """To filled closes add return, averages, volatility and targets, and trim the warm-up.
+
+    A series' last row stays, although its ``next_close`` is still null.
+    """
+    # Trimming by position rather than by value lets Spark skip the indicators that nobody reads.
+    is_warm = is_full("close_px", series, WARM_UP_ROWS)
     return (
-        closes.transform(with_changes, series=series)
+        closes.withColumn("_is_warm", is_warm)
+        .transform(with_changes, series=series)
         .transform(with_targets, series=series)
         .transform(with_volatility, series=series)
         .transform(with_moving_averages, series=series)
+        .where("_is_warm AND ret IS NOT NULL")
+        .drop("_is_warm")
     )
 
 
 def labelled_features(closes: DataFrame) -> DataFrame:
     """The base feature table of filled daily closes: the days on which nothing is missing."""
-    return with_base_indicators(closes).select(*DAY_KEY, *BASE_COLUMNS).dropna(subset=BASE_COLUMNS)
+    labelled = with_base_indicators(closes).where("next_close IS NOT NULL")
+    return labelled.selectExpr(*DAY_KEY, *BASE_COLUMNS)
 
 
 def base_features(bars: DataFrame, scope: Scope = WHOLE_STUDY) -> DataFrame:
@@ -53,27 +71,30 @@ def base_features(bars: DataFrame, scope: Scope = WHOLE_STUDY) -> DataFrame:
     return labelled_features(filled_closes(bars.where(in_scope(scope))))
 
 
+def _fit_for_models(days: DataFrame) -> DataFrame:
+    return days.where(is_finite("rsi", "ret"))
+
+
 def with_rsi_trimmed(base: DataFrame) -> DataFrame:
     """Add ``rsi`` and keep the days fit for modelling: those with an RSI and a finite return."""
-    kept = with_rsi(base).where("rsi IS NOT NULL").where(is_finite("ret"))
-    return kept.drop("mean_gain", "mean_loss")
+    return _fit_for_models(with_rsi(base)).drop("mean_gain", "mean_loss")
 
 
 def model_rows(base: DataFrame) -> DataFrame:
-    """The base feature table with ``rsi``, ``macd``, ``signal_line`` and ``target_diff``."""
-    return with_rsi_trimmed(with_macd(base)).selectExpr(
+    """The days of ``with_rsi_trimmed`` with ``macd``, ``signal_line`` and ``target_diff``."""
+    return _fit_for_models(with_macd(with_rsi(base))).selectExpr(
         *base.columns, "rsi", "macd", "signal_line", "next_close - close_px AS target_diff"
     )
 
 
-def scoring_rows(bars: DataFrame) -> DataFrame:
-    """The days of the delivered bars that a model can score: those with eight finite features.
+def scoring_rows(closes: DataFrame) -> DataFrame:
+    """The days of filled closes that a model can score: those with eight finite features.
 
     Unlike ``model_rows`` this keeps a series' last day, whose ``next_close`` is still null.
     """
-    known = with_base_indicators(filled_closes(bars)).dropna(subset=_KNOWN_ON_THE_DAY)
-    scorable = with_macd(with_rsi(known)).where(is_finite(*MODEL_FEATURES))
-    return scorable.select(*DAY_KEY, *MODEL_FEATURES, "next_close")
+    days = with_macd(with_rsi(with_base_indicators(closes)))
+    scorable = days.where(is_finite(*MODEL_FEATURES))
+    return scorable.selectExpr(*DAY_KEY, *MODEL_FEATURES, "next_close")
 
 
 def with_time_split(
@@ -100,3 +121,10 @@ def split_counts(split: DataFrame) -> DataFrame:
         F.expr(f"max(trade_date) FILTER (WHERE {IS_TRAINING}) AS last_train_date"),
         F.expr(f"min(trade_date) FILTER (WHERE {IS_TEST}) AS first_test_date"),
     )
+
+
+def with_balanced_weight(classes: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """To one row per group and class with its ``class_rows``, add the weight of each such row
+    that gives all of the group's classes the same total."""
+    even_share = F.avg("class_rows").over(Window.partitionBy(*keys))
+    return classes.withColumn(name, even_share / F.col("class_rows"))

@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.indicators import direction_label, gain, loss, relative_strength, rolling
+from quotemill.functions.indicators import (
+    direction_label,
+    gain,
+    is_full,
+    loss,
+    relative_strength,
+    rolling,
+)
 from quotemill.functions.numeric import relative_change
 from quotemill.functions.series import DAILY, Series
 from quotemill.settings import RSI_WINDOW, SMA_WINDOWS, VOLATILITY_WINDOW
@@ -99,15 +106,17 @@ def with_rsi(
     A series' first row counts as no move, so the first value falls on row ``window``.
     """
     change = f"{price} - _previous"
-    return (
-        rows.withColumn("_previous", F.lag(price).over(series.ordered))
-        .withColumns({"_gain": gain(change), "_loss": loss(change)})
-        .withColumns(
-            {
-                "mean_gain": rolling(F.avg, "_gain", series, window),
-                "mean_loss": rolling(F.avg, "_loss", series, window),
-            }
-        )
-        .withColumn("rsi", relative_strength("mean_gain", "mean_loss"))
-        .drop("_previous", "_gain", "_loss")
-    )
+    recent = series.trailing(window)
+    is_ready = is_full(price, series, window)
+    # The index is taken from sums: dividing first could push an exact 70 across that line.
+    sums = {
+        "_gains": F.when(is_ready, F.sum(gain(change)).over(recent)),
+        "_losses": F.when(is_ready, F.sum(loss(change)).over(recent)),
+    }
+    results = {
+        "mean_gain": F.expr(f"_gains / {window}"),
+        "mean_loss": F.expr(f"_losses / {window}"),
+        "rsi": relative_strength("_gains", "_losses"),
+    }
+    moved = rows.withColumn("_previous", F.lag(price).over(series.ordered))
+    return moved.withColumns(sums).withColumns(results).drop("_previous", *sums)

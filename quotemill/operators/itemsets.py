@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quotemill.kernels.bitmaps import count_candidates
 from quotemill.settings import MIN_SUPPORT
-from quotemill.sources.workspace import materialize, small_frame
+from quotemill.workspace import materialize, small_frame
 
 # The most candidates that are held, and sent to tasks, at once. Beyond it FP-growth takes over.
 MAX_CANDIDATES = 200_000
@@ -45,6 +45,11 @@ def tag_baskets(day_tags: DataFrame) -> DataFrame:
     return once.select("basket_id", clean_tags("tag_list").alias("items"))
 
 
+def minimum_freq(baskets: int, min_support: Fraction = MIN_SUPPORT) -> int:
+    """In how many of so many baskets a frequent set occurs at least."""
+    return max(math.ceil(min_support * baskets), 1)
+
+
 def frequent_itemsets(
     baskets: DataFrame, min_support: Fraction = MIN_SUPPORT, max_candidates: int = MAX_CANDIDATES
 ) -> DataFrame:
@@ -55,7 +60,7 @@ def frequent_itemsets(
     """
     baskets = materialize(baskets.select("items"), "baskets")
     total = baskets.count()
-    min_freq = max(math.ceil(min_support * total), 1)
+    min_freq = minimum_freq(total, min_support)
     found = _apriori(baskets, min_freq, max_candidates)
     if found is None:
         return _fp_growth(baskets, min_freq, total)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.series import DAILY, DAY_KEY
+from quotemill.functions.series import DAILY, DAY_KEY, Series
 from quotemill.operators.clustering import Centres, cluster_each_series, with_nearest_centre
 from quotemill.operators.statistics import with_z_scores
 from quotemill.settings import REGIME_CENTRES, REGIME_FEATURES, REGIME_NAMES
@@ -20,6 +20,18 @@ def standardized(days: DataFrame) -> DataFrame:
     return with_z_scores(days, REGIME_FEATURES, DAILY.whole)
 
 
+def standardized_so_far(days: DataFrame) -> DataFrame:
+    """Add the same z-scores from each day's own history, so that later days cannot change them."""
+    return with_z_scores(days, REGIME_FEATURES, DAILY.so_far, negligible=1e-9)
+
+
+def centre_names(centres: Centres, names: Sequence[str] = REGIME_NAMES) -> list[str]:
+    """The regime of each centre in z-scores: ``names`` by ascending volatility, ties by number."""
+    axis = REGIME_FEATURES.index("volatility")
+    calmest_first = sorted(range(len(centres)), key=lambda cluster: centres[cluster][axis])
+    return [names[calmest_first.index(cluster)] for cluster in range(len(centres))]
+
+
 def with_regime_names(clustered: DataFrame, names: Sequence[str] = REGIME_NAMES) -> DataFrame:
     """Add ``regime``: each series' clusters take ``names`` by ascending mean volatility.
 
@@ -78,13 +90,9 @@ def summarise_clusters(days: DataFrame, k: int = len(REGIME_NAMES)) -> DataFrame
 
 def profile_clusters(summary: DataFrame, k: int = len(REGIME_NAMES)) -> DataFrame:
     """Turn ``summarise_clusters`` on its side: attributes as rows, clusters as columns."""
-    attributes = summary.selectExpr(
-        "symbol",
-        "cluster_id",
-        *(f"mean_{name} AS {name}" for name in REGIME_FEATURES),
-        "double(day_count) AS INSTANCES",
-        "day_percent AS PERCENTAGE",
-    ).unpivot(["symbol", "cluster_id"], None, "attribute_name", "value")
+    means = ", ".join(f"'{name}', mean_{name}" for name in REGIME_FEATURES)
+    figures = f"map({means}, 'INSTANCES', double(day_count), 'PERCENTAGE', day_percent)"
+    attributes = summary.selectExpr("*", f"explode({figures}) AS (attribute_name, value)")
     return attributes.groupBy("symbol", "attribute_name").agg(
         *(
             F.expr(f"coalesce(max(value) FILTER (WHERE cluster_id = {c}), 0D) AS cluster_{c}")
@@ -95,21 +103,20 @@ def profile_clusters(summary: DataFrame, k: int = len(REGIME_NAMES)) -> DataFram
 
 def scatter_points(days: DataFrame) -> DataFrame:
     """Every day's return and volatility, and per symbol and regime their mean as a 'centre'."""
-    is_centre = "grouping(trade_date) = 1"
-    points = days.groupingSets(
-        [["symbol", "regime", "trade_date"], ["symbol", "regime"]], "symbol", "regime", "trade_date"
-    ).agg(
-        F.expr(f"if({is_centre}, 'centre', 'day') AS point_kind"),
-        F.expr("avg(ret) AS ret"),
-        F.expr("avg(volatility) AS volatility"),
-    )
-    return points.selectExpr(
-        "symbol",
-        "coalesce(string(trade_date), regime) AS point_name",
-        "point_kind",
-        "regime",
-        "ret",
-        "volatility",
+    regime = Series(("symbol", "regime"), DAILY.order)
+    means = {f"_mean_{name}": F.avg(name).over(regime.whole) for name in ("ret", "volatility")}
+    # A regime's first day also brings its centre, so the days are computed only once.
+    return (
+        days.withColumns(means | {"_nth": F.row_number().over(regime.ordered)})
+        .selectExpr(
+            "symbol",
+            "_nth",
+            """stack(2, string(trade_date), 'day', regime, ret, volatility,
+                        regime, 'centre', regime, _mean_ret, _mean_volatility)
+               AS (point_name, point_kind, regime, ret, volatility)""",
+        )
+        .where("point_kind = 'day' OR _nth = 1")
+        .drop("_nth")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.settings import STUDY_END, STUDY_START
-from quotemill.sources.workspace import task_slots
+from quotemill.workspace import task_slots
 
 _OVERLAPS = "first_date < end_date AND last_date >= start_date"
 

@@ -8,20 +8,22 @@ What a segment needs from its predecessors reaches it in one of two ways:
   fills and recurrences.
 
 Cuts follow the data, not the clock, so a burst of rows within one instant is split like any other
-stretch. Their position affects only the balance of the work, never a result.
+stretch. They come from a sample, but affect only the balance of the work, never a result.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.series import Series
 from quotemill.settings import SEED
-from quotemill.sources.workspace import task_slots
+from quotemill.workspace import spread, task_slots
 
 SEGMENT = "_segment"
 IS_SPLIT = "_is_split"
@@ -29,9 +31,12 @@ BORROWED = "_borrowed"
 
 # Session setting that fixes the rows per segment instead of deriving them from the input's size.
 SEGMENT_ROWS_SETTING = "spark.quotemill.segmentRows"
-MIN_SEGMENT_ROWS = 10_000
+MIN_SEGMENT_ROWS = 100_000
 MAX_SEGMENT_ROWS = 2_000_000
 
+# One task gets through this many rows in about the time that it takes to plan the cuts.
+SMALL_INPUT_ROWS = 500_000
+
 # Segments grow rather than multiply beyond this count. It bounds all that is collected or
 # broadcast here: one cut, or one summary row, per segment of a split series.
 MAX_SEGMENTS = 250_000
@@ -40,37 +45,61 @@ _SAMPLES_PER_SEGMENT = 32
 
 @dataclass(frozen=True)
 class Segmented:
-    """Rows that carry their ``_segment`` number, and whether their series ``_is_split``."""
+    """Rows, repeats included, ``located`` by their ``_segment`` and whether their series
+    ``_is_split``."""
 
-    rows: DataFrame
+    located: DataFrame
     series: Series
+    has_cuts: bool
 
-    @property
+    @cached_property
     def within(self) -> Series:
         """The rows of one segment, in order."""
         return Series((*self.series.keys, SEGMENT), self.series.order)
 
-    @property
+    @cached_property
     def across(self) -> Series:
         """The segments of one series, in order; for windows over ``summarise``."""
         return Series(self.series.keys, (SEGMENT,))
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Each row once, partitioned for windows over ``within``."""
+        return self._gathered(self.located)
+
     def with_lookback(self, count: int) -> DataFrame:
-        """The rows, plus for each segment copies of at least ``count`` rows just before it.
+        """``rows``, plus for each segment copies of at least ``count`` rows just before it.
 
         Copies have ``_borrowed`` set. Drop them once the windows are computed.
         """
+        own = self.located.withColumn(BORROWED, F.lit(False))
+        return self._gathered(own.unionByName(self._borrowed(count)) if self.has_cuts else own)
+
+    def summarise(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """One row per segment, for the series that were split."""
+        return rows.where(IS_SPLIT).groupBy(*self.within.keys).agg(*aggregates)
+
+    def attach(self, rows: DataFrame, summaries: DataFrame, *columns: str) -> DataFrame:
+        """Add columns of ``summaries`` to their segments' rows; null in series not split."""
+        keys = list(self.within.keys)
+        return rows.join(F.broadcast(summaries.select(*keys, *columns)), keys, "left")
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Repeats share a segment, so the windows' own shuffle also brings them together."""
+        return spread(rows, *(self.within if self.has_cuts else self.series).keys).distinct()
+
+    def _borrowed(self, count: int) -> DataFrame:
         keys, order = self.series.keys, self.series.order
-        others = [name for name in self.rows.columns if name not in (*keys, *order, SEGMENT)]
+        values = [name for name in self.located.columns if name not in self.within.keys]
+        # Spark applies this limit before the shuffle too, so little more than the tails moves.
         newest_first = Window.partitionBy(*keys, SEGMENT).orderBy(*map(F.desc, order))
         last_rows = (
-            self.rows.where(IS_SPLIT)
-            .withColumn("_from_end", F.row_number().over(newest_first))
+            self.located.where(IS_SPLIT)
+            .withColumn("_from_end", F.dense_rank().over(newest_first))
             .where(f"_from_end <= {count}")
         )
-        tails = self.summarise(
-            last_rows, F.collect_list(F.struct(*order, *others)).alias("_tail")
-        ).withColumn("_end", F.sum(F.size("_tail")).over(self.across.so_far))
+        tails = self.summarise(last_rows, F.collect_set(F.struct(*values)).alias("_tail"))
+        tails = tails.withColumn("_end", F.sum(F.size("_tail")).over(self.across.so_far))
         # A segment shorter than the lookback also passes on the tails before its own.
         by_end = Window.partitionBy(*keys).orderBy("_end")
         lent = tails.select(
@@ -78,36 +107,31 @@ class Segmented:
             F.lead(SEGMENT).over(by_end).alias(SEGMENT),
             F.collect_list("_tail").over(by_end.rangeBetween(1 - count, 0)).alias("_tails"),
         )
-        borrowed = lent.where(f"{SEGMENT} IS NOT NULL").selectExpr(
+        return lent.where(f"{SEGMENT} IS NOT NULL").selectExpr(
             *keys, SEGMENT, "inline(flatten(_tails))", f"true AS {BORROWED}"
         )
-        return self.rows.withColumn(BORROWED, F.lit(False)).unionByName(borrowed)
-
-    def summarise(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        """One row per segment, for the series that were split."""
-        return rows.where(IS_SPLIT).groupBy(*self.within.keys).agg(*aggregates)
-
-    def attach(self, rows: DataFrame, summaries: DataFrame, *columns: str) -> DataFrame:
-        """Add columns of ``summaries`` to their segments' rows; null in series not split."""
-        keys = list(self.within.keys)
-        return rows.join(F.broadcast(summaries.select(*keys, *columns)), keys, "left")
 
 
 def split_series(rows: DataFrame, series: Series, like: DataFrame | None = None) -> Segmented:
     """Cut the long series among ``rows`` into segments. Short ones stay whole.
 
     Choosing the cuts takes two scans. If ``rows`` is costly, pass as ``like`` something cheaper
-    with about the same keys and order values, such as the rows before repeats were removed.
+    with about the same keys and order values, such as the rows before an aggregation.
     """
-    cuts = _choose_cuts(rows if like is None else like, series).toArrow()
-    if cuts.num_rows == 0:
-        return Segmented(rows.selectExpr("*", f"0 AS {SEGMENT}", f"false AS {IS_SPLIT}"), series)
-
-    located = rows.join(
-        F.broadcast(rows.sparkSession.createDataFrame(cuts, _cuts_schema(rows, series))),
-        list(series.keys),
-        "left",
-    ).selectExpr("*", f"struct({', '.join(series.order)}) AS _place", f"0 AS {SEGMENT}")
+    cuts = _choose_cuts(rows if like is None else like, series)
+    if not cuts:
+        whole = rows.selectExpr("*", f"0 AS {SEGMENT}", f"false AS {IS_SPLIT}")
+        return Segmented(whole, series, has_cuts=False)
+    if pc.any(cuts["_is_crowded"]).as_py():
+        # No cut can part the repeats of one row, so they are collapsed where they are read.
+        rows = rows.distinct()
+
+    place = f"struct({', '.join(series.order)})"
+    schema = rows.selectExpr(*series.keys, f"array({place}) AS _cuts").schema
+    listed = rows.sparkSession.createDataFrame(cuts.select(schema.names), schema)
+    located = rows.join(F.broadcast(listed), list(series.keys), "left").selectExpr(
+        "*", f"{place} AS _place", f"0 AS {SEGMENT}", f"_cuts IS NOT NULL AS {IS_SPLIT}"
+    )
     # A row's segment is the number of cuts at or before it, found by bisection.
     most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
     for bit in reversed(range(most_cuts.bit_length())):
@@ -115,31 +139,35 @@ def split_series(rows: DataFrame, series: Series, like: DataFrame | None = None)
         located = located.withColumn(
             SEGMENT, F.expr(f"if(get(_cuts, {further} - 1) <= _place, {further}, {SEGMENT})")
         )
-    return Segmented(
-        located.selectExpr("* EXCEPT (_cuts, _place)", f"_cuts IS NOT NULL AS {IS_SPLIT}"), series
-    )
+    return Segmented(located.drop("_cuts", "_place"), series, has_cuts=True)
 
 
-def _choose_cuts(rows: DataFrame, series: Series) -> DataFrame:
-    """Per long series, the sorted order values at which a new segment starts."""
-    segment_rows = _segment_rows(rows.sparkSession, rows.count())
+def _choose_cuts(rows: DataFrame, series: Series) -> pa.Table | None:
+    """Per long series: the order values at which a new segment starts, and whether the repeats
+    of a single row would fill a segment."""
+    total_rows = rows.count()
+    segment_rows = _segment_rows(rows.sparkSession, total_rows)
+    if total_rows <= segment_rows:
+        return None
     samples = min(_SAMPLES_PER_SEGMENT, segment_rows)
+    cuts = F.sort_array(F.collect_set(F.struct(*series.order)))
     return (
         rows.select(*series.keys, *series.order)
         .sample(samples / segment_rows, seed=SEED)
-        .withColumn("_rank", F.dense_rank().over(series.ordered))
-        .where(f"_rank % {samples} = 0")
+        .withColumn("_nth", F.row_number().over(series.ordered))
+        .where(f"_nth % {samples} = 0")
         .groupBy(*series.keys)
-        .agg(F.sort_array(F.collect_set(F.struct(*series.order))).alias("_cuts"))
+        .agg(cuts.alias("_cuts"), (F.count("*") > F.size(cuts)).alias("_is_crowded"))
+        .toArrow()
     )
 
 
-def _cuts_schema(rows: DataFrame, series: Series):
-    return rows.select(*series.keys, F.array(F.struct(*series.order)).alias("_cuts")).schema
-
-
 def _segment_rows(spark: SparkSession, total_rows: int) -> int:
-    balanced = total_rows // (4 * task_slots(spark))
-    default = min(max(balanced, MIN_SEGMENT_ROWS), MAX_SEGMENT_ROWS)
-    wanted = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(default)))
+    if configured := spark.conf.get(SEGMENT_ROWS_SETTING, None):
+        wanted = int(configured)
+    elif total_rows <= SMALL_INPUT_ROWS:
+        wanted = SMALL_INPUT_ROWS
+    else:
+        balanced = total_rows // (4 * task_slots(spark))
+        wanted = min(max(balanced, MIN_SEGMENT_ROWS), MAX_SEGMENT_ROWS)
     return max(wanted, total_rows // MAX_SEGMENTS + 1)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.numeric import finite_or_null
 from quotemill.functions.series import DAILY, Series
 from quotemill.operators.segments import Segmented
+from quotemill.workspace import spread
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 SUMMARY_COLUMNS = ("value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
@@ -30,6 +31,17 @@ def _moments(value: str) -> list[Column]:
     ]
 
 
+def _interpolated_quartiles(value_at: str, last_rank: str) -> dict[str, Column]:
+    """The quartiles of values ranked from 0, given SQL for the value at a ``{rank}``."""
+
+    def quantile(share: float) -> Column:
+        position = f"{share}D * ({last_rank})"
+        below, above = (value_at.format(rank=f"{side}({position})") for side in ("floor", "ceil"))
+        return F.expr(f"{below} + ({above} - {below}) * ({position} % 1)")
+
+    return {name: quantile(share) for name, share in QUARTILES.items()}
+
+
 def feature_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per input row and column: the keys, the column's name as ``feature``, ``value``."""
     doubles = rows.selectExpr(*keys, *(f"double({name}) AS {name}" for name in columns))
@@ -42,14 +54,20 @@ def describe(rows: DataFrame, columns: Sequence[str], series: Series = DAILY) ->
     Only finite values count. One task holds a series' values; for series without a bound on
     their length use ``describe_segments``.
     """
-    shares = ", ".join(f"{share}D" for share in QUARTILES.values())
+
+    def summary(name: str) -> Column:
+        values = F.expr(f"sort_array(collect_list({name})) AS _sorted")
+        return F.struct(F.expr(f"'{name}' AS feature"), *_moments(name), values)
+
+    quartiles = _interpolated_quartiles("get(_sorted, int({rank}))", "value_count - 1")
     return (
-        feature_values(rows, series.keys, columns)
-        .withColumn("value", finite_or_null("value"))
-        .groupBy(*series.keys, "feature")
-        .agg(*_moments("value"), F.expr(f"percentile(value, array({shares})) AS _quartiles"))
-        .withColumns({name: F.expr(f"_quartiles[{i}]") for i, name in enumerate(QUARTILES)})
-        .select(*series.keys, "feature", *SUMMARY_COLUMNS)
+        spread(rows, *series.keys)
+        .withColumns({name: finite_or_null(f"double({name})") for name in columns})
+        .groupBy(*series.keys)
+        .agg(F.array(*map(summary, columns)).alias("_summaries"))
+        .selectExpr(*series.keys, "inline(_summaries)")
+        .withColumns(quartiles)
+        .selectExpr(*series.keys, "feature", *SUMMARY_COLUMNS)
     )
 
 
@@ -75,14 +93,13 @@ def describe_segments(segmented: Segmented, value: str) -> DataFrame:
         "coalesce(_smaller, 0) + _nth - 1 AS _rank",
         "coalesce(_total, _size) - 1 AS _last_rank",
     )
-
-    def quantile(name: str, share: float) -> Column:
-        below = f"max({value}) FILTER (WHERE _rank = floor({share}D * _last_rank))"
-        above = f"max({value}) FILTER (WHERE _rank = ceil({share}D * _last_rank))"
-        return F.expr(f"{below} + ({above} - {below}) * ({share}D * max(_last_rank) % 1) AS {name}")
-
-    quartiles = [quantile(name, share) for name, share in QUARTILES.items()]
-    return ranked.groupBy(*keys).agg(*_moments(value), *quartiles).select(*keys, *SUMMARY_COLUMNS)
+    at_rank = f"max({value}) FILTER (WHERE _rank = {{rank}})"
+    quartiles = _interpolated_quartiles(at_rank, "_last_rank")
+    return (
+        ranked.groupBy(*keys, "_last_rank")
+        .agg(*_moments(value), *(quartile.alias(name) for name, quartile in quartiles.items()))
+        .selectExpr(*keys, *SUMMARY_COLUMNS)
+    )
 
 
 def approximate_quantiles(

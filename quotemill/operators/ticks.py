@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.numeric import finite_or_null, is_finite
 from quotemill.functions.series import MINUTES, TICKS
-from quotemill.operators.features import BASE_COLUMNS, with_base_indicators
+from quotemill.operators.features import BASE_COLUMNS, WARM_UP_ROWS, with_base_indicators
 from quotemill.operators.indicators import (
     with_changes,
     with_moving_averages,
@@ -31,12 +31,6 @@ def priced_ticks(ticks: DataFrame) -> DataFrame:
     return timed_ticks(ticks).where(is_finite("price"))
 
 
-def tick_segments(ticks: DataFrame, context: DataFrame | None = None) -> Segmented:
-    """Each tick once, and any few ``context`` ticks, with long series cut into segments."""
-    rows = ticks if context is None else ticks.unionByName(context)
-    return split_series(rows.distinct(), TICKS, like=ticks)
-
-
 def daily_bars(ticks: DataFrame) -> DataFrame:
     """Per symbol and day: open, high, low, close and the closing tick. Repeats change nothing.
 
@@ -62,7 +56,7 @@ def forward_fill(ticks: DataFrame) -> DataFrame:
 
     An outage may span any number of segments.
     """
-    segmented = tick_segments(timed_ticks(ticks).withColumn("price", finite_or_null("price")))
+    segmented = split_series(timed_ticks(ticks).withColumn("price", finite_or_null("price")), TICKS)
     within, across = segmented.within, segmented.across
     row_number = F.count("*").over(within.so_far)
     quote = F.expr("CASE WHEN price IS NOT NULL THEN struct(_row, tick_id, price) END")
@@ -94,14 +88,14 @@ def forward_fill(ticks: DataFrame) -> DataFrame:
 
 def returns(ticks: DataFrame) -> DataFrame:
     """Each priced tick with its ``ret`` against the tick before."""
-    segmented = tick_segments(priced_ticks(ticks))
+    segmented = split_series(priced_ticks(ticks), TICKS)
     moved = with_changes(segmented.with_lookback(1), "price", segmented.within)
     return moved.where(_OWN_ROW).select(*ticks.columns, "ret")
 
 
 def moving_averages(ticks: DataFrame, windows: tuple[int, ...] = SMA_WINDOWS) -> DataFrame:
     """Each priced tick with ``sma_<n>`` for every window length."""
-    segmented = tick_segments(priced_ticks(ticks))
+    segmented = split_series(priced_ticks(ticks), TICKS)
     rows = segmented.with_lookback(max(windows))
     averaged = with_moving_averages(rows, "price", segmented.within, windows)
     return averaged.where(_OWN_ROW).select(*ticks.columns, *(f"sma_{n}" for n in windows))
@@ -109,14 +103,14 @@ def moving_averages(ticks: DataFrame, windows: tuple[int, ...] = SMA_WINDOWS) ->
 
 def rsi(ticks: DataFrame, window: int = RSI_WINDOW) -> DataFrame:
     """Each priced tick with ``mean_gain``, ``mean_loss`` and ``rsi``."""
-    segmented = tick_segments(priced_ticks(ticks))
+    segmented = split_series(priced_ticks(ticks), TICKS)
     scored = with_rsi(segmented.with_lookback(window), "price", segmented.within, window)
     return scored.where(_OWN_ROW).select(*ticks.columns, "mean_gain", "mean_loss", "rsi")
 
 
 def volatility(ticks: DataFrame, window: int = VOLATILITY_WINDOW) -> DataFrame:
     """Each priced tick with its ``volatility`` and its whole series' ``mean_volatility``."""
-    segmented = tick_segments(priced_ticks(ticks))
+    segmented = split_series(priced_ticks(ticks), TICKS)
     within, across = segmented.within, segmented.across
     rows = segmented.with_lookback(window)
 
@@ -139,7 +133,7 @@ def volatility(ticks: DataFrame, window: int = VOLATILITY_WINDOW) -> DataFrame:
 
 def macd(ticks: DataFrame) -> DataFrame:
     """Each priced tick with ``ema_12``, ``ema_26``, ``macd`` and ``signal_line``."""
-    segmented = tick_segments(priced_ticks(ticks))
+    segmented = split_series(priced_ticks(ticks), TICKS)
     averaged = with_long_exponential_averages(segmented, "price", MACD_SPANS)
     return averaged.withColumns(macd_columns()).select(
         *ticks.columns, "ema_12", "ema_26", "macd", "signal_line"
@@ -155,12 +149,11 @@ def minute_features(ticks: DataFrame) -> DataFrame:
     )
     segmented = split_series(bars, MINUTES, like=timed)
     # A bar's label needs the bar after it, so the segment that owns that later bar reports it.
-    rows = segmented.with_lookback(max(SMA_WINDOWS)).withColumn(
+    rows = segmented.with_lookback(WARM_UP_ROWS).withColumn(
         "_next_borrowed", F.lead(BORROWED).over(segmented.within.ordered)
     )
     return (
         with_base_indicators(rows, segmented.within)
         .where("NOT _next_borrowed")
-        .select("symbol", "minute_start", *BASE_COLUMNS)
-        .dropna(subset=BASE_COLUMNS)
+        .selectExpr("symbol", "minute_start", *BASE_COLUMNS)
     )

@@ -15,8 +15,13 @@ UNION ALL
 SELECT *, NULL FROM ({CURRENT_CLOSES}) ANTI JOIN applied USING (symbol, trade_date)
 """
 
+_REFRESHED = labelled(filled(f"SELECT * FROM ({MERGE_BAR_CORRECTIONS}) WHERE {IN_STUDY}"))
+
 REFRESH_FEATURES = f"""
-SELECT refreshed.*, earlier.target_class AS old_target_class
-FROM ({labelled(filled(f"SELECT * FROM ({MERGE_BAR_CORRECTIONS}) WHERE {IN_STUDY}"))}) refreshed
-LEFT JOIN ({PREPARE_FEATURES}) earlier USING (symbol, trade_date)
+SELECT * EXCLUDE (old), max(old) OVER (PARTITION BY symbol, trade_date) AS old_target_class
+FROM (
+    SELECT * FROM ({_REFRESHED})
+    UNION ALL BY NAME SELECT symbol, trade_date, target_class AS old FROM ({PREPARE_FEATURES})
+)
+QUALIFY old IS NULL
 """

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.numeric import is_finite
 from quotemill.functions.series import DAILY, DAY_KEY
-from quotemill.operators.cleaning import in_scope
+from quotemill.operators.cleaning import filled_closes, in_scope
 from quotemill.operators.features import (
     BASE_COLUMNS,
     BASE_SCHEMA,
@@ -16,24 +16,24 @@ from quotemill.operators.features import (
     model_rows,
     scoring_rows,
     split_counts,
+    with_balanced_weight,
     with_rsi_trimmed,
     with_time_split,
 )
 from quotemill.operators.flags import RSI_IS_HIGH, TREND_UP
 from quotemill.operators.indicators import with_run_length
-from quotemill.operators.regimes import Z_FEATURES, standardized
+from quotemill.operators.regimes import Z_FEATURES, standardized, standardized_so_far
 from quotemill.operators.statistics import (
     QUARTILES,
     approximate_quantiles,
     describe,
     feature_values,
     ranked_correlations,
-    with_z_scores,
 )
-from quotemill.settings import MODEL_FEATURES, REGIME_FEATURES, WHOLE_STUDY, Scope
+from quotemill.settings import MODEL_FEATURES, WHOLE_STUDY, Scope
 from quotemill.sources.store import CsvTable, store_tables
 from quotemill.sources.tables import read_closes
-from quotemill.sources.workspace import materialize, new_folder
+from quotemill.workspace import materialize, new_folder, spread
 
 __all__ = [
     "prepare_features",
@@ -56,12 +56,20 @@ def feature_table(spark: SparkSession, output_dir: str) -> CsvTable:
     return CsvTable(spark, f"{output_dir}/features", BASE_SCHEMA)
 
 
-def stored_features(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """The feature table stored in ``output_dir``. If there is none yet, it is built first."""
-    table = feature_table(spark, output_dir)
-    if table.exists():
-        return table.read()
-    return table.replace(base_features(read_closes(spark, data_dir)))
+def study_input(
+    spark: SparkSession, data_dir: str, output_dir: str | None
+) -> tuple[DataFrame, str]:
+    """The stored feature table that a study reads, and the folder that it lies in.
+
+    A given ``output_dir`` must hold the table that ``prepare_features`` wrote. Without one, the
+    table is first built in a new folder.
+    """
+    if output_dir is None:
+        output_dir = new_folder(spark, "study")
+        rows = feature_table(spark, output_dir).replace(base_features(read_closes(spark, data_dir)))
+    else:
+        rows = feature_table(spark, output_dir).read()
+    return spread(rows, "symbol"), output_dir
 
 
 def model_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +77,14 @@ def model_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_rsi_trimmed(base_features(read_closes(spark, data_dir)))
 
 
-def feature_reports(features: DataFrame) -> dict[str, DataFrame]:
-    """The tables that accompany a feature table: its statistics and the trend chart's lines."""
-    return {
-        "feature_statistics": describe(features, BASE_COLUMNS),
-        "trend": features.select(*DAY_KEY, "close_px", "sma_50"),
-    }
+def store_feature_reports(features: DataFrame, folder: str) -> None:
+    """Store what accompanies a feature table: its ``statistics`` and the ``trend`` chart's data."""
+    store_tables(
+        features.sparkSession,
+        folder,
+        statistics=describe(features, BASE_COLUMNS),
+        trend=features.select(*DAY_KEY, "close_px", "sma_50"),
+    )
 
 
 def prepare_features(
@@ -82,13 +92,13 @@ def prepare_features(
 ) -> DataFrame:
     """Turn the raw bars in ``scope`` into the cleaned, labelled table that all studies read.
 
-    Replaces the CSV table ``features`` and the tables ``feature_statistics`` and ``trend`` in
+    Replaces the CSV table ``features`` and the statistics and trend under ``reports`` in
     ``output_dir``, and returns the features as read back.
     """
     output_dir = output_dir or new_folder(spark, "features")
     rows = base_features(read_closes(spark, data_dir), scope)
     features = feature_table(spark, output_dir).replace(rows)
-    store_tables(spark, output_dir, **feature_reports(features))
+    store_feature_reports(features, f"{output_dir}/reports")
     return features
 
 
@@ -97,8 +107,7 @@ def model_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     No model can use an infinite return; those rows go to the table ``infinite_returns``.
     """
-    output_dir = output_dir or new_folder(spark, "features")
-    features = stored_features(spark, data_dir, output_dir)
+    features, output_dir = study_input(spark, data_dir, output_dir)
     store_tables(spark, output_dir, infinite_returns=features.where(~is_finite("ret")))
     return model_rows(features)
 
@@ -108,7 +117,7 @@ def latest_indicator_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A symbol whose newest day lacks an indicator is left out rather than shown with an older day.
     """
-    newest = scoring_rows(read_closes(spark, data_dir)).where("next_close IS NULL")
+    newest = scoring_rows(filled_closes(read_closes(spark, data_dir))).where("next_close IS NULL")
     return newest.selectExpr(
         *DAY_KEY, *MODEL_FEATURES, f"{TREND_UP} AS trend_up", f"{RSI_IS_HIGH} AS rsi_high"
     )
@@ -168,24 +177,14 @@ def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that make rising and other days count equally, per symbol and over all."""
-
-    def weight(*keys: str):
-        group = Window.partitionBy(*keys)
-        return F.avg("class_rows").over(group) / F.col("class_rows")
-
     training = with_time_split(model_days(spark, data_dir)).where(IS_TRAINING)
     classes = materialize(
         training.groupBy("symbol", "target_class").agg(F.count("*").alias("class_rows")), "classes"
     )
-    # At most two rows, one per class.
-    pooled = (
-        classes.groupBy("target_class")
-        .agg(F.sum("class_rows").alias("class_rows"))
-        .select("target_class", weight().alias("pooled_weight"))
-    )
-    return classes.join(F.broadcast(pooled), "target_class").select(
-        *classes.columns, weight("symbol").alias("symbol_weight"), "pooled_weight"
-    )
+    both_classes = classes.groupBy("target_class").agg(F.sum("class_rows").alias("class_rows"))
+    pooled = with_balanced_weight(both_classes, [], "pooled_weight").drop("class_rows")
+    own = with_balanced_weight(classes, ["symbol"], "symbol_weight")
+    return own.join(F.broadcast(pooled), "target_class").select(*own.columns, "pooled_weight")
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,9 +194,8 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The z-scores as they were known on each day, so that a back-test cannot see the future."""
-    history = DAILY.so_far
-    days = model_days(spark, data_dir).withColumn("history_rows", F.count("*").over(history))
-    scored = with_z_scores(days, REGIME_FEATURES, history, negligible=1e-9)
+    days = model_days(spark, data_dir).withColumn("history_rows", F.count("*").over(DAILY.so_far))
+    scored = standardized_so_far(days)
     return scored.selectExpr(*DAY_KEY, "history_rows", *Z_FEATURES, "z_volatility > 0 AS vol_high")
 
 

@@ -147,18 +147,19 @@ FROM ({with_split(MODEL_FEATURES)})
 """
 
 SPLIT_SIZES = f"""
-WITH priced AS (
-    SELECT symbol, count(DISTINCT trade_date) FILTER ({IN_STUDY}) AS price_rows
-    FROM daily_bars GROUP BY symbol
+WITH days AS (
+    SELECT DISTINCT symbol, trade_date, 'price' AS kind FROM daily_bars
+    UNION ALL SELECT symbol, trade_date, 'feature' FROM ({PREPARE_FEATURES})
+    UNION ALL SELECT symbol, trade_date, split_name FROM ({with_split(MODEL_DAYS)})
 )
-SELECT symbol, price_rows, count(trade_date) AS feature_rows, count(split_name) AS model_rows,
-       count(*) FILTER (split_name = 'train') AS train_rows,
-       count(*) FILTER (split_name = 'test') AS test_rows,
-       max(trade_date) FILTER (split_name = 'train') AS last_train_date,
-       min(trade_date) FILTER (split_name = 'test') AS first_test_date
-FROM priced LEFT JOIN ({PREPARE_FEATURES}) USING (symbol)
-LEFT JOIN ({with_split(MODEL_DAYS)}) USING (symbol, trade_date)
-GROUP BY symbol, price_rows
+SELECT symbol, count(*) FILTER (kind = 'price' AND {IN_STUDY}) AS price_rows,
+       count(*) FILTER (kind = 'feature') AS feature_rows,
+       count(*) FILTER (kind IN ('train', 'test')) AS model_rows,
+       count(*) FILTER (kind = 'train') AS train_rows,
+       count(*) FILTER (kind = 'test') AS test_rows,
+       max(trade_date) FILTER (kind = 'train') AS last_train_date,
+       min(trade_date) FILTER (kind = 'test') AS first_test_date
+FROM days GROUP BY symbol
 """
 
 BALANCED_CLASS_WEIGHTS = f"""

@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.sources.price_files import accepted_lines, audit_files, parse_lines, rejected_lines
+from quotemill.sources.price_files import (
+    accepted_lines,
+    audit_files,
+    latest_closes,
+    parse_lines,
+    read_downloads,
+    rejected_lines,
+)
 from quotemill.sources.store import StoredTable
-from quotemill.sources.tables import read_table
-from quotemill.sources.workspace import new_folder, run_together
+from quotemill.sources.tables import read_table, table_path
+from quotemill.workspace import new_folder, run_together
 
-__all__ = ["ingest_price_files", "price_file_audit"]
+__all__ = ["ingest_price_files", "price_file_audit", "closes_from_price_files"]
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +51,21 @@ def ingest_price_files(
 def price_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per landed file: its header layout, what became of its lines, and its dates."""
     return audit_files(parse_lines(_files(spark, data_dir)))
+
+
+def closes_from_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One close per symbol and day from overlapping files, and whether the files disagree."""
+    return latest_closes(parse_lines(read_table(spark, data_dir, "price_files")))
+
+
+def import_downloads(spark: SparkSession, folder: str, data_dir: str) -> DataFrame:
+    """Create the table of daily closes in ``data_dir`` from a folder of downloaded CSV files.
+
+    An existing table is left alone, with an error. Returns what became of each file's lines.
+    """
+    lines = parse_lines(read_downloads(spark, folder))
+    bars = latest_closes(lines).selectExpr(
+        "xxhash64(symbol, trade_date) AS bar_id", "symbol", "trade_date", "close_px"
+    )
+    bars.write.parquet(table_path(data_dir, "daily_bars"))
+    return audit_files(lines).drop("file_id")

@@ -51,3 +51,13 @@ FROM (
 ) LEFT JOIN ({_LINES}) USING (file_id, symbol)
 GROUP BY file_id, symbol, layout
 """
+
+CLOSES_FROM_PRICE_FILES = f"""
+SELECT symbol, trade_date, close_px, file_id, count(*) OVER day AS line_count,
+       count(DISTINCT close_px) OVER day > 1 AS is_disputed
+FROM ({INGEST_PRICE_FILES}) JOIN price_files USING (file_id, symbol)
+WINDOW day AS (PARTITION BY symbol, trade_date)
+QUALIFY row_number() OVER (
+    day ORDER BY close_px IS NULL, received_at DESC, file_id DESC, line_no DESC
+) = 1
+"""

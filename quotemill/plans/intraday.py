@@ -97,7 +97,7 @@ def describe_tick_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("symbol", "tick_id", finite_or_null("price").alias("price"))
     )
     by_price = Series(("symbol",), ("price", "tick_id"))
-    return describe_segments(split_series(prices.distinct(), by_price, like=prices), "price")
+    return describe_segments(split_series(prices, by_price), "price")
 
 
 def approx_tick_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

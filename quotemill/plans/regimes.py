@@ -6,7 +6,6 @@ were known at the time.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +19,11 @@ from quotemill.operators.clustering import (
 )
 from quotemill.operators.features import with_rsi_trimmed
 from quotemill.operators.flags import with_flags
-from quotemill.operators.regimes import Z_FEATURES
-from quotemill.plans.features import model_days, standardize_features, stored_features
+from quotemill.operators.regimes import Z_FEATURES, centre_names
+from quotemill.plans.features import model_days, standardize_features, study_input
 from quotemill.settings import REGIME_CENTRES, REGIME_NAMES
 from quotemill.sources.store import StoredTable, store_tables
-from quotemill.sources.workspace import materialize, new_folder, small_frame
+from quotemill.workspace import materialize, new_folder, small_frame
 
 __all__ = [
     "regime_study",
@@ -57,10 +56,12 @@ def store_regime_study(features: DataFrame, folder: str) -> DataFrame:
     spark = features.sparkSession
     fitted = regimes.fitted_regimes(with_rsi_trimmed(features))
     days = StoredTable(spark, f"{folder}/days").replace(fitted)
+    clusters = regimes.summarise_clusters(days)
     store_tables(
         spark,
         folder,
-        clusters=regimes.summarise_clusters(days),
+        clusters=clusters,
+        profile=regimes.profile_clusters(clusters),
         scatter=regimes.scatter_points(days),
     )
     return days
@@ -69,11 +70,11 @@ def store_regime_study(features: DataFrame, folder: str) -> DataFrame:
 def regime_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cluster each series' days into low, medium and high risk by return, volatility and RSI.
 
-    Reads the feature table stored in ``output_dir``, building it first if it is not there. Stores
-    the days, the cluster summary and the scatter table in ``regimes``.
+    Reads the feature table in ``output_dir``. Stores the days, the cluster summary, its profile
+    and the scatter table in ``regimes``.
     """
-    output_dir = output_dir or new_folder(spark, "regime-study")
-    return store_regime_study(stored_features(spark, data_dir, output_dir), f"{output_dir}/regimes")
+    features, output_dir = study_input(spark, data_dir, output_dir)
+    return store_regime_study(features, f"{output_dir}/regimes")
 
 
 def pooled_regimes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,20 +84,14 @@ def pooled_regimes(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     points = _points(spark, data_dir)
     k = len(REGIME_NAMES)
-    clusters = cluster_all_rows(points, Z_FEATURES, [k]).get(k)
-    centres, boundaries = [], REGIME_CENTRES
-    if clusters:
-        volatility = clusters.means[:, Z_FEATURES.index("z_volatility")]
-        calmest_first = np.argsort(volatility, kind="stable").tolist()
-        boundaries = clusters.boundaries
-        centres = [
-            (cluster, *clusters.means[cluster], clusters.sizes[cluster], name)
-            for cluster, name in zip(calmest_first, REGIME_NAMES, strict=True)
-        ]
+    fit = cluster_all_rows(points, Z_FEATURES, [k]).get(k)
+    # With too few distinct points there are no centres, and so no day finds one.
+    names = enumerate(centre_names(fit.means)) if fit else ()
+    centres = [(cluster, *fit.means[cluster], fit.sizes[cluster], name) for cluster, name in names]
     named = small_frame(spark, centres, f"{_CENTRE_SCHEMA}, regime string")
     store_tables(spark, output_dir or new_folder(spark, "pooled-regimes"), regime_centres=named)
     return (
-        with_nearest_centre(points, Z_FEATURES, boundaries)
+        with_nearest_centre(points, Z_FEATURES, fit.boundaries if fit else REGIME_CENTRES)
         .join(F.broadcast(named.select("cluster_id", "regime")), "cluster_id")
         .select(*points.columns, "cluster_id", "regime")
     )
@@ -136,8 +131,7 @@ def assign_regimes(
 
 
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, share and mean features of each series' assigned clusters, and how often a rise
-    followed."""
+    """Each series' assigned clusters: size, share, mean features, and how often a rise followed."""
     return regimes.summarise_clusters(regime_days(spark, data_dir))
 
 

@@ -10,6 +10,7 @@ from quotemill.functions.numeric import root_mean_squared_error
 from quotemill.functions.series import DAY_KEY, Series
 from quotemill.operators import evaluation
 from quotemill.operators.cleaning import filled_closes
+from quotemill.plans.regimes import assign_regimes
 from quotemill.sources.tables import read_closes, read_table
 
 __all__ = [
@@ -18,6 +19,7 @@ __all__ = [
     "confusion_grid",
     "classification_report",
     "rolling_direction_accuracy",
+    "regime_direction_accuracy",
     "forecast_vs_actual",
     "forecast_rmse",
     "best_model_per_symbol",
@@ -72,6 +74,12 @@ def rolling_direction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def regime_direction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's hit rate by the risk regime of the day, to see whether it holds up in stress."""
+    scored = _directions(spark, data_dir).join(assign_regimes(spark, data_dir), list(DAY_KEY))
+    return evaluation.accuracy(scored, ["model_name", "regime"])
+
+
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price forecast beside the actual next close, dated by the day it starts from."""
     return _prices(spark, data_dir).selectExpr("*", "forecast_price - next_close AS forecast_error")

@@ -1,6 +1,7 @@
 """The forecast scorecards in plain DuckDB SQL, over views named like the input tables."""
 
 from quotemill.plans.prices_sql import NEXT_DAY_TARGETS
+from quotemill.plans.regimes_sql import ASSIGN_REGIMES
 
 FORECASTS_WITH_OUTCOMES = f"""
 SELECT * FROM (
@@ -22,10 +23,15 @@ _EACH_CLASS = f"""
 SELECT *, unnest([0, 1]) AS class_no, unnest(['Down', 'Up']) AS class_name FROM ({_DIRECTIONS})
 """
 
-DIRECTION_ACCURACY = f"""
-SELECT model_name, symbol, count(*) AS scored_rows, count(*) FILTER (hit) AS correct_rows,
-       avg(hit::INT) AS accuracy, greatest(avg(actual_class), avg(1 - actual_class)) AS majority_share
-FROM ({_DIRECTIONS}) GROUP BY ALL
+_ACCURACY = """count(*) AS scored_rows, count(*) FILTER (hit) AS correct_rows,
+    avg(hit::INT) AS accuracy,
+    greatest(avg(actual_class), avg(1 - actual_class)) AS majority_share"""
+
+DIRECTION_ACCURACY = f"SELECT model_name, symbol, {_ACCURACY} FROM ({_DIRECTIONS}) GROUP BY ALL"
+
+REGIME_DIRECTION_ACCURACY = f"""
+SELECT model_name, regime, {_ACCURACY}
+FROM ({_DIRECTIONS}) JOIN ({ASSIGN_REGIMES}) USING (symbol, trade_date) GROUP BY ALL
 """
 
 CONFUSION_GRID = f"""

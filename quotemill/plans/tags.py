@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from quotemill.functions.rule_measures import is_strong, measures, rule_text
 from quotemill.functions.series import DAY_KEY
 from quotemill.operators.flags import flag_items
-from quotemill.operators.itemsets import clean_tags, frequent_itemsets, sample_size, tag_baskets
+from quotemill.operators.itemsets import (
+    clean_tags,
+    frequent_itemsets,
+    minimum_freq,
+    sample_size,
+    tag_baskets,
+)
 from quotemill.operators.rules import all_rules, counted_rules, top_rules
 from quotemill.plans.conditions import SIDES, flagged_days
 from quotemill.sources.tables import read_table
+from quotemill.workspace import materialize
 
 __all__ = [
     "tag_itemsets",
@@ -67,25 +74,32 @@ def top_rules_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_rules(_strong_rules(spark, data_dir)).select("rule_rank", rule_text())
 
 
-def flag_and_tag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strong rules that lead from a day's desk tags to its computed market conditions.
+def _tagged_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A basket per tagged model day. No tag contains '|', so that prefix marks the conditions."""
+    day_tags = read_table(spark, data_dir, "day_tags", *DAY_KEY, "tag_list")
+    flagged = flagged_days(spark, data_dir).select(*DAY_KEY, flag_items().alias("flags"))
+    tagged = day_tags.select(*DAY_KEY).distinct()
+    days = materialize(flagged.join(tagged, list(DAY_KEY), "left_semi"), "tagged-days")
 
-    A basket is a model day that has been tagged, with the tags of all its desks together.
-    """
+    # One day may hold any share of the table, so its basket takes only tags that could be frequent.
+    mentions = day_tags.select(*DAY_KEY, F.explode(clean_tags("tag_list")).alias("tag"))
+    common = mentions.groupBy("tag").count().where(f"count >= {minimum_freq(days.count())}")
     tags = (
-        read_table(spark, data_dir, "day_tags", *DAY_KEY, "tag_list")
-        .select(*DAY_KEY, F.explode_outer(clean_tags("tag_list")).alias("tag"))
+        mentions.join(materialize(common, "common-tags"), "tag", "left_semi")
         .groupBy(*DAY_KEY)
         .agg(F.collect_set("tag").alias("tags"))
     )
-    # No tag contains '|', so that prefix tells a condition from a tag of the same name.
-    baskets = (
-        flagged_days(spark, data_dir)
-        .select(*DAY_KEY, flag_items().alias("flags"))
-        .join(tags, list(DAY_KEY))
-        .selectExpr("concat(tags, transform(flags, flag -> '|' || flag)) AS items")
+    return days.join(tags, list(DAY_KEY), "left").selectExpr(
+        "concat(coalesce(tags, array()), transform(flags, flag -> '|' || flag)) AS items"
     )
-    itemsets = frequent_itemsets(baskets)
+
+
+def flag_and_tag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strong rules that lead from a day's desk tags to its computed market conditions.
+
+    A basket is a model day that has been tagged, with the tags of all its desks together.
+    """
+    itemsets = frequent_itemsets(_tagged_days(spark, data_dir))
     splits = itemsets.selectExpr(
         "*",
         "filter(items, item -> NOT startswith(item, '|')) AS left_items",

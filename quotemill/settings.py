@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 from fractions import Fraction
+from math import isqrt
 
 # The half-open range of dates that is studied.
 STUDY_START = date(2015, 1, 1)
@@ -51,17 +52,29 @@ TOP_RULES = 10
 
 
 @dataclass(frozen=True)
-class ForestSize:
-    """How many trees a random forest has, how deep they may grow, and their random seed."""
+class Forest:
+    """What a random forest learns and how large it grows. Its votes go to the column ``name``.
 
-    trees: int
-    max_depth: int
+    A class is 0 or 1: both get equal total weight, and the vote is the probability of 1.
+    """
+
+    name: str
+    target: str
+    is_class: bool = False
+    trees: int = 200
+    max_depth: int = 10
     seed: int = SEED
+    features: tuple[str, ...] = MODEL_FEATURES
+
+    @property
+    def features_per_split(self) -> int:
+        """A split may use any feature for a quantity, and the square root of them for a class."""
+        return isqrt(len(self.features)) if self.is_class else len(self.features)
 
 
-DIRECTION_FOREST = ForestSize(trees=200, max_depth=10)
-LEVEL_FOREST = ForestSize(trees=200, max_depth=10)
-CHANGE_FOREST = ForestSize(trees=200, max_depth=30)
+DIRECTION = Forest("direction", "target_class", is_class=True)
+LEVEL = Forest("level", "next_close")
+CHANGE = Forest("change", "target_diff", max_depth=30)
 
 
 @dataclass(frozen=True)

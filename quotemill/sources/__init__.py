@@ -1 +1 @@
-"""Input tables, landed files, stored tables and the shared working folder."""
+"""Input tables, landed files, and the stored tables that jobs write."""

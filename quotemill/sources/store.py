@@ -1,4 +1,4 @@
-"""Stored tables and models that change all at once or not at all.
+"""Stored tables that change all at once or not at all.
 
 Every write goes to a new numbered folder, which counts only once Spark has put its ``_SUCCESS``
 marker there. Nothing is overwritten or deleted, so a stopped job leaves the previous state whole
@@ -13,14 +13,13 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.operators.changes import DELETED, changed_rows, latest_per_key
 from quotemill.sources.tables import require_columns
-from quotemill.sources.workspace import run_together, small_frame
+from quotemill.workspace import run_together, small_frame
 
 # A keyed table is rewritten in full after this many change sets, which keeps reads cheap.
 MAX_CHANGE_SETS = 16
@@ -221,27 +220,10 @@ class CsvTable(_Versioned):
         return rows.fillna("")
 
 
-class StoredModel(_Versioned):
-    """A fitted MLlib pipeline. Its first stage records the order of the features."""
-
-    def replace(self, model: PipelineModel) -> None:
-        """Store ``model`` in place of any earlier one."""
-        folder = self._new_folder(self.next_version(), "full")
-        model.save(folder)
-        files, marker = self._open(f"{folder}/{_MARKER}")
-        files.create(marker).close()
-
-    def read(self) -> PipelineModel:
-        """The model stored last."""
-        return PipelineModel.load(self._finished_versions()[-1].path)
-
-
-def store_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> None:
-    """Replace several tables in ``folder``, each under the name of its keyword."""
-    run_together(
-        spark,
-        *(
-            partial(StoredTable(spark, f"{folder}/{name}").replace, rows)
-            for name, rows in tables.items()
-        ),
-    )
+def store_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Replace several tables in ``folder``, each named by its keyword; return them as read back."""
+    writes = [
+        partial(StoredTable(spark, f"{folder}/{name}").replace, rows)
+        for name, rows in tables.items()
+    ]
+    return dict(zip(tables, run_together(spark, *writes), strict=True))

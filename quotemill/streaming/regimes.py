@@ -1,101 +1,73 @@
-"""Regime centres that follow the market."""
+"""Regime centres that follow the market as bars arrive."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from quotemill.functions.series import DAILY, DAY_KEY
-from quotemill.operators.clustering import Centres, with_nearest_centre
-from quotemill.operators.features import scoring_rows
-from quotemill.operators.regimes import Z_FEATURES
-from quotemill.operators.statistics import with_z_scores
-from quotemill.settings import REGIME_CENTRES, REGIME_FEATURES, REGIME_NAMES
-from quotemill.sources.tables import CLOSE_COLUMNS, read_table
-from quotemill.sources.workspace import materialize, new_folder, small_frame
-from quotemill.streaming.bars import BarMaintainer
+from pyspark.sql import DataFrame, SparkSession
+
+from quotemill.functions.series import DAY_KEY
+from quotemill.operators.cleaning import forward_fill
+from quotemill.operators.drift import (
+    CENTRE_SCHEMA,
+    HALF_LIFE_DAYS,
+    STARTING_CENTRES,
+    Centre,
+    follow_days,
+)
+from quotemill.operators.features import with_base_indicators, with_rsi_trimmed
+from quotemill.operators.regimes import Z_FEATURES, standardized_so_far
+from quotemill.streaming.bars import BarMaintainer, stream_closes
+from quotemill.workspace import materialize, new_folder, run_together, small_frame
 
 __all__ = ["stream_regime_updates"]
 
-HALF_LIFE_DAYS = 180
-
-_POINT = "z_ret double, z_volatility double, z_rsi double"
-_CENTRE = f"cluster_id int, {_POINT}, weight double, trade_date date"
-
 
 class RegimeTracker(BarMaintainer):
-    """Streaming k-means with forgetting. Keeps the tables ``centres`` and ``days``.
+    """Keeps the three drifting centres in ``centres``, and each day's regime in ``days``.
 
-    A day is scaled by its series' history up to that day. Each centre is the weighted mean of the
-    days it has attracted, where a day's weight halves every ``half_life`` calendar days. New days
-    move the centres once and are then labelled for good.
+    A day is scaled by its series' history up to that day. It is labelled, and moves the centres,
+    once: when it first has all its features. The labels thus record what was known at the time.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, half_life: float = HALF_LIFE_DAYS):
         super().__init__(spark, output_dir)
         self.half_life = half_life
-        self.centres = self.table("centres", f"{_CENTRE}, regime string")
+        self.centres = self.table("centres", CENTRE_SCHEMA)
         self.days = self.table(
             "days",
-            f"symbol string, trade_date date, {_POINT}, cluster_id int, centre_distance double,"
-            " regime string, centres_as_of date",
+            "symbol string, trade_date date, z_ret double, z_volatility double, z_rsi double,"
+            " cluster_id int, centre_distance double, regime string, centres_as_of date",
             *DAY_KEY,
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         revision = self.absorb(batch, batch_id)
-        scaled = with_z_scores(scoring_rows(revision.bars), REGIME_FEATURES, DAILY.so_far, 1e-9)
+        closes = forward_fill(revision.touched(self.bars.read()), ["close_px"])
+        scaled = standardized_so_far(with_rsi_trimmed(with_base_indicators(closes)))
+        known = revision.affected(self.days.read_before(batch_id))
         unlabelled = revision.affected(scaled.select(*DAY_KEY, *Z_FEATURES)).join(
-            self.days.read_before(batch_id), list(DAY_KEY), "left_anti"
+            known, list(DAY_KEY), "left_anti"
+        )
+        before = sorted(Centre(*row) for row in self.centres.read_before(batch_id).collect())
+        labelled, after = follow_days(
+            materialize(unlabelled, "new-days"), before or STARTING_CENTRES, self.half_life
+        )
+        run_together(
+            self.spark,
+            lambda: self.days.upsert(labelled, batch_id),
+            lambda: self.centres.replace(small_frame(self.spark, after, CENTRE_SCHEMA), batch_id),
         )
-        new_days = materialize(unlabelled, "new-days")
-        centres = self.centres.replace(self._moved_centres(new_days, batch_id), batch_id)
-        names = centres.selectExpr("cluster_id", "regime", "trade_date AS centres_as_of")
-        labelled = with_nearest_centre(new_days, Z_FEATURES, _coordinates(centres))
-        self.days.upsert(labelled.join(F.broadcast(names), "cluster_id"), batch_id)
 
     def read(self) -> DataFrame:
         return self.days.read_or_empty()
 
-    def _moved_centres(self, new_days: DataFrame, batch_id: int) -> DataFrame:
-        """The three centres after ``new_days``. An old centre counts as one heavy, dated point."""
-        if self.centres.versions(batch_id):
-            old = self.centres.read_before(batch_id).drop("regime")
-        else:
-            starts = [(i, *centre, 1.0, None) for i, centre in enumerate(REGIME_CENTRES)]
-            old = small_frame(self.spark, starts, _CENTRE)
-        attracted = with_nearest_centre(new_days, Z_FEATURES, _coordinates(old))
-        points = old.unionByName(attracted.withColumn("weight", F.lit(1.0)).select(*old.columns))
-        [newest] = points.agg(F.max("trade_date")).first()
-        age = F.coalesce(F.datediff(F.lit(newest), "trade_date"), F.lit(0))
-        moved = (
-            points.withColumn("weight", F.col("weight") * F.pow(0.5, age / self.half_life))
-            .groupBy("cluster_id")
-            .agg(
-                *(
-                    F.expr(f"coalesce(try_divide(sum(weight * {z}), sum(weight)), avg({z})) AS {z}")
-                    for z in Z_FEATURES
-                ),
-                F.sum("weight").alias("weight"),
-                F.lit(newest).cast("date").alias("trade_date"),
-            )
-        )
-        calmest_first = F.row_number().over(Window.orderBy("z_volatility", "cluster_id"))
-        return moved.withColumn("regime", F.element_at(F.lit(list(REGIME_NAMES)), calmest_first))
-
-
-def _coordinates(centres: DataFrame) -> Centres:
-    return [row[1:] for row in sorted(centres.select("cluster_id", *Z_FEATURES).collect())]
-
 
 def stream_regime_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: int = 4
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replay the bars as they arrived, and label each day with the regimes of its time.
+    """Label each arriving day with the regimes of its time, and let it move their centres.
 
-    One row per symbol and day that has all features, with its z-scores, cluster and regime, and
-    the newest date that the centres had seen when it was labelled.
+    One row per symbol and day that has all features, with its z-scores, cluster and regime.
+    ``centres_as_of`` is the newest date that the centres had seen by then; null at the start.
     """
     job = RegimeTracker(spark, output_dir or new_folder(spark, "regime-updates"))
-    bars = read_table(spark, data_dir, "daily_bars", *CLOSE_COLUMNS, "received_at")
-    return job.replay(bars, periods)
+    return job.catch_up(stream_closes(spark, data_dir))

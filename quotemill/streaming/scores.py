@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.series import DAY_KEY
 from quotemill.operators.changes import newer_rows
-from quotemill.operators.cleaning import filled_closes
+from quotemill.operators.cleaning import forward_fill
 from quotemill.operators.evaluation import FORECAST_KEY, IS_SCORED, outcomes
+from quotemill.operators.revisions import Revision
 from quotemill.sources.tables import CLOSE_COLUMNS, stream_table
-from quotemill.sources.workspace import new_folder, run_together
+from quotemill.workspace import new_folder, run_together
 from quotemill.streaming.bars import BarMaintainer, stream_closes
 
 __all__ = ["stream_forecast_scores"]
@@ -52,14 +53,13 @@ class ForecastScores(BarMaintainer):
             lambda: self.store_bars(bars, batch_id),
             lambda: self.forecasts.upsert(news, batch_id),
         )
-
-        def mentioned(rows: DataFrame) -> DataFrame:
-            return rows.join(batch.select("symbol").distinct(), "symbol", "left_semi")
-
+        has_history = self.symbol_scores.versions(before=batch_id)
+        mentioned = Revision(batch.select("symbol").distinct() if has_history else None).touched
+        closes = forward_fill(mentioned(self.bars.read()), ["close_px"])
         counts = (
             mentioned(self.forecasts.read())
             .withColumnRenamed("predicted_class", "prediction")
-            .join(outcomes(filled_closes(mentioned(self.bars.read()))), list(DAY_KEY), "left")
+            .join(outcomes(closes), list(DAY_KEY), "left")
             .groupBy("symbol", "model_name", F.trunc("trade_date", "month").alias("month_start"))
             .agg(
                 F.expr(f"count_if({IS_SCORED}) AS scored_rows"),

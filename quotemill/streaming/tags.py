@@ -13,8 +13,8 @@ from quotemill.functions.rule_measures import is_strong, measures, share_at_leas
 from quotemill.operators.itemsets import MAX_CANDIDATES, ItemSet, count_sets, tag_baskets
 from quotemill.settings import MIN_SUPPORT
 from quotemill.sources.tables import stream_table
-from quotemill.sources.workspace import new_folder
-from quotemill.streaming.maintainer import Maintainer
+from quotemill.workspace import new_folder
+from quotemill.streaming.maintainer import Maintainer, drain_if_stored
 
 __all__ = ["stream_tag_pair_rules"]
 
@@ -46,6 +46,7 @@ class TagPairRules(Maintainer):
         return tag_baskets(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        drain_if_stored(batch, batch_id, self.baskets)
         arrived = self.baskets.append(batch, batch_id)
         before = self.tags.read_before(batch_id)
         tags = self.tags.replace(_counted_tags(before, arrived), batch_id)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.indicators import gain, loss, relative_strength, rolling
 from quotemill.functions.numeric import finite_or_null
-from quotemill.functions.series import DAY_KEY
-from quotemill.operators.segments import BORROWED, SEGMENT
+from quotemill.functions.series import DAY_KEY, TICKS
+from quotemill.operators.segments import BORROWED, SEGMENT, split_series
 from quotemill.operators.smoothing import (
     MACD_SPANS,
     corrected_averages,
@@ -19,16 +19,15 @@ from quotemill.operators.smoothing import (
     segment_averages,
     with_start_offsets,
 )
-from quotemill.operators.ticks import daily_bars, tick_segments
+from quotemill.operators.ticks import daily_bars
 from quotemill.settings import RSI_WINDOW
-from quotemill.sources.tables import TICK_COLUMNS, read_table, stream_table
-from quotemill.sources.workspace import new_folder, run_together
-from quotemill.streaming.maintainer import Maintainer
+from quotemill.sources.tables import TICK_COLUMNS, stream_table
+from quotemill.workspace import new_folder, run_together
+from quotemill.streaming.maintainer import Maintainer, drain_if_stored
 
 __all__ = ["stream_daily_bars", "stream_tick_macd", "stream_rsi_alerts"]
 
 MAX_DELAY = timedelta(minutes=10)
-REPLAY_PERIODS = 2
 
 _TICK = "tick_id bigint, symbol string, ts timestamp_ntz, price double"
 
@@ -51,6 +50,7 @@ class DailyBars(Maintainer):
         return daily_bars(stream).select(*self.bars.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        drain_if_stored(batch, batch_id, self.bars)
         self.bars.upsert(batch, batch_id)
 
     def read(self) -> DataFrame:
@@ -136,7 +136,7 @@ class TickMacd(OrderedTicks):
         )
 
     def advance(self, ticks: DataFrame, version: int) -> None:
-        segmented = tick_segments(ticks)
+        segmented = split_series(ticks, TICKS)
         last_tick = F.expr("max_by(tick_id, _row) AS last_tick_id")
         new = segment_averages(segmented.rows, "price", segmented.within, MACD_SPANS, last_tick)
         # All earlier ticks of a symbol act as one more segment, ahead of the new ones.
@@ -182,7 +182,8 @@ class RsiAlerts(OrderedTicks):
             .join(ticks.select("symbol").distinct(), "symbol", "left_semi")
             .selectExpr("symbol", "inline(ticks)", "false AS is_new")
         )
-        segmented = tick_segments(ticks.withColumn("is_new", F.lit(True)), earlier)
+        new = ticks.withColumn("is_new", F.lit(True))
+        segmented = split_series(new.unionByName(earlier), TICKS, like=ticks)
         series = segmented.within
         alerts = (
             segmented.with_lookback(self._CONTEXT)
@@ -221,18 +222,18 @@ def stream_daily_bars(
 
 
 def stream_tick_macd(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: int = REPLAY_PERIODS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replay the ticks as they arrived: each symbol's averages and MACD at its last tick."""
+    """Follow the tick feed to its end: each symbol's averages and MACD at its last tick."""
     job = TickMacd(spark, output_dir or new_folder(spark, "tick-macd"))
-    job.replay(read_table(spark, data_dir, "ticks"), periods)
+    job.catch_up(stream_table(spark, data_dir, "ticks"))
     return job.finish()
 
 
 def stream_rsi_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: int = REPLAY_PERIODS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replay the ticks as they arrived: one alert whenever a symbol's RSI climbs above 70."""
+    """Follow the tick feed to its end: one alert whenever a symbol's RSI climbs above 70."""
     job = RsiAlerts(spark, output_dir or new_folder(spark, "rsi-alerts"))
-    job.replay(read_table(spark, data_dir, "ticks"), periods)
+    job.catch_up(stream_table(spark, data_dir, "ticks"))
     return job.finish()

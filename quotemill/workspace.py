@@ -1,4 +1,4 @@
-"""The folder that all machines of the cluster share, and small helpers around the session."""
+"""Working with the cluster: its shared folder, its task slots, and actions run side by side."""
 
 from __future__ import annotations
 
@@ -16,6 +16,13 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -26,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="quotemill-"))
     return context.getCheckpointDir()
@@ -46,22 +53,36 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A model-sized list of tuples as a DataFrame whose size the optimizer knows."""
+    rows = list(rows)
+    if not rows:
+        return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    if not records:
-        return spark.createDataFrame([], struct).limit(0)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def task_slots(spark: SparkSession) -> int:
-    """How many tasks a stage should have at least, to keep the cluster busy."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    """How many tasks a stage gets: the session's shuffle partitions, and one per core at least."""
+    setting = spark.conf.get
+    partitions = setting(_ADAPTIVE_PARTITIONS, None) or setting(_SHUFFLE_PARTITIONS, None)
+    if partitions is None:
+        # Spark's default is meant for a cluster; on one machine it only multiplies small files.
+        partitions = 1 if _is_local(spark) else setting(_SHUFFLE_PARTITIONS)
+    return max(int(partitions), spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, *keys: str, waves: int = 1) -> DataFrame:
+    """Partition ``rows`` by ``keys`` over all task slots, ``waves`` times.
+
+    Adaptive execution sizes tasks by their bytes, and so would merge narrow rows that are heavy in
+    work into a few long tasks. Windows and aggregates on these keys need no further shuffle.
+    """
+    return rows.repartition(waves * task_slots(rows.sparkSession), *keys)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    inherit_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inherit_job_group(action)) for action in actions]
+        # Each thread gets its own copy of the job group and other local properties.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

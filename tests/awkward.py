@@ -159,6 +159,12 @@ def _ticks(rng: random.Random) -> list[dict]:
                     "received_at": time + timedelta(seconds=rng.choice(delays)),
                 }
             )
+    # The feed ends on timely ticks, of an old symbol and a new one, so that some are still pending.
+    for number, price in enumerate(wander(rng, 240)):
+        time = datetime(2024, 10, 20) + timedelta(seconds=5 * number)
+        symbol = "NEWCOMER" if number > 180 else "LONG"
+        quote = {"tick_id": 2**41 + number, "symbol": symbol, "price": price}
+        rows.append(quote | {"ts": time, "received_at": time})
     return rows
 
 

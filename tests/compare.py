@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.functions.series import DAY_KEY
+from quotemill.operators.segments import SEGMENT_ROWS_SETTING
+from tests.awkward import bars_of
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB over the folder's tables."""
@@ -49,15 +53,23 @@ def column(rows: DataFrame, name: str, order: str = "trade_date") -> list:
     return [row[name] for row in rows.orderBy(order).collect()]
 
 
-@contextmanager
-def setting(spark: SparkSession, key: str, value: object):
-    """Change a session setting for the length of a block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+def frame(rows: DataFrame, *order: str) -> pd.DataFrame:
+    """The rows in pandas, sorted by ``order`` or else by symbol and date."""
+    return rows.toArrow().to_pandas().sort_values(list(order or DAY_KEY), ignore_index=True)
+
+
+def closes_of(spark: SparkSession, **series: list) -> DataFrame:
+    """Each symbol's closes on consecutive days."""
+    return spark.createDataFrame(bars_of(series)).select(*DAY_KEY, "close_px")
+
+
+def mean_recall(actual: pd.Series, predicted: pd.Series) -> float:
+    """Balanced accuracy: a model that ignores its input scores one half."""
+    return (actual == predicted).groupby(actual).mean().mean()
+
+
+def with_segment_rows(spark: SparkSession, rows: int) -> SparkSession:
+    """A session of its own in which series are cut into segments of about ``rows``."""
+    session = spark.newSession()
+    session.conf.set(SEGMENT_ROWS_SETTING, str(rows))
+    return session

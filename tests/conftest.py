@@ -1,23 +1,28 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from quotemill.plans.features import time_split
+from quotemill.session import session_builder
 from tests import awkward
+from tests.compare import frame
+from tests.stops import Stops
+
+CASES_AT_ONCE = 6
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
-        .appName("quotemill-tests")
+        session_builder("quotemill-tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
         # A zone with a half-hour daylight shift: no result may depend on it.
@@ -51,3 +56,40 @@ def empty_dir(tmp_path_factory) -> str:
     """Every table without a single row."""
     empty = {name: table.slice(0, 0) for name, table in awkward.tables().items()}
     return awkward.write_tables(tmp_path_factory.mktemp("empty"), empty)
+
+
+@pytest.fixture(scope="session")
+def sample_days(spark, sample_dir):
+    """The sample's model rows with their split, as a pandas frame in key order."""
+    return frame(time_split(spark, sample_dir))
+
+
+@pytest.fixture(scope="module")
+def stops():
+    with pytest.MonkeyPatch.context() as patch:
+        yield Stops(patch)
+
+
+@pytest.fixture(scope="session")
+def started_cases():
+    with ThreadPoolExecutor(CASES_AT_ONCE) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, started_cases):
+    """Call a check with this case's parameters, while the test's other cases run theirs too.
+
+    On small tables a Spark job mostly waits for its own planning, and leaves the cores idle.
+    """
+    pool, futures = started_cases
+
+    def run(check):
+        if request.node not in futures:
+            for case in request.session.items:
+                if getattr(case, "function", None) is request.function:
+                    futures[case] = pool.submit(check, **case.callspec.params)
+        futures[request.node].result()
+
+    return run

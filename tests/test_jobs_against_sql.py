@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from quotemill.jobs import all_jobs
-from quotemill.operators.segments import SEGMENT_ROWS_SETTING
-from tests.compare import assert_same_rows, run_sql, setting
+from tests.compare import assert_same_rows, run_sql, with_segment_rows
 
 JOBS = all_jobs()
 
@@ -24,22 +24,26 @@ def sql_of(name: str) -> str | None:
 STATED = [name for name in JOBS if sql_of(name)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, sample_dir, name):
-    expected = run_sql(sql_of(name), sample_dir)
+def check_against_sql(spark, data_dir: str, name: str) -> None:
+    expected = run_sql(sql_of(name), data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, sample_dir), expected)
+    assert_same_rows(JOBS[name](spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_tables_in_short_segments(spark, awkward_dir, name):
-    expected = run_sql(sql_of(name), awkward_dir)
-    assert expected.num_rows > 0
-    with setting(spark, SEGMENT_ROWS_SETTING, 60):
-        assert_same_rows(JOBS[name](spark, awkward_dir), expected)
+def test_sample_tables(spark, sample_dir, side_by_side, name):
+    side_by_side(partial(check_against_sql, spark, sample_dir))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_awkward_tables_in_short_segments(spark, awkward_dir, side_by_side, name):
+    side_by_side(partial(check_against_sql, with_segment_rows(spark, 60), awkward_dir))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    unmoved_centres = 3 if name == "refine_regime_centres" else 0
-    assert len(JOBS[name](spark, empty_dir).collect()) == unmoved_centres
+def test_empty_tables(spark, empty_dir, side_by_side, name):
+    def check(name):
+        unmoved_centres = 3 if name == "refine_regime_centres" else 0
+        assert len(JOBS[name](spark, empty_dir).collect()) == unmoved_centres
+
+    side_by_side(check)
