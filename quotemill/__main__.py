@@ -16,6 +16,13 @@ from quotemill.plans.ingestion import import_downloads
 from quotemill.session import session_builder
 from quotemill.settings import STUDY_END, STUDY_START, WHOLE_STUDY, Scope
 
+# The parameters that only some jobs have, and the flags that set them.
+_JOB_OPTIONS = {
+    "output_dir": "--output-dir",
+    "scope": "--symbols, --start or --end",
+    "keep_open": "--keep-open",
+}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("quotemill", description="Mine price series on Spark.")
@@ -34,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--symbols", nargs="+", help="study only these symbols")
     run.add_argument("--start", type=date.fromisoformat, default=STUDY_START, help="first day")
     run.add_argument("--end", type=date.fromisoformat, default=STUDY_END, help="first day left out")
+    run.add_argument("--keep-open", action="store_true", help="more ticks will follow")
     run.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="or print this many rows")
     run.set_defaults(command=_run)
@@ -53,11 +61,11 @@ def _import(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.job]
     scope = Scope(arguments.symbols and tuple(arguments.symbols), arguments.start, arguments.end)
-    options = {"output_dir": arguments.output_dir, "scope": None if scope == WHOLE_STUDY else scope}
-    given = {name: value for name, value in options.items() if value is not None}
-    for name, flags in (("output_dir", "--output-dir"), ("scope", "--symbols, --start or --end")):
-        if name in given and name not in inspect.signature(job).parameters:
-            raise ValueError(f"{arguments.job} does not take {flags}")
+    options = vars(arguments) | {"scope": None if scope == WHOLE_STUDY else scope}
+    given = {name: options[name] for name in _JOB_OPTIONS if options[name]}
+    for name in given:
+        if name not in inspect.signature(job).parameters:
+            raise ValueError(f"{arguments.job} does not take {_JOB_OPTIONS[name]}")
 
     spark = session_builder(f"quotemill {arguments.job}").getOrCreate()
     result = job(spark, arguments.data_dir, **given)

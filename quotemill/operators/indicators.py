@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -69,23 +70,21 @@ def with_moving_averages(
     """Add ``sma_<n>``, the mean of the last n prices, once the window is full.
 
     Spark adds up a sliding frame afresh for every row, so a window that is a multiple of the
-    shortest one is put together from the shortest one's sums. The mean of a flat stretch is the
-    price itself, bit for bit, so comparing the two never reports a trend that is not there.
+    shortest one is put together from the shortest one's sums. A mean that only rounding parts
+    from the price is the price itself, so that a flat stretch never looks like a trend.
     """
     shortest = min(windows)
-    ordered = series.ordered
-    frames, lags, means = {}, {}, {}
-    for window in windows:
-        step = shortest if window % shortest == 0 else window
-        frames[f"_sum_{step}_0"] = rolling(F.sum, price, series, step)
+    steps = {window: shortest if window % shortest == 0 else window for window in windows}
+    sums = {f"_sum_{step}_0": rolling(F.sum, price, series, step) for step in set(steps.values())}
+    older_sums, means = {}, {}
+    for window, step in steps.items():
         for back in range(step, window, step):
-            lags[f"_sum_{step}_{back}"] = F.lag(f"_sum_{step}_0", back).over(ordered)
+            older_sums[f"_sum_{step}_{back}"] = F.lag(f"_sum_{step}_0", back).over(series.ordered)
         total = " + ".join(f"_sum_{step}_{back}" for back in range(0, window, step))
-        means[f"sma_{window}"] = F.expr(
-            f"CASE WHEN _flat_rows >= {window} THEN {price} ELSE ({total}) / {window} END"
-        )
-    summed = with_run_length(rows.withColumns(frames), price, "_flat_rows", series)
-    return summed.withColumns(lags).withColumns(means).drop("_flat_rows", *frames, *lags)
+        mean, rounding = f"({total}) / {window}", f"{window * math.ulp(1)!r}D * abs({price})"
+        means[f"sma_{window}"] = F.expr(f"if(abs({mean} - {price}) < {rounding}, {price}, {mean})")
+    summed = rows.withColumns(sums).withColumns(older_sums)
+    return summed.withColumns(means).drop(*sums, *older_sums)
 
 
 def with_volatility(
@@ -98,25 +97,31 @@ def with_volatility(
     return rows.withColumn("volatility", rolling(F.stddev_samp, price, series, window))
 
 
-def with_rsi(
+def with_movement(
     rows: DataFrame, price: str = "close_px", series: Series = DAILY, window: int = RSI_WINDOW
 ) -> DataFrame:
-    """Add ``rsi`` and the plain trailing means behind it, ``mean_gain`` and ``mean_loss``.
+    """Add ``gains`` and ``losses``: the sums of the rises and of the falls at the last rows.
 
-    A series' first row counts as no move, so the first value falls on row ``window``.
+    A series' first row counts as no move, so the first values fall on row ``window``.
     """
     change = f"{price} - _previous"
-    recent = series.trailing(window)
-    is_ready = is_full(price, series, window)
-    # The index is taken from sums: dividing first could push an exact 70 across that line.
+    recent, is_ready = series.trailing(window), is_full(price, series, window)
     sums = {
-        "_gains": F.when(is_ready, F.sum(gain(change)).over(recent)),
-        "_losses": F.when(is_ready, F.sum(loss(change)).over(recent)),
+        "gains": F.when(is_ready, F.sum(gain(change)).over(recent)),
+        "losses": F.when(is_ready, F.sum(loss(change)).over(recent)),
     }
+    moved = rows.withColumn("_previous", F.lag(price).over(series.ordered))
+    return moved.withColumns(sums).drop("_previous")
+
+
+def with_rsi(
+    rows: DataFrame, price: str = "close_px", series: Series = DAILY, window: int = RSI_WINDOW
+) -> DataFrame:
+    """Add ``rsi`` and the plain trailing means behind it, ``mean_gain`` and ``mean_loss``."""
+    # The index is taken from the sums: dividing first could push an exact 70 across that line.
     results = {
-        "mean_gain": F.expr(f"_gains / {window}"),
-        "mean_loss": F.expr(f"_losses / {window}"),
-        "rsi": relative_strength("_gains", "_losses"),
+        "mean_gain": F.expr(f"gains / {window}"),
+        "mean_loss": F.expr(f"losses / {window}"),
+        "rsi": relative_strength("gains", "losses"),
     }
-    moved = rows.withColumn("_previous", F.lag(price).over(series.ordered))
-    return moved.withColumns(sums).withColumns(results).drop("_previous", *sums)
+    return with_movement(rows, price, series, window).withColumns(results).drop("gains", "losses")

@@ -122,7 +122,8 @@ def count_sets(baskets: DataFrame, candidates: Sequence[ItemSet]) -> DataFrame:
             totals += count_candidates(batch["items"], pa.array(names), padded)
         seen = np.flatnonzero(totals)
         items = [[names[position] for position in padded[c, : sizes[c]]] for c in seen]
-        yield pa.record_batch({"items": pa.array(items, pa.list_(pa.string())), "freq": totals[seen]})
+        lists = pa.array(items, pa.list_(pa.string()))
+        yield pa.record_batch({"items": lists, "freq": totals[seen]})
 
     counts = baskets.select("items").mapInArrow(count_partition, "items array<string>, freq bigint")
     return counts.groupBy("items").agg(F.sum("freq").alias("freq"))
@@ -131,7 +132,9 @@ def count_sets(baskets: DataFrame, candidates: Sequence[ItemSet]) -> DataFrame:
 def _fp_growth(baskets: DataFrame, min_freq: int, total: int) -> DataFrame:
     # Half a basket of slack, so that MLlib's float threshold lands on exactly ``min_freq``.
     model = FPGrowth(minSupport=(min_freq - 0.5) / total).fit(baskets)
-    found = model.freqItemsets.selectExpr("sort_array(items) AS items", "freq", f"{total}L AS baskets")
+    found = model.freqItemsets.selectExpr(
+        "sort_array(items) AS items", "freq", f"{total}L AS baskets"
+    )
     return materialize(found, "itemsets")
 
 

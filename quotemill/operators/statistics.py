@@ -110,10 +110,11 @@ def approximate_quantiles(
     Sketches of bounded size are merged across tasks, so groups may be of any size.
     """
     sketch = F.percentile_approx(value, list(shares.values()), SKETCH_ACCURACY)
+    quantiles = [f"_quantiles[{position}] AS {name}" for position, name in enumerate(shares)]
     return (
         rows.groupBy(*keys)
         .agg(F.count(value).alias("value_count"), sketch.alias("_quantiles"))
-        .selectExpr(*keys, "value_count", *(f"_quantiles[{i}] AS {q}" for i, q in enumerate(shares)))
+        .selectExpr(*keys, "value_count", *quantiles)
     )
 
 

@@ -2,21 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from fractions import Fraction
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.indicators import relative_strength, series_mean
 from quotemill.functions.numeric import finite_or_null, is_finite
 from quotemill.functions.series import MINUTES, TICKS
 from quotemill.operators.features import BASE_COLUMNS, WARM_UP_ROWS, with_base_indicators
 from quotemill.operators.indicators import (
     with_changes,
+    with_movement,
     with_moving_averages,
     with_rsi,
     with_volatility,
 )
-from quotemill.operators.segments import BORROWED, IS_SPLIT, Segmented, split_series
-from quotemill.operators.smoothing import MACD_SPANS, macd_columns, with_long_exponential_averages
-from quotemill.settings import RSI_WINDOW, SMA_WINDOWS, VOLATILITY_WINDOW
+from quotemill.operators.segments import BORROWED, IS_SPLIT, SEGMENT, Segmented, split_series
+from quotemill.operators.smoothing import (
+    MACD_SPANS,
+    corrected_averages,
+    macd_columns,
+    segment_averages,
+    with_long_exponential_averages,
+    with_start_offsets,
+)
+from quotemill.settings import RSI_HIGH, RSI_WINDOW, SMA_WINDOWS, VOLATILITY_WINDOW
+
+# The tick before a crossing needs a full window of its own, and that window's first move.
+RSI_CROSSING_LOOKBACK = RSI_WINDOW + 1
 
 _OWN_ROW = f"NOT {BORROWED}"
 
@@ -108,6 +122,31 @@ def rsi(ticks: DataFrame, window: int = RSI_WINDOW) -> DataFrame:
     return scored.where(_OWN_ROW).select(*ticks.columns, "mean_gain", "mean_loss", "rsi")
 
 
+def rsi_crossings(segmented: Segmented, level: int = RSI_HIGH) -> DataFrame:
+    """The ticks whose ``rsi`` is above ``level`` while that of the tick before was not."""
+    # Compared without the division that would blur the boundary.
+    odds = Fraction(level, 100 - level)
+    is_high = F.expr(f"coalesce({odds.denominator} * gains > {odds.numerator} * losses, false)")
+    return (
+        with_movement(segmented.with_lookback(RSI_CROSSING_LOOKBACK), "price", segmented.within)
+        .withColumn("is_high", is_high)
+        .withColumn("was_high", F.lag("is_high").over(segmented.within.ordered))
+        .where(f"{_OWN_ROW} AND is_high AND NOT was_high")
+        .withColumn("rsi", relative_strength("gains", "losses"))
+    )
+
+
+def last_ticks(ticks: DataFrame, count: int) -> DataFrame:
+    """Per symbol, its newest ``ticks`` as a list. Spark applies the limit before the shuffle."""
+    newest_first = Window.partitionBy(*TICKS.keys).orderBy(*map(F.desc, TICKS.order))
+    return (
+        ticks.withColumn("from_end", F.row_number().over(newest_first))
+        .where(f"from_end <= {count}")
+        .groupBy("symbol")
+        .agg(F.collect_list(F.struct("tick_id", "ts", "price")).alias("ticks"))
+    )
+
+
 def volatility(ticks: DataFrame, window: int = VOLATILITY_WINDOW) -> DataFrame:
     """Each priced tick with its ``volatility`` and its whole series' ``mean_volatility``."""
     segmented = split_series(priced_ticks(ticks), TICKS)
@@ -125,7 +164,7 @@ def volatility(ticks: DataFrame, window: int = VOLATILITY_WINDOW) -> DataFrame:
         "_series_mean",
         F.try_divide(F.sum("_sum").over(across.whole), F.sum("_count").over(across.whole)),
     )
-    measured = measure(rows).withColumn("_segment_mean", F.avg("volatility").over(within.whole))
+    measured = measure(rows).withColumn("_segment_mean", series_mean("volatility", within))
     return segmented.attach(measured, totals, "_series_mean").selectExpr(
         *ticks.columns, "volatility", "coalesce(_series_mean, _segment_mean) AS mean_volatility"
     )
@@ -140,6 +179,33 @@ def macd(ticks: DataFrame) -> DataFrame:
     )
 
 
+def continued_macd(latest: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Per symbol in ``ticks``: ``tick_count``, ``last_tick_id``, and the averages and MACD there.
+
+    ``latest`` holds the same for all earlier ticks, which then need not be read again.
+    """
+    segmented = split_series(priced_ticks(ticks), TICKS)
+    last_tick = F.expr("max_by(tick_id, _row) AS last_tick_id")
+    new = segment_averages(segmented.rows, "price", segmented.within, MACD_SPANS, last_tick)
+    # All earlier ticks of a symbol act as one more segment, ahead of the new ones.
+    earlier = latest.selectExpr(
+        "*", f"-1 AS {SEGMENT}", "tick_count AS _rows", "double(NULL) AS _first"
+    )
+    chain = new.unionByName(earlier.select(*new.columns))
+    at_end = ["last_tick_id", *(f"ema_{span}" for span in MACD_SPANS)]
+    return (
+        with_start_offsets(chain, segmented.across, MACD_SPANS)
+        .withColumns(corrected_averages("_rows", MACD_SPANS))
+        .where(f"{SEGMENT} >= 0")
+        .groupBy("symbol")
+        .agg(
+            F.expr("max(_start + _rows) AS tick_count"),
+            *(F.max_by(name, SEGMENT).alias(name) for name in at_end),
+        )
+        .withColumns(macd_columns())
+    )
+
+
 def minute_features(ticks: DataFrame) -> DataFrame:
     """The base feature table over one bar per symbol and clock minute that has ticks."""
     minute = F.expr("ts - make_dt_interval(0, 0, 0, extract(SECOND FROM ts))")

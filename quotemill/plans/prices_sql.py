@@ -138,7 +138,8 @@ FROM (SELECT *, lag(close_px) OVER ({BY_DATE}) AS previous FROM ({FILLED_CLOSES}
 
 NEXT_DAY_TARGETS = f"""
 SELECT symbol, trade_date, close_px,
-       lead(trade_date) OVER ({BY_DATE}) AS next_date, lead(close_px) OVER ({BY_DATE}) AS next_close,
+       lead(trade_date) OVER ({BY_DATE}) AS next_date,
+       lead(close_px) OVER ({BY_DATE}) AS next_close,
        next_close - close_px AS target_diff,
        CASE WHEN next_close > close_px THEN 1 ELSE 0 END AS target_class
 FROM ({FILLED_CLOSES})

@@ -36,7 +36,9 @@ SELECT symbol, trade_date, cluster_id, centre_distance, regime FROM ({LABELLED_D
 
 CLUSTER_SUMMARY = f"""
 WITH days AS ({LABELLED_DAYS}),
-grid AS (SELECT symbol, count(*) AS total, unnest([0, 1, 2]) AS cluster_id FROM days GROUP BY symbol)
+grid AS (
+    SELECT symbol, count(*) AS total, unnest([0, 1, 2]) AS cluster_id FROM days GROUP BY symbol
+)
 SELECT symbol, cluster_id, regime, count(trade_date) AS day_count,
        100 * day_count / total AS day_percent, favg(ret) AS mean_ret,
        favg(volatility) AS mean_volatility, favg(rsi) AS mean_rsi,
@@ -63,7 +65,8 @@ SELECT symbol, strftime(trade_date, '%Y-%m-%d') AS point_name, 'day' AS point_ki
        volatility
 FROM days
 UNION ALL
-SELECT symbol, regime, 'centre', regime, favg(ret), favg(volatility) FROM days GROUP BY symbol, regime
+SELECT symbol, regime, 'centre', regime, favg(ret), favg(volatility)
+FROM days GROUP BY symbol, regime
 """
 
 REGIME_SPELLS = f"""

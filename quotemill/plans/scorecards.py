@@ -69,9 +69,8 @@ def rolling_direction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         rolling(F.sum, "correct_rows", history, ROLLING_DAYS),
         rolling(F.sum, "scored_rows", history, ROLLING_DAYS),
     )
-    return days.select(
-        "model_name", "trade_date", "scored_rows", "correct_rows", hit_rate.alias("rolling_accuracy")
-    )
+    counts = days.select("model_name", "trade_date", "scored_rows", "correct_rows")
+    return counts.withColumn("rolling_accuracy", hit_rate)
 
 
 def regime_direction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +98,7 @@ def forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_model_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's best price forecaster, judged only on days that all its models forecast.
+    """Each symbol's best price forecaster, scored only on days that all its models forecast.
 
     Errors are first summed by how many models covered the day. The common days are those where
     that number equals the symbol's number of models, which the summed rows are enough to tell.

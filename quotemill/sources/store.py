@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -37,36 +37,55 @@ class Version(NamedTuple):
     path: str
 
 
+class _Folder:
+    """A look into a folder on any file system that Spark can read."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._apache = spark._jvm.org.apache
+        self._path = self._apache.hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        if not self._files.exists(self._path):
+            return []
+        # Printed in the JVM, as "{path,path}": fetching them one by one would take a call each.
+        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        return re.findall(r"/([\w-]+)[,}]", self._apache.commons.lang3.ArrayUtils.toString(paths))
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._path.suffix(f"/{name}"))
+
+
 class _Versioned:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._folder = _Folder(spark, path)
 
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self.versions())
+    def exists(self, before: int | None = None) -> bool:
+        """Whether any write has finished, or any with a lower number than ``before``."""
+        return any(self._newest_first(before))
 
     def versions(self, before: int | None = None) -> list[Version]:
         """The versions that make up the current state, or the state before a version number."""
-        files, root = self._open(self.path)
-        if not files.exists(root):
-            return []
-        names = [status.getPath().getName() for status in files.listStatus(root)]
         needed = []
-        for name in sorted(names, reverse=True):
-            match = _FOLDER_NAME.fullmatch(name)
-            if not match or (before is not None and int(match[1]) >= before):
-                continue
-            if files.exists(root.suffix(f"/{name}/{_MARKER}")):
-                needed.append(Version(int(match[1]), match[2] == "full", f"{self.path}/{name}"))
-                if needed[-1].is_full:
-                    break
+        for version in self._newest_first(before):
+            needed.append(version)
+            if version.is_full:
+                break
         return needed[::-1]
 
     def next_version(self) -> int:
         """The number that the next write gets unless it names one."""
-        versions = self.versions()
-        return versions[-1].number + 1 if versions else 0
+        return next((version.number + 1 for version in self._newest_first()), 0)
+
+    def _newest_first(self, before: int | None = None) -> Iterator[Version]:
+        for name in sorted(self._folder.names(), reverse=True):
+            match = _FOLDER_NAME.fullmatch(name)
+            if not match or (before is not None and int(match[1]) >= before):
+                continue
+            if self._folder.has(f"{name}/{_MARKER}"):
+                yield Version(int(match[1]), match[2] == "full", f"{self.path}/{name}")
 
     def _finished_versions(self) -> list[Version]:
         versions = self.versions()
@@ -78,10 +97,6 @@ class _Versioned:
         # The random suffix keeps a retry clear of what an interrupted attempt left behind.
         return f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
 
-    def _open(self, path: str):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
-
 
 class StoredTable(_Versioned):
     """A Parquet table that can be replaced, appended to or, given ``keys``, upserted into.
@@ -134,7 +149,7 @@ class StoredTable(_Versioned):
         part: Callable[[DataFrame], DataFrame] = lambda table: table,
     ) -> None:
         """Make the table, or the ``part`` of it, equal to ``rows``, writing only what differs."""
-        if self.versions(version):
+        if self.exists(before=version):
             rows = changed_rows(part(self.read_before(version)), rows, self.keys)
         self.upsert(rows, version)
 
@@ -146,7 +161,7 @@ class StoredTable(_Versioned):
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> str:
         unused = self.next_version()
         if version is not None and version < unused:
-            return self.versions(version + 1)[-1].path
+            return next(self._newest_first(before=version + 1)).path
         folder = self._new_folder(unused if version is None else version, kind)
         rows.write.options(**_WRITE_OPTIONS).parquet(folder)
         return folder

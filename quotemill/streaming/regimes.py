@@ -40,7 +40,8 @@ class RegimeTracker(BarMaintainer):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        revision = self.absorb(batch, batch_id)
+        self.store_bars(batch, batch_id)
+        revision = self.revision(batch, batch_id)
         closes = forward_fill(revision.touched(self.bars.read()), ["close_px"])
         scaled = standardized_so_far(with_rsi_trimmed(with_base_indicators(closes)))
         known = revision.affected(self.days.read_before(batch_id))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,9 @@ from quotemill.functions.series import DAY_KEY
 from quotemill.operators.changes import newer_rows
 from quotemill.operators.cleaning import forward_fill
 from quotemill.operators.evaluation import FORECAST_KEY, IS_SCORED, outcomes
-from quotemill.operators.revisions import Revision
 from quotemill.sources.tables import CLOSE_COLUMNS, stream_table
-from quotemill.workspace import new_folder, run_together
 from quotemill.streaming.bars import BarMaintainer, stream_closes
+from quotemill.workspace import new_folder, run_together
 
 __all__ = ["stream_forecast_scores"]
 
@@ -26,7 +27,7 @@ class ForecastScores(BarMaintainer):
     """Keeps the table ``scores``. Its stream holds both bars and forecasts; see ``merged_feed``.
 
     Forecasts wait in ``forecasts`` for good, because a restated bar can change any outcome.
-    Counts are kept per symbol too, so that a micro-batch rescores only the symbols it mentions.
+    Counts are kept per symbol too, so that a micro-batch rescores only the months it affects.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -40,7 +41,9 @@ class ForecastScores(BarMaintainer):
         self.symbol_scores = self.table(
             "symbol_scores", f"symbol string, {_MONTH}", "symbol", "model_name", "month_start"
         )
-        self.scores = self.table("scores", f"{_MONTH}, accuracy double", "model_name", "month_start")
+        self.scores = self.table(
+            "scores", f"{_MONTH}, accuracy double", "model_name", "month_start"
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         bars = batch.where("bar_id IS NOT NULL").select(*CLOSE_COLUMNS)
@@ -53,11 +56,10 @@ class ForecastScores(BarMaintainer):
             lambda: self.store_bars(bars, batch_id),
             lambda: self.forecasts.upsert(news, batch_id),
         )
-        has_history = self.symbol_scores.versions(before=batch_id)
-        mentioned = Revision(batch.select("symbol").distinct() if has_history else None).touched
-        closes = forward_fill(mentioned(self.bars.read()), ["close_px"])
+        revision = self.revision(batch, batch_id)
+        closes = forward_fill(revision.context(self.bars.read()), ["close_px"])
         counts = (
-            mentioned(self.forecasts.read())
+            revision.affected(self.forecasts.read(), "last_day(trade_date)")
             .withColumnRenamed("predicted_class", "prediction")
             .join(outcomes(closes), list(DAY_KEY), "left")
             .groupBy("symbol", "model_name", F.trunc("trade_date", "month").alias("month_start"))
@@ -67,7 +69,8 @@ class ForecastScores(BarMaintainer):
                 F.expr("count_if(prediction = target_class) AS correct_rows"),
             )
         )
-        self.symbol_scores.synchronize(counts, batch_id, mentioned)
+        rescored = partial(revision.affected, last_day="last_day(month_start)")
+        self.symbol_scores.synchronize(counts, batch_id, rescored)
         months = (
             self.symbol_scores.read()
             .groupBy("model_name", "month_start")

@@ -6,15 +6,15 @@ from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.rule_measures import is_strong, measures, share_at_least
 from quotemill.operators.itemsets import MAX_CANDIDATES, ItemSet, count_sets, tag_baskets
 from quotemill.settings import MIN_SUPPORT
 from quotemill.sources.tables import stream_table
+from quotemill.streaming.maintainer import Maintainer
 from quotemill.workspace import new_folder
-from quotemill.streaming.maintainer import Maintainer, drain_if_stored
 
 __all__ = ["stream_tag_pair_rules"]
 
@@ -31,7 +31,7 @@ class TagPairRules(Maintainer):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.baskets = self.table("baskets", "items array<string>")
+        self.baskets = self.table("baskets", "basket_id bigint, items array<string>")
         self.tags = self.table("tags", "tag string, freq bigint, baskets bigint, tracked boolean")
         self.pairs = self.table("pairs", "items array<string>, freq bigint")
         self.rules = self.table(
@@ -42,19 +42,15 @@ class TagPairRules(Maintainer):
             "consequent",
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return tag_baskets(stream)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        drain_if_stored(batch, batch_id, self.baskets)
-        arrived = self.baskets.append(batch, batch_id)
+        arrived = self.baskets.append(self._unseen(batch, batch_id), batch_id)
         before = self.tags.read_before(batch_id)
         tags = self.tags.replace(_counted_tags(before, arrived), batch_id)
 
         tracked, known = _tracked(tags), set(_tracked(before))
         counts = [self.pairs.read_before(batch_id).where(_both_in(tracked))]
         counts += _count_pairs(arrived, combinations(tracked, 2))
-        if self.baskets.versions(batch_id):
+        if self.baskets.exists(before=batch_id):
             unknown = (pair for pair in combinations(tracked, 2) if not known.issuperset(pair))
             counts += _count_pairs(self.baskets.read_before(batch_id), unknown)
         totals = reduce(DataFrame.union, counts).groupBy("items").agg(F.sum("freq").alias("freq"))
@@ -64,9 +60,20 @@ class TagPairRules(Maintainer):
     def read(self) -> DataFrame:
         return self.rules.read_or_empty()
 
+    def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's baskets, without repeats of each other or of any earlier basket."""
+        baskets = tag_baskets(batch)
+        if not self.baskets.exists(before=batch_id):
+            return baskets
+        # Where ids rise with time, this range lets the scan skip all but the recent files.
+        lowest, highest = batch.agg(F.min("basket_id"), F.max("basket_id")).first()
+        known = self.baskets.read_before(batch_id)
+        nearby = known.where(F.col("basket_id").between(lowest, highest))
+        return baskets.join(nearby, "basket_id", "left_anti")
+
 
 def _counted_tags(before: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The tag counts with ``arrived`` added. The empty tag, which no basket has, counts them all."""
+    """The tag counts with ``arrived`` added. The empty tag, which none has, counts all baskets."""
     [earlier] = before.selectExpr("coalesce(max(baskets), 0)").first()
     news = arrived.selectExpr(
         "explode(array_append(items, '')) AS tag", "1L AS freq", "false AS tracked"
@@ -88,7 +95,7 @@ def _tracked(tags: DataFrame) -> list[str]:
     return sorted(row.tag for row in tags.where("tracked AND tag != ''").select("tag").collect())
 
 
-def _both_in(tags: list[str]):
+def _both_in(tags: list[str]) -> Column:
     return F.size(F.array_except("items", F.lit(tags).cast("array<string>"))) == 0
 
 

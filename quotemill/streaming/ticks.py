@@ -5,25 +5,23 @@ from __future__ import annotations
 from abc import abstractmethod
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.indicators import gain, loss, relative_strength, rolling
 from quotemill.functions.numeric import finite_or_null
 from quotemill.functions.series import DAY_KEY, TICKS
-from quotemill.operators.segments import BORROWED, SEGMENT, split_series
-from quotemill.operators.smoothing import (
-    MACD_SPANS,
-    corrected_averages,
-    macd_columns,
-    segment_averages,
-    with_start_offsets,
+from quotemill.operators.segments import split_series
+from quotemill.operators.smoothing import MACD_SPANS
+from quotemill.operators.ticks import (
+    RSI_CROSSING_LOOKBACK,
+    continued_macd,
+    daily_bars,
+    last_ticks,
+    rsi_crossings,
 )
-from quotemill.operators.ticks import daily_bars
-from quotemill.settings import RSI_WINDOW
 from quotemill.sources.tables import TICK_COLUMNS, stream_table
+from quotemill.streaming.maintainer import Maintainer
 from quotemill.workspace import new_folder, run_together
-from quotemill.streaming.maintainer import Maintainer, drain_if_stored
 
 __all__ = ["stream_daily_bars", "stream_tick_macd", "stream_rsi_alerts"]
 
@@ -50,8 +48,11 @@ class DailyBars(Maintainer):
         return daily_bars(stream).select(*self.bars.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        drain_if_stored(batch, batch_id, self.bars)
-        self.bars.upsert(batch, batch_id)
+        if self.bars.next_version() > batch_id:
+            # Stored before a stop. Spark saves a batch's state only while the batch is read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.bars.upsert(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.bars.read_or_empty()
@@ -71,6 +72,7 @@ class OrderedTicks(Maintainer):
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.horizon = self.table("horizon", "horizon timestamp_ntz")
+        self.finished = self.table("finished", "horizon timestamp_ntz")
         self.pending = self.table("pending", _TICK)
         self.set_aside = self.table(
             "set_aside", f"{_TICK}, received_at timestamp_ntz, reason string", "tick_id"
@@ -81,20 +83,21 @@ class OrderedTicks(Maintainer):
         """Take in ticks that follow all earlier ones of their symbols. They may hold repeats."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        passed = self._horizon_before(batch_id)
-        if passed == datetime.max:
+        if self.finished.exists():
             raise RuntimeError(f"The feed into {self.output_dir} was finished; it cannot go on")
+        [passed] = self.horizon.read_before(batch_id).first() or [datetime.min]
         [newest] = batch.agg(F.max("received_at")).first()
         horizon = max(passed, newest - MAX_DELAY) if newest else passed
 
-        judged = batch.withColumn("usable_price", finite_or_null("price")).selectExpr(
+        screened = batch.withColumn("usable_price", finite_or_null("price")).selectExpr(
             "*",
             f"""CASE WHEN ts IS NULL THEN 'no_time'
                      WHEN usable_price IS NULL THEN 'no_price'
                      WHEN received_at > ts + INTERVAL {MAX_DELAY.seconds} SECONDS THEN 'too_late'
                      WHEN ts < TIMESTAMP_NTZ '{passed}' THEN 'out_of_order' END AS reason""",
         )
-        usable = judged.where("reason IS NULL AND symbol IS NOT NULL").select(*TICK_COLUMNS)
+        usable = screened.where("reason IS NULL AND symbol IS NOT NULL").select(*TICK_COLUMNS)
+        unusable = screened.where("reason IS NOT NULL").distinct()
         waiting = usable.unionByName(self.pending.read_before(batch_id))
         is_due = f"ts < TIMESTAMP_NTZ '{horizon}'"
         reached = self.spark.sql(f"SELECT TIMESTAMP_NTZ '{horizon}' AS horizon")
@@ -102,7 +105,7 @@ class OrderedTicks(Maintainer):
             self.spark,
             lambda: self.advance(waiting.where(is_due), batch_id),
             lambda: self.pending.replace(waiting.where(f"NOT {is_due}").distinct(), batch_id),
-            lambda: self.set_aside.upsert(judged.where("reason IS NOT NULL").distinct(), batch_id),
+            lambda: self.set_aside.upsert(unusable, batch_id),
             lambda: self.horizon.replace(reached, batch_id),
         )
 
@@ -112,17 +115,10 @@ class OrderedTicks(Maintainer):
         Call it after the stream has caught up. It may be repeated.
         """
         version = self.horizon.next_version()
-        if self._horizon_before(version) == datetime.max:
-            version -= 1
-        ended = self.spark.sql(f"SELECT TIMESTAMP_NTZ '{datetime.max}' AS horizon")
-        self.horizon.replace(ended, version)
-        self.advance(self.pending.read_before(version), version)
+        self.finished.replace(self.horizon.read_or_empty(), version)
+        self.advance(self.pending.read_or_empty(), version)
         return self.read()
 
-    def _horizon_before(self, version: int) -> datetime:
-        stored = self.horizon.read_before(version).first()
-        return stored.horizon if stored else datetime.min
-
 
 class TickMacd(OrderedTicks):
     """Keeps each symbol's averages, MACD and signal line at its last tick in ``averages``."""
@@ -131,31 +127,11 @@ class TickMacd(OrderedTicks):
         super().__init__(spark, output_dir)
         values = [*(f"ema_{span}" for span in MACD_SPANS), "macd", "signal_line"]
         doubles = ", ".join(f"{name} double" for name in values)
-        self.averages = self.table(
-            "averages", f"symbol string, tick_count bigint, last_tick_id bigint, {doubles}", "symbol"
-        )
+        schema = f"symbol string, tick_count bigint, last_tick_id bigint, {doubles}"
+        self.averages = self.table("averages", schema, "symbol")
 
     def advance(self, ticks: DataFrame, version: int) -> None:
-        segmented = split_series(ticks, TICKS)
-        last_tick = F.expr("max_by(tick_id, _row) AS last_tick_id")
-        new = segment_averages(segmented.rows, "price", segmented.within, MACD_SPANS, last_tick)
-        # All earlier ticks of a symbol act as one more segment, ahead of the new ones.
-        earlier = self.averages.read_before(version).selectExpr(
-            "*", f"-1 AS {SEGMENT}", "tick_count AS _rows", "double(NULL) AS _first"
-        )
-        chain = new.unionByName(earlier.select(*new.columns))
-        at_end = ["last_tick_id", *(f"ema_{span}" for span in MACD_SPANS)]
-        latest = (
-            with_start_offsets(chain, segmented.across, MACD_SPANS)
-            .withColumns(corrected_averages("_rows", MACD_SPANS))
-            .where(f"{SEGMENT} >= 0")
-            .groupBy("symbol")
-            .agg(
-                F.expr("max(_start + _rows) AS tick_count"),
-                *(F.max_by(name, SEGMENT).alias(name) for name in at_end),
-            )
-        )
-        self.averages.upsert(latest.withColumns(macd_columns()), version)
+        self.averages.upsert(continued_macd(self.averages.read_before(version), ticks), version)
 
     def read(self) -> DataFrame:
         return self.averages.read_or_empty().drop(f"ema_{MACD_SPANS[-1]}")
@@ -164,9 +140,6 @@ class TickMacd(OrderedTicks):
 class RsiAlerts(OrderedTicks):
     """Appends to ``alerts`` each tick at which its symbol's RSI climbs above 70."""
 
-    # The tick before a new one needs its own full window, and that window's first move.
-    _CONTEXT = RSI_WINDOW + 1
-
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.alerts = self.table("alerts", f"{_TICK}, rsi double")
@@ -184,25 +157,8 @@ class RsiAlerts(OrderedTicks):
         )
         new = ticks.withColumn("is_new", F.lit(True))
         segmented = split_series(new.unionByName(earlier), TICKS, like=ticks)
-        series = segmented.within
-        alerts = (
-            segmented.with_lookback(self._CONTEXT)
-            .withColumn("before", F.lag("price").over(series.ordered))
-            .withColumns({"rise": gain("price - before"), "fall": loss("price - before")})
-            .withColumns({name: rolling(F.sum, name, series, RSI_WINDOW) for name in ("rise", "fall")})
-            # An RSI above 70, without the division that would blur the boundary.
-            .withColumn("is_high", F.expr("coalesce(3 * rise > 7 * fall, false)"))
-            .withColumn("was_high", F.lag("is_high").over(series.ordered))
-            .where(f"is_new AND NOT {BORROWED} AND is_high AND NOT was_high")
-            .withColumn("rsi", relative_strength("rise", "fall"))
-        )
-        newest_first = Window.partitionBy("symbol").orderBy(F.desc("ts"), F.desc("tick_id"))
-        context = (
-            segmented.rows.withColumn("from_end", F.row_number().over(newest_first))
-            .where(f"from_end <= {self._CONTEXT}")
-            .groupBy("symbol")
-            .agg(F.collect_list(F.struct("tick_id", "ts", "price")).alias("ticks"))
-        )
+        alerts = rsi_crossings(segmented).where("is_new")
+        context = last_ticks(segmented.rows, RSI_CROSSING_LOOKBACK)
         run_together(
             self.spark,
             lambda: self.alerts.append(alerts, version),
@@ -222,18 +178,25 @@ def stream_daily_bars(
 
 
 def stream_tick_macd(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_open: bool = False
 ) -> DataFrame:
-    """Follow the tick feed to its end: each symbol's averages and MACD at its last tick."""
+    """Keep each symbol's exponential averages, MACD and signal line current from the tick feed.
+
+    The feed is taken to end with the ticks that are there. With ``keep_open`` the newest ones
+    stay pending instead, and a later run goes on from them.
+    """
     job = TickMacd(spark, output_dir or new_folder(spark, "tick-macd"))
-    job.catch_up(stream_table(spark, data_dir, "ticks"))
-    return job.finish()
+    so_far = job.catch_up(stream_table(spark, data_dir, "ticks"))
+    return so_far if keep_open else job.finish()
 
 
 def stream_rsi_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_open: bool = False
 ) -> DataFrame:
-    """Follow the tick feed to its end: one alert whenever a symbol's RSI climbs above 70."""
+    """Raise one alert whenever a symbol's intraday RSI climbs above 70.
+
+    ``keep_open`` is as in ``stream_tick_macd``.
+    """
     job = RsiAlerts(spark, output_dir or new_folder(spark, "rsi-alerts"))
-    job.catch_up(stream_table(spark, data_dir, "ticks"))
-    return job.finish()
+    so_far = job.catch_up(stream_table(spark, data_dir, "ticks"))
+    return so_far if keep_open else job.finish()

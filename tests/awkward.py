@@ -58,7 +58,7 @@ def bars_of(series: dict[str, list], start: date = date(2020, 1, 1)) -> pa.Table
     return table("daily_bars", rows)
 
 
-def wander(rng: random.Random, length: int, level: float = 10.0, memory: float = 0.3) -> list[float]:
+def wander(rng: random.Random, length: int, level: float = 10.0, memory: float = 0.3) -> list:
     """Prices whose moves persist: each repeats the share ``memory`` of the one before."""
     prices, move = [], 0.0
     for _ in range(length):

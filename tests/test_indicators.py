@@ -124,7 +124,8 @@ def test_ten_years_agree_with_pandas(spark):
         "target_diff": -raw.diff(-1),
     }
     for name, values in expected.items():
-        np.testing.assert_allclose(days[name], values[trimmed.index[13:]], 1e-9, 1e-12, err_msg=name)
+        kept = values[trimmed.index[13:]]
+        np.testing.assert_allclose(days[name], kept, rtol=1e-9, atol=1e-12, err_msg=name)
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)

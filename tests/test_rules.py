@@ -81,8 +81,13 @@ def test_the_known_rules_in_order_with_their_measures(ten_years_of_rules):
 
 
 def test_thresholds_include_their_boundary(spark):
-    rows = [("on", "x", 2, 3, 5, 9, 60), ("rare", "x", 2, 3, 5, 9, 61), ("weak", "x", 2, 3, 6, 9, 60)]
-    assert column(small_frame(spark, rows, RULE).where(is_strong()), "antecedents", "freq") == ["on"]
+    rows = [
+        ("on both", "x", 2, 3, 5, 9, 60),
+        ("too rare", "x", 2, 3, 5, 9, 61),
+        ("too weak", "x", 2, 3, 6, 9, 60),
+    ]
+    strong = small_frame(spark, rows, RULE).where(is_strong())
+    assert column(strong, "antecedents", "freq") == ["on both"]
 
 
 def test_confidences_are_compared_and_printed_as_exact_fractions(spark):
@@ -123,8 +128,8 @@ def test_sampled_supports_stay_within_a_point_of_the_truth(spark, tmp_path):
     ]
     flood = [{"basket_id": -1, "tag_list": ["d"]}] * 150_000
     data_dir = write_tables(tmp_path, {"day_tags": table("day_tags", rows + flood)})
-    exact = {row.itemset: row.support for row in tags.tag_itemsets(spark, data_dir).collect()}
-    sampled = {r.itemset: r.est_support for r in tags.approx_tag_itemsets(spark, data_dir).collect()}
+    exact = dict(tags.tag_itemsets(spark, data_dir).select("itemset", "support").collect())
+    sampled = dict(tags.approx_tag_itemsets(spark, data_dir).drop("item_count").collect())
     assert set(exact) == {"a", "b", "c", "a|b", "a|c"}
     assert sampled != exact
     assert sampled == pytest.approx(exact, abs=0.01)

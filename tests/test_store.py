@@ -52,7 +52,8 @@ def test_synchronizing_writes_only_what_differs(spark, pairs):
     wanted = small_frame(spark, [(1, None), (2, None), (4, "d")], PAIR)
     pairs.synchronize(wanted, part=lambda rows: rows.where("key < 9"))
     assert dict(pairs.read().collect()) == {1: None, 2: None, 4: "d", 9: "z"}
-    assert sorted(row.key for row in spark.read.parquet(pairs.versions()[-1].path).collect()) == [1, 3, 4]
+    written = spark.read.parquet(pairs.versions()[-1].path)
+    assert sorted(row.key for row in written.collect()) == [1, 3, 4]
 
 
 def test_a_numbered_write_happens_once(spark, pairs):

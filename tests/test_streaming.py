@@ -72,7 +72,8 @@ def test_order_and_stops_do_not_matter(
             tables = {name: rows.sort_by("received_at") for name, rows in tables.items()}
         feed = Feed(tmp_path / job.__name__ / order)
         run = partial(job, spark, feed.data_dir, feed.output_dir)
-        assert_same_rows(feed.in_thirds(tables, run, stops, stop_at), run_sql(expected, awkward_dir))
+        result = feed.in_thirds(tables, run, stops, stop_at)
+        assert_same_rows(result, run_sql(expected, awkward_dir))
 
     side_by_side(check)
 
@@ -124,8 +125,9 @@ def test_a_batch_that_was_stored_but_not_acknowledged_is_not_doubled(spark, awkw
             raise RuntimeError("stopped for the test")
 
     feed.deliver("ticks", delivered[:2_000])
+    stream = stream_table(spark, feed.data_dir, "ticks")
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
-        StopsAfterStoring(spark, feed.output_dir).catch_up(stream_table(spark, feed.data_dir, "ticks"))
+        StopsAfterStoring(spark, feed.output_dir).catch_up(stream)
     feed.deliver("ticks", delivered[2_000:])
     result = ticks.stream_daily_bars(spark, feed.data_dir, feed.output_dir)
     assert_same_rows(result, run_sql(sql.STREAM_DAILY_BARS, awkward_dir))
@@ -163,7 +165,8 @@ def test_streamed_scores_equal_scoring_the_whole_table(spark, awkward_dir, tmp_p
     run = partial(bars.stream_direction_scoring, spark, feed.data_dir, feed.output_dir)
     tables = {"daily_bars": awkward.tables()["daily_bars"]}
     streamed = feed.in_thirds(tables, run, stops, ["predictions", None])
-    days = scoring_rows(filled_closes(read_closes(spark, awkward_dir))).where("trade_date >= '2023'")
+    closes = filled_closes(read_closes(spark, awkward_dir))
+    days = scoring_rows(closes).where("year(trade_date) >= 2023")
     assert_same_rows(streamed, with_direction(days, model).select(*streamed.columns), tolerance=0)
 
 
