@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.series import Series
 from quotemill.settings import SEED
-from quotemill.workspace import spread, task_slots
+from quotemill.workspace import TASKS_PER_SLOT, spread, task_slots
 
 SEGMENT = "_segment"
 IS_SPLIT = "_is_split"
@@ -45,12 +45,12 @@ _SAMPLES_PER_SEGMENT = 32
 
 @dataclass(frozen=True)
 class Segmented:
-    """Rows, repeats included, ``located`` by their ``_segment`` and whether their series
-    ``_is_split``."""
+    """Rows, ``located`` by their ``_segment`` and by whether their series ``_is_split``."""
 
     located: DataFrame
     series: Series
     has_cuts: bool
+    has_repeats: bool
 
     @cached_property
     def within(self) -> Series:
@@ -86,19 +86,13 @@ class Segmented:
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Repeats share a segment, so the windows' own shuffle also brings them together."""
-        return spread(rows, *(self.within if self.has_cuts else self.series).keys).distinct()
+        keys = (self.within if self.has_cuts else self.series).keys
+        gathered = spread(rows, *keys, is_uneven=self.has_cuts)
+        return gathered.distinct() if self.has_repeats else gathered
 
     def _borrowed(self, count: int) -> DataFrame:
-        keys, order = self.series.keys, self.series.order
-        values = [name for name in self.located.columns if name not in self.within.keys]
-        # Spark applies this limit before the shuffle too, so little more than the tails moves.
-        newest_first = Window.partitionBy(*keys, SEGMENT).orderBy(*map(F.desc, order))
-        last_rows = (
-            self.located.where(IS_SPLIT)
-            .withColumn("_from_end", F.dense_rank().over(newest_first))
-            .where(f"_from_end <= {count}")
-        )
-        tails = self.summarise(last_rows, F.collect_set(F.struct(*values)).alias("_tail"))
+        keys = self.series.keys
+        tails = last_rows(self.located.where(IS_SPLIT), self.within, count, "_tail")
         tails = tails.withColumn("_end", F.sum(F.size("_tail")).over(self.across.so_far))
         # A segment shorter than the lookback also passes on the tails before its own.
         by_end = Window.partitionBy(*keys).orderBy("_end")
@@ -112,19 +106,35 @@ class Segmented:
         )
 
 
-def split_series(rows: DataFrame, series: Series, like: DataFrame | None = None) -> Segmented:
-    """Cut the long series among ``rows`` into segments. Short ones stay whole.
+def last_rows(rows: DataFrame, series: Series, count: int, name: str) -> DataFrame:
+    """Per series, its last ``count`` different rows as the list ``name``.
+
+    Spark applies the limit before the shuffle too, so little more than those rows is moved.
+    """
+    newest_first = Window.partitionBy(*series.keys).orderBy(*map(F.desc, series.order))
+    values = [column for column in rows.columns if column not in series.keys]
+    return (
+        rows.withColumn("_from_end", F.dense_rank().over(newest_first))
+        .where(f"_from_end <= {count}")
+        .groupBy(*series.keys)
+        .agg(F.collect_set(F.struct(*values)).alias(name))
+    )
+
+
+def split_series(rows: DataFrame, series: Series, source: DataFrame | None = None) -> Segmented:
+    """Cut the long series among ``rows`` into segments. Short ones stay whole; repeats count once.
 
-    Choosing the cuts takes two scans. If ``rows`` is costly, pass as ``like`` something cheaper
-    with about the same keys and order values, such as the rows before an aggregation.
+    Choosing the cuts takes two scans. If ``rows`` is an aggregate by the series' keys and order,
+    pass its ``source``, which is cheaper to scan.
     """
-    cuts = _choose_cuts(rows if like is None else like, series)
+    has_repeats = source is None
+    cuts = _choose_cuts(rows if source is None else source, series)
     if not cuts:
         whole = rows.selectExpr("*", f"0 AS {SEGMENT}", f"false AS {IS_SPLIT}")
-        return Segmented(whole, series, has_cuts=False)
-    if pc.any(cuts["_is_crowded"]).as_py():
+        return Segmented(whole, series, has_cuts=False, has_repeats=has_repeats)
+    if has_repeats and pc.any(cuts["_is_crowded"]).as_py():
         # No cut can part the repeats of one row, so they are collapsed where they are read.
-        rows = rows.distinct()
+        rows, has_repeats = rows.distinct(), False
 
     place = f"struct({', '.join(series.order)})"
     schema = rows.selectExpr(*series.keys, f"array({place}) AS _cuts").schema
@@ -139,7 +149,8 @@ def split_series(rows: DataFrame, series: Series, like: DataFrame | None = None)
         located = located.withColumn(
             SEGMENT, F.expr(f"if(get(_cuts, {further} - 1) <= _place, {further}, {SEGMENT})")
         )
-    return Segmented(located.drop("_cuts", "_place"), series, has_cuts=True)
+    located = located.drop("_cuts", "_place")
+    return Segmented(located, series, has_cuts=True, has_repeats=has_repeats)
 
 
 def _choose_cuts(rows: DataFrame, series: Series) -> pa.Table | None:
@@ -168,6 +179,6 @@ def _segment_rows(spark: SparkSession, total_rows: int) -> int:
     elif total_rows <= SMALL_INPUT_ROWS:
         wanted = SMALL_INPUT_ROWS
     else:
-        balanced = total_rows // (4 * task_slots(spark))
+        balanced = total_rows // (TASKS_PER_SLOT * task_slots(spark))
         wanted = min(max(balanced, MIN_SEGMENT_ROWS), MAX_SEGMENT_ROWS)
     return max(wanted, total_rows // MAX_SEGMENTS + 1)

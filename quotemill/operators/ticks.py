@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.indicators import relative_strength, series_mean
@@ -136,17 +136,6 @@ def rsi_crossings(segmented: Segmented, level: int = RSI_HIGH) -> DataFrame:
     )
 
 
-def last_ticks(ticks: DataFrame, count: int) -> DataFrame:
-    """Per symbol, its newest ``ticks`` as a list. Spark applies the limit before the shuffle."""
-    newest_first = Window.partitionBy(*TICKS.keys).orderBy(*map(F.desc, TICKS.order))
-    return (
-        ticks.withColumn("from_end", F.row_number().over(newest_first))
-        .where(f"from_end <= {count}")
-        .groupBy("symbol")
-        .agg(F.collect_list(F.struct("tick_id", "ts", "price")).alias("ticks"))
-    )
-
-
 def volatility(ticks: DataFrame, window: int = VOLATILITY_WINDOW) -> DataFrame:
     """Each priced tick with its ``volatility`` and its whole series' ``mean_volatility``."""
     segmented = split_series(priced_ticks(ticks), TICKS)
@@ -213,7 +202,7 @@ def minute_features(ticks: DataFrame) -> DataFrame:
     bars = timed.groupBy("symbol", "minute_start").agg(
         F.expr("max(struct(ts, tick_id, price)).price AS close_px")
     )
-    segmented = split_series(bars, MINUTES, like=timed)
+    segmented = split_series(bars, MINUTES, source=timed)
     # A bar's label needs the bar after it, so the segment that owns that later bar reports it.
     rows = segmented.with_lookback(WARM_UP_ROWS).withColumn(
         "_next_borrowed", F.lead(BORROWED).over(segmented.within.ordered)

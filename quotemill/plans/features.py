@@ -20,7 +20,7 @@ from quotemill.operators.features import (
     with_rsi_trimmed,
     with_time_split,
 )
-from quotemill.operators.flags import RSI_IS_HIGH, TREND_UP
+from quotemill.operators.flags import TREND_UP
 from quotemill.operators.indicators import with_run_length
 from quotemill.operators.regimes import Z_FEATURES, standardized, standardized_so_far
 from quotemill.operators.statistics import (
@@ -30,7 +30,7 @@ from quotemill.operators.statistics import (
     feature_values,
     ranked_correlations,
 )
-from quotemill.settings import MODEL_FEATURES, WHOLE_STUDY, Scope
+from quotemill.settings import MODEL_FEATURES, RSI_HIGH, WHOLE_STUDY, Scope
 from quotemill.sources.store import CsvTable, store_tables
 from quotemill.sources.tables import read_closes
 from quotemill.workspace import materialize, new_folder, spread
@@ -119,7 +119,7 @@ def latest_indicator_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     newest = scoring_rows(filled_closes(read_closes(spark, data_dir))).where("next_close IS NULL")
     return newest.selectExpr(
-        *DAY_KEY, *MODEL_FEATURES, f"{TREND_UP} AS trend_up", f"{RSI_IS_HIGH} AS rsi_high"
+        *DAY_KEY, *MODEL_FEATURES, f"{TREND_UP} AS trend_up", f"rsi > {RSI_HIGH} AS rsi_high"
     )
 
 

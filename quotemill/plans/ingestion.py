@@ -14,13 +14,14 @@ from quotemill.sources.price_files import (
 )
 from quotemill.sources.store import StoredTable
 from quotemill.sources.tables import read_table, table_path
-from quotemill.workspace import new_folder, run_together
+from quotemill.workspace import new_folder, run_together, widen
 
 __all__ = ["ingest_price_files", "price_file_audit", "closes_from_price_files"]
 
 
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "price_files", "file_id", "symbol", "file_text")
+def _files(spark: SparkSession, data_dir: str, *further: str) -> DataFrame:
+    files = read_table(spark, data_dir, "price_files", "file_id", "symbol", "file_text", *further)
+    return widen(files, "file_id")
 
 
 def ingest_price_files(
@@ -55,7 +56,7 @@ def price_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closes_from_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One close per symbol and day from overlapping files, and whether the files disagree."""
-    return latest_closes(parse_lines(read_table(spark, data_dir, "price_files")))
+    return latest_closes(parse_lines(_files(spark, data_dir, "received_at")))
 
 
 def import_downloads(spark: SparkSession, folder: str, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from quotemill.operators.itemsets import (
 )
 from quotemill.operators.rules import all_rules, counted_rules, top_rules
 from quotemill.plans.conditions import SIDES, flagged_days
+from quotemill.settings import MIN_CONFIDENCE, MIN_SUPPORT
 from quotemill.sources.tables import read_table
 from quotemill.workspace import materialize
 
@@ -35,13 +38,20 @@ def _day_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "day_tags", "basket_id", "tag_list")
 
 
-def _strong_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return all_rules(frequent_itemsets(tag_baskets(_day_tags(spark, data_dir)))).where(is_strong())
+def _strong_rules(
+    day_tags: DataFrame,
+    min_support: Fraction = MIN_SUPPORT,
+    min_confidence: Fraction = MIN_CONFIDENCE,
+) -> DataFrame:
+    itemsets = frequent_itemsets(tag_baskets(day_tags), min_support)
+    return all_rules(itemsets).where(is_strong(min_support, min_confidence))
 
 
-def tag_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_itemsets(
+    spark: SparkSession, data_dir: str, min_support: Fraction = MIN_SUPPORT
+) -> DataFrame:
     """Every combination of tags, of any size, that at least 5% of all baskets contain."""
-    itemsets = frequent_itemsets(tag_baskets(_day_tags(spark, data_dir)))
+    itemsets = frequent_itemsets(tag_baskets(_day_tags(spark, data_dir)), min_support)
     return itemsets.selectExpr(*_ITEMSET, "freq", "freq / baskets AS support")
 
 
@@ -64,14 +74,20 @@ def approx_tag_itemsets(
     )
 
 
-def tag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_rules(
+    spark: SparkSession,
+    data_dir: str,
+    min_support: Fraction = MIN_SUPPORT,
+    min_confidence: Fraction = MIN_CONFIDENCE,
+) -> DataFrame:
     """Every strong rule between tags, with any number on either side and all twelve measures."""
-    return _strong_rules(spark, data_dir).select(*SIDES, *measures())
+    rules = _strong_rules(_day_tags(spark, data_dir), min_support, min_confidence)
+    return rules.select(*SIDES, *measures())
 
 
 def top_rules_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most confident tag rules as readable lines."""
-    return top_rules(_strong_rules(spark, data_dir)).select("rule_rank", rule_text())
+    return top_rules(_strong_rules(_day_tags(spark, data_dir))).select("rule_rank", rule_text())
 
 
 def _tagged_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.numeric import finite_or_null
 from quotemill.functions.series import DAY_KEY, TICKS
-from quotemill.operators.segments import split_series
+from quotemill.operators.segments import last_rows, split_series
 from quotemill.operators.smoothing import MACD_SPANS
 from quotemill.operators.ticks import (
     RSI_CROSSING_LOOKBACK,
     continued_macd,
     daily_bars,
-    last_ticks,
     rsi_crossings,
 )
 from quotemill.sources.tables import TICK_COLUMNS, stream_table
@@ -89,13 +88,13 @@ class OrderedTicks(Maintainer):
         [newest] = batch.agg(F.max("received_at")).first()
         horizon = max(passed, newest - MAX_DELAY) if newest else passed
 
-        screened = batch.withColumn("usable_price", finite_or_null("price")).selectExpr(
-            "*",
-            f"""CASE WHEN ts IS NULL THEN 'no_time'
-                     WHEN usable_price IS NULL THEN 'no_price'
-                     WHEN received_at > ts + INTERVAL {MAX_DELAY.seconds} SECONDS THEN 'too_late'
-                     WHEN ts < TIMESTAMP_NTZ '{passed}' THEN 'out_of_order' END AS reason""",
+        reason = (
+            F.when(F.isnull("ts"), "no_time")
+            .when(finite_or_null("price").isNull(), "no_price")
+            .when(F.col("received_at") > F.col("ts") + F.lit(MAX_DELAY), "too_late")
+            .when(F.expr(f"ts < TIMESTAMP_NTZ '{passed}'"), "out_of_order")
         )
+        screened = batch.withColumn("reason", reason)
         usable = screened.where("reason IS NULL AND symbol IS NOT NULL").select(*TICK_COLUMNS)
         unusable = screened.where("reason IS NOT NULL").distinct()
         waiting = usable.unionByName(self.pending.read_before(batch_id))
@@ -156,9 +155,10 @@ class RsiAlerts(OrderedTicks):
             .selectExpr("symbol", "inline(ticks)", "false AS is_new")
         )
         new = ticks.withColumn("is_new", F.lit(True))
-        segmented = split_series(new.unionByName(earlier), TICKS, like=ticks)
+        segmented = split_series(new.unionByName(earlier), TICKS)
         alerts = rsi_crossings(segmented).where("is_new")
-        context = last_ticks(segmented.rows, RSI_CROSSING_LOOKBACK)
+        seen = segmented.located.select(*TICK_COLUMNS)
+        context = last_rows(seen, TICKS, RSI_CROSSING_LOOKBACK, "ticks")
         run_together(
             self.spark,
             lambda: self.alerts.append(alerts, version),

@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Where tasks differ much in work, a slot takes several in turn, and the long ones even out.
+TASKS_PER_SLOT = 4
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -71,13 +74,20 @@ def task_slots(spark: SparkSession) -> int:
     return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame, *keys: str, waves: int = 1) -> DataFrame:
-    """Partition ``rows`` by ``keys`` over all task slots, ``waves`` times.
+def spread(rows: DataFrame, *keys: str, is_uneven: bool = False) -> DataFrame:
+    """Partition ``rows`` by ``keys`` over all task slots; more finely if the work ``is_uneven``.
 
     Adaptive execution sizes tasks by their bytes, and so would merge narrow rows that are heavy in
     work into a few long tasks. Windows and aggregates on these keys need no further shuffle.
     """
-    return rows.repartition(waves * task_slots(rows.sparkSession), *keys)
+    tasks = task_slots(rows.sparkSession) * (TASKS_PER_SLOT if is_uneven else 1)
+    return rows.repartition(tasks, *keys)
+
+
+def widen(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a file scan that has fewer splits than there are cores; leave a larger one alone."""
+    is_narrow = scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    return spread(scan, key) if is_narrow else scan
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
