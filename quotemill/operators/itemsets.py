@@ -15,7 +15,7 @@ from itertools import combinations, groupby, islice
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.kernels.bitmaps import count_candidates
@@ -28,6 +28,9 @@ MAX_CANDIDATES = 200_000
 # While a pass has fewer candidates than this, it also counts their possible supersets.
 _CANDIDATES_WORTH_A_PASS = 2_000
 
+# Every subset of a frequent set is frequent, so one with more items makes over a trillion rows.
+_LISTABLE_ITEMS = 40
+
 _ITEMSET_SCHEMA = "items array<string>, freq bigint, baskets bigint"
 
 ItemSet = tuple[str, ...]
@@ -40,7 +43,7 @@ def clean_tags(tags: str) -> Column:
 
 
 def tag_baskets(day_tags: DataFrame) -> DataFrame:
-    """Each basket once, as ``basket_id`` and ``items``. ``day_tags`` may be a stream."""
+    """Each basket once, as ``basket_id`` and ``items``."""
     once = day_tags.select("basket_id", "tag_list").dropDuplicates(["basket_id"])
     return once.select("basket_id", clean_tags("tag_list").alias("items"))
 
@@ -63,6 +66,7 @@ def frequent_itemsets(
     min_freq = minimum_freq(total, min_support)
     found = _apriori(baskets, min_freq, max_candidates)
     if found is None:
+        _require_listable(baskets, min_freq)
         return _fp_growth(baskets, min_freq, total)
     rows = [(items, freq, total) for items, freq in sorted(found.items())]
     return small_frame(baskets.sparkSession, rows, _ITEMSET_SCHEMA)
@@ -129,6 +133,26 @@ def count_sets(baskets: DataFrame, candidates: Sequence[ItemSet]) -> DataFrame:
     return counts.groupBy("items").agg(F.sum("freq").alias("freq"))
 
 
+def _require_listable(baskets: DataFrame, min_freq: int) -> None:
+    """Fail at once, rather than by exhausting the cluster, if the largest baskets are too alike."""
+    at_least_as_large = F.sum("count").over(Window.orderBy(F.desc("size")))
+    size, holders = (
+        baskets.groupBy(F.size("items").alias("size"))
+        .count()
+        .select("size", at_least_as_large.alias("holders"))
+        .where(f"holders >= {min_freq}")
+        .agg(F.max("size"), F.min("holders"))
+        .first()
+    )
+    items = baskets.where(f"size(items) >= {size}").select(F.explode("items").alias("item"))
+    shared = items.groupBy("item").count().where(f"count = {holders}").count()
+    if shared > _LISTABLE_ITEMS:
+        raise ValueError(
+            f"{holders} baskets share {shared} items, which makes 2**{shared} frequent sets."
+            " Raise min_support, or leave those baskets out."
+        )
+
+
 def _fp_growth(baskets: DataFrame, min_freq: int, total: int) -> DataFrame:
     # Half a basket of slack, so that MLlib's float threshold lands on exactly ``min_freq``.
     model = FPGrowth(minSupport=(min_freq - 0.5) / total).fit(baskets)

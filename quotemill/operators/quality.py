@@ -12,6 +12,9 @@ from quotemill.functions.series import DAILY, DAY_KEY, Series
 from quotemill.operators.cleaning import forward_fill
 from quotemill.operators.indicators import with_run_length
 
+# No currency triples in one move and falls back in the next; a slipped decimal point does.
+SPIKE_FACTOR = 3
+
 
 def missing_values(rows: DataFrame, fields: Sequence[str], series: Series = DAILY) -> DataFrame:
     """Per series and field: how many values are null or not finite, how many of these precede
@@ -65,6 +68,31 @@ def history_audit(bars: DataFrame) -> DataFrame:
     )
 
 
+def spikes(closes: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
+    """The closes that lie ``factor`` times above, or below, the positive closes on both sides.
+
+    A close that is quoted for several ``spike_rows`` counts once, under its first date; missing
+    ones are passed over. ``spike_ratio`` is the close divided by the nearer neighbour.
+    """
+    ordered = DAILY.ordered
+    behind = {"_row": F.row_number().over(ordered), "close_before": F.lag("close_px").over(ordered)}
+    ahead = {"_end": F.lead("_row").over(ordered), "close_after": F.lead("close_px").over(ordered)}
+    middle = "sort_array(array(close_before, close_px, close_after))[1]"
+    return (
+        closes.where(is_finite("close_px"))
+        .withColumns(behind)
+        .where("close_px != close_before")
+        .withColumns(ahead)
+        .where("close_before > 0 AND close_after > 0")
+        .selectExpr(
+            "* EXCEPT (_row, _end)",
+            "bigint(_end - _row) AS spike_rows",
+            f"try_divide(close_px, {middle}) AS spike_ratio",
+        )
+        .where(f"spike_ratio >= {factor!r}D OR spike_ratio <= 1 / {factor!r}D")
+    )
+
+
 def _weekdays_before(day: str) -> str:
     """SQL for the number of Mondays to Fridays before ``day``, from the calendar's first Monday."""
     return f"(datediff({day}, DATE '0001-01-01') div 7 * 5 + least(weekday({day}), 5))"

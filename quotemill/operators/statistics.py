@@ -161,3 +161,32 @@ def ranked_correlations(
         .unpivot(list(keys), list(features), "feature", "correlation")
         .withColumn("feature_rank", F.row_number().over(strongest_first))
     )
+
+
+def shift_from_baseline(
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], baseline: str
+) -> DataFrame:
+    """Per group and feature, how the other rows differ from those that satisfy ``baseline``.
+
+    ``mean_shift`` is the move of the mean in baseline deviations, null if the baseline is constant.
+    ``outside_share`` is the share of values beyond the baseline's range. A group needs rows of both
+    kinds, and must fit into a task.
+    """
+    group = Window.partitionBy(*keys)
+    outside, findings = {}, []
+    for name in features:
+        old, new = f"if({baseline}, {name}, NULL)", f"if({baseline}, NULL, {name})"
+        lowest, highest = (F.expr(f"{extreme}({old})").over(group) for extreme in ("min", "max"))
+        outside[f"_outside_{name}"] = ~F.expr(new).between(lowest, highest)
+        findings.append(
+            f"""struct('{name}' AS feature,
+                       try_divide(avg({new}) - avg({old}), stddev_pop({old})) AS mean_shift,
+                       avg(int(_outside_{name})) AS outside_share)"""
+        )
+    return (
+        rows.withColumns(outside)
+        .groupBy(*keys)
+        .agg(F.expr(f"array({', '.join(findings)}) AS _findings"))
+        .selectExpr(*keys, "inline(_findings)")
+        .where("outside_share IS NOT NULL")
+    )

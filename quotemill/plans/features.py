@@ -29,6 +29,7 @@ from quotemill.operators.statistics import (
     describe,
     feature_values,
     ranked_correlations,
+    shift_from_baseline,
 )
 from quotemill.settings import MODEL_FEATURES, RSI_HIGH, WHOLE_STUDY, Scope
 from quotemill.sources.store import CsvTable, store_tables
@@ -48,6 +49,7 @@ __all__ = [
     "standardize_features",
     "point_in_time_scores",
     "rank_feature_correlations",
+    "feature_drift",
 ]
 
 
@@ -207,3 +209,12 @@ def rank_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     training = time_split(spark, data_dir).where(IS_TRAINING)
     enough = training.withColumn("rows", F.count("*").over(DAILY.whole)).where("rows >= 3")
     return ranked_correlations(enough, ["symbol"], MODEL_FEATURES, "target_diff")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each series' features moved between its training and its test rows.
+
+    A forest treats all values beyond its training range alike, so a high ``outside_share`` warns,
+    before anything is fitted, that a feature will stop telling days apart.
+    """
+    return shift_from_baseline(time_split(spark, data_dir), ["symbol"], MODEL_FEATURES, IS_TRAINING)

@@ -202,3 +202,17 @@ FROM (
     GROUP BY symbol, feature HAVING count(*) >= 3
 )
 """
+
+FEATURE_DRIFT = f"""
+SELECT symbol, feature,
+       CASE WHEN list_min(train) < list_max(train)
+            THEN (list_avg(test) - list_avg(train)) / list_stddev_pop(train) END AS mean_shift,
+       len(list_filter(test, lambda x: x NOT BETWEEN list_min(train) AND list_max(train)))
+           / len(test) AS outside_share
+FROM (
+    SELECT symbol, feature, list(value) FILTER (split_name = 'train') AS train,
+           list(value) FILTER (split_name = 'test') AS test
+    FROM ({TIME_SPLIT}) UNPIVOT (value FOR feature IN ({FEATURES})) GROUP BY ALL
+)
+WHERE len(train) > 0
+"""

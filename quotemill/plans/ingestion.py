@@ -13,8 +13,8 @@ from quotemill.sources.price_files import (
     rejected_lines,
 )
 from quotemill.sources.store import StoredTable
-from quotemill.sources.tables import read_table, table_path
-from quotemill.workspace import new_folder, run_together, widen
+from quotemill.sources.tables import declared_schema, read_table, table_path
+from quotemill.workspace import new_folder, run_together, small_frame, widen
 
 __all__ = ["ingest_price_files", "price_file_audit", "closes_from_price_files"]
 
@@ -60,13 +60,19 @@ def closes_from_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_downloads(spark: SparkSession, folder: str, data_dir: str) -> DataFrame:
-    """Create the table of daily closes in ``data_dir`` from a folder of downloaded CSV files.
+    """Create ``daily_bars`` in ``data_dir``, with closes only, from downloaded CSV files.
 
-    An existing table is left alone, with an error. Returns what became of each file's lines.
+    An existing table is left alone, with an error. Returns the audit of the non-empty files.
     """
     lines = parse_lines(read_downloads(spark, folder))
-    bars = latest_closes(lines).selectExpr(
-        "xxhash64(symbol, trade_date) AS bar_id", "symbol", "trade_date", "close_px"
+    closes = latest_closes(lines).selectExpr(
+        "xxhash64(symbol, trade_date) AS bar_id",
+        "symbol",
+        "trade_date",
+        "close_px",
+        "convert_timezone('UTC', localtimestamp()) AS received_at",
     )
+    no_bars = small_frame(spark, [], declared_schema("daily_bars"))
+    bars = no_bars.unionByName(closes, allowMissingColumns=True)
     bars.write.parquet(table_path(data_dir, "daily_bars"))
     return audit_files(lines).drop("file_id")

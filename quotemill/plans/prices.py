@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.functions.numeric import is_finite
 from quotemill.functions.series import DAILY, DAY_KEY
 from quotemill.operators.cleaning import (
     current_bars,
@@ -14,19 +15,21 @@ from quotemill.operators.cleaning import (
     in_scope,
 )
 from quotemill.operators.indicators import with_changes, with_targets
-from quotemill.operators.quality import history_audit, missing_values
+from quotemill.operators.quality import SPIKE_FACTOR, history_audit, missing_values, spikes
 from quotemill.operators.requests import serve_requests
 from quotemill.operators.smoothing import with_exponential_averages
 from quotemill.settings import WHOLE_STUDY, Scope
-from quotemill.sources.panels import flatten_panels
-from quotemill.sources.tables import read_closes, read_table, require_columns, table_path
+from quotemill.sources.panels import flatten_panels, read_panels
+from quotemill.sources.tables import read_closes, read_table
 
 __all__ = [
     "load_prices",
     "load_requested_prices",
     "flatten_quote_panels",
+    "closes_from_quote_panels",
     "missing_value_report",
     "price_history_audit",
+    "price_spikes",
     "clean_daily_closes",
     "daily_returns",
     "next_day_targets",
@@ -48,18 +51,25 @@ def load_requested_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_quote_panels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn multi-symbol downloads into one row per download, symbol and day.
-
-    The symbols are taken from the files' own schema, so none is declared for this table.
-    """
-    path = table_path(data_dir, "quote_panels")
-    panels = spark.read.parquet(path)
-    require_columns(panels.columns, ["download_id", "trade_date"], path)
+    """Turn multi-symbol downloads into one row per download, symbol and day."""
     key = ["download_id", *DAY_KEY]
-    flat = flatten_panels(panels.distinct())
+    flat = flatten_panels(read_panels(spark, data_dir).distinct())
     return flat.select(*key, *(name for name in flat.columns if name not in key))
 
 
+def closes_from_quote_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One close per symbol and day from overlapping downloads, and whether they disagree.
+
+    Of the downloads that have a close for the day, the one with the highest id wins.
+    """
+    quotes = flatten_panels(read_panels(spark, data_dir)).where(is_finite("close_px"))
+    return quotes.groupBy(*DAY_KEY).agg(
+        F.max_by("close_px", "download_id").alias("close_px"),
+        F.max("download_id").alias("download_id"),
+        (F.min("close_px") < F.max("close_px")).alias("is_disputed"),
+    )
+
+
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and bar field: how much is missing, and how much of that cannot be filled."""
     bars = read_table(spark, data_dir, "daily_bars", "bar_id", *DAY_KEY, *BAR_FIELDS)
@@ -71,6 +81,11 @@ def price_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_audit(read_closes(spark, data_dir))
 
 
+def price_spikes(spark: SparkSession, data_dir: str, factor: float = SPIKE_FACTOR) -> DataFrame:
+    """Jumps there and back that are probably bad quotes: each distorts 200 rows of features."""
+    return spikes(current_closes(read_closes(spark, data_dir)), factor)
+
+
 def clean_daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One close per symbol and day, filled from earlier days, with the date it came from."""
     quoted_on = F.expr("max(if(close_px IS NULL, NULL, trade_date))").over(DAILY.so_far)

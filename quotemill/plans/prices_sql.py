@@ -62,6 +62,13 @@ SELECT download_id, upper(symbol) AS symbol, trade_date,
 FROM closes JOIN opens USING (download_id, trade_date, symbol)
 """
 
+CLOSES_FROM_QUOTE_PANELS = f"""
+SELECT symbol, trade_date, close_px, download_id,
+       count(DISTINCT close_px) OVER day > 1 AS is_disputed
+FROM ({FLATTEN_QUOTE_PANELS}) WHERE close_px IS NOT NULL
+WINDOW day AS (PARTITION BY symbol, trade_date) QUALIFY download_id = max(download_id) OVER day
+"""
+
 MISSING_VALUE_REPORT = f"""
 WITH cells AS (
     SELECT symbol, trade_date, field_name, NOT coalesce(isfinite(value), false) AS missing
@@ -121,6 +128,24 @@ SELECT symbol, raw_rows, repeated_rows, day_count,
 FROM deliveries d
 """
 
+PRICE_SPIKES = f"""
+WITH quoted AS (
+    SELECT *, lag(close_px) OVER ({BY_DATE}) AS earlier, lead(close_px) OVER ({BY_DATE}) AS later,
+           row_number() OVER ({BY_DATE})
+           - row_number() OVER (PARTITION BY symbol, close_px ORDER BY trade_date) AS run
+    FROM ({CURRENT_CLOSES}) WHERE close_px IS NOT NULL
+)
+SELECT symbol, min(trade_date) AS trade_date, close_px,
+       first(earlier ORDER BY trade_date) AS close_before,
+       last(later ORDER BY trade_date) AS close_after, count(*) AS spike_rows,
+       CASE WHEN close_px / greatest(close_before, close_after) >= 3
+            THEN close_px / greatest(close_before, close_after)
+            WHEN close_px / least(close_before, close_after) <= 1 / 3
+            THEN close_px / least(close_before, close_after) END AS spike_ratio
+FROM quoted GROUP BY symbol, close_px, run
+HAVING close_before > 0 AND close_after > 0 AND spike_ratio IS NOT NULL
+"""
+
 CLEAN_DAILY_CLOSES = f"""
 WITH closes AS ({CURRENT_CLOSES})
 SELECT d.symbol, d.trade_date, known.close_px, known.trade_date AS source_date,

@@ -85,5 +85,9 @@ class Scope:
     start: date = STUDY_START
     end: date = STUDY_END
 
+    def __str__(self) -> str:
+        symbols = "all symbols" if self.symbols is None else sorted(set(self.symbols))
+        return f"{symbols} from {self.start} up to {self.end}"
+
 
 WHOLE_STUDY = Scope()

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.functions.numeric import finite_or_null
+from quotemill.sources.tables import require_columns, table_path
+
+
+def read_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``quote_panels``. Its schema names the symbols, so it is taken from the files."""
+    path = table_path(data_dir, "quote_panels")
+    panels = spark.read.parquet(path)
+    require_columns(panels.columns, ["download_id", "trade_date"], path)
+    return panels
 
 
 def flatten_panels(panels: DataFrame) -> DataFrame:

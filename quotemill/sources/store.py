@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.operators.changes import DELETED, changed_rows, latest_per_key
+from quotemill.sources.folders import Folder
 from quotemill.sources.tables import require_columns
 from quotemill.workspace import run_together, small_frame
 
@@ -37,30 +38,11 @@ class Version(NamedTuple):
     path: str
 
 
-class _Folder:
-    """A look into a folder on any file system that Spark can read."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._apache = spark._jvm.org.apache
-        self._path = self._apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def names(self) -> list[str]:
-        if not self._files.exists(self._path):
-            return []
-        # Printed in the JVM, as "{path,path}": fetching them one by one would take a call each.
-        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
-        return re.findall(r"/([\w-]+)[,}]", self._apache.commons.lang3.ArrayUtils.toString(paths))
-
-    def has(self, name: str) -> bool:
-        return self._files.exists(self._path.suffix(f"/{name}"))
-
-
 class _Versioned:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._folder = _Folder(spark, path)
+        self._folder = Folder(spark, path)
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any write has finished, or any with a lower number than ``before``."""

@@ -86,6 +86,11 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def declared_schema(table: str, *columns: str) -> str:
+    """The named columns of an input table (all by default) with their types."""
+    return ", ".join(f"{name} {SCHEMAS[table][name]}" for name in columns or SCHEMAS[table])
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     """Read the named columns of an input table (all by default) with their declared types."""
     schema = _checked_schema(spark, data_dir, table, columns)
@@ -116,8 +121,6 @@ def _checked_schema(
     spark: SparkSession, data_dir: str, table: str, columns: tuple[str, ...]
 ) -> str:
     # Spark reads a declared column that the files lack as nulls, so look at the files first.
-    declared = SCHEMAS[table]
-    needed = columns or tuple(declared)
     path = table_path(data_dir, table)
-    require_columns(spark.read.parquet(path).columns, needed, path)
-    return ", ".join(f"{name} {declared[name]}" for name in needed)
+    require_columns(spark.read.parquet(path).columns, columns or SCHEMAS[table], path)
+    return declared_schema(table, *columns)

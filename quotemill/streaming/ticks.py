@@ -18,7 +18,7 @@ from quotemill.operators.ticks import (
     daily_bars,
     rsi_crossings,
 )
-from quotemill.sources.tables import TICK_COLUMNS, stream_table
+from quotemill.sources.tables import TICK_COLUMNS, declared_schema, stream_table
 from quotemill.streaming.maintainer import Maintainer
 from quotemill.workspace import new_folder, run_together
 
@@ -26,7 +26,7 @@ __all__ = ["stream_daily_bars", "stream_tick_macd", "stream_rsi_alerts"]
 
 MAX_DELAY = timedelta(minutes=10)
 
-_TICK = "tick_id bigint, symbol string, ts timestamp_ntz, price double"
+_TICK = declared_schema("ticks", *TICK_COLUMNS)
 
 
 class DailyBars(Maintainer):

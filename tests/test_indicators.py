@@ -21,6 +21,7 @@ from quotemill.operators.indicators import (
     with_targets,
     with_volatility,
 )
+from quotemill.operators.quality import spikes
 from quotemill.operators.smoothing import with_exponential_averages, with_macd
 from tests.awkward import wander
 from tests.compare import assert_same_rows, closes_of, column, frame
@@ -64,6 +65,12 @@ def test_returns_from_zero_are_infinite_or_missing(spark):
     assert column(moved, "ret") == [None, -1, None, inf, -1, -inf]
 
 
+def test_a_spike_comes_back_and_a_lasting_move_does_not(spark):
+    closes = closes_of(spark, A=[1.0, 10.0, None, 2.0, 0.0, 0.0, 2.0, 20.0, 21.0, 20.0, 0.0])
+    found = frame(spikes(closes))[["close_px", "spike_rows", "spike_ratio"]]
+    assert found.to_numpy().tolist() == [[10, 1, 5], [0, 2, 0]]
+
+
 def test_a_window_with_a_gap_has_no_value(spark):
     closes = closes_of(spark, A=[1.0, 2.0, 3.0, None, 5.0, 6.0, 7.0])
     averaged = with_moving_averages(closes, windows=[2, 3])

@@ -119,6 +119,14 @@ def test_item_sets_agree_with_counting_every_subset(spark, max_candidates):
     }
 
 
+def test_an_answer_too_large_to_list_is_refused_at_once(spark):
+    everything = [f"tag{number}" for number in range(300)]
+    baskets = small_frame(spark, [(everything,)] * 6 + [(["tag0"],)] * 94, "items array<string>")
+    with pytest.raises(ValueError, match="6 baskets share 300 items"):
+        frequent_itemsets(baskets)
+    assert frequent_itemsets(baskets, Fraction(7, 100)).collect() == [(["tag0"], 100, 100)]
+
+
 def test_sampled_supports_stay_within_a_point_of_the_truth(spark, tmp_path):
     rng = random.Random(0)
     shares = {"a": 0.5, "b": 0.3, "c": 0.13, "d": 0.035}
