@@ -16,14 +16,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.series import Series
 from quotemill.settings import SEED
-from quotemill.workspace import TASKS_PER_SLOT, spread, task_slots
+from quotemill.workspace import TASKS_PER_SLOT, materialize, spread, task_slots
 
 SEGMENT = "_segment"
 IS_SPLIT = "_is_split"
@@ -37,8 +35,8 @@ MAX_SEGMENT_ROWS = 2_000_000
 # One task gets through this many rows in about the time that it takes to plan the cuts.
 SMALL_INPUT_ROWS = 500_000
 
-# Segments grow rather than multiply beyond this count. It bounds all that is collected or
-# broadcast here: one cut, or one summary row, per segment of a split series.
+# Segments grow rather than multiply beyond this count. It bounds all that is broadcast here:
+# one cut, or one summary row, per segment of a split series.
 MAX_SEGMENTS = 250_000
 _SAMPLES_PER_SEGMENT = 32
 
@@ -121,58 +119,72 @@ def last_rows(rows: DataFrame, series: Series, count: int, name: str) -> DataFra
     )
 
 
-def split_series(rows: DataFrame, series: Series, source: DataFrame | None = None) -> Segmented:
+def split_series(
+    rows: DataFrame, series: Series, at_most: int | None = None, source: DataFrame | None = None
+) -> Segmented:
     """Cut the long series among ``rows`` into segments. Short ones stay whole; repeats count once.
 
-    Choosing the cuts takes two scans. If ``rows`` is an aggregate by the series' keys and order,
-    pass its ``source``, which is cheaper to scan.
+    One scan counts the rows, unless the caller knows how many there are ``at_most``, and one
+    samples them. If ``rows`` is an aggregate by the series' keys and order, pass its ``source``,
+    which is cheaper to scan.
     """
-    has_repeats = source is None
-    cuts = _choose_cuts(rows if source is None else source, series)
-    if not cuts:
+    has_repeats, scanned = (True, rows) if source is None else (False, source)
+    total_rows = scanned.count() if at_most is None else at_most
+    segment_rows = _segment_rows(rows.sparkSession, total_rows)
+    most_cuts = 0
+    if total_rows > segment_rows:
+        cuts = materialize(_choose_cuts(scanned, series, segment_rows), "cuts")
+        most_cuts, is_crowded = cuts.agg(F.max("_number"), F.bool_or("_is_crowded")).first()
+    if not most_cuts:
         whole = rows.selectExpr("*", f"0 AS {SEGMENT}", f"false AS {IS_SPLIT}")
         return Segmented(whole, series, has_cuts=False, has_repeats=has_repeats)
-    if has_repeats and pc.any(cuts["_is_crowded"]).as_py():
+    if has_repeats and is_crowded:
         # No cut can part the repeats of one row, so they are collapsed where they are read.
         rows, has_repeats = rows.distinct(), False
-
-    place = f"struct({', '.join(series.order)})"
-    schema = rows.selectExpr(*series.keys, f"array({place}) AS _cuts").schema
-    listed = rows.sparkSession.createDataFrame(cuts.select(schema.names), schema)
-    located = rows.join(F.broadcast(listed), list(series.keys), "left").selectExpr(
-        "*", f"{place} AS _place", f"0 AS {SEGMENT}", f"_cuts IS NOT NULL AS {IS_SPLIT}"
-    )
-    # A row's segment is the number of cuts at or before it, found by bisection.
-    most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = f"{SEGMENT} + {1 << bit}"
-        located = located.withColumn(
-            SEGMENT, F.expr(f"if(get(_cuts, {further} - 1) <= _place, {further}, {SEGMENT})")
-        )
-    located = located.drop("_cuts", "_place")
+    located = _locate(rows, series, cuts, most_cuts)
     return Segmented(located, series, has_cuts=True, has_repeats=has_repeats)
 
 
-def _choose_cuts(rows: DataFrame, series: Series) -> pa.Table | None:
-    """Per long series: the order values at which a new segment starts, and whether the repeats
-    of a single row would fill a segment."""
-    total_rows = rows.count()
-    segment_rows = _segment_rows(rows.sparkSession, total_rows)
-    if total_rows <= segment_rows:
-        return None
+def _choose_cuts(rows: DataFrame, series: Series, segment_rows: int) -> DataFrame:
+    """Where each segment but a series' first starts, and whether repeats of that row fill it."""
     samples = min(_SAMPLES_PER_SEGMENT, segment_rows)
-    cuts = F.sort_array(F.collect_set(F.struct(*series.order)))
+    number = F.row_number().over(series.ordered)
     return (
         rows.select(*series.keys, *series.order)
         .sample(samples / segment_rows, seed=SEED)
-        .withColumn("_nth", F.row_number().over(series.ordered))
+        .withColumn("_nth", number)
         .where(f"_nth % {samples} = 0")
-        .groupBy(*series.keys)
-        .agg(cuts.alias("_cuts"), (F.count("*") > F.size(cuts)).alias("_is_crowded"))
-        .toArrow()
+        .groupBy(*series.keys, *series.order)
+        .agg(F.expr("count(*) > 1 AS _is_crowded"))
+        .withColumn("_number", number)
     )
 
 
+def _locate(rows: DataFrame, series: Series, cuts: DataFrame, most_cuts: int) -> DataFrame:
+    """Add each row's segment: the number of its series' cuts at or before it.
+
+    That number is found one hexadecimal digit at a time, each by a lookup of at most fifteen cuts.
+    """
+    node, place = [*series.keys, SEGMENT], f"struct({', '.join(series.order)})"
+    digit = " + ".join(f"if(get(_cuts, {i}) <= _place, 1, 0)" for i in range(15))
+    located = rows.selectExpr("*", f"{place} AS _place", f"0 AS {SEGMENT}")
+    for power in reversed(range(len(f"{most_cuts:x}"))):
+        unit = 16**power
+        choices = (
+            cuts.where(f"_number % {unit} = 0 AND _number % {16 * unit} > 0")
+            .withColumn(SEGMENT, F.expr(f"_number - _number % {16 * unit}"))
+            .groupBy(*node)
+            .agg(F.expr(f"collect_list({place}) AS _cuts"))
+        )
+        located = (
+            located.drop("_cuts")
+            .join(F.broadcast(choices), node, "left")
+            .withColumn(SEGMENT, F.expr(f"{SEGMENT} + {unit} * ({digit})"))
+        )
+    is_split = f"{SEGMENT} > 0 OR _cuts IS NOT NULL AS {IS_SPLIT}"
+    return located.selectExpr(*rows.columns, SEGMENT, is_split)
+
+
 def _segment_rows(spark: SparkSession, total_rows: int) -> int:
     if configured := spark.conf.get(SEGMENT_ROWS_SETTING, None):
         wanted = int(configured)

@@ -45,6 +45,11 @@ def priced_ticks(ticks: DataFrame) -> DataFrame:
     return timed_ticks(ticks).where(is_finite("price"))
 
 
+def _priced_segments(ticks: DataFrame) -> Segmented:
+    # Before any filter, a count needs only the footers of the files.
+    return split_series(priced_ticks(ticks), TICKS, at_most=ticks.count())
+
+
 def daily_bars(ticks: DataFrame) -> DataFrame:
     """Per symbol and day: open, high, low, close and the closing tick. Repeats change nothing.
 
@@ -70,7 +75,8 @@ def forward_fill(ticks: DataFrame) -> DataFrame:
 
     An outage may span any number of segments.
     """
-    segmented = split_series(timed_ticks(ticks).withColumn("price", finite_or_null("price")), TICKS)
+    timed = timed_ticks(ticks).withColumn("price", finite_or_null("price"))
+    segmented = split_series(timed, TICKS, at_most=ticks.count())
     within, across = segmented.within, segmented.across
     row_number = F.count("*").over(within.so_far)
     quote = F.expr("CASE WHEN price IS NOT NULL THEN struct(_row, tick_id, price) END")
@@ -102,14 +108,14 @@ def forward_fill(ticks: DataFrame) -> DataFrame:
 
 def returns(ticks: DataFrame) -> DataFrame:
     """Each priced tick with its ``ret`` against the tick before."""
-    segmented = split_series(priced_ticks(ticks), TICKS)
+    segmented = _priced_segments(ticks)
     moved = with_changes(segmented.with_lookback(1), "price", segmented.within)
     return moved.where(_OWN_ROW).select(*ticks.columns, "ret")
 
 
 def moving_averages(ticks: DataFrame, windows: tuple[int, ...] = SMA_WINDOWS) -> DataFrame:
     """Each priced tick with ``sma_<n>`` for every window length."""
-    segmented = split_series(priced_ticks(ticks), TICKS)
+    segmented = _priced_segments(ticks)
     rows = segmented.with_lookback(max(windows))
     averaged = with_moving_averages(rows, "price", segmented.within, windows)
     return averaged.where(_OWN_ROW).select(*ticks.columns, *(f"sma_{n}" for n in windows))
@@ -117,7 +123,7 @@ def moving_averages(ticks: DataFrame, windows: tuple[int, ...] = SMA_WINDOWS) ->
 
 def rsi(ticks: DataFrame, window: int = RSI_WINDOW) -> DataFrame:
     """Each priced tick with ``mean_gain``, ``mean_loss`` and ``rsi``."""
-    segmented = split_series(priced_ticks(ticks), TICKS)
+    segmented = _priced_segments(ticks)
     scored = with_rsi(segmented.with_lookback(window), "price", segmented.within, window)
     return scored.where(_OWN_ROW).select(*ticks.columns, "mean_gain", "mean_loss", "rsi")
 
@@ -138,7 +144,7 @@ def rsi_crossings(segmented: Segmented, level: int = RSI_HIGH) -> DataFrame:
 
 def volatility(ticks: DataFrame, window: int = VOLATILITY_WINDOW) -> DataFrame:
     """Each priced tick with its ``volatility`` and its whole series' ``mean_volatility``."""
-    segmented = split_series(priced_ticks(ticks), TICKS)
+    segmented = _priced_segments(ticks)
     within, across = segmented.within, segmented.across
     rows = segmented.with_lookback(window)
 
@@ -161,7 +167,7 @@ def volatility(ticks: DataFrame, window: int = VOLATILITY_WINDOW) -> DataFrame:
 
 def macd(ticks: DataFrame) -> DataFrame:
     """Each priced tick with ``ema_12``, ``ema_26``, ``macd`` and ``signal_line``."""
-    segmented = split_series(priced_ticks(ticks), TICKS)
+    segmented = _priced_segments(ticks)
     averaged = with_long_exponential_averages(segmented, "price", MACD_SPANS)
     return averaged.withColumns(macd_columns()).select(
         *ticks.columns, "ema_12", "ema_26", "macd", "signal_line"
@@ -173,7 +179,7 @@ def continued_macd(latest: DataFrame, ticks: DataFrame) -> DataFrame:
 
     ``latest`` holds the same for all earlier ticks, which then need not be read again.
     """
-    segmented = split_series(priced_ticks(ticks), TICKS)
+    segmented = _priced_segments(ticks)
     last_tick = F.expr("max_by(tick_id, _row) AS last_tick_id")
     new = segment_averages(segmented.rows, "price", segmented.within, MACD_SPANS, last_tick)
     # All earlier ticks of a symbol act as one more segment, ahead of the new ones.
@@ -202,7 +208,7 @@ def minute_features(ticks: DataFrame) -> DataFrame:
     bars = timed.groupBy("symbol", "minute_start").agg(
         F.expr("max(struct(ts, tick_id, price)).price AS close_px")
     )
-    segmented = split_series(bars, MINUTES, source=timed)
+    segmented = split_series(bars, MINUTES, at_most=ticks.count(), source=timed)
     # A bar's label needs the bar after it, so the segment that owns that later bar reports it.
     rows = segmented.with_lookback(WARM_UP_ROWS).withColumn(
         "_next_borrowed", F.lead(BORROWED).over(segmented.within.ordered)

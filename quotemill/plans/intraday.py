@@ -91,13 +91,10 @@ def minute_bar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_tick_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the count, mean, deviation, extremes and exact quartiles of its finite prices."""
-    prices = (
-        read_ticks(spark, data_dir)
-        .where("symbol IS NOT NULL")
-        .select("symbol", "tick_id", finite_or_null("price").alias("price"))
-    )
+    delivered = read_ticks(spark, data_dir)
+    prices = delivered.select("symbol", "tick_id", finite_or_null("price").alias("price"))
     by_price = Series(("symbol",), ("price", "tick_id"))
-    return describe_segments(split_series(prices, by_price), "price")
+    return describe_segments(split_series(prices, by_price, at_most=delivered.count()), "price")
 
 
 def approx_tick_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

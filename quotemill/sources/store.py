@@ -27,14 +27,14 @@ MAX_CHANGE_SETS = 16
 
 _MARKER = "_SUCCESS"
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_FOLDER_NAME = re.compile(r"(\d{10})-(full|changes)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"(\d{10})-(full|rows|changes)-[0-9a-f]+")
 
 
 class Version(NamedTuple):
-    """One finished write: the whole table, or changes to the versions before it."""
+    """One finished write: the 'full' table, further 'rows', or 'changes' by key."""
 
     number: int
-    is_full: bool
+    kind: str
     path: str
 
 
@@ -53,7 +53,7 @@ class _Versioned:
         needed = []
         for version in self._newest_first(before):
             needed.append(version)
-            if version.is_full:
+            if version.kind == "full":
                 break
         return needed[::-1]
 
@@ -67,7 +67,7 @@ class _Versioned:
             if not match or (before is not None and int(match[1]) >= before):
                 continue
             if self._folder.has(f"{name}/{_MARKER}"):
-                yield Version(int(match[1]), match[2] == "full", f"{self.path}/{name}")
+                yield Version(int(match[1]), match[2], f"{self.path}/{name}")
 
     def _finished_versions(self) -> list[Version]:
         versions = self.versions()
@@ -112,7 +112,7 @@ class StoredTable(_Versioned):
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``rows`` to a table without keys, and return them as read back."""
-        return self._add(rows, "changes", version)
+        return self._add(rows, "rows", version)
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or update one row per key; delete the keys whose ``_deleted`` column is true."""
@@ -153,8 +153,10 @@ class StoredTable(_Versioned):
             return small_frame(self.spark, [], self.schema.toDDL())
         paths = [version.path for version in versions]
         schema = self.schema or self.spark.read.parquet(paths[0]).schema
-        if not self.keys or len(paths) == 1:
+        if all(version.kind != "changes" for version in versions):
             return self.spark.read.schema(schema).parquet(*paths)
+        if not self.keys:
+            raise ValueError(f"{self.path} has been upserted into; name its keys to read it")
         changes = self.spark.read.schema(f"{schema.toDDL()}, {DELETED} boolean").parquet(*paths[1:])
         folder = "split_part(_metadata.file_path, '/', -2)"
         changes = changes.withColumn("_version", F.expr(f"bigint(split_part({folder}, '-', 1))"))

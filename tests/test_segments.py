@@ -62,8 +62,10 @@ def test_segments_of_three_rows_give_the_same_as_none(spark, awkward_dir, side_b
     side_by_side(check)
 
 
-def test_macd_of_a_long_series_agrees_with_the_recurrence(spark):
-    result = frame(ticks.macd(one_symbol(with_segment_rows(spark, 7_000), 50_000)), "tick_id")
+@pytest.mark.parametrize("segment_rows", [7_000, 1], ids=["long segments", "very many segments"])
+def test_macd_of_a_long_series_agrees_with_the_recurrence(spark, segment_rows):
+    rows = one_symbol(with_segment_rows(spark, segment_rows), 70_000)
+    result = frame(ticks.macd(rows), "tick_id")
     fast, slow = (result.price.ewm(span=span, adjust=False).mean() for span in (12, 26))
     np.testing.assert_allclose(result.ema_26, slow, rtol=1e-12)
     signal = (fast - slow).ewm(span=9, adjust=False).mean()

@@ -56,6 +56,13 @@ def test_synchronizing_writes_only_what_differs(spark, pairs):
     assert sorted(row.key for row in written.collect()) == [1, 3, 4]
 
 
+def test_changes_cannot_be_read_without_their_keys(spark, pairs):
+    pairs.upsert(changes(spark, a=1))
+    pairs.upsert(changes(spark, b=1))
+    with pytest.raises(ValueError, match="name its keys"):
+        StoredTable(spark, pairs.path).read()
+
+
 def test_a_numbered_write_happens_once(spark, pairs):
     pairs.upsert(changes(spark, a=1), version=0)
     pairs.upsert(changes(spark, b=1), version=1)

@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from quotemill.operators.cleaning import filled_closes
 from quotemill.operators.features import scoring_rows
-from quotemill.operators.pooled_forests import fit_pooled_forest, with_direction
+from quotemill.operators.pooled_forests import Scorer, fit_pooled_forest
 from quotemill.plans.features_sql import SCORING_ROWS
 from quotemill.plans.pooled_models import ROUTINE_DIRECTION, training_table
 from quotemill.settings import REGIME_NAMES
@@ -167,7 +167,8 @@ def test_streamed_scores_equal_scoring_the_whole_table(spark, awkward_dir, tmp_p
     streamed = feed.in_thirds(tables, run, stops, ["predictions", None])
     closes = filled_closes(read_closes(spark, awkward_dir))
     days = scoring_rows(closes).where("year(trade_date) >= 2023")
-    assert_same_rows(streamed, with_direction(days, model).select(*streamed.columns), tolerance=0)
+    at_once = Scorer(model).with_direction(days).select(*streamed.columns)
+    assert_same_rows(streamed, at_once, tolerance=0)
 
 
 def test_streamed_scores_beat_chance_on_later_days(spark, sample_dir):
