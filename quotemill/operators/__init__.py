@@ -1 +1 @@
-"""Steps from DataFrame to DataFrame. They know nothing about where rows are kept."""
+"""Steps from DataFrame to DataFrame. They know nothing about input or output folders."""

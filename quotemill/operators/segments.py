@@ -128,7 +128,8 @@ def split_series(
     samples them. If ``rows`` is an aggregate by the series' keys and order, pass its ``source``,
     which is cheaper to scan.
     """
-    has_repeats, scanned = (True, rows) if source is None else (False, source)
+    has_repeats = source is None
+    scanned = rows if has_repeats else source.select(*series.keys, *series.order)
     total_rows = scanned.count() if at_most is None else at_most
     segment_rows = _segment_rows(rows.sparkSession, total_rows)
     most_cuts = 0
@@ -139,27 +140,32 @@ def split_series(
         whole = rows.selectExpr("*", f"0 AS {SEGMENT}", f"false AS {IS_SPLIT}")
         return Segmented(whole, series, has_cuts=False, has_repeats=has_repeats)
     if has_repeats and is_crowded:
-        # No cut can part the repeats of one row, so they are collapsed where they are read.
-        rows, has_repeats = rows.distinct(), False
+        rows = _collapse(rows, series, cuts.where("_is_crowded").select(*rows.columns))
     located = _locate(rows, series, cuts, most_cuts)
     return Segmented(located, series, has_cuts=True, has_repeats=has_repeats)
 
 
 def _choose_cuts(rows: DataFrame, series: Series, segment_rows: int) -> DataFrame:
-    """Where each segment but a series' first starts, and whether repeats of that row fill it."""
+    """The rows at which new segments start, and whether a row's repeats alone would fill one."""
     samples = min(_SAMPLES_PER_SEGMENT, segment_rows)
     number = F.row_number().over(series.ordered)
     return (
-        rows.select(*series.keys, *series.order)
-        .sample(samples / segment_rows, seed=SEED)
+        rows.sample(samples / segment_rows, seed=SEED)
         .withColumn("_nth", number)
         .where(f"_nth % {samples} = 0")
-        .groupBy(*series.keys, *series.order)
+        .groupBy(*rows.columns)
         .agg(F.expr("count(*) > 1 AS _is_crowded"))
         .withColumn("_number", number)
     )
 
 
+def _collapse(rows: DataFrame, series: Series, crowded: DataFrame) -> DataFrame:
+    """No cut can part the repeats of one row, so one stands in for all before the shuffle."""
+    same_row = " AND ".join(f"row.{name} <=> cut.{name}" for name in (*series.keys, *series.order))
+    cuts = F.broadcast(crowded).alias("cut")
+    return rows.alias("row").join(cuts, F.expr(same_row), "left_anti").unionByName(crowded)
+
+
 def _locate(rows: DataFrame, series: Series, cuts: DataFrame, most_cuts: int) -> DataFrame:
     """Add each row's segment: the number of its series' cuts at or before it.
 

@@ -1,3 +1,5 @@
+"""The session, the data folders and the helpers that all tests share."""
+
 from __future__ import annotations
 
 import os
