@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -49,11 +50,37 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, where they outlive any executor."""
-    path = new_folder(rows.sparkSession, purpose)
+    return _written(rows, new_folder(rows.sparkSession, purpose))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """Intermediate tables in a new folder of their own, which goes when the ``with`` block ends.
+
+    What is to be read afterwards must not depend on them: ``materialize`` it inside the block.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = new_folder(spark, purpose)
+        self._numbers = itertools.count()
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, for as long as the block lasts."""
+        return _written(rows, f"{self._folder}/{next(self._numbers)}")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A model-sized list of tuples as a DataFrame whose size the optimizer knows."""
     rows = list(rows)
