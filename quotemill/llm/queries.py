@@ -9,16 +9,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.llm.chosen_path import ChosenPaths
+from quotemill.llm.content_archive import archive_pages
+from quotemill.llm.embedding_dedup import near_duplicate_vectors
 from quotemill.llm.identifiers import KINDS
+from quotemill.llm.language import fit_languages, identify_languages
 from quotemill.llm.mixing import cyclic_weights, plan_mix
 from quotemill.llm.packing import cut_pieces, place_pieces
+from quotemill.llm.permutation_index import build_index
 from quotemill.llm.sanitising import sanitise
 from quotemill.llm.sharding import assign_shards, even_layout, shard_of
+from quotemill.llm.text_dedup import Similarity, near_duplicate_groups
 from quotemill.llm.token_shards import write_token_shards
 from quotemill.llm.tokens import vocabulary_path
 from quotemill.sources.tables import table_path
 from quotemill.workspace import new_folder
 
+QUERY_EVERY = 50
+FOLDS = 5
+CLOSE_COPIES = Similarity(words=3, forest=ChosenPaths(threshold=0.85))
 SOURCE_WEIGHTS = (3, 1, 2)
 SHARDS = 8
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -29,6 +38,18 @@ def _table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> Data
     return spark.read.parquet(table_path(data_dir, name)).select(*columns)
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, by cosine, for every fiftieth id."""
+    vectors = _table(spark, data_dir, "embeddings", "vec_id", "embedding")
+    return build_index(vectors).search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive the pages as WARC records, and report what the reconstructed records hold."""
+    pages = _table(spark, data_dir, "pages", "page_id", "url", "html")
+    return archive_pages(pages, output_dir or new_folder(spark, "archive")).captures()
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
     docs = _table(spark, data_dir, "documents", "doc_id", "source", "text")
@@ -92,3 +113,23 @@ def stored_tokens(
         output_dir or new_folder(spark, "token-shards"),
     )
     return shards.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, from a model that never saw the held-out fifth."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
+    docs = _table(spark, data_dir, "documents", "doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", fold == 0)
+    model = fit_languages(docs.where(~F.col("held_out")))
+    return identify_languages(docs, model).drop("text", "lang")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 or more, and its group."""
+    return near_duplicate_vectors(_table(spark, data_dir, "embeddings", "vec_id", "embedding"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of copies that share 85% of their three-word shingles."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text")
+    return near_duplicate_groups(docs, CLOSE_COPIES)

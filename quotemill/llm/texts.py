@@ -15,7 +15,8 @@ def word_count(text: Column) -> Column:
 
 def text_key() -> Column:
     """A short join key for a row's ``doc_id`` and ``text``, even where ids are null or reused."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
 def one_row_per_key(rows: DataFrame, key: Column) -> DataFrame:
