@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from quotemill.llm.batches import cut_bytes, run_positions, small_batches
 from quotemill.llm.complements import Pattern, plan_bins
 from quotemill.llm.ordering import with_total_before
+from quotemill.llm.texts import one_row_per_key, text_key
 from quotemill.llm.tokens import encoder_of, share_vocabulary
 from quotemill.workspace import Scratch, small_frame
 
 SEQUENCE_TOKENS = 2048
 
-_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+_PIECES = "doc_id bigint, text_hash bigint, piece int, start bigint, length bigint, ids binary"
 _SLOTS = (
     "length bigint, first_rank bigint, pieces bigint, "
     "per_sequence bigint, first_sequence bigint, first_offset bigint"
@@ -32,9 +33,9 @@ _SLOTS = (
 def cut_pieces(docs: DataFrame, vocabulary_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenize ``docs`` (doc_id, text), and cut those longer than ``capacity`` into full pieces.
 
-    Returns doc_id, piece, start, length and ``ids``, as little-endian unsigned 32-bit integers.
-    Every document ends with id 0, which is all that a null or empty text gives. Repeated rows and
-    rows without an id are documents of their own. Other columns are ignored.
+    Returns doc_id, text_hash, piece, start, length and ``ids``, as little-endian unsigned 32-bit
+    integers. Every document ends with id 0, which is all that a null or empty text gives. Repeated
+    rows and rows without an id are documents of their own. Other columns are ignored.
     """
     vocabulary = share_vocabulary(docs.sparkSession, vocabulary_file)
 
@@ -48,6 +49,7 @@ def cut_pieces(docs: DataFrame, vocabulary_file: str, capacity: int = SEQUENCE_T
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(owners),
+                    "text_hash": batch["text_hash"].take(owners),
                     "piece": numbers.astype(np.int32),
                     "start": numbers * capacity,
                     "length": np.diff(borders),
@@ -55,7 +57,7 @@ def cut_pieces(docs: DataFrame, vocabulary_file: str, capacity: int = SEQUENCE_T
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
+    return docs.withColumn("key", text_key()).select("key.*", "text").mapInArrow(cut, _PIECES)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -93,6 +95,21 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     )
 
 
+def pack_documents(
+    docs: DataFrame, vocabulary_file: str, capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
+    """The pieces of ``cut_pieces``, ids included, with their places from ``place_pieces``.
+
+    Ids take more room than the text. So pieces are placed without them, and they are looked up a
+    second time and joined on, which shuffles them once and stores them nowhere in between.
+    """
+    pieces = cut_pieces(docs, vocabulary_file, capacity)
+    key = F.struct("doc_id", "text_hash", "piece")
+    placed = place_pieces(pieces.drop("ids"), capacity)
+    places = placed.select(key.alias("key"), "sequence_id", "offset")
+    return one_row_per_key(pieces, key).join(places, "key").select("row.*", "sequence_id", "offset")
+
+
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: its length, its ``ids``, and the doc_id and offset of its pieces."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))

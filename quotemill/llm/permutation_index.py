@@ -38,8 +38,8 @@ class IndexSettings:
     as long as the newly added half still improves its neighbours, up to the whole segment.
     """
 
-    pivots: int = 1024
-    prefix: int = 192
+    pivots: int = 512
+    prefix: int = 128
     segment_rows: int = 4096
     first_rerank: int = 128
     seed: int = 0

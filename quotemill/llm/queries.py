@@ -81,7 +81,7 @@ def packed_pieces(
     """Where each piece of each document lies in sequences of 2048 tokens, and its checksum."""
     docs = _table(spark, data_dir, "documents", "doc_id", "text")
     pieces = cut_pieces(docs, vocabulary_path(PACKING_VOCABULARY, tokenizer_dir))
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "text_hash"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
