@@ -12,10 +12,10 @@ from quotemill.sources.folders import Folder
 
 
 def unused_address(spark: SparkSession, folder: str) -> str:
-    """The full address of ``folder``, which must not hold anything yet."""
+    """The full address of ``folder``, which must not exist yet."""
     target = Folder(spark, folder)
-    if target.names():
-        raise FileExistsError(f"{folder} is not empty.")
+    if target.has(""):
+        raise FileExistsError(f"{folder} exists already.")
     return target.address()
 
 

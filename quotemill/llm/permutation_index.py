@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import cut_bytes, offsets_of
 from quotemill.llm.sampling import distinct_sample
 from quotemill.llm.vectors import is_comparable, unit_rows, usual_dimension
 from quotemill.workspace import materialize, spread
@@ -103,14 +102,12 @@ def build_index(rows: DataFrame, settings: IndexSettings = IndexSettings()) -> P
 
     def invert(segment: pa.Table) -> pa.Table:
         matrix = unit_rows(segment.sort_by("vec_id")["embedding"])
-        nearness = pivot_nearness(matrix, pivots, settings.prefix)
-        postings = np.empty(np.count_nonzero(nearness), _POSTING)
-        postings["row"], postings["nearness"] = np.nonzero(nearness)[1], nearness[nearness > 0]
+        files = inverted_files(pivot_nearness(matrix, pivots, settings.prefix))
         return pa.table(
             {
                 "segment": pa.repeat(segment["segment"][0], len(pivots)),
                 "pivot": np.arange(len(pivots)),
-                "postings": cut_bytes(postings, offsets_of(np.count_nonzero(nearness, axis=1))),
+                "postings": [postings.tobytes() for postings in files],
             }
         )
 
@@ -127,6 +124,13 @@ def pivot_nearness(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.n
     return nearness
 
 
+def inverted_files(nearness: np.ndarray) -> list[np.ndarray]:
+    """For each pivot, a posting of every vector that has it in its prefix."""
+    postings = np.empty(np.count_nonzero(nearness), _POSTING)
+    postings["row"], postings["nearness"] = np.nonzero(nearness)[1], nearness[nearness > 0]
+    return np.split(postings, np.cumsum(np.count_nonzero(nearness, axis=1))[:-1])
+
+
 def footrule(files: list[np.ndarray], rows: int, queries: np.ndarray) -> np.ndarray:
     """By query and row, the sum over all pivots of the difference between their two places.
 

@@ -80,13 +80,11 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     found = suspects.join(changes, "doc", "left").select(
         "row", _all_spans(F.col("row.text"), F.col("identifiers"), F.col("changes")).alias("spans")
     )
-    rewritten = found.select(
-        "row.*", "spans", replaced(F.col("row.text"), F.col("spans")).alias("sanitised")
-    )
+    rewritten = found.withColumn("sanitised", replaced(F.col("row.text"), F.col("spans")))
     untouched = own.where(~may_hold_identifier(text)).withColumns(
         {"spans": F.array().cast(_SPANS), "sanitised": text}
     )
-    return untouched.unionByName(rewritten)
+    return untouched.unionByName(rewritten.select("row.*", *_ADDED))
 
 
 def _terms(text: Column) -> Column:
