@@ -31,15 +31,17 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(borders.tolist()))
 
 
-def text_slices(texts: pa.Array, limit: int = TEXT_BYTES_AT_ONCE) -> Iterator[slice]:
+def text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     """Slices of about ``limit`` bytes of whole texts."""
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def small_batches(
+    batches: Iterable[pa.RecordBatch], limit: int = TEXT_BYTES_AT_ONCE
+) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that are bounded by the bytes of their column ``text``."""
     for batch in batches:
-        yield from (batch[rows] for rows in text_slices(batch["text"]))
+        yield from (batch[rows] for rows in text_slices(batch["text"], limit))
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

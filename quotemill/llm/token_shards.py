@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from quotemill.llm.batches import cut_bytes, offsets_of, small_batches
 from quotemill.llm.files import fetch, publish, unused_address
 from quotemill.llm.ordering import with_total_before
-from quotemill.llm.tokens import encoder_of, share_vocabulary
+from quotemill.llm.tokens import ENCODED_BYTES_AT_ONCE, encoder_of, share_vocabulary
 from quotemill.llm.wavelet import WaveletMatrix
 from quotemill.sources.folders import Folder
 from quotemill.workspace import Scratch, task_slots
@@ -189,7 +189,7 @@ def _shards(
         return Shard(pa.concat_arrays(doc_ids), offsets_of(np.concatenate(sizes)), matrix)
 
     parts, room = [], shard_tokens
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, ENCODED_BYTES_AT_ONCE):
         ids, offsets = encoder_of(vocabulary).encode(batch["text"])
         first = 0
         while first < len(batch):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from itertools import chain, repeat
+from itertools import count, repeat
 from pathlib import Path
 
 import numpy as np
@@ -12,15 +12,20 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from quotemill.llm.batches import cut_bytes, offsets_of, run_positions, text_bytes
+from quotemill.llm.batches import cut_bytes, offsets_of, text_bytes
 
 TOKEN_ID = np.dtype("<u4")
 END_OF_DOCUMENT = 0
 
-# About 130 MB in a Python worker. When there are more, all are forgotten.
-MAX_KNOWN_WORDS = 1_000_000
+# About 200 MB in a Python worker. When there are more, all are forgotten.
+MAX_KNOWN_WORDS = 1_300_000
 
-_WORDS_PER_CALL = 512
+# The more text is encoded at once, the fewer of its words are distinct and need looking up.
+ENCODED_BYTES_AT_ONCE = 6 << 20
+
+# New words are encoded many to a call, kept apart by an extra token that no word can contain.
+_SEPARATOR = "x,"
+_WORDS_PER_CALL = 128
 
 # Every way in which words meet. A tokenizer that joins any of them is given whole texts.
 _PROBE = "It's 12 345,6.\n\nNew  line,\ttab .\r\n e\u0301 \u0301 x\u00a0 y\u3000 ... z;\n(a) b "
@@ -57,62 +62,77 @@ class Encoder:
     """
 
     def __init__(self, definition: str, max_words: int = MAX_KNOWN_WORDS):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer = _loaded(definition)
+        expected, _ = self._encode_whole(pa.array([_PROBE]))
+        self._tokenizer.add_special_tokens([_SEPARATOR])
         self._max_words = max_words
         self._forget()
-        self._is_word_based = True
-        by_words, _ = self.encode(pa.array([_PROBE]))
-        self._is_word_based = by_words[:-1].tolist() == self._ask([_PROBE.encode()])[0]
+        self._is_word_based = np.array_equal(self._encode_words(pa.array([_PROBE]))[0], expected)
+        if not self._is_word_based:
+            self._tokenizer = _loaded(definition)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by ``END_OF_DOCUMENT``, and their offsets.
 
         Null counts as empty.
         """
-        if len(self._numbers) > self._max_words or not self._is_word_based:
+        ids, offsets = (self._encode_words if self._is_word_based else self._encode_whole)(texts)
+        return np.insert(ids, offsets[1:], END_OF_DOCUMENT), offsets + np.arange(len(offsets))
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [self._ask(text or "") for text in texts.to_pylist()]
+        return np.concatenate(ids), offsets_of([len(own) for own in ids])
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if len(self._numbers) > self._max_words:
             self._forget()
         data, text_offsets = text_bytes(texts)
         is_border = np.zeros(len(data) + 1, bool)
-        is_border[text_offsets] = True
-        if self._is_word_based:
-            is_border[_word_ends(data)] = True
+        is_border[text_offsets] = is_border[_word_ends(data)] = True
         borders = np.flatnonzero(is_border)
         words = cut_bytes(data, borders).dictionary_encode()
-        known = self._numbers_of(words.dictionary.to_pylist())
-        starts, ends = self._offsets[known], self._offsets[known + 1]
-        uses = words.indices.to_numpy()
-        sizes = (ends - starts).take(uses)
-        ids = self._ids.take(run_positions(starts.take(uses), sizes))
-        offsets = offsets_of(sizes)[np.searchsorted(borders, text_offsets)]
-        return np.insert(ids, offsets[1:], END_OF_DOCUMENT), offsets + np.arange(len(offsets))
+        numbers = self._numbers_of(words.dictionary.to_numpy(zero_copy_only=False))
+        known = pa.LargeListArray.from_arrays(self._offsets, self._ids)
+        ids = known.take(numbers).take(words.indices)
+        offsets = ids.offsets.to_numpy()[np.searchsorted(borders, text_offsets)]
+        return ids.values.to_numpy(), offsets
 
     def _forget(self) -> None:
         self._numbers: dict[bytes, int] = {}
         self._offsets = np.zeros(1, np.int64)
         self._ids = np.zeros(0, TOKEN_ID)
 
-    def _numbers_of(self, words: list[bytes]) -> np.ndarray:
+    def _numbers_of(self, words: np.ndarray) -> np.ndarray:
         """Where the distinct ``words`` are among the known ones, which they join if need be."""
         numbers = np.fromiter(map(self._numbers.get, words, repeat(-1)), np.int64, len(words))
         missing = np.flatnonzero(numbers < 0)
-        numbers[missing] = len(self._numbers) + np.arange(len(missing))
-        new_words = [words[at] for at in missing.tolist()]
-        encoded = self._ask(new_words)
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self._offsets = np.append(self._offsets, len(self._ids) + np.cumsum(sizes))
-        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(encoded), TOKEN_ID))
-        self._numbers.update(zip(new_words, numbers[missing].tolist(), strict=True))
+        if len(missing):
+            numbers[missing] = len(self._numbers) + np.arange(len(missing))
+            self._learn(words[missing].tolist())
         return numbers
 
-    def _ask(self, words: list[bytes]) -> list[list[int]]:
-        encoded = []
-        for at in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in words[at : at + _WORDS_PER_CALL]]
-            answers = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            encoded += [answer.ids for answer in answers]
-        return encoded
+    def _learn(self, words: list[bytes]) -> None:
+        separator = _SEPARATOR.encode()
+        lines = (
+            separator.join(words[at : at + _WORDS_PER_CALL]) + separator
+            for at in range(0, len(words), _WORDS_PER_CALL)
+        )
+        ids = np.concatenate([self._ask(line.decode(errors="replace")) for line in lines])
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
+        self._offsets = np.append(self._offsets, len(self._ids) + ends - np.arange(len(words)))
+        self._ids = np.append(self._ids, np.delete(ids, ends))
+        self._numbers.update(zip(words, count(len(self._numbers))))
+
+    def _ask(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.fromiter(encoding.ids, TOKEN_ID)
+
+
+def _loaded(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
