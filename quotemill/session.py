@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python line behind each column costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Python workers keep freed memory, instead of fetching every NumPy array from the system anew.
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 << 20),
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(64 << 20),
     "spark.ui.enabled": "false",
 }
 
