@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.indicators import relative_strength, series_mean
+from quotemill.functions.indicators import relative_strength
 from quotemill.functions.numeric import finite_or_null, is_finite
 from quotemill.functions.series import MINUTES, TICKS
 from quotemill.operators.features import BASE_COLUMNS, WARM_UP_ROWS, with_base_indicators
@@ -28,6 +29,7 @@ from quotemill.operators.smoothing import (
     with_start_offsets,
 )
 from quotemill.settings import RSI_HIGH, RSI_WINDOW, SMA_WINDOWS, VOLATILITY_WINDOW
+from quotemill.workspace import materialize
 
 # The tick before a crossing needs a full window of its own, and that window's first move.
 RSI_CROSSING_LOOKBACK = RSI_WINDOW + 1
@@ -53,19 +55,21 @@ def _priced_segments(ticks: DataFrame) -> Segmented:
 def daily_bars(ticks: DataFrame) -> DataFrame:
     """Per symbol and day: open, high, low, close and the closing tick. Repeats change nothing.
 
-    ``ticks`` may be a stream.
+    ``deciding_ticks`` are the four that set the prices; they can stand in for all the day's ticks.
     """
-    place = "struct(ts, tick_id, price)"
+    tick = "struct(ts, tick_id, price)"
+    extremes = f"min({tick}), max_by({tick}, price), min_by({tick}, price), max({tick})"
     return (
         priced_ticks(ticks)
         .groupBy("symbol", F.expr("date(ts) AS trade_date"))
         .agg(
-            F.expr(f"min({place}).price AS open_px"),
+            F.expr(f"min({tick}).price AS open_px"),
             F.expr("max(price) AS high_px"),
             F.expr("min(price) AS low_px"),
-            F.expr(f"max({place}).price AS close_px"),
-            F.expr(f"max({place}).tick_id AS close_tick_id"),
+            F.expr(f"max({tick}).price AS close_px"),
+            F.expr(f"max({tick}).tick_id AS close_tick_id"),
             F.expr("count(*) AS row_count"),
+            F.expr(f"array({extremes}) AS deciding_ticks"),
         )
     )
 
@@ -143,25 +147,24 @@ def rsi_crossings(segmented: Segmented, level: int = RSI_HIGH) -> DataFrame:
 
 
 def volatility(ticks: DataFrame, window: int = VOLATILITY_WINDOW) -> DataFrame:
-    """Each priced tick with its ``volatility`` and its whole series' ``mean_volatility``."""
+    """Each priced tick with its ``volatility`` and its whole series' ``mean_volatility``.
+
+    A volatility that only rounding parts from the mean is the mean itself, so that a series which
+    swings evenly is never above its average.
+    """
     segmented = _priced_segments(ticks)
-    within, across = segmented.within, segmented.across
-    rows = segmented.with_lookback(window)
-
-    def measure(part: DataFrame) -> DataFrame:
-        return with_volatility(part, "price", within, window).where(_OWN_ROW)
-
-    totals = segmented.summarise(
-        measure(rows.where(IS_SPLIT)),
-        F.sum("volatility").alias("_sum"),
-        F.count("volatility").alias("_count"),
-    ).withColumn(
-        "_series_mean",
-        F.try_divide(F.sum("_sum").over(across.whole), F.sum("_count").over(across.whole)),
-    )
-    measured = measure(rows).withColumn("_segment_mean", series_mean("volatility", within))
-    return segmented.attach(measured, totals, "_series_mean").selectExpr(
-        *ticks.columns, "volatility", "coalesce(_series_mean, _segment_mean) AS mean_volatility"
+    measured = with_volatility(segmented.with_lookback(window), "price", segmented.within, window)
+    measured = materialize(measured.where(_OWN_ROW).select(*ticks.columns, "volatility"), "swings")
+    # A long floating-point sum of equal values drifts away from them.
+    mean = "least(greatest(avg(volatility), min(volatility)), max(volatility)) AS mean_volatility"
+    # Stored means make a plain join, in which Spark splits a busy symbol.
+    means = materialize(measured.groupBy("symbol").agg(F.expr(mean)), "mean-swings")
+    rounding = f"{window * math.ulp(1)!r}D * (abs(price) + volatility)"
+    is_usual = f"volatility > 0 AND abs(volatility - mean_volatility) <= {rounding}"
+    return measured.join(means, "symbol").selectExpr(
+        *ticks.columns,
+        f"if({is_usual}, mean_volatility, volatility) AS volatility",
+        "mean_volatility",
     )
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.functions.series import TICKS
+from quotemill.jobs import all_jobs
 from quotemill.operators import segments, ticks
 from quotemill.operators.segments import SEGMENT, split_series
 from quotemill.sources.tables import read_ticks
@@ -62,6 +63,26 @@ def test_segments_of_three_rows_give_the_same_as_none(spark, awkward_dir, side_b
     side_by_side(check)
 
 
+@pytest.mark.parametrize("name", [name for name in all_jobs() if name.startswith("tick_")])
+def test_tick_jobs_give_the_same_rows_and_flags_split_or_not(spark, tiny_dir, side_by_side, name):
+    def check(name):
+        job = all_jobs()[name]
+        assert_same_rows(job(with_segment_rows(spark, 50), tiny_dir), job(spark, tiny_dir))
+
+    side_by_side(check)
+
+
+@pytest.mark.parametrize("segment_rows", [300, 10**6], ids=["split", "whole"])
+def test_an_even_swing_is_never_above_its_own_average(spark, tmp_path, segment_rows):
+    pairs = "explode(array(array(1D, 2D), array(3.75D, 3.7501D), array(1.1D, 1.2D))) AS pair"
+    rows = one_symbol(spark, 1_000).selectExpr("*", pairs)
+    rows = rows.selectExpr("tick_id", "string(pair) symbol", "ts", "pair[tick_id % 2] price")
+    rows.write.parquet(f"{tmp_path}/ticks.parquet")
+    session = with_segment_rows(spark, segment_rows)
+    flags = frame(all_jobs()["tick_rolling_volatility"](session, str(tmp_path)), "tick_id")
+    assert (len(flags), flags.vol_high.sum()) == (3_000, 0)
+
+
 @pytest.mark.parametrize("segment_rows", [7_000, 1], ids=["long segments", "very many segments"])
 def test_macd_of_a_long_series_agrees_with_the_recurrence(spark, segment_rows):
     rows = one_symbol(with_segment_rows(spark, segment_rows), 70_000)
