@@ -15,14 +15,13 @@ from quotemill.functions.series import DAILY, Series
 from quotemill.kernels.columns import matrix
 from quotemill.kernels.kmeans import kmeans
 from quotemill.settings import KMEANS_MAX_ITERATIONS, KMEANS_STARTS, KMEANS_TOLERANCE, SEED
-from quotemill.workspace import materialize, spread
+from quotemill.workspace import spread
 
 Centres = Sequence[Sequence[float]]
 
 # The grid that condenses all points for choosing starts. Cells are 0.2 deviations wide near the
 # mean and widen towards the tails, so an axis has at most 61 of them.
 _CELL = "least(greatest(floor(asinh({}) * 5), -30), 30)"
-_FEW_CELLS = 1_000
 
 
 @dataclass(frozen=True)
@@ -160,33 +159,39 @@ def cluster_all_rows(
 ) -> dict[int, Clusters]:
     """For each cluster count that the distinct points allow, the best of several k-means starts.
 
-    MLlib would need a fit, of dozens of passes, for every count and start. Here all starts first
-    settle on a weighted grid of the points, which takes one pass. A second pass measures their
-    true errors, and only each count's winner is refined to the end, in a few shared passes.
+    MLlib would need a fit, of dozens of passes, for every count and start. Here the starts are
+    seeded from a weighted grid of the points, and then share the passes over all points.
     """
-    settled = _settle_on_grid(_condensed(points, columns), columns, cluster_counts, starts, seed)
-    trials = refine_centres(points, columns, settled, max_iterations=1)
-    winners = {}
-    for trial in sorted(trials, key=lambda found: (0 in found.sizes, found.within_squares)):
-        winners.setdefault(len(trial.means), trial.means)
-    refined = refine_centres(points, columns, [winners[k] for k in sorted(winners)], tolerance)
-    return dict(zip(sorted(winners), refined, strict=True))
-
-
-def _condensed(points: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A bounded, weighted stand-in for ``points``: the mean and count of each grid cell."""
-    cells = materialize(
+    cells = _condensed(points, columns, max(cluster_counts))
+    seeds = _settle_on_grid(cells, columns, cluster_counts, starts, seed)
+    return best_of_starts(points, columns, seeds, tolerance)
+
+
+def best_of_starts(
+    points: DataFrame,
+    columns: Sequence[str],
+    starts: Sequence[Centres],
+    tolerance: float = KMEANS_TOLERANCE,
+) -> dict[int, Clusters]:
+    """Run every start to the end on all ``points``, and keep the best for each cluster count."""
+    outcomes = refine_centres(points, columns, starts, tolerance)
+    best = {}
+    for found in sorted(outcomes, key=lambda found: (0 in found.sizes, found.within_squares)):
+        best.setdefault(len(found.means), found)
+    return dict(sorted(best.items()))
+
+
+def _condensed(points: DataFrame, columns: Sequence[str], most_clusters: int) -> DataFrame:
+    """A bounded stand-in for ``points``: one point of each grid cell, weighted by its count."""
+    point, draw = F.struct(*columns), F.xxhash64(*columns)
+    cells = (
         points.groupBy(*(F.expr(_CELL.format(name)) for name in columns))
-        .agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in columns))
-        .select("weight", *columns),
-        "cells",
+        .agg(F.min_by(point, draw).alias("point"), F.count("*").alias("weight"))
+        .select("point.*", "weight")
     )
-    if cells.count() < _FEW_CELLS:
-        # The grid may have merged the only points that could form a further cluster.
-        distinct = points.groupBy(*columns).agg(F.count("*").alias("weight"))
-        if distinct.count() <= 10 * _FEW_CELLS:
-            return distinct
-    return cells
+    # The grid may have merged the only points that could form a further cluster.
+    spare = points.select(*columns).distinct().orderBy(draw).limit(most_clusters)
+    return cells.union(spare.withColumn("weight", F.lit(1)))
 
 
 def _settle_on_grid(
