@@ -14,6 +14,7 @@ from quotemill.operators.indicators import with_run_length
 
 # No currency triples in one move and falls back in the next; a slipped decimal point does.
 SPIKE_FACTOR = 3
+SPIKE_REACH = 2
 
 
 def missing_values(rows: DataFrame, fields: Sequence[str], series: Series = DAILY) -> DataFrame:
@@ -68,27 +69,32 @@ def history_audit(bars: DataFrame) -> DataFrame:
     )
 
 
-def spikes(closes: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
-    """The closes that lie ``factor`` times above, or below, the positive closes on both sides.
+def spikes(closes: DataFrame, factor: float = SPIKE_FACTOR, reach: int = SPIKE_REACH) -> DataFrame:
+    """The closes that lie ``factor`` times above or below a positive ``usual_close``.
 
-    A close that is quoted for several ``spike_rows`` counts once, under its first date; missing
-    ones are passed over. ``spike_ratio`` is the close divided by the nearer neighbour.
+    That is the median of the close and ``reach`` quotes on either side, a series' first and last
+    quote standing in for those beyond its ends. It follows a lasting move at once, and ignores up
+    to ``reach`` bad quotes. A close that is quoted for several ``spike_rows`` counts once, under
+    its first date; missing ones are passed over.
     """
-    ordered = DAILY.ordered
-    behind = {"_row": F.row_number().over(ordered), "close_before": F.lag("close_px").over(ordered)}
-    ahead = {"_end": F.lead("_row").over(ordered), "close_after": F.lead("close_px").over(ordered)}
-    middle = "sort_array(array(close_before, close_px, close_after))[1]"
+    ordered, whole = DAILY.ordered, DAILY.whole
+    behind = {"_row": F.row_number().over(ordered), "_before": F.lag("close_px").over(ordered)}
+    around = [
+        F.coalesce(shift("close_px", steps).over(ordered), end("close_px").over(whole))
+        for shift, end in ((F.lag, F.first), (F.lead, F.last))
+        for steps in range(1, reach + 1)
+    ]
     return (
         closes.where(is_finite("close_px"))
         .withColumns(behind)
-        .where("close_px != close_before")
-        .withColumns(ahead)
-        .where("close_before > 0 AND close_after > 0")
-        .selectExpr(
-            "* EXCEPT (_row, _end)",
-            "bigint(_end - _row) AS spike_rows",
-            f"try_divide(close_px, {middle}) AS spike_ratio",
+        .where("NOT close_px <=> _before")
+        .select(
+            *closes.columns,
+            F.sort_array(F.array("close_px", *around))[reach].alias("usual_close"),
+            (F.lead("_row").over(ordered) - F.col("_row")).cast("long").alias("spike_rows"),
         )
+        .where("usual_close > 0")
+        .withColumn("spike_ratio", F.try_divide("close_px", "usual_close"))
         .where(f"spike_ratio >= {factor!r}D OR spike_ratio <= 1 / {factor!r}D")
     )
 

@@ -130,20 +130,23 @@ FROM deliveries d
 
 PRICE_SPIKES = f"""
 WITH quoted AS (
-    SELECT *, lag(close_px) OVER ({BY_DATE}) AS earlier, lead(close_px) OVER ({BY_DATE}) AS later,
-           row_number() OVER ({BY_DATE})
-           - row_number() OVER (PARTITION BY symbol, close_px ORDER BY trade_date) AS run
+    SELECT *, row_number() OVER ({BY_DATE})
+              - row_number() OVER (PARTITION BY symbol, close_px ORDER BY trade_date) AS run
     FROM ({CURRENT_CLOSES}) WHERE close_px IS NOT NULL
+), runs AS (
+    SELECT symbol, min(trade_date) AS trade_date, close_px, count(*) AS spike_rows
+    FROM quoted GROUP BY symbol, close_px, run
+), padded AS (
+    FROM runs
+    UNION ALL
+    FROM runs
+    QUALIFY lag(close_px) OVER ({BY_DATE}) IS NULL OR lead(close_px) OVER ({BY_DATE}) IS NULL
 )
-SELECT symbol, min(trade_date) AS trade_date, close_px,
-       first(earlier ORDER BY trade_date) AS close_before,
-       last(later ORDER BY trade_date) AS close_after, count(*) AS spike_rows,
-       CASE WHEN close_px / greatest(close_before, close_after) >= 3
-            THEN close_px / greatest(close_before, close_after)
-            WHEN close_px / least(close_before, close_after) <= 1 / 3
-            THEN close_px / least(close_before, close_after) END AS spike_ratio
-FROM quoted GROUP BY symbol, close_px, run
-HAVING close_before > 0 AND close_after > 0 AND spike_ratio IS NOT NULL
+SELECT symbol, trade_date, close_px, quantile_disc(close_px, 0.5) OVER five AS usual_close,
+       spike_rows, close_px / usual_close AS spike_ratio
+FROM padded
+WINDOW five AS ({BY_DATE} ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)
+QUALIFY count(*) OVER five = 5 AND usual_close > 0 AND (spike_ratio >= 3 OR spike_ratio <= 1 / 3)
 """
 
 CLEAN_DAILY_CLOSES = f"""
@@ -161,6 +164,20 @@ SELECT symbol, trade_date, close_px, close_px - previous AS price_change,
 FROM (SELECT *, lag(close_px) OVER ({BY_DATE}) AS previous FROM ({FILLED_CLOSES}))
 """
 
+CO_MOVING_SERIES = f"""
+WITH moves AS MATERIALIZED (FROM ({DAILY_RETURNS}) WHERE isfinite(ret)), pairs AS (
+    SELECT a.symbol, b.symbol AS peer_symbol, corr(a.ret, b.ret) AS correlation,
+           count(*) AS common_days
+    FROM moves a JOIN moves b ON a.trade_date = b.trade_date AND a.symbol <> b.symbol
+    GROUP BY ALL
+    HAVING common_days >= 200 AND min(a.ret) < max(a.ret) AND min(b.ret) < max(b.ret)
+)
+SELECT symbol, row_number() OVER closest::INT AS peer_rank, * EXCLUDE (symbol)
+FROM pairs
+WINDOW closest AS (PARTITION BY symbol ORDER BY round(abs(correlation), 6) DESC, peer_symbol)
+QUALIFY peer_rank <= 5
+"""
+
 NEXT_DAY_TARGETS = f"""
 SELECT symbol, trade_date, close_px,
        lead(trade_date) OVER ({BY_DATE}) AS next_date,

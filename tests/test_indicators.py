@@ -68,7 +68,18 @@ def test_returns_from_zero_are_infinite_or_missing(spark):
 def test_a_spike_comes_back_and_a_lasting_move_does_not(spark):
     closes = closes_of(spark, A=[1.0, 10.0, None, 2.0, 0.0, 0.0, 2.0, 20.0, 21.0, 20.0, 0.0])
     found = frame(spikes(closes))[["close_px", "spike_rows", "spike_ratio"]]
-    assert found.to_numpy().tolist() == [[10, 1, 5], [0, 2, 0]]
+    assert found.to_numpy().tolist() == [[10, 1, 10], [0, 2, 0]]
+
+
+def test_bad_quotes_that_come_close_together_are_all_found_and_good_ones_spared(spark):
+    closes = closes_of(
+        spark,
+        A=[1.0, 1.01, 10.1, 10.2, 1.02, 1.0],
+        B=[1.0, 10.0, 1.01, 10.2, 1.02],
+        C=[1.0, 0.0, 10.1, 1.02, 1.03],
+    )
+    found = frame(spikes(closes)).groupby("symbol").close_px.agg(list).to_dict()
+    assert found == {"A": [10.1, 10.2], "B": [10, 10.2], "C": [0, 10.1]}
 
 
 def test_a_window_with_a_gap_has_no_value(spark):
