@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
@@ -9,14 +10,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.clustering import with_nearest_centre, with_nearest_of
+from quotemill.operators.clustering import Centres, with_nearest_centre, with_nearest_of
 from quotemill.operators.regimes import Z_FEATURES, centre_names
 from quotemill.settings import REGIME_CENTRES
 from quotemill.workspace import small_frame
 
 HALF_LIFE_DAYS = 180
 
+# The centres that label days are renewed every so many calendar days, counted from a Monday.
+STEP_DAYS = 28
+
 CENTRE_SCHEMA = "cluster_id int, position array<double>, weight double, as_of date"
+STEP_SCHEMA = "step_start date, positions array<array<double>>, centres_as_of date"
 
 
 class Centre(NamedTuple):
@@ -28,59 +33,90 @@ class Centre(NamedTuple):
     as_of: date | None = None
 
 
+class Step(NamedTuple):
+    """The centres as they stood when a step began, and the newest day that they had seen."""
+
+    start: date
+    positions: Centres
+    centres_as_of: date | None
+
+
 STARTING_CENTRES = tuple(Centre(*numbered) for numbered in enumerate(REGIME_CENTRES))
 
 
 def follow_days(
-    days: DataFrame, centres: Sequence[Centre], half_life: float = HALF_LIFE_DAYS
-) -> tuple[DataFrame, Sequence[Centre]]:
-    """Label days by their z-scores, then let them move the centres. Returns both outcomes.
-
-    A day's weight halves every ``half_life`` calendar days. A backlog is taken one calendar year
-    at a time, each in one aggregation, so that no day is labelled by centres from its own future.
+    days: DataFrame,
+    centres: Sequence[Centre],
+    steps: Sequence[Step] = (),
+    half_life: float = HALF_LIFE_DAYS,
+    step_days: int = STEP_DAYS,
+) -> tuple[DataFrame, Sequence[Centre], list[Step]]:
+    """Label days by their z-scores, and let them move the centres.
+
+    Returns the labelled days, the centres, and ``steps`` with those that have begun since. A day's
+    weight halves every ``half_life`` calendar days. However late it comes, it is labelled by the
+    centres from the start of its own step, so no label depends on the future or on how a feed in
+    date order is cut into batches. Each new step takes one aggregation over its own days.
     """
-    dated = days.withColumn("_year", F.year("trade_date"))
-    used = []
-    for year, newest in sorted(dated.groupBy("_year").agg(F.max("trade_date")).collect()):
-        positions = [centre.position for centre in centres]
-        used.append((year, positions, centre_names(positions), centres[0].as_of))
-        of_year = days.where(F.col("trade_date").between(date(year, 1, 1), newest))
-        centres = _moved(centres, of_year, max(newest, centres[0].as_of or newest), half_life)
-
-    # One row per year.
-    schema = "_year int, _centres array<array<double>>, _names array<string>, centres_as_of date"
-    paired = dated.join(F.broadcast(small_frame(days.sparkSession, used, schema)), "_year")
-    labelled = with_nearest_of(paired, Z_FEATURES, "_centres", len(centres)).selectExpr(
+    start = f"date_sub(trade_date, pmod(datediff(trade_date, DATE '0001-01-01'), {step_days}))"
+    dated = days.withColumn("step_start", F.expr(start))
+    # One row per step, so the calendar bounds these lists.
+    spans = sorted(dated.groupBy("step_start").agg(F.max("trade_date")).collect())
+    steps = list(steps)
+
+    def take_in(first: date, last: date) -> Sequence[Centre]:
+        own = days.where(F.col("trade_date").between(first, last))
+        today = max(last, centres[0].as_of or last)
+        return _moved(centres, own, steps[-1].positions, today, half_life)
+
+    begun = [(first, last) for first, last in spans if steps and first <= steps[-1].start]
+    if begun:
+        centres = take_in(begun[0][0], begun[-1][1])
+    for first, last in spans[len(begun) :]:
+        steps.append(Step(first, [centre.position for centre in centres], centres[0].as_of))
+        centres = take_in(first, last)
+
+    def labelling(first: date) -> tuple:
+        # A day from before all steps gets the centres that the first one began with.
+        step = steps[max(bisect_right(steps, first, key=lambda step: step.start) - 1, 0)]
+        return first, step.positions, step.centres_as_of, centre_names(step.positions)
+
+    used = [labelling(first) for first, _ in spans]
+    used = small_frame(days.sparkSession, used, f"{STEP_SCHEMA}, names array<string>")
+    paired = dated.join(F.broadcast(used), "step_start")
+    labelled = with_nearest_of(paired, Z_FEATURES, "positions", len(centres)).selectExpr(
         *days.columns,
         "cluster_id",
         "sqrt(squared_distance) AS centre_distance",
-        "_names[cluster_id] AS regime",
+        "names[cluster_id] AS regime",
         "centres_as_of",
     )
-    return labelled, centres
+    return labelled, centres, steps
 
 
 def _moved(
-    centres: Sequence[Centre], days: DataFrame, today: date, half_life: float
+    centres: Sequence[Centre], days: DataFrame, positions: Centres, today: date, half_life: float
 ) -> list[Centre]:
-    weight = f"pow(0.5D, datediff(DATE '{today}', trade_date) / {half_life!r}D)"
-    sums = ", ".join(f"sum({weight} * {name})" for name in Z_FEATURES)
-    attracted = (
-        with_nearest_centre(days, Z_FEATURES, [centre.position for centre in centres])
-        .groupBy("cluster_id")
-        .agg(F.expr(f"sum({weight}) AS weight"), F.expr(f"array({sums}) AS sums"))
-        .where("weight > 0")
+    """The centres after each has attracted the ``days`` that lie nearest to its position."""
+    # One row per cluster and date. Sorted, they add up the same way every time.
+    pulls = sorted(
+        with_nearest_centre(days, Z_FEATURES, positions)
+        .groupBy("cluster_id", "trade_date")
+        .agg(F.count("*"), *map(F.sum, Z_FEATURES))
+        .collect()
     )
-    pulls = {row.cluster_id: row for row in attracted.collect()}
+
+    def faded(since: date | None) -> float:
+        return 0.5 ** ((today - (since or today)).days / half_life)
 
     def move(centre: Centre) -> Centre:
-        kept = centre.weight * 0.5 ** ((today - (centre.as_of or today)).days / half_life)
-        pull = pulls.get(centre.cluster_id)
-        if pull is None:
-            return centre._replace(weight=kept, as_of=today)
-        total = kept + pull.weight
-        pairs = zip(centre.position, pull.sums, strict=True)
-        position = [(kept * old + added) / total for old, added in pairs]
-        return Centre(centre.cluster_id, position, total, today)
+        kept = centre.weight * faded(centre.as_of)
+        terms = [[kept, *(kept * axis for axis in centre.position)]]
+        for cluster, day, *totals in pulls:
+            if cluster == centre.cluster_id:
+                terms.append([faded(day) * total for total in totals])
+        weight, *sums = map(sum, zip(*terms, strict=True))
+        position = [total / weight for total in sums] if weight else centre.position
+        return Centre(centre.cluster_id, position, weight, today)
 
     return [move(centre) for centre in centres]

@@ -1,8 +1,9 @@
-"""Looking into folders. PySpark has no API for that, so this goes through Hadoop's."""
+"""Folders and small files. PySpark has no API for them, so this goes through Hadoop's."""
 
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -20,13 +21,30 @@ class Folder:
         return self._files.makeQualified(self._path).toString()
 
     def names(self) -> list[str]:
-        """The entries whose names consist of letters, digits, '_' and '-'."""
+        """The entries whose names consist of letters, digits, '_', '=' and '-'."""
         if not self._files.exists(self._path):
             return []
         # Printed in the JVM, as "{path,path}": fetching them one by one would take a call each.
         paths = self._apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
-        return re.findall(r"/([\w-]+)[,}]", self._apache.commons.lang3.ArrayUtils.toString(paths))
+        return re.findall(r"/([\w=-]+)[,}]", self._apache.commons.lang3.ArrayUtils.toString(paths))
 
     def has(self, name: str) -> bool:
         """Whether something exists at this relative path."""
         return self._files.exists(self._path.suffix(f"/{name}"))
+
+    def text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path.suffix(f"/{name}"))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def publish(self, name: str, text: str) -> None:
+        """Make a new small file appear, whole or not at all."""
+        draft = self._path.suffix(f"/{name}.draft")
+        with closing(self._files.create(draft)) as stream:
+            stream.write(text.encode())
+        if not self._files.rename(draft, self._path.suffix(f"/{name}")):
+            raise OSError(f"Could not write {name} in {self.address()}")
+
+    def remove(self) -> None:
+        """Delete the folder with all that it holds. Only for one that this run has made."""
+        self._files.delete(self._path, True)

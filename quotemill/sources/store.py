@@ -1,91 +1,28 @@
-"""Stored tables that change all at once or not at all.
-
-Every write goes to a new numbered folder, which counts only once Spark has put its ``_SUCCESS``
-marker there. Nothing is overwritten or deleted, so a stopped job leaves the previous state whole
-and no reader sees half a write. One job at a time may write to a table.
-"""
+"""Stored Parquet and CSV tables that can be replaced, appended to and upserted into."""
 
 from __future__ import annotations
 
-import re
-import uuid
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.operators.changes import DELETED, changed_rows, latest_per_key
-from quotemill.sources.folders import Folder
 from quotemill.sources.tables import require_columns
+from quotemill.sources.versions import Version, VersionedTable
 from quotemill.workspace import run_together, small_frame
 
-# A keyed table is rewritten in full after this many change sets, which keeps reads cheap.
+# To keep reads cheap, a keyed table is rewritten in full after this many change sets, and as many
+# appends are merged into one. So are as many of those, which rewrites a row only a few times.
 MAX_CHANGE_SETS = 16
 
-_MARKER = "_SUCCESS"
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_FOLDER_NAME = re.compile(r"(\d{10})-(full|rows|changes)-[0-9a-f]+")
-
-
-class Version(NamedTuple):
-    """One finished write: the 'full' table, further 'rows', or 'changes' by key."""
-
-    number: int
-    kind: str
-    path: str
-
-
-class _Versioned:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._folder = Folder(spark, path)
-
-    def exists(self, before: int | None = None) -> bool:
-        """Whether any write has finished, or any with a lower number than ``before``."""
-        return any(self._newest_first(before))
-
-    def versions(self, before: int | None = None) -> list[Version]:
-        """The versions that make up the current state, or the state before a version number."""
-        needed = []
-        for version in self._newest_first(before):
-            needed.append(version)
-            if version.kind == "full":
-                break
-        return needed[::-1]
-
-    def next_version(self) -> int:
-        """The number that the next write gets unless it names one."""
-        return next((version.number + 1 for version in self._newest_first()), 0)
-
-    def _newest_first(self, before: int | None = None) -> Iterator[Version]:
-        for name in sorted(self._folder.names(), reverse=True):
-            match = _FOLDER_NAME.fullmatch(name)
-            if not match or (before is not None and int(match[1]) >= before):
-                continue
-            if self._folder.has(f"{name}/{_MARKER}"):
-                yield Version(int(match[1]), match[2], f"{self.path}/{name}")
-
-    def _finished_versions(self) -> list[Version]:
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"Nothing has been stored at {self.path}")
-        return versions
-
-    def _new_folder(self, number: int, kind: str) -> str:
-        # The random suffix keeps a retry clear of what an interrupted attempt left behind.
-        return f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-
 
-class StoredTable(_Versioned):
-    """A Parquet table that can be replaced, appended to or, given ``keys``, upserted into.
 
-    An upsert writes only the changed rows. A write that names a ``version`` the table has already
-    reached does nothing, so a stream that passes its batch id applies each batch exactly once.
-    """
+class StoredTable(VersionedTable):
+    """A Parquet table. A version is the 'full' table, further 'rows', or 'changes' by ``keys``."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str | None = None, keys: Sequence[str] = ()
@@ -96,7 +33,10 @@ class StoredTable(_Versioned):
 
     def read(self) -> DataFrame:
         """The current rows. Fails if nothing has been stored."""
-        return self._assemble(self._finished_versions())
+        versions = self.versions()
+        if not versions:
+            raise FileNotFoundError(f"Nothing has been stored at {self.path}")
+        return self._assemble(versions)
 
     def read_or_empty(self) -> DataFrame:
         """The current rows; none if nothing has been stored."""
@@ -112,6 +52,7 @@ class StoredTable(_Versioned):
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``rows`` to a table without keys, and return them as read back."""
+        self._merge_appends(version)
         return self._add(rows, "rows", version)
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
@@ -120,9 +61,10 @@ class StoredTable(_Versioned):
             changes = changes.withColumn(DELETED, F.lit(False))
         changes = changes.select(*self.schema.names, DELETED)
         if 0 < len(self.versions(version)) <= MAX_CHANGE_SETS:
-            self._write(changes, "changes", version)
+            self._write(partial(self._save, changes), "changes", version)
         else:
-            self._write(self._apply(self.read_before(version), changes), "full", version)
+            whole = self._apply(self.read_before(version), changes)
+            self._write(partial(self._save, whole), "full", version)
 
     def synchronize(
         self,
@@ -135,35 +77,39 @@ class StoredTable(_Versioned):
             rows = changed_rows(part(self.read_before(version)), rows, self.keys)
         self.upsert(rows, version)
 
-    def _add(self, rows: DataFrame, kind: str, version: int | None) -> DataFrame:
-        self.schema = self.schema or rows.schema
-        folder = self._write(rows.select(*self.schema.names), kind, version)
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> str:
-        unused = self.next_version()
-        if version is not None and version < unused:
-            return next(self._newest_first(before=version + 1)).path
-        folder = self._new_folder(unused if version is None else version, kind)
+    def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.options(**_WRITE_OPTIONS).parquet(folder)
-        return folder
+
+    def _load(self, schema: str, *folders: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _add(self, rows: DataFrame, kind: str, version: int | None) -> DataFrame:
+        self.schema = self.schema or rows.schema.toNullable()
+        folder = self._write(partial(self._save, rows.select(*self.schema.names)), kind, version)
+        return self._load(self.schema.toDDL(), folder)
+
+    def _merge_appends(self, before: int | None) -> None:
+        while len(last := self.versions(before)[-MAX_CHANGE_SETS:]) == MAX_CHANGE_SETS:
+            if len({(version.kind, version.number - version.first) for version in last}) > 1:
+                break
+            folder = self._new_folder(last[-1].number, f"rows{last[0].first:010d}")
+            self._save(self._assemble(last).hint("rebalance"), folder)
 
     def _assemble(self, versions: list[Version]) -> DataFrame:
         if not versions:
             return small_frame(self.spark, [], self.schema.toDDL())
         paths = [version.path for version in versions]
-        schema = self.schema or self.spark.read.parquet(paths[0]).schema
+        schema = (self.schema or self.spark.read.parquet(paths[0]).schema).toDDL()
         if all(version.kind != "changes" for version in versions):
-            return self.spark.read.schema(schema).parquet(*paths)
+            return self._load(schema, *paths)
         if not self.keys:
             raise ValueError(f"{self.path} has been upserted into; name its keys to read it")
-        changes = self.spark.read.schema(f"{schema.toDDL()}, {DELETED} boolean").parquet(*paths[1:])
-        folder = "split_part(_metadata.file_path, '/', -2)"
-        changes = changes.withColumn("_version", F.expr(f"bigint(split_part({folder}, '-', 1))"))
-        return self._apply(
-            self.spark.read.schema(schema).parquet(paths[0]),
-            latest_per_key(changes, self.keys, "_version").drop("_version"),
+        change_sets = (
+            self._load(f"{schema}, {DELETED} boolean", path).withColumn("_turn", F.lit(turn))
+            for turn, path in enumerate(paths[1:])
         )
+        changes = latest_per_key(reduce(DataFrame.union, change_sets), self.keys, "_turn")
+        return self._apply(self._load(schema, paths[0]), changes.drop("_turn"))
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = rows.join(changes, self.keys, "left_anti")
@@ -171,7 +117,7 @@ class StoredTable(_Versioned):
         return untouched.unionByName(written).select(*rows.columns)
 
 
-class CsvTable(_Versioned):
+class CsvTable(StoredTable):
     """A table of CSV files with a header, for people and other tools to read as well.
 
     Dates, every digit of a double, infinities and any text survive the trip. A missing text
@@ -188,28 +134,22 @@ class CsvTable(_Versioned):
         "ignoreTrailingWhiteSpace": False,
     }
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path)
-        self.schema = StructType.fromDDL(schema)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read back."""
-        folder = self._new_folder(self.next_version(), "full")
-        writer = rows.select(*self.schema.names).write.options(**_WRITE_OPTIONS, **self._FORMAT)
-        writer.option("maxRecordsPerFile", self._ROWS_PER_FILE).csv(folder)
-        return self._load(folder)
-
     def read(self) -> DataFrame:
         """The current rows. Fails if nothing has been stored or a column is absent."""
-        folder = self._finished_versions()[-1].path
+        rows = super().read()
+        folder = self.versions()[0].path
         header = self.spark.read.text(folder).first()
         require_columns(header.value.split(",") if header else [], self.schema.names, folder)
-        return self._load(folder)
+        return rows
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.write.options(**_WRITE_OPTIONS, **self._FORMAT)
+        writer.option("maxRecordsPerFile", self._ROWS_PER_FILE).csv(folder)
 
-    def _load(self, folder: str) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).options(**self._FORMAT)
+    def _load(self, schema: str, *folders: str) -> DataFrame:
+        reader = self.spark.read.schema(schema).options(**self._FORMAT)
         rows = reader.csv(
-            folder,
+            list(folders),
             multiLine=True,
             enforceSchema=False,
             mode="FAILFAST",

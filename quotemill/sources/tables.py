@@ -68,6 +68,9 @@ SCHEMAS = {
 CLOSE_COLUMNS = ("bar_id", "symbol", "trade_date", "close_px")
 TICK_COLUMNS = ("tick_id", "symbol", "ts", "price")
 
+BATCH_BYTES = 64 << 30
+BATCH_BYTES_SETTING = "spark.quotemill.batchBytes"
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that a job needs."""
@@ -98,13 +101,22 @@ def read_table(spark: SparkSession, data_dir: str, table: str, *columns: str) ->
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: str, *columns: str, **options: str
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    *columns: str,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> DataFrame:
-    """Like ``read_table``, as a file stream. ``options`` go to Spark's file source."""
-    schema = _checked_schema(spark, data_dir, table, columns)
+    """Like ``read_table``, as a stream that takes files in the order in which they were written.
+
+    A micro-batch holds about ``batch_bytes`` of them, unless ``BATCH_BYTES_SETTING`` says
+    otherwise, so that a backlog is worked off in steps whose progress is saved.
+    """
+    reader = spark.readStream.schema(_checked_schema(spark, data_dir, table, columns))
+    if limit := spark.conf.get(BATCH_BYTES_SETTING, None) or batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", limit)
     # The file source takes a plain path for a folder. A pattern also matches a single file.
-    pattern = table_path(data_dir, f"{{{table}}}")
-    return spark.readStream.schema(schema).options(**options).parquet(pattern)
+    return reader.parquet(table_path(data_dir, f"{{{table}}}"))
 
 
 def read_closes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,65 +10,91 @@ from quotemill.operators.drift import (
     CENTRE_SCHEMA,
     HALF_LIFE_DAYS,
     STARTING_CENTRES,
+    STEP_DAYS,
+    STEP_SCHEMA,
     Centre,
+    Step,
     follow_days,
 )
 from quotemill.operators.features import with_base_indicators, with_rsi_trimmed
 from quotemill.operators.regimes import Z_FEATURES, standardized_so_far
-from quotemill.streaming.bars import BarMaintainer, stream_closes
+from quotemill.sources.store import StoredTable
+from quotemill.streaming.bars import BarMaintainer, revisable, stream_closes
 from quotemill.workspace import materialize, new_folder, run_together, small_frame
 
 __all__ = ["stream_regime_updates"]
 
 
 class RegimeTracker(BarMaintainer):
-    """Keeps the three drifting centres in ``centres``, and each day's regime in ``days``.
+    """Keeps the three drifting ``centres``, their past ``steps``, and the regime of all ``days``.
 
     A day is scaled by its series' history up to that day. It is labelled, and moves the centres,
     once: when it first has all its features. The labels thus record what was known at the time.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, half_life: float = HALF_LIFE_DAYS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        half_life: float = HALF_LIFE_DAYS,
+        step_days: int = STEP_DAYS,
+    ):
         super().__init__(spark, output_dir)
-        self.half_life = half_life
+        self.half_life, self.step_days = half_life, step_days
         self.centres = self.table("centres", CENTRE_SCHEMA)
-        self.days = self.table(
+        self.steps = self.table("steps", STEP_SCHEMA)
+        self.days = self.daily_table(
             "days",
             "symbol string, trade_date date, z_ret double, z_volatility double, z_rsi double,"
             " cluster_id int, centre_distance double, regime string, centres_as_of date",
-            *DAY_KEY,
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.store_bars(batch, batch_id)
         revision = self.revision(batch, batch_id)
-        closes = forward_fill(revision.touched(self.bars.read()), ["close_px"])
+        closes = forward_fill(self.history(revision), ["close_px"])
         scaled = standardized_so_far(with_rsi_trimmed(with_base_indicators(closes)))
-        known = revision.affected(self.days.read_before(batch_id))
+        known = revisable(self.days, revision, batch_id)
         unlabelled = revision.affected(scaled.select(*DAY_KEY, *Z_FEATURES)).join(
-            known, list(DAY_KEY), "left_anti"
+            known.rows, list(DAY_KEY), "left_anti"
         )
-        before = sorted(Centre(*row) for row in self.centres.read_before(batch_id).collect())
-        labelled, after = follow_days(
-            materialize(unlabelled, "new-days"), before or STARTING_CENTRES, self.half_life
+        # In date order, each step of a backlog reads only its own files.
+        in_order = materialize(materialize(unlabelled, "new-days").sort("trade_date"), "new-days")
+        labelled, centres, steps = follow_days(
+            in_order,
+            _stored(self.centres, batch_id, Centre) or STARTING_CENTRES,
+            _stored(self.steps, batch_id, Step),
+            self.half_life,
+            self.step_days,
         )
         run_together(
             self.spark,
-            lambda: self.days.upsert(labelled, batch_id),
-            lambda: self.centres.replace(small_frame(self.spark, after, CENTRE_SCHEMA), batch_id),
+            lambda: known.replace(known.rows.unionByName(labelled)),
+            lambda: self.centres.replace(small_frame(self.spark, centres, CENTRE_SCHEMA), batch_id),
+            lambda: self.steps.replace(small_frame(self.spark, steps, STEP_SCHEMA), batch_id),
         )
 
     def read(self) -> DataFrame:
         return self.days.read_or_empty()
 
 
+def _stored(table: StoredTable, batch_id: int, kind: type[Centre | Step]) -> list:
+    return sorted(kind(*row) for row in table.read_before(batch_id).collect())
+
+
 def stream_regime_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    half_life: float = HALF_LIFE_DAYS,
+    step_days: int = STEP_DAYS,
 ) -> DataFrame:
     """Label each arriving day with the regimes of its time, and let it move their centres.
 
     One row per symbol and day that has all features, with its z-scores, cluster and regime.
-    ``centres_as_of`` is the newest date that the centres had seen by then; null at the start.
+    The centres are renewed every ``step_days``. ``centres_as_of`` is the newest date that they
+    had seen by then; null at the start.
     """
-    job = RegimeTracker(spark, output_dir or new_folder(spark, "regime-updates"))
+    output_dir = output_dir or new_folder(spark, "regime-updates")
+    job = RegimeTracker(spark, output_dir, half_life, step_days)
     return job.catch_up(stream_closes(spark, data_dir))

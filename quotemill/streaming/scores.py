@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.series import DAY_KEY
-from quotemill.operators.changes import newer_rows
-from quotemill.operators.cleaning import forward_fill
+from quotemill.operators.changes import latest_per_key
 from quotemill.operators.evaluation import FORECAST_KEY, IS_SCORED, outcomes
-from quotemill.sources.tables import CLOSE_COLUMNS, stream_table
-from quotemill.streaming.bars import BarMaintainer, stream_closes
+from quotemill.sources.tables import declared_schema, stream_table
+from quotemill.streaming.bars import BarMaintainer, revisable, stream_closes
 from quotemill.workspace import new_folder, run_together
 
 __all__ = ["stream_forecast_scores"]
@@ -32,34 +29,30 @@ class ForecastScores(BarMaintainer):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.forecasts = self.table(
-            "forecasts",
-            "model_name string, symbol string, trade_date date, forecast_id bigint,"
-            " predicted_class int",
-            *FORECAST_KEY,
+        self.forecasts = self.daily_table(
+            "forecasts", declared_schema("forecast_log", *FORECAST_COLUMNS)
         )
-        self.symbol_scores = self.table(
-            "symbol_scores", f"symbol string, {_MONTH}", "symbol", "model_name", "month_start"
+        self.symbol_scores = self.daily_table(
+            "symbol_scores", f"symbol string, {_MONTH}", date="month_start"
         )
         self.scores = self.table(
             "scores", f"{_MONTH}, accuracy double", "model_name", "month_start"
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        bars = batch.where("bar_id IS NOT NULL").select(*CLOSE_COLUMNS)
-        forecasts = batch.where("forecast_id IS NOT NULL").select(*FORECAST_COLUMNS)
-        news = newer_rows(
-            forecasts, self.forecasts.read_before(batch_id), FORECAST_KEY, "forecast_id"
-        )
+        news = batch.where("forecast_id IS NOT NULL").select(*FORECAST_COLUMNS)
+        logged = self.forecasts.holding(news, batch_id)
+        current = latest_per_key(logged.rows.unionByName(news), FORECAST_KEY, "forecast_id")
         run_together(
             self.spark,
-            lambda: self.store_bars(bars, batch_id),
-            lambda: self.forecasts.upsert(news, batch_id),
+            lambda: self.store_bars(batch.where("bar_id IS NOT NULL"), batch_id),
+            lambda: logged.replace(current),
         )
         revision = self.revision(batch, batch_id)
-        closes = forward_fill(revision.context(self.bars.read()), ["close_px"])
+        closes = self.context(revision)
+        forecasts = revisable(self.forecasts, revision, batch_id + 1).rows
         counts = (
-            revision.affected(self.forecasts.read(), "last_day(trade_date)")
+            revision.affected(forecasts, "last_day(trade_date)")
             .withColumnRenamed("predicted_class", "prediction")
             .join(outcomes(closes), list(DAY_KEY), "left")
             .groupBy("symbol", "model_name", F.trunc("trade_date", "month").alias("month_start"))
@@ -69,10 +62,13 @@ class ForecastScores(BarMaintainer):
                 F.expr("count_if(prediction = target_class) AS correct_rows"),
             )
         )
-        rescored = partial(revision.affected, last_day="last_day(month_start)")
-        self.symbol_scores.synchronize(counts, batch_id, rescored)
+        before = revisable(self.symbol_scores, revision, batch_id)
+        kept = revision.unaffected(before.rows, "last_day(month_start)")
+        after = before.replace(kept.unionByName(counts))
+        withdrawn = before.rows.withColumns({name: -F.col(name) for name in _COUNTS})
         months = (
-            self.symbol_scores.read()
+            self.scores.read_before(batch_id)
+            .unionByName(after.union(withdrawn), allowMissingColumns=True)
             .groupBy("model_name", "month_start")
             .agg(*(F.sum(name).alias(name) for name in _COUNTS))
             .withColumn("accuracy", F.try_divide("correct_rows", "scored_rows"))

@@ -18,6 +18,9 @@ from quotemill.workspace import new_folder
 
 __all__ = ["stream_tag_pair_rules"]
 
+# Their two million pairs are counted in ten passes over a batch.
+MAX_TRACKED_TAGS = 2_000
+
 
 class TagPairRules(Maintainer):
     """Keeps the table ``rules``.
@@ -92,7 +95,10 @@ def _counted_tags(before: DataFrame, arrived: DataFrame) -> DataFrame:
 
 def _tracked(tags: DataFrame) -> list[str]:
     # Each is in a fortieth of all baskets, so there are at most forty per tag of a mean basket.
-    return sorted(row.tag for row in tags.where("tracked AND tag != ''").select("tag").collect())
+    tracked = tags.where("tracked AND tag != ''").select("tag").take(MAX_TRACKED_TAGS + 1)
+    if len(tracked) > MAX_TRACKED_TAGS:
+        raise ValueError(f"More than {MAX_TRACKED_TAGS} tags are frequent: too many to pair")
+    return sorted(row.tag for row in tracked)
 
 
 def _both_in(tags: list[str]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.numeric import finite_or_null
-from quotemill.functions.series import DAY_KEY, TICKS
+from quotemill.functions.series import TICKS
 from quotemill.operators.segments import last_rows, split_series
 from quotemill.operators.smoothing import MACD_SPANS
 from quotemill.operators.ticks import (
@@ -30,31 +30,27 @@ _TICK = declared_schema("ticks", *TICK_COLUMNS)
 
 
 class DailyBars(Maintainer):
-    """Keeps the table ``bars``. Every tick counts however late, so there is no watermark."""
+    """Keeps the table ``bars``. Every tick counts however late, so there is no watermark.
 
-    output_mode = "update"
+    Nor is there other state: a stored bar holds its deciding ticks, which new ones compete with.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.bars = self.table(
+        self.bars = self.daily_table(
             "bars",
             "symbol string, trade_date date, open_px double, high_px double, low_px double,"
-            " close_px double",
-            *DAY_KEY,
+            " close_px double,"
+            " deciding_ticks array<struct<ts timestamp_ntz, tick_id bigint, price double>>",
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return daily_bars(stream).select(*self.bars.schema.names)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.bars.next_version() > batch_id:
-            # Stored before a stop. Spark saves a batch's state only while the batch is read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.bars.upsert(batch, batch_id)
+        stored = self.bars.holding(batch.selectExpr("symbol", "date(ts) AS trade_date"), batch_id)
+        earlier = stored.rows.selectExpr("symbol", "inline(deciding_ticks)")
+        stored.replace(daily_bars(batch.select(*TICK_COLUMNS).unionByName(earlier)))
 
     def read(self) -> DataFrame:
-        return self.bars.read_or_empty()
+        return self.bars.read_or_empty().drop("deciding_ticks")
 
 
 class OrderedTicks(Maintainer):
@@ -62,7 +58,8 @@ class OrderedTicks(Maintainer):
 
     Ticks more than ``MAX_DELAY`` late go to ``set_aside``. So once the feed has reached some time,
     no tick can still arrive from before the *horizon*, that time less the delay. Ticks wait in
-    ``pending`` until the horizon passes them and are then handed to ``advance``.
+    ``pending`` until the horizon passes them and are then handed to ``advance``. A feed that breaks
+    its order so far that a tick's turn has passed stops the job, before anything of it is stored.
 
     The state is kept in tables rather than per key in Spark's state store, because that would put
     all of a busy symbol's ticks through one task.
@@ -73,9 +70,11 @@ class OrderedTicks(Maintainer):
         self.horizon = self.table("horizon", "horizon timestamp_ntz")
         self.finished = self.table("finished", "horizon timestamp_ntz")
         self.pending = self.table("pending", _TICK)
-        self.set_aside = self.table(
-            "set_aside", f"{_TICK}, received_at timestamp_ntz, reason string", "tick_id"
-        )
+        self.unusable = self.table("set_aside", f"{declared_schema('ticks')}, reason string")
+
+    def set_aside(self) -> DataFrame:
+        """Each tick that was not used, once, with the ``reason``."""
+        return self.unusable.read_or_empty().distinct()
 
     @abstractmethod
     def advance(self, ticks: DataFrame, version: int) -> None:
@@ -85,16 +84,21 @@ class OrderedTicks(Maintainer):
         if self.finished.exists():
             raise RuntimeError(f"The feed into {self.output_dir} was finished; it cannot go on")
         [passed] = self.horizon.read_before(batch_id).first() or [datetime.min]
-        [newest] = batch.agg(F.max("received_at")).first()
-        horizon = max(passed, newest - MAX_DELAY) if newest else passed
-
         reason = (
             F.when(F.isnull("ts"), "no_time")
             .when(finite_or_null("price").isNull(), "no_price")
             .when(F.col("received_at") > F.col("ts") + F.lit(MAX_DELAY), "too_late")
-            .when(F.expr(f"ts < TIMESTAMP_NTZ '{passed}'"), "out_of_order")
         )
         screened = batch.withColumn("reason", reason)
+        newest, missed = screened.selectExpr(
+            "max(received_at)", f"count_if(reason IS NULL AND ts < TIMESTAMP_NTZ '{passed}')"
+        ).first()
+        if missed:
+            raise RuntimeError(
+                f"{missed} punctual ticks from before {passed} came after later ones."
+                " Deliver files in the order of received_at, or take them in larger batches."
+            )
+        horizon = max(passed, newest - MAX_DELAY) if newest else passed
         usable = screened.where("reason IS NULL AND symbol IS NOT NULL").select(*TICK_COLUMNS)
         unusable = screened.where("reason IS NOT NULL").distinct()
         waiting = usable.unionByName(self.pending.read_before(batch_id))
@@ -104,7 +108,7 @@ class OrderedTicks(Maintainer):
             self.spark,
             lambda: self.advance(waiting.where(is_due), batch_id),
             lambda: self.pending.replace(waiting.where(f"NOT {is_due}").distinct(), batch_id),
-            lambda: self.set_aside.upsert(unusable, batch_id),
+            lambda: self.unusable.append(unusable, batch_id),
             lambda: self.horizon.replace(reached, batch_id),
         )
 
@@ -169,6 +173,12 @@ class RsiAlerts(OrderedTicks):
         return self.alerts.read_or_empty()
 
 
+def _tick_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Only files that were written in the order of ``received_at`` may be taken in several batches,
+    # which is for the user to say, with the session's batch size.
+    return stream_table(spark, data_dir, "ticks", batch_bytes=None)
+
+
 def stream_daily_bars(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -186,7 +196,7 @@ def stream_tick_macd(
     stay pending instead, and a later run goes on from them.
     """
     job = TickMacd(spark, output_dir or new_folder(spark, "tick-macd"))
-    so_far = job.catch_up(stream_table(spark, data_dir, "ticks"))
+    so_far = job.catch_up(_tick_feed(spark, data_dir))
     return so_far if keep_open else job.finish()
 
 
@@ -198,5 +208,5 @@ def stream_rsi_alerts(
     ``keep_open`` is as in ``stream_tick_macd``.
     """
     job = RsiAlerts(spark, output_dir or new_folder(spark, "rsi-alerts"))
-    so_far = job.catch_up(stream_table(spark, data_dir, "ticks"))
+    so_far = job.catch_up(_tick_feed(spark, data_dir))
     return so_far if keep_open else job.finish()

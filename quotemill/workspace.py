@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quotemill.sources.folders import Folder
+
 MAX_CONCURRENT_ACTIONS = 8
 
 # Where tasks differ much in work, a slot takes several in turn, and the long ones even out.
@@ -79,8 +81,7 @@ class Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+        Folder(self._spark, self._folder).remove()
 
 
 @contextmanager

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import pytest
 
-from quotemill.sources.store import StoredTable
+from quotemill.sources.versions import VersionedTable
 
 
 class Stops:
@@ -14,14 +14,14 @@ class Stops:
 
     def __init__(self, patch: pytest.MonkeyPatch):
         self.failing: set[str] = set()
-        write = StoredTable._write
+        write = VersionedTable._write
 
-        def write_or_stop(table: StoredTable, *arguments):
+        def write_or_stop(table: VersionedTable, *arguments):
             if table.path in self.failing:
                 raise RuntimeError("stopped for the test")
             return write(table, *arguments)
 
-        patch.setattr(StoredTable, "_write", write_or_stop)
+        patch.setattr(VersionedTable, "_write", write_or_stop)
 
     def before_writing(self, path: str, job: Callable[[], object]) -> None:
         """Run ``job`` until it tries to write the table at ``path``."""

@@ -10,11 +10,12 @@ import pyarrow as pa
 import pytest
 
 from quotemill import workspace
-from quotemill.sources import store
+from quotemill.sources import store, versions
 from quotemill.sources.panels import flatten_panels
+from quotemill.sources.partitioned import PartitionedTable
 from quotemill.sources.store import CsvTable, StoredTable
 from quotemill.sources.tables import MissingColumnsError, read_closes
-from quotemill.workspace import materialize, small_frame
+from quotemill.workspace import Scratch, materialize, small_frame
 from tests.awkward import ODD_SYMBOL, write_tables
 from tests.compare import assert_same_rows
 
@@ -80,6 +81,43 @@ def test_an_unfinished_write_is_never_read(spark, pairs):
     assert dict(pairs.read().collect()) == {1: "new"}
 
 
+def test_appends_are_merged_in_tiers_and_a_job_retires_only_its_own_folders(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(store, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(versions, "KEPT_STATES", 2)
+    earlier_run, table = (StoredTable(spark, str(tmp_path), "id bigint") for _ in range(2))
+    earlier_run.append(spark.range(1))
+    for number in range(1, 7):
+        assert table.append(spark.range(number, number + 1), number).collect() == [(number,)]
+    assert sorted(row.id for row in table.read().collect()) == list(range(7))
+    assert [(v.first, v.number) for v in table.versions()] == [(0, 3), (4, 5), (6, 6)]
+    assert sorted(int(path.name[:10]) for path in tmp_path.iterdir()) == [0, 3, 5, 5, 6]
+
+
+def test_a_partition_outlives_the_versions_that_do_not_touch_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "KEPT_STATES", 2)
+    table = PartitionedTable(spark, str(tmp_path), "symbol string, trade_date date")
+
+    def days(*dates: date):
+        return small_frame(spark, [("A", day) for day in dates], table.schema)
+
+    table.holding(None, None).replace(days(date(2020, 1, 1), date(2021, 1, 1)))
+    for day in range(2, 6):
+        table.holding(days(date(2021, 1, 1)), None).replace(days(date(2021, 1, day)))
+    assert_same_rows(table.read_or_empty(), days(date(2020, 1, 1), date(2021, 1, 5)))
+    assert sorted(int(path.name[:10]) for path in tmp_path.iterdir()) == [0, 3, 4]
+    with pytest.raises(ValueError, match="were not read"):
+        table.holding(days(date(2021, 1, 1)), None).replace(days(date(2020, 6, 1)))
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with Scratch(spark, "numbers") as scratch:
+        folder = Path(scratch.table(spark.range(3)).inputFiles()[0].removeprefix("file:")).parent
+        assert folder.exists()
+    assert not folder.parent.exists()
+
+
 def test_csv_keeps_dates_digits_infinities_and_any_text(spark, tmp_path):
     schema = "symbol string, trade_date date, ret double"
     rows = [

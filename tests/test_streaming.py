@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import random
+import time
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -18,9 +22,11 @@ from quotemill.operators.pooled_forests import Scorer, fit_pooled_forest
 from quotemill.plans.features_sql import SCORING_ROWS
 from quotemill.plans.pooled_models import ROUTINE_DIRECTION, training_table
 from quotemill.settings import REGIME_NAMES
-from quotemill.sources.tables import read_closes, stream_table
+from quotemill.sources.partitioned import PartitionedTable
+from quotemill.sources.tables import BATCH_BYTES_SETTING, read_closes, stream_table
 from quotemill.streaming import bars, regimes, scores, tags, ticks
 from quotemill.streaming import final_tables_sql as sql
+from quotemill.workspace import run_together
 from tests import awkward
 from tests.compare import assert_same_rows, frame, mean_recall, run_sql, with_segment_rows
 
@@ -105,7 +111,7 @@ def test_ticks_are_put_in_order_across_batches_and_stops(
 
         rows = delivered.to_pandas().drop_duplicates("tick_id")
         is_usable = np.isfinite(rows.price) & (rows.received_at - rows.ts <= ticks.MAX_DELAY)
-        set_aside = frame(job.set_aside.read(), "tick_id")
+        set_aside = frame(job.set_aside(), "tick_id")
         assert set_aside.tick_id.tolist() == sorted(rows.tick_id[~is_usable])
         assert set(set_aside.reason) == {"no_time", "no_price", "too_late"}
 
@@ -144,6 +150,46 @@ def test_a_restated_bar_can_take_feature_rows_away(spark, tmp_path):
     assert bars.stream_bar_features(spark, feed.data_dir, feed.output_dir).count() == 2
 
 
+def test_one_new_bar_reads_and_rewrites_only_its_own_partitions(spark, tmp_path, monkeypatch):
+    feed, closes = Feed(tmp_path), awkward.wander(random.Random(0), 2_000)
+    history = awkward.bars_of(dict.fromkeys("ABCDEF", closes), date(2019, 1, 1))
+    feed.deliver("daily_bars", history[:-1])
+    bars.stream_bar_features(spark, feed.data_dir, feed.output_dir)
+    feed.deliver("daily_bars", history[-1:])
+
+    def parts(folder: str) -> set[int]:
+        return {int(path.name[5:]) for path in Path(feed.output_dir).glob(f"{folder}-*/part=*")}
+
+    opened, load = set(), PartitionedTable._load
+
+    def note_and_load(table, homes):
+        opened.update(homes)
+        return load(table, homes)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(PartitionedTable, "_load", note_and_load)
+        job = bars.BarFeatures(spark, feed.output_dir)
+        job.start(bars.stream_closes(spark, feed.data_dir), availableNow=True).awaitTermination()
+    assert len(parts("bars/0000000000")) >= 12
+    assert len(opened) == 2
+    assert parts("bars/0000000001") == parts("features/0000000001") == {max(opened)}
+    assert_same_rows(job.read(), run_sql(sql.STREAM_BAR_FEATURES, feed.data_dir))
+
+
+def test_a_backlog_is_taken_in_batches_and_ticks_out_of_order_stop_the_job(spark, tmp_path):
+    session, feed = spark.newSession(), Feed(tmp_path)
+    session.conf.set(BATCH_BYTES_SETTING, "1")
+    delivered = awkward.tables()["ticks"].sort_by("received_at")
+    feed.deliver("ticks", delivered[2_000:])
+    feed.deliver("ticks", delivered[:2_000])
+    os.utime(f"{feed.data_dir}/ticks.parquet/0.parquet", (time.time() - 60,) * 2)
+    days = ticks.stream_daily_bars(session, feed.data_dir, feed.output_dir)
+    assert_same_rows(days, run_sql(sql.STREAM_DAILY_BARS, feed.data_dir))
+    assert ticks.DailyBars(session, feed.output_dir).bars.next_version() == 2
+    with pytest.raises(StreamingQueryException, match="came after later ones"):
+        ticks.stream_tick_macd(session, feed.data_dir)
+
+
 def test_pairs_count_from_before_they_were_frequent_and_rules_can_go(spark, tmp_path):
     feed, ids = Feed(tmp_path), iter(range(10**4))
 
@@ -194,3 +240,28 @@ def test_a_day_is_labelled_once_and_for_good(spark, awkward_dir, tmp_path, stops
     assert_same_rows(final.select("symbol", "trade_date"), scorable)
     assert set(frame(final).regime) == set(REGIME_NAMES)
     assert final.where("centres_as_of > trade_date").isEmpty()
+
+
+def test_regime_labels_depend_neither_on_batches_nor_on_the_future(spark, tmp_path, stops):
+    series = {name: awkward.wander(random.Random(name), 420) for name in "ABC"}
+    as_received = awkward.bars_of(series)
+    by_date = as_received.sort_by("trade_date")
+
+    def labels(name: str, rows: pa.Table, is_split: bool):
+        feed = Feed(tmp_path / name)
+        run = partial(regimes.stream_regime_updates, spark, feed.data_dir, feed.output_dir)
+        if is_split:
+            return feed.in_thirds({"daily_bars": rows}, run, stops, [None, "steps"])
+        feed.deliver("daily_bars", rows)
+        return run()
+
+    whole, split, late = run_together(
+        spark,
+        partial(labels, "whole", by_date[1:], False),
+        partial(labels, "split", by_date[1:], True),
+        partial(labels, "late", as_received, True),
+    )
+    assert_same_rows(split, whole)
+    assert whole.where("datediff(trade_date, centres_as_of) > 28").isEmpty()
+    assert late.where("centres_as_of >= trade_date").isEmpty()
+    assert late.count() == whole.count() + 1
