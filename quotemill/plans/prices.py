@@ -15,6 +15,7 @@ from quotemill.operators.cleaning import (
     in_scope,
 )
 from quotemill.operators.indicators import with_changes, with_targets
+from quotemill.operators.peers import PEERS, closest_peers
 from quotemill.operators.quality import SPIKE_FACTOR, history_audit, missing_values, spikes
 from quotemill.operators.requests import serve_requests
 from quotemill.operators.smoothing import with_exponential_averages
@@ -32,6 +33,7 @@ __all__ = [
     "price_spikes",
     "clean_daily_closes",
     "daily_returns",
+    "co_moving_series",
     "next_day_targets",
     "daily_ema",
 ]
@@ -100,6 +102,11 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_changes(filled_closes(read_closes(spark, data_dir)))
 
 
+def co_moving_series(spark: SparkSession, data_dir: str, peers: int = PEERS) -> DataFrame:
+    """For every series, the others whose daily returns move most with or against its own."""
+    return closest_peers(daily_returns(spark, data_dir), peers)
+
+
 def next_day_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every day with the following row's date and close, the change, and its direction."""
     labelled = with_targets(filled_closes(read_closes(spark, data_dir)))

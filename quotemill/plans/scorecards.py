@@ -10,8 +10,11 @@ from quotemill.functions.numeric import root_mean_squared_error
 from quotemill.functions.series import DAY_KEY, Series
 from quotemill.operators import evaluation
 from quotemill.operators.cleaning import filled_closes
+from quotemill.operators.trading import TRADE_COST, daily_wealth, trading_results
 from quotemill.plans.regimes import assign_regimes
+from quotemill.sources.store import StoredTable
 from quotemill.sources.tables import read_closes, read_table
+from quotemill.workspace import new_folder
 
 __all__ = [
     "direction_accuracy",
@@ -23,6 +26,7 @@ __all__ = [
     "forecast_vs_actual",
     "forecast_rmse",
     "best_model_per_symbol",
+    "trading_backtest",
 ]
 
 ROLLING_DAYS = 20
@@ -104,14 +108,14 @@ def best_model_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     that number equals the symbol's number of models, which the summed rows are enough to tell.
     """
     symbol = Window.partitionBy("symbol")
+    # Added up in order, equal errors give exactly equal sums. The calendar bounds their number.
+    squares = "sort_array(collect_list(pow(forecast_price - next_close, 2)))"
+    total = f"aggregate({squares}, 0D, (total, square) -> total + square)"
     by_coverage = (
         _prices(spark, data_dir)
         .withColumn("model_count", F.count("*").over(Window.partitionBy(*DAY_KEY)))
         .groupBy("symbol", "model_name", "model_count")
-        .agg(
-            root_mean_squared_error("forecast_price", "next_close").alias("rmse"),
-            F.count("*").alias("common_days"),
-        )
+        .agg(F.expr(f"sqrt({total} / count(*)) AS rmse"), F.count("*").alias("common_days"))
     )
     return (
         by_coverage.withColumn("model_no", F.dense_rank().over(symbol.orderBy("model_name")))
@@ -121,3 +125,16 @@ def best_model_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("place = 1")
         .select("symbol", "model_name", "rmse", "model_count", "common_days")
     )
+
+
+def trading_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cost: float = TRADE_COST
+) -> DataFrame:
+    """What following each model's forecasts would have earned per symbol, beside always holding.
+
+    Stores the wealth by model, symbol and date in the table ``wealth``.
+    """
+    log = read_table(spark, data_dir, "forecast_log", *_FORECAST, "predicted_class")
+    wealth = daily_wealth(log, filled_closes(read_closes(spark, data_dir)), cost)
+    table = StoredTable(spark, f"{output_dir or new_folder(spark, 'backtest')}/wealth")
+    return trading_results(table.replace(wealth))

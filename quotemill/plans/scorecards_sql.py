@@ -105,3 +105,27 @@ SELECT symbol, model_name, sqrt(favg(forecast_error ** 2)) AS rmse, model_count,
 FROM common GROUP BY symbol, model_name, model_count
 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY rmse, model_name) = 1
 """
+
+TRADING_BACKTEST = f"""
+WITH days AS (
+    SELECT *, predicted_class = 1 AS held,
+           held AND lag(if(predicted_class = 1, next_date, NULL)) OVER account
+                    IS DISTINCT FROM trade_date AS starts
+    FROM ({_DIRECTIONS})
+    JOIN (SELECT symbol, trade_date, next_date FROM ({NEXT_DAY_TARGETS})) USING (symbol, trade_date)
+    WHERE close_px > 0 AND next_close > 0
+    WINDOW account AS (PARTITION BY model_name, symbol ORDER BY trade_date)
+), wealth AS (
+    SELECT *, product(if(held, next_close / close_px, 1) * if(starts, 0.9998, 1))
+              OVER (PARTITION BY model_name, symbol ORDER BY trade_date) AS wealth
+    FROM days
+), peaks AS (
+    SELECT *, max(wealth) OVER (PARTITION BY model_name, symbol ORDER BY trade_date) AS peak
+    FROM wealth
+)
+SELECT model_name, symbol, count(*) AS day_count, count(*) FILTER (held) AS held_days,
+       count(*) FILTER (starts) AS trade_count, arg_max(wealth, trade_date) AS final_wealth,
+       product(next_close / close_px) AS always_held_wealth,
+       max(1 - wealth / greatest(peak, 1)) AS max_drawdown
+FROM peaks GROUP BY ALL
+"""
