@@ -8,19 +8,22 @@ import logging
 import sys
 from collections.abc import Sequence
 from datetime import date
+from fractions import Fraction
 
 from pyspark.errors import AnalysisException
 
 from quotemill.jobs import all_jobs
 from quotemill.plans.ingestion import import_downloads
 from quotemill.session import session_builder
-from quotemill.settings import STUDY_END, STUDY_START, WHOLE_STUDY, Scope
+from quotemill.settings import STUDY_END, STUDY_START, USUAL_RULES, WHOLE_STUDY, RuleSettings, Scope
 
 # The parameters that only some jobs have, and the flags that set them.
 _JOB_OPTIONS = {
     "output_dir": "--output-dir",
     "scope": "--symbols, --start or --end",
     "keep_open": "--keep-open",
+    "clusters": "--clusters",
+    "rules": "--min-support, --min-confidence, --rsi-high or --top-rules",
 }
 
 
@@ -31,7 +34,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("import", help="turn downloaded CSV files into daily bars")
     load.add_argument("downloads", help="folder of files named SYMBOL.csv or SYMBOL__anything.csv")
-    load.add_argument("data_dir", help="folder in which to create daily_bars.parquet")
+    load.add_argument("data_dir", help="folder in which daily_bars.parquet is made or added to")
     load.set_defaults(command=_import)
 
     run = commands.add_parser("run", help="run one job")
@@ -41,6 +44,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--symbols", nargs="+", help="study only these symbols")
     run.add_argument("--start", type=date.fromisoformat, default=STUDY_START, help="first day")
     run.add_argument("--end", type=date.fromisoformat, default=STUDY_END, help="first day left out")
+    run.add_argument("--clusters", type=int, help="number of risk regimes")
+    run.add_argument("--min-support", type=Fraction, default=USUAL_RULES.min_support)
+    run.add_argument("--min-confidence", type=Fraction, default=USUAL_RULES.min_confidence)
+    run.add_argument("--rsi-high", type=float, default=USUAL_RULES.rsi_high)
+    run.add_argument("--top-rules", type=int, default=USUAL_RULES.count, help="rules per symbol")
     run.add_argument("--keep-open", action="store_true", help="more ticks will follow")
     run.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="or print this many rows")
@@ -61,7 +69,13 @@ def _import(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.job]
     scope = Scope(arguments.symbols and tuple(arguments.symbols), arguments.start, arguments.end)
-    options = vars(arguments) | {"scope": None if scope == WHOLE_STUDY else scope}
+    rules = RuleSettings(
+        arguments.min_support, arguments.min_confidence, arguments.rsi_high, arguments.top_rules
+    )
+    options = vars(arguments) | {
+        "scope": None if scope == WHOLE_STUDY else scope,
+        "rules": None if rules == USUAL_RULES else rules,
+    }
     given = {name: options[name] for name in _JOB_OPTIONS if options[name]}
     for name in given:
         if name not in inspect.signature(job).parameters:

@@ -21,18 +21,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataF
     )
 
 
-def newer_rows(
-    incoming: DataFrame, stored: DataFrame, keys: Sequence[str], sequence: str
-) -> DataFrame:
-    """For each key the latest incoming row, unless the stored one is at least as recent."""
-    latest = latest_per_key(incoming, keys, sequence)
-    # With few incoming rows Spark broadcasts their keys, and the stored table is not shuffled.
-    rivals = stored.join(latest, list(keys), "left_semi")
-    same_key = " AND ".join(f"new.{key} = old.{key}" for key in keys)
-    is_stale = F.expr(f"{same_key} AND new.{sequence} <= old.{sequence}")
-    return latest.alias("new").join(rivals.alias("old"), is_stale, "left_anti")
-
-
 def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What turns ``old`` into ``new``: new and altered rows, and gone ones marked ``_deleted``."""
     values = ", ".join(name for name in old.columns if name not in keys)

@@ -25,6 +25,15 @@ def standardized_so_far(days: DataFrame) -> DataFrame:
     return with_z_scores(days, REGIME_FEATURES, DAILY.so_far, negligible=1e-9)
 
 
+def regime_names(clusters: int) -> list[str]:
+    """Names from the calmest cluster to the wildest. Several middle ones are numbered."""
+    if clusters < 2:
+        raise ValueError("Low and high risk take two clusters at least")
+    low, medium, high = REGIME_NAMES
+    middle = [medium] if clusters == 3 else [f"{medium} {n}" for n in range(1, clusters - 1)]
+    return [low, *middle, high]
+
+
 def centre_names(centres: Centres, names: Sequence[str] = REGIME_NAMES) -> list[str]:
     """The regime of each centre in z-scores: ``names`` by ascending volatility, ties by number."""
     axis = REGIME_FEATURES.index("volatility")

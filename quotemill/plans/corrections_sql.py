@@ -1,7 +1,8 @@
 """The correction jobs in plain DuckDB SQL, over views named like the input tables."""
 
 from quotemill.plans.features_sql import PREPARE_FEATURES, labelled
-from quotemill.plans.prices_sql import CURRENT_CLOSES, IN_STUDY, filled
+from quotemill.plans.ingestion_sql import CLOSES_FROM_PRICE_FILES
+from quotemill.plans.prices_sql import CURRENT_BARS, CURRENT_CLOSES, IN_STUDY, filled
 
 MERGE_BAR_CORRECTIONS = f"""
 WITH applied AS (
@@ -25,3 +26,26 @@ FROM (
 )
 QUALIFY old IS NULL
 """
+
+_IMPORTED = f"""
+SELECT symbol, trade_date,
+       CASE WHEN bar_id IS NULL THEN 'added'
+            WHEN f.close_px IS NULL THEN 'kept'
+            WHEN NOT coalesce(isfinite(b.close_px), false) THEN 'filled'
+            WHEN b.received_at < f.received_at AND b.close_px <> f.close_px THEN 'restated'
+            ELSE 'kept' END AS import_effect,
+       CASE WHEN import_effect <> 'kept' THEN f.close_px
+            WHEN isfinite(b.close_px) THEN b.close_px END AS close_px,
+       if(import_effect = 'kept', NULL, f.file_id) AS file_id
+FROM ({CURRENT_BARS}) b
+FULL JOIN (FROM ({CLOSES_FROM_PRICE_FILES}) JOIN price_files USING (file_id, symbol)) f
+USING (symbol, trade_date)
+"""
+
+FEED_STUDY_FROM_FILES = f"""
+WITH imported AS MATERIALIZED ({_IMPORTED}),
+features AS MATERIALIZED ({labelled(filled(f"FROM imported WHERE {IN_STUDY}"))})
+SELECT symbol, trade_date, imported.close_px, import_effect, file_id,
+       features.* EXCLUDE (symbol, trade_date, close_px)
+FROM imported LEFT JOIN features USING (symbol, trade_date)
+"""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +35,9 @@ from quotemill.operators.statistics import (
     shift_from_baseline,
 )
 from quotemill.settings import MODEL_FEATURES, RSI_HIGH, WHOLE_STUDY, Scope
-from quotemill.sources.store import CsvTable, store_tables
+from quotemill.sources.store import CsvTable, StoredTable, store_tables
 from quotemill.sources.tables import read_closes
-from quotemill.workspace import materialize, new_folder, spread
+from quotemill.workspace import materialize, new_folder, run_together, spread
 
 __all__ = [
     "prepare_features",
@@ -52,10 +55,13 @@ __all__ = [
     "feature_drift",
 ]
 
+# The reports that accompany a feature table, and the keys by which they are revised.
+REPORT_KEYS = {"statistics": ("symbol", "feature"), "trend": DAY_KEY}
+
 
 def feature_table(spark: SparkSession, output_dir: str) -> CsvTable:
     """The CSV table through which ``prepare_features`` hands its rows to the studies."""
-    return CsvTable(spark, f"{output_dir}/features", BASE_SCHEMA)
+    return CsvTable(spark, f"{output_dir}/features", BASE_SCHEMA, keys=DAY_KEY)
 
 
 def study_input(
@@ -79,14 +85,31 @@ def model_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_rsi_trimmed(base_features(read_closes(spark, data_dir)))
 
 
+def _reports(features: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "statistics": describe(features, BASE_COLUMNS),
+        "trend": features.select(*DAY_KEY, "close_px", "sma_50"),
+    }
+
+
 def store_feature_reports(features: DataFrame, folder: str) -> None:
     """Store what accompanies a feature table: its ``statistics`` and the ``trend`` chart's data."""
-    store_tables(
-        features.sparkSession,
-        folder,
-        statistics=describe(features, BASE_COLUMNS),
-        trend=features.select(*DAY_KEY, "close_px", "sma_50"),
-    )
+    store_tables(features.sparkSession, folder, **_reports(features))
+
+
+def revise_feature_reports(
+    features: DataFrame, folder: str, touched: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Bring the stored reports up to date for the symbols whose rows ``touched`` selects."""
+    spark = features.sparkSession
+
+    def revise(name: str, rows: DataFrame) -> None:
+        schema = rows.schema.toNullable().toDDL()
+        table = StoredTable(spark, f"{folder}/{name}", schema, REPORT_KEYS[name])
+        table.synchronize(rows, part=touched)
+
+    reports = _reports(touched(features))
+    run_together(spark, *(partial(revise, name, rows) for name, rows in reports.items()))
 
 
 def prepare_features(

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quotemill.functions.series import DAY_KEY
+from quotemill.operators.cleaning import current_closes
+from quotemill.sources.folders import Folder
 from quotemill.sources.price_files import (
+    REJECT_REASONS,
     accepted_lines,
     audit_files,
     latest_closes,
@@ -13,66 +20,102 @@ from quotemill.sources.price_files import (
     rejected_lines,
 )
 from quotemill.sources.store import StoredTable
-from quotemill.sources.tables import declared_schema, read_table, table_path
-from quotemill.workspace import new_folder, run_together, small_frame, widen
+from quotemill.sources.tables import declared_schema, read_closes, read_table, table_path
+from quotemill.workspace import materialize, new_folder, run_together, small_frame, widen
 
 __all__ = ["ingest_price_files", "price_file_audit", "closes_from_price_files"]
 
 
-def _files(spark: SparkSession, data_dir: str, *further: str) -> DataFrame:
+def landed_files(spark: SparkSession, data_dir: str, *further: str) -> DataFrame:
+    """Each file's id, symbol and text, and any ``further`` columns, spread out for parsing."""
     files = read_table(spark, data_dir, "price_files", "file_id", "symbol", "file_text", *further)
     return widen(files, "file_id")
 
 
+class FileLoader:
+    """Parses each file once, into the tables ``prices`` and ``quarantine``.
+
+    A load first stores the lines of all files that are not in ``loaded_files``. It then hands them
+    on, also to ``consume``, which must not mind getting them twice, and enters the files last. A
+    load that was stopped is finished from its stored lines before the next one begins.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        consume: Callable[[DataFrame], None] = lambda lines: None,
+    ):
+        self.spark, self.consume = spark, consume
+        self.lines = StoredTable(spark, f"{folder}/last_load")
+        self.prices = StoredTable(spark, f"{folder}/prices")
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine")
+        self.loaded = StoredTable(spark, f"{folder}/loaded_files", "file_id bigint")
+
+    def load(self, files: DataFrame) -> None:
+        """Take in those of ``files`` that have not been loaded yet."""
+        if self.lines.next_version() > self.loaded.next_version():
+            self._hand_on(self.lines.read())
+        unseen = files.join(self.loaded.read_or_empty(), "file_id", "left_anti")
+        text = F.when(F.col("status").isin(*REJECT_REASONS), F.col("line_text"))
+        self._hand_on(self.lines.replace(parse_lines(unseen).withColumn("line_text", text)))
+
+    def _hand_on(self, lines: DataFrame) -> None:
+        number = self.loaded.next_version()
+        run_together(
+            self.spark,
+            lambda: self.prices.append(accepted_lines(lines), number),
+            lambda: self.quarantine.append(rejected_lines(lines), number),
+            lambda: self.consume(lines),
+        )
+        self.loaded.append(lines.where("line_no = 1"), number)
+
+
 def ingest_price_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add the files' good lines to the table ``prices`` and the bad ones to ``quarantine``.
 
-    Each table takes a file's lines all at once and skips files it already has. So a file can be
-    offered any number of times, and a stopped load can simply be started again. Returns ``prices``.
+    A file can be offered any number of times, and a stopped load can simply be started again.
+    Returns ``prices``.
     """
-    output_dir = output_dir or new_folder(spark, "price-files")
-    files = _files(spark, data_dir)
-
-    def load(name: str, pick_lines) -> StoredTable:
-        table = StoredTable(spark, f"{output_dir}/{name}")
-        unseen = files
-        if table.exists():
-            unseen = files.join(table.read().select("file_id").distinct(), "file_id", "left_anti")
-        table.append(pick_lines(parse_lines(unseen)))
-        return table
-
-    prices, _ = run_together(
-        spark, lambda: load("prices", accepted_lines), lambda: load("quarantine", rejected_lines)
-    )
-    return prices.read()
+    loader = FileLoader(spark, output_dir or new_folder(spark, "price-files"))
+    loader.load(landed_files(spark, data_dir))
+    return loader.prices.read()
 
 
 def price_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per landed file: its header layout, what became of its lines, and its dates."""
-    return audit_files(parse_lines(_files(spark, data_dir)))
+    return audit_files(parse_lines(landed_files(spark, data_dir)))
 
 
 def closes_from_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One close per symbol and day from overlapping files, and whether the files disagree."""
-    return latest_closes(parse_lines(_files(spark, data_dir, "received_at")))
+    return latest_closes(parse_lines(landed_files(spark, data_dir, "received_at")))
 
 
 def import_downloads(spark: SparkSession, folder: str, data_dir: str) -> DataFrame:
-    """Create ``daily_bars`` in ``data_dir``, with closes only, from downloaded CSV files.
+    """Add the closes in downloaded CSV files to the folder ``daily_bars`` in ``data_dir``.
 
-    An existing table is left alone, with an error. Returns the audit of the non-empty files.
+    A day that is new, or has another price than its current bar, gets a bar with a higher id than
+    all before it. So importing again adds only what changed. Returns the audit of non-empty files.
     """
-    lines = parse_lines(read_downloads(spark, folder))
-    closes = latest_closes(lines).selectExpr(
-        "xxhash64(symbol, trade_date) AS bar_id",
-        "symbol",
-        "trade_date",
-        "close_px",
-        "convert_timezone('UTC', localtimestamp()) AS received_at",
-    )
+    path = table_path(data_dir, "daily_bars")
     no_bars = small_frame(spark, [], declared_schema("daily_bars"))
-    bars = no_bars.unionByName(closes, allowMissingColumns=True)
-    bars.write.parquet(table_path(data_dir, "daily_bars"))
+    known = read_closes(spark, data_dir) if Folder(spark, path).has("") else no_bars
+    [last_id] = known.selectExpr("coalesce(max(bar_id), 0)").first()
+    lines = materialize(parse_lines(read_downloads(spark, folder)).drop("line_text"), "downloads")
+    current = current_closes(known).selectExpr(*DAY_KEY, "struct(close_px) AS bar")
+    news = (
+        latest_closes(lines)
+        .join(current, list(DAY_KEY), "left")
+        .where("bar IS NULL OR NOT coalesce(close_px, bar.close_px) <=> bar.close_px")
+        .selectExpr(
+            f"{last_id}L + 1 + monotonically_increasing_id() AS bar_id",
+            *DAY_KEY,
+            "close_px",
+            "convert_timezone('UTC', localtimestamp()) AS received_at",
+        )
+    )
+    no_bars.unionByName(news, allowMissingColumns=True).write.parquet(path, mode="append")
     return audit_files(lines).drop("file_id")

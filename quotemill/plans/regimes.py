@@ -21,7 +21,7 @@ from quotemill.operators.features import with_rsi_trimmed
 from quotemill.operators.flags import with_flags
 from quotemill.operators.regimes import Z_FEATURES, centre_names
 from quotemill.plans.features import model_days, standardize_features, study_input
-from quotemill.settings import REGIME_CENTRES, REGIME_NAMES
+from quotemill.settings import CLUSTERS, REGIME_CENTRES, REGIME_NAMES
 from quotemill.sources.store import StoredTable, store_tables
 from quotemill.workspace import materialize, new_folder, small_frame
 
@@ -51,30 +51,32 @@ def regime_days(spark: SparkSession, data_dir: str, centres: Centres = REGIME_CE
     return regimes.with_given_regimes(model_days(spark, data_dir), centres)
 
 
-def store_regime_study(features: DataFrame, folder: str) -> DataFrame:
-    """Cluster each series of a feature table, store all results, and return the labelled days."""
-    spark = features.sparkSession
-    fitted = regimes.fitted_regimes(with_rsi_trimmed(features))
+def store_regime_study(days: DataFrame, folder: str, clusters: int) -> DataFrame:
+    """Cluster each series of model days, store all results, and return the labelled days."""
+    spark = days.sparkSession
+    fitted = regimes.fitted_regimes(days, regimes.regime_names(clusters))
     days = StoredTable(spark, f"{folder}/days").replace(fitted)
-    clusters = regimes.summarise_clusters(days)
+    summary = regimes.summarise_clusters(days, clusters)
     store_tables(
         spark,
         folder,
-        clusters=clusters,
-        profile=regimes.profile_clusters(clusters),
+        clusters=summary,
+        profile=regimes.profile_clusters(summary, clusters),
         scatter=regimes.scatter_points(days),
     )
     return days
 
 
-def regime_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def regime_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = CLUSTERS
+) -> DataFrame:
     """Cluster each series' days into low, medium and high risk by return, volatility and RSI.
 
     Reads the feature table in ``output_dir``. Stores the days, the cluster summary, its profile
     and the scatter table in ``regimes``.
     """
     features, output_dir = study_input(spark, data_dir, output_dir)
-    return store_regime_study(features, f"{output_dir}/regimes")
+    return store_regime_study(with_rsi_trimmed(features), f"{output_dir}/regimes", clusters)
 
 
 def pooled_regimes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -38,6 +38,7 @@ SEED = 42
 # Risk regimes: the clustered features, and the cluster names from calmest to wildest.
 REGIME_FEATURES = ("ret", "volatility", "rsi")
 REGIME_NAMES = ("Low Risk", "Medium", "High Risk")
+CLUSTERS = len(REGIME_NAMES)
 KMEANS_STARTS = 10
 KMEANS_MAX_ITERATIONS = 300
 KMEANS_TOLERANCE = 1e-4
@@ -51,6 +52,19 @@ MIN_CONFIDENCE = Fraction("0.6")
 TOP_RULES = 10
 
 
+@dataclass(frozen=True)
+class RuleSettings:
+    """When the RSI is high, when a rule is strong, and how many rules of a series are kept."""
+
+    min_support: Fraction = MIN_SUPPORT
+    min_confidence: Fraction = MIN_CONFIDENCE
+    rsi_high: float = float(RSI_HIGH)
+    count: int = TOP_RULES
+
+
+USUAL_RULES = RuleSettings()
+
+
 @dataclass(frozen=True)
 class Forest:
     """What a random forest learns and how large it grows. Its votes go to the column ``name``.

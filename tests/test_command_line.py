@@ -9,6 +9,8 @@ import pytest
 
 from quotemill.__main__ import main
 from quotemill.jobs import all_jobs
+from quotemill.plans.prices import load_prices
+from quotemill.sources.tables import read_closes
 from tests.compare import frame
 
 
@@ -33,14 +35,18 @@ def test_downloads_become_a_feature_table(spark, tmp_path):
     main(["run", "prepare_features", str(data), *scope, "--save", str(result)])
     assert frame(spark.read.parquet(str(result))).close_px.tolist() == [0.5, 201, 202]
 
-    with pytest.raises(SystemExit, match="already exists"):
-        main(["import", str(downloads), str(data)])
+    (downloads / "OTHER__new.csv").write_text("Date,Close\n2020-01-01,7\n2021-01-01,8\n")
+    main(["import", str(downloads), str(data)])
+    assert read_closes(spark, str(data)).count() == 2 * 210 + 2
+    closes = frame(load_prices(spark, str(data)).where("symbol = 'OTHER'")).close_px
+    assert closes.tolist() == [7, *range(2, 211), 8]
 
 
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
         (["tick_rsi", "anywhere", "--symbols", "A"], "does not take --symbols"),
+        (["regime_study", "anywhere", "--min-support", "0.1"], "does not take --min-support"),
         (["rule_study", "anywhere", "--output-dir", "nowhere"], "Nothing has been stored"),
         (["tick_rsi", "nowhere"], "ticks.parquet"),
     ],

@@ -8,10 +8,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from quotemill.operators.clustering import cluster_all_rows, refine_centres, with_nearest_centre
+from quotemill.operators.clustering import (
+    best_of_starts,
+    cluster_all_rows,
+    refine_centres,
+    with_nearest_centre,
+)
 from quotemill.operators.drift import Centre, follow_days
 from quotemill.operators.regimes import Z_FEATURES, fitted_regimes
 from quotemill.plans import regimes
+from quotemill.plans.features import prepare_features
 from quotemill.settings import REGIME_CENTRES, REGIME_FEATURES, REGIME_NAMES
 from quotemill.sources.store import StoredTable
 from quotemill.workspace import small_frame
@@ -124,23 +130,57 @@ def test_ties_go_to_the_lowest_centre_and_an_idle_centre_stays(spark):
     assert (fit.means.tolist(), fit.sizes.tolist()) == ([[0.5], [9.0]], [2, 0])
 
 
+def test_the_start_that_leads_after_one_pass_need_not_win(spark):
+    rows = small_frame(spark, [(x,) for x in (0.0, 1.0, 2.0, 10.0, 11.0, 19.0)], "x double")
+    starts = [[[5.0], [19.0]], [[0.0], [1.0]]]
+    stuck, slow = refine_centres(rows, ["x"], starts, max_iterations=1)
+    assert stuck.within_squares < slow.within_squares
+    assert best_of_starts(rows, ["x"], starts)[2].sizes.tolist() == [3, 3]
+
+
 def test_close_points_still_count_as_distinct(spark):
     rows = small_frame(spark, [(0.0,), (0.0,), (1e-6,), (2e-6,)], "x double")
     fits = cluster_all_rows(rows, ["x"], [3, 4])
     assert {k: sorted(fit.sizes) for k, fit in fits.items()} == {3: [1, 1, 2]}
 
 
-def test_drifting_centres_forget_and_never_look_ahead(spark):
-    new_year = date(2021, 1, 1)
-    start = [Centre(c, [0.0, 10.0 * c, 0.0], 8.0, new_year - timedelta(30)) for c in range(3)]
-    rows = [(new_year - timedelta(10), 0.0, 3.0, 0.0), (new_year, 0.0, 5.25, 0.0)]
+def test_the_number_of_regimes_is_a_setting(spark, tiny_dir, tmp_path):
+    prepare_features(spark, tiny_dir, str(tmp_path))
+    days = frame(regimes.regime_study(spark, tiny_dir, str(tmp_path), clusters=4))
+    calmest_first = days[days.symbol == days.symbol[0]].groupby("regime").volatility.mean()
+    expected = ["Low Risk", "Medium 1", "Medium 2", "High Risk"]
+    assert calmest_first.sort_values().index.tolist() == expected
+    assert StoredTable(spark, f"{tmp_path}/regimes/profile").read().columns[-1] == "cluster_3"
+
+
+MONDAY = date(2021, 1, 4)
+
+
+def volatile_days(spark, volatilities: dict[int, float]):
+    rows = [(MONDAY + timedelta(day), 0.0, value, 0.0) for day, value in volatilities.items()]
     schema = "trade_date date, z_ret double, z_volatility double, z_rsi double"
-    labelled, centres = follow_days(small_frame(spark, rows, schema), start, half_life=10)
+    return small_frame(spark, rows, schema)
+
+
+def test_drifting_centres_forget_and_never_look_ahead(spark):
+    start = [Centre(c, [0.0, 10.0 * c, 0.0], 8.0, MONDAY - timedelta(30)) for c in range(3)]
+    rows = volatile_days(spark, {-10: 3.0, 0: 5.25})
+    labelled, centres, _ = follow_days(rows, start, half_life=10, step_days=7)
 
     # The first day pulls the calm centre, of weight 2 by then, from 0 to 1, nearer the second day.
     days = frame(labelled, "trade_date")
     assert days.regime.tolist() == ["Low Risk", "Low Risk"]
     assert days.centre_distance.tolist() == [3, 4.25]
     assert (days.centres_as_of < days.trade_date).all()
-    assert centres[0] == Centre(0, [0, pytest.approx(2.7), 0], 2.5, new_year)
-    assert centres[1] == Centre(1, [0, 10, 0], 1, new_year)
+    assert centres[0] == Centre(0, [0, pytest.approx(2.7), 0], 2.5, MONDAY)
+    assert centres[1] == Centre(1, [0, 10, 0], 1, MONDAY)
+
+
+def test_a_shift_moves_the_labels_within_one_step_but_not_those_of_late_days(spark):
+    start = [Centre(c, [0.0, 10.0 * c, 0.0]) for c in range(3)]
+    # A week of days at 4.5 draws the calm centre so near that a day at 5.5 is no longer medium.
+    rows = volatile_days(spark, {0: 5.5, 7: 5.5} | dict.fromkeys(range(1, 6), 4.5))
+    labelled, centres, steps = follow_days(rows, start, step_days=7)
+    assert frame(labelled, "trade_date").regime.tolist() == ["Medium", *["Low Risk"] * 6]
+    late, _, _ = follow_days(volatile_days(spark, {-90: 5.5, 6: 5.5}), centres, steps, step_days=7)
+    assert late.select("regime", "centres_as_of").collect() == [("Medium", None)] * 2
