@@ -1,8 +1,8 @@
 """A content-addressed archive of WARC records.
 
 An archive is a folder with two Parquet tables. ``payloads`` holds each distinct payload once, under
-its SHA-256. ``headers`` holds every record's exact header bytes and the digest of its payload; it is
-written last, so an archive that has it is complete. Joining the two gives the original records.
+its SHA-256. ``headers`` holds every record's exact header bytes and the digest of its payload. It
+is written last, so an archive that has it is complete. Joining the two gives the original records.
 """
 
 from __future__ import annotations
@@ -122,9 +122,10 @@ def archive_pages(
         )
         is_revisit = F.col("original") != F.col("record_id")
         nothing = F.lit(b"").alias("payload")
+        address = F.when(is_revisit, _address(nothing)).otherwise(F.col("sha256"))
         headers = digests.join(originals, "sha256", "left").select(
             _page_header(is_revisit, captured_at or datetime.now(timezone.utc)).alias("header"),
-            F.when(is_revisit, _address(nothing)).otherwise(F.col("sha256")).alias("payload_sha256"),
+            address.alias("payload_sha256"),
         )
         payloads = pages.select(payload).union(originals.select(nothing))
         return _store(headers, payloads, folder)

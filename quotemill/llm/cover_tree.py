@@ -117,9 +117,8 @@ def _net(
                 is_centre &= ~covers[row]
         centres += some[is_centre].tolist()
     net, step = points[centres].T, _CELLS_AT_ONCE // len(centres) + 1
-    nearest = [
-        (points[members[at : at + step]] @ net).argmax(axis=1) for at in range(0, len(members), step)
-    ]
+    portions = np.split(members, range(step, len(members), step))
+    nearest = [(points[some] @ net).argmax(axis=1) for some in portions]
     return np.array(centres), np.concatenate(nearest)
 
 

@@ -28,7 +28,7 @@ _CELL_WORDS = 1 << 16
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix holds ``volume`` times the corpus's words, and a word ``max_epochs`` times at most."""
+    """The mix holds ``volume`` times the corpus's words, each ``max_epochs`` times at most."""
 
     volume: float = 1.5
     max_epochs: int = 2

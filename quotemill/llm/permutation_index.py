@@ -31,7 +31,7 @@ _QUERIES_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """``pivots`` bounds the sample that the index is fitted on; a vector keeps its ``prefix`` nearest.
+    """The index is fitted on a sample of ``pivots``, and a vector keeps its ``prefix`` nearest.
 
     In each segment a query first reranks ``first_rerank`` vectors. It then doubles their number for
     as long as the newly added half still improves its neighbours, up to the whole segment.
@@ -50,7 +50,7 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """``vectors`` (segment, vec_id, embedding) and ``inverted_files`` (segment, pivot, postings)."""
+    """``vectors`` (segment, vec_id, embedding), ``inverted_files`` (segment, pivot, postings)."""
 
     settings: IndexSettings
     pivots: np.ndarray
@@ -59,7 +59,7 @@ class PermutationIndex:
     inverted_files: DataFrame
 
     def search(self, queries: DataFrame, neighbours: int = 5) -> DataFrame:
-        """query_id, rank, vec_id and score of the nearest found for ``queries`` (vec_id, embedding).
+        """query_id, rank, vec_id and score of the nearest to ``queries`` (vec_id, embedding).
 
         The score is the exact cosine, and ties go to the smaller id. A query never finds the row
         with its own id. Queries are cleaned like indexed rows, and those left out find nothing.
@@ -81,7 +81,8 @@ class PermutationIndex:
             .cogroup(spread(asked, *tile).groupBy(*tile))
             .applyInArrow(search_segment, _NEIGHBOURS)
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= neighbours)
 

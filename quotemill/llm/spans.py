@@ -1,7 +1,7 @@
 """Finding and replacing spans of text with built-in functions.
 
-A span is a struct with ``start`` and ``end``, in code points from 0, the end exclusive. Nothing here
-takes time quadratic in the number of spans, so a long list of addresses is a text like any other.
+A span is a struct with ``start`` and ``end``, in code points from 0, the end exclusive. The time
+taken is close to linear in the number of spans, so a long list of addresses is no special case.
 """
 
 from __future__ import annotations

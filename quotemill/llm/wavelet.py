@@ -196,7 +196,7 @@ def _huffman_depths(counts: np.ndarray) -> np.ndarray:
 
 
 def _codes(depths: np.ndarray) -> np.ndarray:
-    """Codes of the given lengths, lowest bit first, such that those that end sort last in a plane."""
+    """Codes of the given lengths, lowest bit first. Those that end in a plane sort last there."""
     codes = np.zeros(len(depths), np.int64)
     inner = np.zeros(1, np.int64)
     for depth in range(depths.max()):

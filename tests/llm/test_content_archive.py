@@ -59,7 +59,8 @@ def test_archived_pages_make_valid_warc_files(spark, odd_archive, tmp_path):
     folder = str(tmp_path / "warc files")
     files = write_warc_files(odd_archive.records(), folder, file_bytes=900)
     assert files.count() > 1
-    assert tuples(read_warc_files(spark, folder), "record") == tuples(odd_archive.records(), "record")
+    records = tuples(odd_archive.records(), "record")
+    assert tuples(read_warc_files(spark, folder), "record") == records
     with pytest.raises(FileExistsError):
         write_warc_files(odd_archive.records(), folder)
 

@@ -13,7 +13,8 @@ def clustered(dimension: int, count: int = 900) -> np.ndarray:
     draw = np.random.default_rng(dimension)
     groups = draw.integers(0, 12, count)
     spread = np.array([0, 1e-9, 0.02, 0.22, 0.3, 9] * 2)[groups, None]
-    vectors = draw.normal(size=(12, dimension))[groups] + spread * draw.normal(size=(count, dimension))
+    centres = draw.normal(size=(12, dimension))
+    vectors = centres[groups] + spread * draw.normal(size=(count, dimension))
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
