@@ -18,7 +18,7 @@ from quotemill.llm.batches import cut_bytes, run_positions, small_batches
 from quotemill.llm.complements import Pattern, plan_bins
 from quotemill.llm.ordering import with_total_before
 from quotemill.llm.texts import one_row_per_key, text_key
-from quotemill.llm.tokens import encoder_of, share_vocabulary
+from quotemill.llm.tokens import ENCODED_BYTES_AT_ONCE, encoder_of, share_vocabulary
 from quotemill.workspace import Scratch, small_frame
 
 SEQUENCE_TOKENS = 2048
@@ -40,7 +40,7 @@ def cut_pieces(docs: DataFrame, vocabulary_file: str, capacity: int = SEQUENCE_T
     vocabulary = share_vocabulary(docs.sparkSession, vocabulary_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, ENCODED_BYTES_AT_ONCE):
             ids, offsets = encoder_of(vocabulary).encode(batch["text"])
             counts = -(-np.diff(offsets) // capacity)
             owners = np.repeat(np.arange(len(counts)), counts)
@@ -113,13 +113,14 @@ def pack_documents(
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: its length, its ``ids``, and the doc_id and offset of its pieces."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         placed.groupBy("sequence_id")
         .agg(F.sum("length").alias("length"), parts.alias("parts"))
         .select(
             "sequence_id",
             "length",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
