@@ -85,7 +85,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     shuffled = with_total_before(rows, "start", F.col("size"), ["origin"], ["draw", "row"])
 
     ends = quotas.groupBy("origin").agg(F.max("stream_end").alias("stream_end"))
-    laid_out = shuffled.join(sources.join(ends, "origin", "left"), "origin")
+    # Stored, this side makes a plain join, in which Spark splits a dominant source.
+    sources = materialize(sources.join(ends, "origin", "left"), "mix-ends")
+    laid_out = shuffled.join(sources, "origin")
     left = F.zeroifnull("stream_end") - F.col("start")
     taken = sum(
         F.greatest(F.least(left - epoch * F.col("source_size"), F.col("size")), F.lit(0))

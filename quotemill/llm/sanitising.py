@@ -68,7 +68,7 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     text = F.col("text")
     suspects = own.where(may_hold_identifier(text)).select(
         F.monotonically_increasing_id().alias("doc"),
-        F.struct(*own.columns).alias("row"),
+        F.struct("*").alias("row"),
         identifier_spans(text).alias("identifiers"),
     )
     suspects = materialize(suspects, "identifiers")

@@ -73,8 +73,8 @@ def assign_shards(rows: DataFrame, key: str, layout: Sequence[Shard], seed: int
     Every row is kept: null keys come first, and repeated keys get neighbouring slots. Columns
     already called ``shard`` or ``slot`` are replaced. An empty table stays empty.
     """
-    placed = rows.select(
-        F.struct(*rows.drop("shard", "slot").columns).alias("row"),
+    placed = rows.drop("shard", "slot").select(
+        F.struct("*").alias("row"),
         F.col(key).alias("key"),
         shard_of(F.col(key), layout, seed).alias("shard"),
     )

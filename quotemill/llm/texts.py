@@ -24,6 +24,6 @@ def one_row_per_key(rows: DataFrame, key: Column) -> DataFrame:
 
     Spark applies the limit before the shuffle as well, so a flood of repeats never meets in a task.
     """
-    keyed = rows.select(key.alias("key"), F.struct(*rows.columns).alias("row"))
+    keyed = rows.select(key.alias("key"), F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return keyed.withColumn("place", place).where(F.col("place") == 1).drop("place")
