@@ -19,17 +19,19 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.llm.batches import group_offsets, whole_groups
 from quotemill.llm.components import LINKS, merged
+from quotemill.llm.shingles import TOKEN
 from quotemill.workspace import Scratch, spread
 
 TOKENS = 128
 
 # Nodes are counted, which takes a shuffle, only after this many levels.
 LEVELS_PER_PASS = 4
+_SAMPLED_PER_LEAF = 32
 
 # The chance that a pair at the threshold agrees in too few tokens to become a candidate.
 _SKETCH_LOSS = 1e-5
@@ -51,14 +53,14 @@ class ChosenPaths:
 
     def __post_init__(self) -> None:
         if not (0.5 <= self.threshold <= 1 and 0 < self.recall < 1 - _SKETCH_LOSS):
-            raise ValueError(f"Need a threshold from 0.5 to 1, and recall under {1 - _SKETCH_LOSS}.")
+            raise ValueError(f"Need a threshold of 0.5 to 1 and recall under {1 - _SKETCH_LOSS}.")
 
     def min_agreement(self) -> int:
         """In how many tokens two sets of a leaf must agree to be candidates."""
         return int(np.searchsorted(np.cumsum(self._agreement_odds()), _SKETCH_LOSS))
 
     def recall_of(self, trees: int, depth: int) -> float:
-        """The chance that ``trees`` independent trees bring a pair at the threshold to ``depth``."""
+        """The chance that independent ``trees`` bring a pair at the threshold to ``depth``."""
         agreement = np.arange(TOKENS + 1) / TOKENS
         survives = np.ones(TOKENS + 1)
         for _ in range(depth):
@@ -86,41 +88,53 @@ class ChosenPaths:
 def candidate_links(sets: DataFrame, forest: ChosenPaths, scratch: Scratch) -> DataFrame:
     """Links that connect, directly or not, the members of ``sets`` that may be similar.
 
-    ``sets`` is a stored table of distinct sets: ``member``, its minwise ``tokens``, and a ``sketch``
-    of one byte per token. A node gives fewer links than it has sets, never all its pairs.
+    ``sets`` is a stored table of distinct sets: ``member``, a hash of the set as its ``draw``, and
+    the bytes of its minwise ``tokens``. A node gives fewer links than it has sets.
     """
     roots = F.explode(F.sequence(F.lit(1), F.lit(forest.trees())))
-    paths = sets.select("member", "tokens", roots.alias("tree")).withColumns(
+    paths = sets.select("member", "draw", "tokens", roots.alias("tree")).withColumns(
         {"node": F.xxhash64(F.lit(forest.seed), "tree"), "above": F.lit(sets.count()).cast("long")}
     )
-    is_leaf = F.col("size") <= forest.leaf_size
     holds_together = F.col("size") >= F.col("above") * forest.threshold**LEVELS_PER_PASS
     leaves, links = [], []
     for passes_left in reversed(range(forest.passes())):
         for _ in range(LEVELS_PER_PASS):
             paths = _branched(paths, forest.threshold)
-        nodes = scratch.table(
-            paths.groupBy("node", "above")
-            .agg(F.count("*").alias("size"), F.min("member").alias("first"))
-            .where(F.col("size") > 1)
-        )
-        placed = scratch.table(paths.select("node", "member").join(nodes, "node"))
-        is_final = holds_together | F.lit(passes_left == 0)
-        leaves.append(placed.where(is_leaf).select("node", "member"))
-        links.append(placed.where(~is_leaf & is_final).select("member", "first"))
-        growing = placed.where(~is_leaf & ~is_final).selectExpr("node", "member", "size AS above")
-        if growing.isEmpty():
+        large = scratch.table(_large_nodes(paths, forest.leaf_size))
+        leaves.append(paths.join(large, "node", "anti").select("node", "member"))
+        if large.isEmpty():
             break
-        paths = growing.join(sets.select("member", "tokens"), "member")
-    sketches = reduce(DataFrame.union, leaves).join(sets.select("member", "sketch"), "member")
-    return reduce(DataFrame.union, links, _leaf_links(sketches, forest.min_agreement()))
+        crowded = scratch.table(paths.join(large, "node"))
+        is_final = holds_together | F.lit(passes_left == 0)
+        links.append(crowded.where(is_final).select("member", "first"))
+        paths = crowded.where(~is_final).withColumn("above", F.col("size")).drop("size", "first")
+    company = F.count("*").over(Window.partitionBy("node"))
+    in_leaves = reduce(DataFrame.union, leaves).withColumn("size", company).where("size > 1")
+    in_leaves = in_leaves.drop("size").join(sets.select("member", "tokens"), "member")
+    return reduce(DataFrame.union, links, _leaf_links(in_leaves, forest.min_agreement()))
+
+
+def _large_nodes(paths: DataFrame, leaf_size: int) -> DataFrame:
+    """The nodes of more than about ``leaf_size`` sets: their ``size`` and ``first`` sampled member.
+
+    Sizes only decide how a node is dealt with, and every way covers all its sets. So they are
+    estimated from a sample, which spares a shuffle of all paths.
+    """
+    rarity = max(leaf_size // _SAMPLED_PER_LEAF, 1)
+    return (
+        paths.where(F.pmod("draw", F.lit(rarity)) == 0)
+        .groupBy("node")
+        .agg((F.count("*") * rarity).alias("size"), F.min("member").alias("first"))
+        .where(F.col("size") > leaf_size)
+    )
 
 
 def _branched(paths: DataFrame, threshold: float) -> DataFrame:
     """One level down. Every node selects one token, and some a second one."""
     node, choice = F.col("node"), F.col("choice")
     has_second = F.pmod(F.xxhash64(node), F.lit(1 << 30)) < (1 / threshold - 1) * (1 << 30)
-    token = F.get("tokens", F.pmod(F.xxhash64(node, choice), F.lit(TOKENS)).cast("int"))
+    selected = F.pmod(F.xxhash64(node, choice), F.lit(TOKENS)).cast("int")
+    token = F.substring("tokens", selected * TOKEN.itemsize + 1, TOKEN.itemsize)
     return paths.withColumn(
         "choice", F.explode(F.when(has_second, F.lit([0, 1])).otherwise(F.lit([0])))
     ).withColumn("node", F.xxhash64(node, choice, token))
@@ -130,7 +144,7 @@ def _leaf_links(leaves: DataFrame, min_agreement: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "node"):
             members, rows = np.unique(table["member"].to_numpy(), return_inverse=True)
-            sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8)
+            sketches = np.frombuffer(b"".join(table["tokens"].to_pylist()), TOKEN)
             sketches = sketches.reshape(-1, TOKENS)
             borders = group_offsets(table["node"].to_numpy())
             leaf_end = np.repeat(borders[1:], np.diff(borders))

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import cycle
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.workspace import Scratch
 
 LINKS = "one bigint, other bigint"
+LINKS_AT_ONCE = 1_000_000
 
 
 def merged(labels: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -23,29 +26,54 @@ def merged(labels: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray
     return labels
 
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(
+    links: DataFrame, scratch: Scratch, links_at_once: int = LINKS_AT_ONCE
+) -> DataFrame:
     """Each linked ``member`` with the smallest one that it can reach, as its ``root``.
 
-    Large-star and small-star steps take turns until every component is a star (Kiveris et al.,
-    2014). They never add edges, need about as many turns as the logarithm of a component's size,
-    and use only aggregates and plain joins, in which Spark splits the edges of a hub.
+    Tasks first reduce their share of the links to stars. Then large-star and small-star steps take
+    turns until every component is one star (Kiveris et al., 2014). They never add edges, need about
+    as many turns as the logarithm of a component's size, and use only aggregates and plain joins,
+    in which Spark splits the edges of a hub.
     """
     one, other, member, root = map(F.col, ("one", "other", "member", "root"))
     edges = links.where(one != other).select(F.greatest(one, other), F.least(one, other))
+    edges = scratch.table(edges.toDF("high", "low").hint("rebalance", "low"))
+    shares = edges.coalesce(edges.count() // links_at_once + 1)
+    edges = shares.mapInArrow(lambda batches: _stars(batches, links_at_once), edges.schema)
     steps = cycle([_large_star, _small_star])
     while True:
-        edges = scratch.table(edges.toDF("high", "low").distinct())
+        edges = scratch.table(edges.toDF("high", "low"))
         ends = edges.union(edges.select("low", "high")).toDF("member", "other")
         smallest = scratch.table(
             ends.groupBy(member).agg(
-                F.least(F.min(other), member).alias("root"), F.count("*").alias("degree")
+                F.least(F.min(other), member).alias("root"), F.max(other).alias("largest")
             )
         )
-        if smallest.where((root < member) & (F.col("degree") > 1)).isEmpty():
-            return smallest.drop("degree")
+        if smallest.where((root < member) & (root < F.col("largest"))).isEmpty():
+            return smallest.drop("largest")
         edges = next(steps)(edges, smallest)
 
 
+def _stars(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Edges from each member to the smallest that it reaches within about ``limit`` edges."""
+
+    def reduced(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = [batch[end].to_numpy() for end in ("high", "low") for batch in held]
+        members, places = np.unique(np.concatenate(ends), return_inverse=True)
+        roots = members[merged(np.arange(len(members)), *places.reshape(2, -1))]
+        return pa.record_batch({"high": members, "low": roots}).filter(roots != members)
+
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= limit:
+            yield reduced(held)
+            held = []
+    if held:
+        yield reduced(held)
+
+
 def _large_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Every member hands its larger neighbours to its smallest one."""
     return edges.join(smallest, F.col("low") == F.col("member")).select("high", "root")
@@ -57,21 +85,11 @@ def _small_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     return edges.join(smallest, F.col("high") == F.col("member")).select(handed, "root")
 
 
-def with_roots(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Add the ``root`` of each ``member``, which is the member itself if it has no link."""
-    return members.join(components, "member", "left").withColumn(
-        "root", F.coalesce("root", "member")
-    )
-
-
 def with_component_minimum(
     members: DataFrame, components: DataFrame, column: str, scratch: Scratch
 ) -> DataFrame:
     """``members``, with ``column`` replaced by its smallest value in each one's component."""
-    linked = members.select("member", column).join(components, "member")
-    minima = scratch.table(linked.groupBy("root").agg(F.min(column).alias("minimum")))
-    return (
-        members.join(components.join(minima, "root"), "member", "left")
-        .withColumn(column, F.coalesce("minimum", column))
-        .select(*members.columns)
-    )
+    rooted = members.join(components, "member", "left")
+    rooted = scratch.table(rooted.withColumn("root", F.coalesce("root", "member")))
+    minima = scratch.table(rooted.groupBy("root").agg(F.min(column).alias(column)))
+    return rooted.drop(column).join(minima, "root").select(*members.columns)

@@ -11,6 +11,8 @@ import xxhash
 
 from quotemill.llm.batches import group_offsets, offsets_of
 
+TOKEN = np.dtype("<u2")
+
 _SHINGLES_AT_ONCE = 1024
 _CELLS_AT_ONCE = 1 << 22
 
@@ -40,14 +42,14 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
 
 
 def minwise_tokens(sets: Sequence[np.ndarray], count: int, seed: int) -> np.ndarray:
-    """Per set, its smallest element under each of ``count`` random permutations, in 32 bits."""
+    """Per set, 16 bits of its smallest element under each of ``count`` random permutations."""
     multipliers = np.random.default_rng(seed).integers(1 << 32, size=count, dtype=np.uint32) | 1
     tokens = np.full((len(sets), count), np.iinfo(np.uint32).max, np.uint32)
     for own, elements in zip(tokens, sets, strict=True):
         short = (elements >> np.uint64(32)).astype(np.uint32)[:, None]
         for at in range(0, len(short), _SHINGLES_AT_ONCE):
             np.minimum(own, (short[at : at + _SHINGLES_AT_ONCE] * multipliers).min(axis=0), out=own)
-    return tokens
+    return tokens.astype(TOKEN)
 
 
 def intersection_sizes(sets: Sequence[np.ndarray]) -> np.ndarray:

@@ -20,20 +20,14 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.batches import cut_bytes, group_offsets, small_batches, whole_groups
 from quotemill.llm.chosen_path import TOKENS, ChosenPaths, candidate_links
-from quotemill.llm.components import (
-    LINKS,
-    connected_components,
-    merged,
-    with_component_minimum,
-    with_roots,
-)
+from quotemill.llm.components import connected_components, merged, with_component_minimum
 from quotemill.llm.shingles import intersection_sizes, minwise_tokens, shingle_sets
 from quotemill.llm.texts import one_row_per_key, text_key
 from quotemill.workspace import Scratch, materialize, releasing_shuffles, spread
 
 _SKETCHES = (
     "key struct<doc_id: bigint, text_hash: bigint>, n_shingles bigint, set_hash binary, "
-    "tokens array<int>, sketch binary"
+    "tokens binary"
 )
 
 # A text weighs its shingles but at least this much, which also bounds the texts in a part.
@@ -85,20 +79,14 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(text_key().alias("key"), "text")
     with Scratch(spark, "text-dedup") as scratch, releasing_shuffles(spark):
-        rows = _sketched(texts, similarity).withColumn("member", F.monotonically_increasing_id())
-        rows = scratch.table(rows)
-        nulls_last = F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key")
-        classes = scratch.table(
-            rows.where(F.col("n_shingles") > 0)
-            .groupBy("set_hash")
-            .agg(F.min("member").alias("member"), F.min(nulls_last).alias("first"))
-        )
-        sets = scratch.table(rows.drop("set_hash").join(classes, "member", "semi"))
+        rows = scratch.table(_sketched(texts, similarity))
+        sets = scratch.table(_distinct_sets(rows))
         clusters = connected_components(candidate_links(sets, similarity.forest, scratch), scratch)
         suspects = scratch.table(_suspects(texts, sets, clusters))
-        components = _confirmed_components(suspects, similarity, scratch)
-        classes = scratch.table(with_component_minimum(classes, components, "first", scratch))
-        grouped = rows.join(classes, "set_hash", "left").select(
+        components = connected_components(_confirmed_links(suspects, similarity, scratch), scratch)
+        firsts = sets.select("member", "set_hash", "first")
+        firsts = scratch.table(with_component_minimum(firsts, components, "first", scratch))
+        grouped = rows.join(firsts, "set_hash", "left").select(
             "key", "n_shingles", F.coalesce("first.key", "key").alias("first")
         )
         return materialize(grouped, "text-groups")
@@ -111,97 +99,112 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
         for batch in small_batches(batches):
             sets = shingle_sets(batch["text"], words)
             tokens = minwise_tokens(sets, TOKENS, seed).ravel()
-            offsets = np.arange(len(sets) + 1, dtype=np.int32) * TOKENS
             yield pa.record_batch(
                 {
                     "key": batch["key"],
                     "n_shingles": [len(elements) for elements in sets],
                     "set_hash": [xxhash.xxh3_128_digest(elements) for elements in sets],
-                    "tokens": pa.ListArray.from_arrays(offsets, tokens.view(np.int32)),
-                    "sketch": cut_bytes(tokens.astype(np.uint8), offsets),
+                    "tokens": cut_bytes(tokens, np.arange(len(sets) + 1) * TOKENS),
                 }
             )
 
     return texts.mapInArrow(sketch, _SKETCHES)
 
 
+def _distinct_sets(rows: DataFrame) -> DataFrame:
+    """One ``member`` per non-empty set, with its ``first`` row by id, and its ``weight``."""
+    nulls_last = F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key")
+    return (
+        rows.where(F.col("n_shingles") > 0)
+        .groupBy("set_hash", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight"))
+        .agg(F.min(nulls_last).alias("first"), F.any_value("tokens").alias("tokens"))
+        .withColumns({"member": F.monotonically_increasing_id(), "draw": F.xxhash64("set_hash")})
+    )
+
+
 def _suspects(texts: DataFrame, sets: DataFrame, clusters: DataFrame) -> DataFrame:
     """One row per set in a cluster of candidates: member, cluster, weight and text."""
-    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
-    wanted = sets.join(clusters, "member").select(
-        "key", "member", F.col("root").alias("cluster"), weight
-    )
+    wanted = sets.select("first.key", "member", "weight").join(clusters, "member")
     # Hashing the narrow side spares sorting all texts.
     found = texts.join(wanted.hint("shuffle_hash"), "key").drop("key")
-    return one_row_per_key(found, F.col("member")).select("row.*")
+    once = one_row_per_key(found, F.col("member")).select("row.*")
+    return once.withColumnRenamed("root", "cluster")
 
 
-def _confirmed_components(
-    suspects: DataFrame, similarity: Similarity, scratch: Scratch
-) -> DataFrame:
-    """The exact components within each cluster, however large it is.
+def _confirmed_links(suspects: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Links that span the exact components within each cluster, however large it is.
 
     A large cluster is split into parts that have a few pivots in common. For a flood of near copies
-    that is linear work, and joins nearly all of them. The strays outside the cluster's largest
-    component are then compared with all its parts, so that no link between components is missed.
+    that is linear work, and joins nearly all of them to one pivot. The remaining strays are then
+    compared with all parts, so that no link between components is missed.
     """
-    sizes = scratch.table(_part_counts(suspects, "parts", similarity))
-    members = suspects.join(sizes, "cluster")
-    is_pivot = (F.col("member") == F.col("cluster")) | (
-        F.pmod(F.hash("member"), F.col("parts") * _PIVOT_RARITY) == 0
-    )
-    parts = F.when(is_pivot, _every_part("parts")).otherwise(F.array(_own_part("parts")))
-    links = _exact_links(members.withColumn("part", F.explode(parts)), similarity, "part")
-    components = connected_components(links, scratch)
-    if sizes.where(F.col("parts") > 1).isEmpty():
-        return components
-
-    split = scratch.table(with_roots(members.where(F.col("parts") > 1), components))
-    weights = split.groupBy("cluster", "root").agg(F.sum("weight").alias("weight"))
-    bulk = scratch.table(weights.groupBy("cluster").agg(F.max_by("root", "weight").alias("root")))
-    strays = split.join(bulk, "root", "anti")
-    stray_sizes = scratch.table(_part_counts(strays, "stray_parts", similarity))
-    if stray_sizes.isEmpty():
-        return components
-    visitors = strays.join(stray_sizes, "cluster").withColumns(
-        {"part": F.explode(_every_part("parts")), "stray_part": _own_part("stray_parts")}
-    )
-    hosts = split.join(stray_sizes, "cluster").withColumns(
-        {"part": _own_part("parts"), "stray_part": F.explode(_every_part("stray_parts"))}
-    )
-    links = _exact_links(visitors.unionByName(hosts), similarity, "part", "stray_part")
-    return connected_components(links.union(components), scratch)
 
+    def parts_for(weight: Column, members: Column) -> Column:
+        return F.least(F.ceil(weight / similarity.part_shingles), members)
+
+    sizes = suspects.groupBy("cluster").agg(parts_for(F.sum("weight"), F.count("*")).alias("parts"))
+    parts, stray_parts = F.col("parts"), F.col("stray_parts")
+    is_drawn = F.pmod(F.hash("member"), parts * _PIVOT_RARITY) == 0
+    members = suspects.join(scratch.table(sizes), "cluster")
+    members = members.withColumn("is_pivot", is_drawn | (F.col("member") == F.col("cluster")))
+    visited = F.when(F.col("is_pivot"), _every(parts)).otherwise(F.array(_own(parts)))
+    found = scratch.table(_with_roots(members.withColumn("part", F.explode(visited)), similarity))
+    links = found.selectExpr("member AS one", "root AS other")
+
+    at_home = found.where((parts > 1) & (F.col("part") == _own(parts)))
+    unsettled = scratch.table(
+        at_home.groupBy("cluster", "root")
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("members"))
+        .groupBy("cluster")
+        .agg(
+            F.max_by("root", "weight").alias("bulk"),
+            parts_for(F.sum("weight") - F.max("weight"), F.sum("members")).alias("stray_parts"),
+        )
+        .where(stray_parts > 0)
+    )
+    if unsettled.isEmpty():
+        return links
+    # A tile pairs one part of the cluster with one part of its strays.
+    as_host = F.transform(_every(stray_parts), lambda strays: strays * parts + _own(parts))
+    as_stray = F.transform(_every(parts), lambda hosts: _own(stray_parts) * parts + hosts)
+    is_stray = F.col("root") != F.col("bulk")
+    tiles = F.when(is_stray, F.array_union(as_host, as_stray)).otherwise(as_host)
+    roles = at_home.join(unsettled, "cluster").select("member", "is_pivot", tiles.alias("part"))
+    tiled = suspects.join(roles, "member").withColumn("part", F.explode("part"))
+    return links.union(_with_roots(tiled, similarity).select("member", "root"))
 
-def _part_counts(members: DataFrame, name: str, similarity: Similarity) -> DataFrame:
-    parts = F.least(F.ceil(F.sum("weight") / similarity.part_shingles), F.count("*"))
-    return members.groupBy("cluster").agg(parts.alias(name))
 
+def _own(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("member"), parts)
 
-def _own_part(parts: str) -> Column:
-    return F.pmod(F.xxhash64("member"), F.col(parts))
 
+def _every(parts: Column) -> Column:
+    return F.sequence(F.lit(0).cast("long"), parts - 1)
 
-def _every_part(parts: str) -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.col(parts) - 1)
 
+def _with_roots(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare the full sets in each part of a cluster; ``text`` gives way to a local ``root``.
 
-def _exact_links(members: DataFrame, similarity: Similarity, *parts: str) -> DataFrame:
-    """Compare the full sets that share a cluster and ``parts``; link each to its component."""
+    A component's root is its pivot with the most links to other pivots, which all parts agree on.
+    """
     words, threshold = similarity.words, Fraction(similarity.forest.threshold)
     numerator, denominator = threshold.limit_denominator().as_integer_ratio()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(small_batches(batches), "group"):
             sets = shingle_sets(table["text"].combine_chunks(), words)
-            labels = np.arange(len(sets))
+            is_pivot, roots = table["is_pivot"].to_numpy(), np.arange(len(sets))
             for start, end in pairwise(group_offsets(table["group"].to_numpy())):
-                shared = intersection_sizes(sets[start:end])
+                shared, pivots = intersection_sizes(sets[start:end]), is_pivot[start:end]
                 union = np.add.outer(shared.diagonal(), shared.diagonal()) - shared
-                linked = np.nonzero(np.triu(denominator * shared >= numerator * union, 1))
-                labels[start:end] = start + merged(np.arange(end - start), *linked)
-            own = table["member"].to_numpy()
-            yield pa.record_batch({"one": own, "other": own[labels]})
-
-    groups = members.select(F.xxhash64("cluster", *parts).alias("group"), "member", "text")
-    return spread(groups, "group").sortWithinPartitions("group", "member").mapInArrow(compare, LINKS)
+                is_linked = denominator * shared >= numerator * union
+                order = np.argsort(-is_linked[pivots].sum(axis=0) * pivots, kind="stable")
+                linked = np.nonzero(np.triu(is_linked[np.ix_(order, order)], 1))
+                roots[start + order] = start + order[merged(np.arange(end - start), *linked)]
+            rooted = table.append_column("root", table["member"].take(roots))
+            yield from rooted.drop_columns("text").to_batches()
+
+    groups = members.withColumn("group", F.xxhash64("cluster", "part"))
+    schema = groups.drop("text").withColumn("root", F.col("member")).schema
+    in_order = spread(groups, "group").sortWithinPartitions("group", "member")
+    return in_order.mapInArrow(compare, schema)

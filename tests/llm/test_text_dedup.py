@@ -55,8 +55,8 @@ def test_groups_equal_brute_force(spark, side_by_side, similarity):
     def check(similarity):
         texts = hard_corpus()
         sets = [plain_shingles(text, 5) for text in texts]
-        pairs = combinations(range(len(sets)), 2)
-        links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+        pairs = combinations(enumerate(sets), 2)
+        links = [(a, b) for (a, x), (b, y) in pairs if 5 * len(x & y) >= 4 * len(x | y)]
         roots = smallest_reachable(len(sets), links)
         found = near_duplicate_groups(documents(spark, texts), similarity)
         expected = [(at, len(sets[at]), root, at == root) for at, root in enumerate(roots)]
@@ -86,8 +86,10 @@ def test_odd_rows(spark, odd_corpus_dir):
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(0).sample(range(100), 100)
     links = [*pairwise(chain), *((199, spoke) for spoke in range(100, 199)), (7, 7)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
     with Scratch(spark, "test") as scratch:
-        found = connected_components(small_frame(spark, links, LINKS), scratch)
+        found = connected_components(small_frame(session, links, LINKS), scratch, links_at_once=9)
         assert tuples(found, "member", "root") == [(n, n // 100 * 100) for n in range(200)]
 
 
