@@ -17,13 +17,15 @@ from quotemill.llm.batches import cut_bytes, offsets_of, text_bytes
 TOKEN_ID = np.dtype("<u4")
 END_OF_DOCUMENT = 0
 
-# About 200 MB in a Python worker. When there are more, all are forgotten.
-MAX_KNOWN_WORDS = 1_300_000
+# What a Python worker spends on known words. Beyond it, all are forgotten.
+MEMORY_BYTES = 256 << 20
+_BYTES_PER_ENTRY = 120
 
 # The more text is encoded at once, the fewer of its words are distinct and need looking up.
 ENCODED_BYTES_AT_ONCE = 6 << 20
 
-# New words are encoded many to a call, kept apart by an extra token that no word can contain.
+# New words are encoded many to a call, kept apart by an extra token. No word can contain it,
+# because a word ends before a comma that follows a letter.
 _SEPARATOR = "x,"
 _WORDS_PER_CALL = 128
 
@@ -61,11 +63,11 @@ class Encoder:
     ids wherever it stands. Looking them up is several times faster than encoding again.
     """
 
-    def __init__(self, definition: str, max_words: int = MAX_KNOWN_WORDS):
+    def __init__(self, definition: str, memory_bytes: int = MEMORY_BYTES):
         self._tokenizer = _loaded(definition)
         expected, _ = self._encode_whole(pa.array([_PROBE]))
         self._tokenizer.add_special_tokens([_SEPARATOR])
-        self._max_words = max_words
+        self._memory_bytes = memory_bytes
         self._forget()
         self._is_word_based = np.array_equal(self._encode_words(pa.array([_PROBE]))[0], expected)
         if not self._is_word_based:
@@ -84,7 +86,7 @@ class Encoder:
         return np.concatenate(ids), offsets_of([len(own) for own in ids])
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._numbers) > self._max_words:
+        if self._word_bytes + self._ids.nbytes > self._memory_bytes:
             self._forget()
         data, text_offsets = text_bytes(texts)
         is_border = np.zeros(len(data) + 1, bool)
@@ -99,6 +101,7 @@ class Encoder:
 
     def _forget(self) -> None:
         self._numbers: dict[bytes, int] = {}
+        self._word_bytes = 0
         self._offsets = np.zeros(1, np.int64)
         self._ids = np.zeros(0, TOKEN_ID)
 
@@ -122,6 +125,7 @@ class Encoder:
         self._offsets = np.append(self._offsets, len(self._ids) + ends - np.arange(len(words)))
         self._ids = np.append(self._ids, np.delete(ids, ends))
         self._numbers.update(zip(words, count(len(self._numbers))))
+        self._word_bytes += sum(map(len, words)) + _BYTES_PER_ENTRY * len(words)
 
     def _ask(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)

@@ -22,7 +22,7 @@ TEXTS = st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40
 
 @cache
 def forgetful_encoder(vocabulary: str) -> Encoder:
-    return Encoder(tokenizer(vocabulary).to_str(), max_words=300)
+    return Encoder(tokenizer(vocabulary).to_str(), memory_bytes=40_000)
 
 
 def encoded(encoder: Encoder, texts: pa.Array) -> list[list[int]]:
