@@ -42,10 +42,10 @@ def clean_tags(tags: str) -> Column:
     return F.expr(f"coalesce(array_distinct({usable}), array())")
 
 
-def tag_baskets(day_tags: DataFrame) -> DataFrame:
-    """Each basket once, as ``basket_id`` and ``items``."""
-    once = day_tags.select("basket_id", "tag_list").dropDuplicates(["basket_id"])
-    return once.select("basket_id", clean_tags("tag_list").alias("items"))
+def tag_baskets(day_tags: DataFrame, *further: str) -> DataFrame:
+    """Each basket once, as ``basket_id``, ``items`` and any ``further`` columns."""
+    once = day_tags.select("basket_id", "tag_list", *further).dropDuplicates(["basket_id"])
+    return once.select("basket_id", clean_tags("tag_list").alias("items"), *further)
 
 
 def minimum_freq(baskets: int, min_support: Fraction = MIN_SUPPORT) -> int:

@@ -34,7 +34,9 @@ class TagPairRules(Maintainer):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.baskets = self.table("baskets", "basket_id bigint, items array<string>")
+        self.baskets = self.table(
+            "baskets", "basket_id bigint, items array<string>, received_at timestamp_ntz"
+        )
         self.tags = self.table("tags", "tag string, freq bigint, baskets bigint, tracked boolean")
         self.pairs = self.table("pairs", "items array<string>, freq bigint")
         self.rules = self.table(
@@ -65,13 +67,14 @@ class TagPairRules(Maintainer):
 
     def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's baskets, without repeats of each other or of any earlier basket."""
-        baskets = tag_baskets(batch)
+        baskets = tag_baskets(batch, "received_at")
         if not self.baskets.exists(before=batch_id):
             return baskets
-        # Where ids rise with time, this range lets the scan skip all but the recent files.
-        lowest, highest = batch.agg(F.min("basket_id"), F.max("basket_id")).first()
+        # A repeat has its original's time of arrival, so the scan skips the files of other times.
+        span = batch.selectExpr("string(min(received_at))", "string(max(received_at))").first()
+        first, last = (F.lit(time).cast("timestamp_ntz") for time in span)
         known = self.baskets.read_before(batch_id)
-        nearby = known.where(F.col("basket_id").between(lowest, highest))
+        nearby = known.where(F.col("received_at").between(first, last))
         return baskets.join(nearby, "basket_id", "left_anti")
 
 
@@ -130,4 +133,5 @@ def stream_tag_pair_rules(
 ) -> DataFrame:
     """The strong rules from one tag to another over all baskets that have arrived."""
     job = TagPairRules(spark, output_dir or new_folder(spark, "tag-pair-rules"))
-    return job.catch_up(stream_table(spark, data_dir, "day_tags", "basket_id", "tag_list"))
+    columns = ("basket_id", "tag_list", "received_at")
+    return job.catch_up(stream_table(spark, data_dir, "day_tags", *columns))
