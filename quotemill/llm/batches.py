@@ -42,6 +42,8 @@ def small_batches(
     """The same rows, in batches that are bounded by the bytes of their column ``text``."""
     for batch in batches:
         yield from (batch[rows] for rows in text_slices(batch["text"], limit))
+    # The worker lives on, and would otherwise hold this memory through all later stages.
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

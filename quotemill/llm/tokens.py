@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import os
-from itertools import count, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,8 +18,7 @@ TOKEN_ID = np.dtype("<u4")
 END_OF_DOCUMENT = 0
 
 # What a Python worker spends on known words. Beyond it, all are forgotten.
-MEMORY_BYTES = 256 << 20
-_BYTES_PER_ENTRY = 120
+MEMORY_BYTES = 56 << 20
 
 # The more text is encoded at once, the fewer of its words are distinct and need looking up.
 ENCODED_BYTES_AT_ONCE = 6 << 20
@@ -68,7 +67,7 @@ class Encoder:
         expected, _ = self._encode_whole(pa.array([_PROBE]))
         self._tokenizer.add_special_tokens([_SEPARATOR])
         self._memory_bytes = memory_bytes
-        self._forget()
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.uint32())}).empty_table()
         self._is_word_based = np.array_equal(self._encode_words(pa.array([_PROBE]))[0], expected)
         if not self._is_word_based:
             self._tokenizer = _loaded(definition)
@@ -86,46 +85,39 @@ class Encoder:
         return np.concatenate(ids), offsets_of([len(own) for own in ids])
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._word_bytes + self._ids.nbytes > self._memory_bytes:
-            self._forget()
         data, text_offsets = text_bytes(texts)
         is_border = np.zeros(len(data) + 1, bool)
         is_border[text_offsets] = is_border[_word_ends(data)] = True
         borders = np.flatnonzero(is_border)
         words = cut_bytes(data, borders).dictionary_encode()
-        numbers = self._numbers_of(words.dictionary.to_numpy(zero_copy_only=False))
-        known = pa.LargeListArray.from_arrays(self._offsets, self._ids)
-        ids = known.take(numbers).take(words.indices)
+        ids = self._ids_of(words.dictionary).take(words.indices)
         offsets = ids.offsets.to_numpy()[np.searchsorted(borders, text_offsets)]
         return ids.values.to_numpy(), offsets
 
-    def _forget(self) -> None:
-        self._numbers: dict[bytes, int] = {}
-        self._word_bytes = 0
-        self._offsets = np.zeros(1, np.int64)
-        self._ids = np.zeros(0, TOKEN_ID)
-
-    def _numbers_of(self, words: np.ndarray) -> np.ndarray:
-        """Where the distinct ``words`` are among the known ones, which they join if need be."""
-        numbers = np.fromiter(map(self._numbers.get, words, repeat(-1)), np.int64, len(words))
-        missing = np.flatnonzero(numbers < 0)
-        if len(missing):
-            numbers[missing] = len(self._numbers) + np.arange(len(missing))
-            self._learn(words[missing].tolist())
-        return numbers
-
-    def _learn(self, words: list[bytes]) -> None:
-        separator = _SEPARATOR.encode()
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of the distinct ``words``, which join the known ones if need be."""
+        if self._known.nbytes > self._memory_bytes:
+            self._known = self._known.schema.empty_table()
+        # Hashing the few words at hand and passing over the known ones needs no table of those.
+        places = pc.index_in(self._known["word"], words)
+        found, places = self._known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), places)
+        new = pa.table({"word": words.take(missing), "ids": self._learn(words.take(missing))})
+        if len(new):
+            self._known = pa.concat_tables([self._known, new])
+        ids = pa.concat_arrays([*found.chunks, new["ids"].combine_chunks()])
+        return ids.take(np.argsort(np.append(places, missing)))
+
+    def _learn(self, words: pa.Array) -> pa.ListArray:
+        separator, words = _SEPARATOR.encode(), words.to_numpy(zero_copy_only=False).tolist()
         lines = (
-            separator.join(words[at : at + _WORDS_PER_CALL]) + separator
-            for at in range(0, len(words), _WORDS_PER_CALL)
+            separator.join([*words[at : at + _WORDS_PER_CALL], b""])
+            for at in range(0, len(words) + 1, _WORDS_PER_CALL)
         )
         ids = np.concatenate([self._ask(line.decode(errors="replace")) for line in lines])
         ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
-        self._offsets = np.append(self._offsets, len(self._ids) + ends - np.arange(len(words)))
-        self._ids = np.append(self._ids, np.delete(ids, ends))
-        self._numbers.update(zip(words, count(len(self._numbers))))
-        self._word_bytes += sum(map(len, words)) + _BYTES_PER_ENTRY * len(words)
+        offsets = np.append(0, ends - np.arange(len(words)))
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
 
     def _ask(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
