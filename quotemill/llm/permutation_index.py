@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,10 +24,13 @@ from quotemill.llm.sampling import distinct_sample
 from quotemill.llm.vectors import is_comparable, unit_rows, usual_dimension
 from quotemill.workspace import materialize, spread
 
-# A vector's number within its segment, and how near the pivot is: the prefix length less its place.
-_POSTING = np.dtype([("row", "<u2"), ("nearness", "u1")])
+# A vector's number within its segment, and the pivot's place in its permutation.
+_POSTING = np.dtype([("row", "<u2"), ("place", "u1")])
 _NEIGHBOURS = "query_id bigint, vec_id bigint, score double"
-_QUERIES_AT_ONCE = 256
+_VECTORS_AT_ONCE = 64
+
+# A pivot's cosine distance from the nearest earlier one is at least this share of the usual.
+_LEAST_GAP = 0.1
 
 
 @dataclass(frozen=True)
@@ -37,10 +41,10 @@ class IndexSettings:
     as long as the newly added half still improves its neighbours, up to the whole segment.
     """
 
-    pivots: int = 512
-    prefix: int = 128
-    segment_rows: int = 4096
-    first_rerank: int = 128
+    pivots: int = 4096
+    prefix: int = 96
+    segment_rows: int = 8192
+    first_rerank: int = 192
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -65,11 +69,12 @@ class PermutationIndex:
         with its own id. Queries are cleaned like indexed rows, and those left out find nothing.
         """
         settings, pivots = self.settings, self.pivots
-        queries = materialize(_one_vector_per_id(queries, pivots.shape[1]), "index-queries")
+        queries = _one_vector_per_id(queries, pivots.shape[1])
+        queries = materialize(_with_permutations(queries, pivots, settings.prefix), "index-queries")
         blocks = max(math.ceil(queries.count() / settings.segment_rows), 1)
 
         def search_segment(stored: pa.Table, asked: pa.Table) -> pa.Table:
-            return _search_segment(stored, asked, pivots, settings, neighbours)
+            return _search_segment(stored, asked, neighbours, settings.first_rerank)
 
         stored = self.vectors.unionByName(self.inverted_files, allowMissingColumns=True)
         stored = stored.withColumn("block", _each_of(blocks))
@@ -99,16 +104,16 @@ def build_index(rows: DataFrame, settings: IndexSettings = IndexSettings()) -> P
     vectors = _one_vector_per_id(rows, dimension).withColumn("segment", _one_of(segments))
     vectors = materialize(vectors, "index-vectors")
     sample = distinct_sample(vectors, "embedding", settings.pivots, settings.seed).toArrow()
-    pivots = unit_rows(sample["embedding"]) if len(sample) else np.zeros((0, dimension))
+    pivots = _thinned(unit_rows(sample["embedding"])) if len(sample) else np.zeros((0, dimension))
 
     def invert(segment: pa.Table) -> pa.Table:
         matrix = unit_rows(segment.sort_by("vec_id")["embedding"])
-        files = inverted_files(pivot_nearness(matrix, pivots, settings.prefix))
+        files = inverted_files(nearest_pivots(matrix, pivots, settings.prefix), len(pivots))
         return pa.table(
             {
                 "segment": pa.repeat(segment["segment"][0], len(pivots)),
                 "pivot": np.arange(len(pivots)),
-                "postings": [postings.tobytes() for postings in files],
+                "postings": files,
             }
         )
 
@@ -117,32 +122,43 @@ def build_index(rows: DataFrame, settings: IndexSettings = IndexSettings()) -> P
     return PermutationIndex(settings, pivots, segments, vectors, materialize(files, "index-files"))
 
 
-def pivot_nearness(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
-    """By pivot and vector: ``prefix`` for the nearest pivot, one less for the next, down to 0."""
-    order = np.argsort(-(vectors @ pivots.T), axis=1)[:, :prefix]
-    nearness = np.zeros((len(pivots), len(vectors)), np.uint8)
-    nearness[order, np.arange(len(vectors))[:, None]] = prefix - np.arange(order.shape[1])
-    return nearness
+def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
+    """Each vector's permutation: the numbers of its ``prefix`` nearest pivots, nearest first."""
+    prefix, permutations = min(prefix, len(pivots)), []
+    for at in range(0, len(vectors), _VECTORS_AT_ONCE):
+        distances = -vectors[at : at + _VECTORS_AT_ONCE] @ pivots.T
+        nearest = np.argpartition(distances, prefix - 1)[:, :prefix]
+        order = np.argsort(np.take_along_axis(distances, nearest, axis=1))
+        permutations.append(np.take_along_axis(nearest, order, axis=1))
+    return np.concatenate(permutations)
 
 
-def inverted_files(nearness: np.ndarray) -> list[np.ndarray]:
-    """For each pivot, a posting of every vector that has it in its prefix."""
-    postings = np.empty(np.count_nonzero(nearness), _POSTING)
-    postings["row"], postings["nearness"] = np.nonzero(nearness)[1], nearness[nearness > 0]
-    return np.split(postings, np.cumsum(np.count_nonzero(nearness, axis=1))[:-1])
+def inverted_files(permutations: np.ndarray, pivots: int) -> list[bytes]:
+    """For each pivot, the postings of all vectors that have it in their permutation."""
+    postings = np.empty(permutations.size, _POSTING)
+    by_pivot = np.argsort(permutations, axis=None, kind="stable")
+    postings["row"], postings["place"] = np.divmod(by_pivot, permutations.shape[1])
+    ends = np.cumsum(np.bincount(permutations.ravel(), minlength=pivots))
+    return [own.tobytes() for own in np.split(postings, ends[:-1])]
 
 
-def footrule(files: list[np.ndarray], rows: int, queries: np.ndarray) -> np.ndarray:
-    """By query and row, the sum over all pivots of the difference between their two places.
+def footrule(files: list[bytes], rows: int, permutation: np.ndarray) -> np.ndarray:
+    """For each row, the sum over all pivots of how far its place is from that in ``permutation``.
 
-    Pivots beyond a prefix share the place after it. As ``|a - b| = a + b - 2 min(a, b)``, only the
-    pivots in both prefixes take anything off the greatest distance.
+    Pivots beyond a prefix share the place after it. So a row starts at the greatest distance, and
+    only the files of the query's own pivots can bring it nearer.
     """
-    shared = np.zeros((rows, queries.shape[1]), np.uint16)
-    for pivot in np.flatnonzero(queries.any(axis=1)):
-        postings = files[pivot]
-        shared[postings["row"]] += np.minimum.outer(postings["nearness"], queries[pivot])
-    return (2 * (queries.sum(axis=0, dtype=np.uint16) - shared)).T
+    prefix, read = len(permutation), [files[pivot] for pivot in permutation.tolist()]
+    postings = np.frombuffer(b"".join(read), _POSTING)
+    own_place = np.repeat(np.arange(prefix), [len(file) // _POSTING.itemsize for file in read])
+    saved = 2 * (prefix - np.maximum(own_place, postings["place"]))
+    return (prefix * (prefix + 1) - np.bincount(postings["row"], saved, rows)).astype(np.uint16)
+
+
+def _thinned(sample: np.ndarray) -> np.ndarray:
+    """The sample without near copies, a crowd of which would fill whole permutations."""
+    gaps = np.array([1 - (sample[:at] @ own).max(initial=-1) for at, own in enumerate(sample)])
+    return sample[gaps >= _LEAST_GAP * np.median(gaps)]
 
 
 def _one_vector_per_id(rows: DataFrame, dimension: int) -> DataFrame:
@@ -159,28 +175,33 @@ def _each_of(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))
 
 
+def _with_permutations(vectors: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
+    @F.arrow_udf("array<int>")
+    def permutation(embeddings: pa.Array) -> pa.Array:
+        nearest = nearest_pivots(unit_rows(embeddings), pivots, prefix)
+        return pa.array(list(nearest.astype(np.int32)))
+
+    return vectors.withColumn("permutation", permutation("embedding"))
+
+
 def _search_segment(
-    stored: pa.Table, asked: pa.Table, pivots: np.ndarray, settings: IndexSettings, neighbours: int
+    stored: pa.Table, asked: pa.Table, neighbours: int, first_rerank: int
 ) -> pa.Table:
     rows = stored.filter(stored["vec_id"].is_valid()).sort_by("vec_id")
     found = {"query_id": [], "vec_id": [], "score": []}
-    if len(rows):
+    if len(rows) and len(asked):
         ids, vectors = rows["vec_id"].to_numpy(), unit_rows(rows["embedding"])
-        posted = stored.filter(stored["pivot"].is_valid()).sort_by("pivot")["postings"]
-        files = [np.frombuffer(postings, _POSTING) for postings in posted.to_pylist()]
-        for at in range(0, len(asked), _QUERIES_AT_ONCE):
-            some = asked.slice(at, _QUERIES_AT_ONCE)
-            queries = unit_rows(some["embedding"])
-            distances = footrule(files, len(ids), pivot_nearness(queries, pivots, settings.prefix))
-            for query_id, query, own in zip(
-                some["vec_id"].to_pylist(), queries, distances, strict=True
-            ):
-                order = np.argsort(own, kind="stable")
-                order = order[ids[order] != query_id]
-                best, scores = _rerank(vectors, query, order, neighbours, settings.first_rerank)
-                found["query_id"] += [query_id] * len(best)
-                found["vec_id"] += ids[best].tolist()
-                found["score"] += scores.tolist()
+        files = stored.filter(stored["pivot"].is_valid()).sort_by("pivot")["postings"].to_pylist()
+        permutations = pc.list_flatten(asked["permutation"]).to_numpy().reshape(len(asked), -1)
+        for query_id, query, permutation in zip(
+            asked["vec_id"].to_pylist(), unit_rows(asked["embedding"]), permutations, strict=True
+        ):
+            order = np.argsort(footrule(files, len(ids), permutation), kind="stable")
+            order = order[ids[order] != query_id]
+            best, scores = _rerank(vectors, query, order, neighbours, first_rerank)
+            found["query_id"] += [query_id] * len(best)
+            found["vec_id"] += ids[best].tolist()
+            found["score"] += scores.tolist()
     types = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
     return pa.table(found, pa.schema(types))
 

@@ -9,7 +9,7 @@ from quotemill.llm.permutation_index import (
     build_index,
     footrule,
     inverted_files,
-    pivot_nearness,
+    nearest_pivots,
 )
 from quotemill.llm.queries import nearest_neighbours
 from tests.llm.corpora import embeddings, read, tuples
@@ -34,15 +34,17 @@ def test_inverted_files_give_the_footrule_of_the_truncated_permutations():
     draw = np.random.default_rng(0)
     vectors, pivots = draw.normal(size=(40, 6)), draw.normal(size=(20, 6))
     places = np.minimum(np.argsort(np.argsort(-vectors @ pivots.T)), 7)
-    nearness = pivot_nearness(vectors, pivots, 7)
-    expected = np.abs(places[:5, None] - places).sum(axis=2)
-    assert np.array_equal(footrule(inverted_files(nearness), 40, nearness[:, :5]), expected)
+    permutations = nearest_pivots(vectors, pivots, 7)
+    files = inverted_files(permutations, 20)
+    expected = np.abs(places[:, None] - places).sum(axis=2)
+    assert np.array_equal([footrule(files, 40, own) for own in permutations], expected)
 
 
-def test_recall_on_structureless_vectors_in_several_segments(spark):
+def test_recall_on_structureless_vectors_of_which_a_third_are_near_copies(spark):
     vectors = np.random.default_rng(1).normal(size=(9000, 64))
+    vectors[::3] += 10
     rows = embeddings(spark, vectors)
-    index = build_index(rows)
+    index = build_index(rows, IndexSettings(segment_rows=4096))
     assert (index.segments, index.vectors.count()) == (3, 9000)
     assert recall(index.search(rows.where("vec_id % 50 = 0")), vectors) >= 0.95
 
