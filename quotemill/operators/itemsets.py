@@ -3,6 +3,8 @@
 The search is Apriori with distributed counts: every task counts all candidates in its own
 baskets, and only the counts are shuffled. Unlike FP-growth, which gathers the baskets of one item
 in one task, this is indifferent to an item that sits in a third of all baskets.
+
+Candidates too many to send to every task stay in a table, and meet the baskets block by block.
 """
 
 from __future__ import annotations
@@ -10,19 +12,19 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from functools import reduce
 from itertools import combinations, groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.kernels.bitmaps import count_candidates
 from quotemill.settings import MIN_SUPPORT
-from quotemill.workspace import materialize, small_frame
+from quotemill.workspace import Scratch, materialize, releasing_shuffles, small_frame, spread
 
-# The most candidates that are held, and sent to tasks, at once. Beyond it FP-growth takes over.
+# The most candidates that are held, or counted by one task, at once.
 MAX_CANDIDATES = 200_000
 
 # While a pass has fewer candidates than this, it also counts their possible supersets.
@@ -31,7 +33,10 @@ _CANDIDATES_WORTH_A_PASS = 2_000
 # Every subset of a frequent set is frequent, so one with more items makes over a trillion rows.
 _LISTABLE_ITEMS = 40
 
-_ITEMSET_SCHEMA = "items array<string>, freq bigint, baskets bigint"
+_BASKETS_AT_ONCE = 10_000
+
+_COUNT_SCHEMA = "items array<string>, freq bigint"
+_ITEMSET_SCHEMA = f"{_COUNT_SCHEMA}, baskets bigint"
 
 ItemSet = tuple[str, ...]
 
@@ -67,16 +72,20 @@ def frequent_itemsets(
     found = _apriori(baskets, min_freq, max_candidates)
     if found is None:
         _require_listable(baskets, min_freq)
-        return _fp_growth(baskets, min_freq, total)
+        return _apriori_in_tables(baskets, total, min_freq, max_candidates)
     rows = [(items, freq, total) for items, freq in sorted(found.items())]
     return small_frame(baskets.sparkSession, rows, _ITEMSET_SCHEMA)
 
 
+def _item_counts(baskets: DataFrame) -> DataFrame:
+    items = baskets.select(F.explode("items").alias("item"))
+    return items.groupBy("item").agg(F.count("*").alias("freq"))
+
+
 def _apriori(baskets: DataFrame, min_freq: int, budget: int) -> dict[ItemSet, int] | None:
     """The frequent sets with their counts, or ``None`` if the candidates exceed the budget."""
     is_frequent = f"freq >= {min_freq}"
-    items = baskets.select(F.explode("items").alias("item"))
-    singles = items.groupBy("item").agg(F.count("*").alias("freq")).where(is_frequent)
+    singles = _item_counts(baskets).where(is_frequent)
     frequent = {(item,): freq for item, freq in singles.take(budget + 1)}
     level = sorted(frequent)
     while candidates := _next_pass(level, budget):
@@ -129,7 +138,7 @@ def count_sets(baskets: DataFrame, candidates: Sequence[ItemSet]) -> DataFrame:
         lists = pa.array(items, pa.list_(pa.string()))
         yield pa.record_batch({"items": lists, "freq": totals[seen]})
 
-    counts = baskets.select("items").mapInArrow(count_partition, "items array<string>, freq bigint")
+    counts = baskets.select("items").mapInArrow(count_partition, _COUNT_SCHEMA)
     return counts.groupBy("items").agg(F.sum("freq").alias("freq"))
 
 
@@ -153,13 +162,69 @@ def _require_listable(baskets: DataFrame, min_freq: int) -> None:
         )
 
 
-def _fp_growth(baskets: DataFrame, min_freq: int, total: int) -> DataFrame:
-    # Half a basket of slack, so that MLlib's float threshold lands on exactly ``min_freq``.
-    model = FPGrowth(minSupport=(min_freq - 0.5) / total).fit(baskets)
-    found = model.freqItemsets.selectExpr(
-        "sort_array(items) AS items", "freq", f"{total}L AS baskets"
+def _apriori_in_tables(baskets: DataFrame, total: int, min_freq: int, block: int) -> DataFrame:
+    """The same search with every level in a table, counted in blocks of about ``block`` rows."""
+    spark, is_frequent = baskets.sparkSession, f"freq >= {min_freq}"
+    singles = _item_counts(baskets).selectExpr("array(item) AS items", "freq")
+    with Scratch(spark, "itemsets") as scratch, releasing_shuffles(spark):
+        levels = [scratch.table(singles.where(is_frequent))]
+        while sets := (candidates := scratch.table(_superset_table(levels[-1]))).count():
+            blocks = math.ceil(sets / block), math.ceil(total / block)
+            counts = _count_in_blocks(candidates, baskets, *blocks)
+            levels.append(scratch.table(counts.where(is_frequent)))
+        found = reduce(DataFrame.union, levels).selectExpr("*", f"{total}L AS baskets")
+        return materialize(found, "itemsets")
+
+
+def _superset_table(level: DataFrame) -> DataFrame:
+    """``_supersets`` of a table. A stem has one set per frequent item at most."""
+    ends = level.selectExpr("slice(items, 1, size(items) - 1) AS stem", "element_at(items, -1)")
+    subsets = "explode(transform(items, item -> array_remove(items, item))) AS subset"
+    return (
+        spread(ends.toDF("stem", "one"), "stem")
+        .join(ends.toDF("stem", "other"), "stem")
+        .where("one < other")
+        .selectExpr("concat(stem, array(one, other)) AS items")
+        .selectExpr("items", subsets)
+        .join(level.selectExpr("items AS subset"), "subset", "left_semi")
+        .groupBy("items")
+        .count()
+        .where("count = size(items)")
+        .select("items")
+    )
+
+
+def _count_in_blocks(
+    candidates: DataFrame, baskets: DataFrame, set_blocks: int, basket_blocks: int
+) -> DataFrame:
+    """``count_sets`` for a table of equally large candidates.
+
+    A basket's block depends on its position alone, so no item and no repeated basket crowds one.
+    """
+
+    def count_block(sets: pa.Table, held: pa.Table) -> pa.Table:
+        totals = np.zeros(len(sets), np.int64)
+        if len(sets):
+            items = sets["items"].combine_chunks().flatten().dictionary_encode()
+            positions = items.indices.to_numpy().reshape(len(sets), -1)
+            for batch in held.to_batches(_BASKETS_AT_ONCE):
+                totals += count_candidates(batch["items"], items.dictionary, positions)
+        return pa.table({"items": sets["items"], "freq": totals}).filter(totals > 0)
+
+    sets = candidates.selectExpr(
+        "items",
+        f"pmod(xxhash64(items), {set_blocks}) AS set_block",
+        f"explode(sequence(0L, {basket_blocks - 1}L)) AS basket_block",
     )
-    return materialize(found, "itemsets")
+    held = baskets.selectExpr("items", "monotonically_increasing_id() AS position").selectExpr(
+        "items",
+        f"explode(sequence(0L, {set_blocks - 1}L)) AS set_block",
+        f"pmod(xxhash64(position), {basket_blocks}) AS basket_block",
+    )
+    blocks = ("set_block", "basket_block")
+    sets, held = (spread(side, *blocks).groupBy(*blocks) for side in (sets, held))
+    counts = sets.cogroup(held).applyInArrow(count_block, _COUNT_SCHEMA)
+    return counts.groupBy("items").agg(F.sum("freq").alias("freq"))
 
 
 def sample_size(error: float, risk: float) -> int:

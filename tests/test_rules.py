@@ -105,7 +105,7 @@ def test_confidences_are_compared_and_printed_as_exact_fractions(spark):
     ]
 
 
-@pytest.mark.parametrize("max_candidates", [10**5, 30], ids=["Apriori", "FP-growth"])
+@pytest.mark.parametrize("max_candidates", [10**5, 30], ids=["sent to tasks", "kept in tables"])
 def test_item_sets_agree_with_counting_every_subset(spark, max_candidates):
     rng = random.Random(0)
     baskets = [sorted(rng.sample("abcdefghijkl", rng.randrange(10))) for _ in range(200)]
@@ -119,6 +119,15 @@ def test_item_sets_agree_with_counting_every_subset(spark, max_candidates):
     }
 
 
+def test_blocks_count_a_flood_of_one_basket_and_an_item_that_all_hold(spark):
+    held = "if(id % 3 = 0, array('all', 'x', 'y'), array('all', 'tag' || id % 200)) AS items"
+    found = frequent_itemsets(spark.range(60_000).selectExpr(held), Fraction(1, 300), 15_000)
+    flood = [subset for size in (1, 2, 3) for subset in combinations(["all", "x", "y"], size)]
+    rest = [(*stem, f"tag{number}") for number in range(200) for stem in ((), ("all",))]
+    expected = dict.fromkeys(flood, 20_000) | dict.fromkeys(rest, 200) | {("all",): 60_000}
+    assert {tuple(row["items"]): row.freq for row in found.collect()} == expected
+
+
 def test_an_answer_too_large_to_list_is_refused_at_once(spark):
     everything = [f"tag{number}" for number in range(300)]
     baskets = small_frame(spark, [(everything,)] * 6 + [(["tag0"],)] * 94, "items array<string>")
