@@ -6,13 +6,15 @@ reads the files of its own nearest pivots, ranks the vectors by Spearman's footr
 orders, and reranks the best by their true cosine.
 
 Like a text index, this one is split into segments of rows, each with inverted files of its own. A
-popular pivot or a flood of copies therefore makes no task larger than any other.
+popular pivot or a flood of copies therefore makes no task larger than any other, and new rows are
+added as new segments.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +24,14 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.sampling import distinct_sample
 from quotemill.llm.vectors import is_comparable, unit_rows, usual_dimension
+from quotemill.sources.folders import Folder
 from quotemill.workspace import materialize, spread
 
 # A vector's number within its segment, and the pivot's place in its permutation.
 _POSTING = np.dtype([("row", "<u2"), ("place", "u1")])
 _NEIGHBOURS = "query_id bigint, vec_id bigint, score double"
 _VECTORS_AT_ONCE = 64
+_MANIFEST = "manifest.json"
 
 # A pivot's cosine distance from the nearest earlier one is at least this share of the usual.
 _LEAST_GAP = 0.1
@@ -91,6 +95,55 @@ class PermutationIndex:
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= neighbours)
 
+    def extended(self, rows: DataFrame) -> PermutationIndex:
+        """The index with ``rows`` (vec_id, embedding) in further segments, under the same pivots.
+
+        Rows are cleaned as in ``build_index``, and an id that is indexed already keeps its vector.
+        An empty index has no pivots, and is fitted on ``rows``.
+        """
+        if not len(self.pivots):
+            return build_index(rows, self.settings)
+        new = _one_vector_per_id(rows, self.pivots.shape[1]).join(self.vectors, "vec_id", "anti")
+        new = materialize(new, "index-vectors")
+        added = math.ceil(new.count() / self.settings.segment_rows)
+        if not added:
+            return self
+        new = new.withColumn("segment", self.segments + _one_of(added))
+        files = _inverted(new, self.pivots, self.settings.prefix)
+        return replace(
+            self,
+            segments=self.segments + added,
+            vectors=self.vectors.unionByName(new),
+            inverted_files=self.inverted_files.unionByName(files),
+        )
+
+    def save(self, folder: str) -> None:
+        """Store the index in the new ``folder``, for ``load_index``. Its manifest comes last."""
+        self.vectors.write.parquet(f"{folder}/vectors")
+        self.inverted_files.write.parquet(f"{folder}/inverted_files")
+        manifest = {
+            "settings": asdict(self.settings),
+            "segments": self.segments,
+            "shape": self.pivots.shape,
+            "pivots": self.pivots.ravel().tolist(),
+        }
+        Folder(self.vectors.sparkSession, folder).publish(_MANIFEST, json.dumps(manifest))
+
+
+def load_index(spark: SparkSession, folder: str) -> PermutationIndex:
+    """The index that was saved in ``folder``. One whose saving was interrupted is refused."""
+    stored = Folder(spark, folder)
+    if not stored.has(_MANIFEST):
+        raise FileNotFoundError(f"{folder} holds no complete index.")
+    manifest = json.loads(stored.text(_MANIFEST))
+    return PermutationIndex(
+        IndexSettings(**manifest["settings"]),
+        np.reshape(manifest["pivots"], manifest["shape"]),
+        manifest["segments"],
+        spark.read.parquet(f"{folder}/vectors"),
+        spark.read.parquet(f"{folder}/inverted_files"),
+    )
+
 
 def build_index(rows: DataFrame, settings: IndexSettings = IndexSettings()) -> PermutationIndex:
     """Index every row of ``rows`` (vec_id, embedding), in the shared folder.
@@ -105,10 +158,16 @@ def build_index(rows: DataFrame, settings: IndexSettings = IndexSettings()) -> P
     vectors = materialize(vectors, "index-vectors")
     sample = distinct_sample(vectors, "embedding", settings.pivots, settings.seed).toArrow()
     pivots = _thinned(unit_rows(sample["embedding"])) if len(sample) else np.zeros((0, dimension))
+    files = _inverted(vectors, pivots, settings.prefix)
+    return PermutationIndex(settings, pivots, segments, vectors, files)
+
+
+def _inverted(vectors: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
+    """The stored inverted files of each segment of ``vectors``."""
 
     def invert(segment: pa.Table) -> pa.Table:
         matrix = unit_rows(segment.sort_by("vec_id")["embedding"])
-        files = inverted_files(nearest_pivots(matrix, pivots, settings.prefix), len(pivots))
+        files = inverted_files(nearest_pivots(matrix, pivots, prefix), len(pivots))
         return pa.table(
             {
                 "segment": pa.repeat(segment["segment"][0], len(pivots)),
@@ -119,7 +178,7 @@ def build_index(rows: DataFrame, settings: IndexSettings = IndexSettings()) -> P
 
     by_segment = spread(vectors, "segment").groupBy("segment")
     files = by_segment.applyInArrow(invert, "segment bigint, pivot bigint, postings binary")
-    return PermutationIndex(settings, pivots, segments, vectors, materialize(files, "index-files"))
+    return materialize(files, "index-files")
 
 
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:

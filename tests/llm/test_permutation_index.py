@@ -9,6 +9,7 @@ from quotemill.llm.permutation_index import (
     build_index,
     footrule,
     inverted_files,
+    load_index,
     nearest_pivots,
 )
 from quotemill.llm.queries import nearest_neighbours
@@ -68,6 +69,30 @@ def test_unusable_vectors_take_no_part_and_repeats_count_once(spark, odd_corpus_
     assert tuples(found, *found.columns) == [(0, 1, 1, 1.0), (0, 2, 2, 0.0)]
 
 
+def test_a_saved_index_answers_alike_and_takes_new_rows(spark, tmp_path):
+    vectors = np.random.default_rng(2).normal(size=(3000, 32))
+    rows = embeddings(spark, vectors)
+    queries, columns = rows.where("vec_id % 50 = 0"), ("query_id", "rank", "vec_id", "score")
+    built = build_index(rows.where("vec_id < 1500"), IndexSettings(segment_rows=1024))
+    built.save(f"{tmp_path}/index")
+    loaded = load_index(spark, f"{tmp_path}/index")
+    assert tuples(loaded.search(queries), *columns) == tuples(built.search(queries), *columns)
+
+    grown = loaded.extended(rows.where("vec_id >= 1000"))
+    assert (grown.segments, grown.vectors.count()) == (4, 3000)
+    assert recall(grown.search(queries), vectors) >= 0.95
+    assert grown.extended(rows) is grown
+
+
+def test_an_empty_index_can_be_saved_and_filled_later(spark, tmp_path):
+    rows = embeddings(spark, np.eye(2))
+    with pytest.raises(FileNotFoundError, match="no complete index"):
+        load_index(spark, f"{tmp_path}/index")
+    build_index(rows.limit(0)).save(f"{tmp_path}/index")
+    found = load_index(spark, f"{tmp_path}/index").extended(rows).search(rows)
+    assert tuples(found, "query_id", "vec_id") == [(0, 1), (1, 0)]
+
+
 def test_a_prefix_that_postings_cannot_hold_is_refused():
     with pytest.raises(ValueError, match="prefix"):
         IndexSettings(prefix=256)
