@@ -13,12 +13,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm.batches import text_bytes, text_slices
 from quotemill.llm.sampling import distinct_sample
 from quotemill.llm.suffix_automaton import Stretches, SuffixAutomaton
+from quotemill.workspace import small_frame
 
 UNDETERMINED = "und"
 
@@ -26,6 +27,7 @@ UNDETERMINED = "und"
 MAX_SAMPLE_CHARACTERS = 16 << 20
 
 _PREDICTION = "struct<lang_pred: string, score: double, bits_per_byte: double>"
+_SAMPLES = "lang string, sample binary"
 _BYTES_AT_ONCE = 8 << 20
 
 # Digits, punctuation and other ASCII characters say little about a language, and read as a space.
@@ -52,6 +54,11 @@ class LanguageModel:
 
         return F.arrow_udf(predict, _PREDICTION)(text)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the languages' samples as Parquet in the new ``folder``, for ``load_languages``."""
+        samples = [(language, automaton.text) for language, automaton in self.automata.items()]
+        small_frame(spark, samples, _SAMPLES).coalesce(1).write.parquet(folder)
+
     def _predict(self, texts: pa.Array) -> pa.Array:
         data, offsets = _normalised(texts)
         stretches = Stretches(data, offsets)
@@ -101,6 +108,12 @@ def fit_languages(
     )
 
 
+def load_languages(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that was saved in ``folder``, to label corpora that have no labels themselves."""
+    samples = sorted(spark.read.parquet(folder).select("lang", "sample").collect())
+    return LanguageModel({language: SuffixAutomaton(bytes(text)) for language, text in samples})
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the three fields of ``LanguageModel.predict``, from the column ``text`` alone.
 

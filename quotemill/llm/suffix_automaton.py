@@ -31,7 +31,7 @@ class SuffixAutomaton:
     """Follows exactly the substrings of a text, with under two states and three edges per byte."""
 
     def __init__(self, text: bytes):
-        self.size = len(text)
+        self.text, self.size = text, len(text)
         self._alphabet = np.unique(np.frombuffer(text, np.uint8))
         edges = _edges(text)
         self._states = len(edges)

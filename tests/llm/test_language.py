@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quotemill.llm.batches import text_bytes
-from quotemill.llm.language import fit_languages, identify_languages
+from quotemill.llm.language import fit_languages, identify_languages, load_languages
 from quotemill.llm.queries import document_languages
 from quotemill.llm.suffix_automaton import STRETCH_BYTES, Stretches, SuffixAutomaton
 from tests.llm.corpora import documents, prose, read, tuples
@@ -61,6 +61,18 @@ def test_odd_rows_are_all_labelled(spark, odd_corpus_dir):
     ]
 
 
+@pytest.mark.parametrize("labelled", ["true", "false"], ids=["two languages", "none"])
+def test_a_saved_model_predicts_like_the_fitted_one(spark, odd_corpus_dir, tmp_path, labelled):
+    docs = read(spark, odd_corpus_dir)
+    fitted = fit_languages(docs.where(labelled))
+    fitted.save(spark, f"{tmp_path}/model")
+    before, after = (
+        tuples(identify_languages(docs, model), "doc_id", "lang_pred", "score", "bits_per_byte")
+        for model in (fitted, load_languages(spark, f"{tmp_path}/model"))
+    )
+    assert after == before
+
+
 def test_a_sample_beyond_the_bound_is_refused(spark):
     docs = documents(spark, ["one", "two"], lang=["a", "b"])
     with pytest.raises(ValueError, match="fewer or shorter"):
