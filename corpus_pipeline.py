@@ -7,6 +7,8 @@ are treated as the stage's operator describes, and no documents give an empty re
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,10 @@ from quotemill.llm.packing import pack_documents
 from quotemill.llm.queries import PACKING_VOCABULARY, SOURCE_WEIGHTS
 from quotemill.llm.sanitising import sanitise
 from quotemill.llm.text_dedup import drop_near_duplicates
+from quotemill.llm.texts import word_count
 from quotemill.llm.tokens import vocabulary_path
+from quotemill.sources.folders import Folder
+from quotemill.sources.store import StoredTable
 from quotemill.sources.tables import table_path
 from quotemill.workspace import Scratch, materialize, releasing_shuffles
 
@@ -26,6 +31,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MAX_BITS_PER_BYTE = 6.0
 MIN_LANGUAGE_SCORE = 0.9
 
+_INPUT_DIGEST = "input_digest"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and those that fit no labelled language or several alike.
@@ -82,3 +89,45 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = scratch.table(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir), name)
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Like ``run``, but each stage's result stays in ``output_dir`` under the stage's name.
+
+    Started again, it goes on after the last finished stage. A folder that was begun on other
+    documents is refused, which takes one more scan of them.
+    """
+    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    folder, digest = Folder(spark, output_dir), _digest(docs)
+    if not folder.has(_INPUT_DIGEST):
+        folder.publish(_INPUT_DIGEST, digest)
+    elif folder.text(_INPUT_DIGEST) != digest:
+        raise ValueError(f"{output_dir} was begun on other documents; name a new folder.")
+    with releasing_shuffles(spark):
+        for name, stage in STAGES:
+            table = StoredTable(spark, f"{output_dir}/{name}")
+            docs = table.read() if table.exists() else table.replace(stage(spark, docs, sf_dir))
+    return docs
+
+
+def stage_report(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """What a resumable run left of each source: step, stage, source, documents and words.
+
+    Step 0 is the input. Packing returns no documents and has no rows, nor has an unfinished stage.
+    """
+    results = {"input": spark.read.parquet(table_path(sf_dir, "documents"))}
+    for name, _ in STAGES[:-1]:
+        if (table := StoredTable(spark, f"{output_dir}/{name}")).exists():
+            results[name] = table.read()
+    words = word_count(F.col("text")).alias("words")
+    sizes = (
+        docs.select(F.lit(step).alias("step"), F.lit(name).alias("stage"), "source", words)
+        for step, (name, docs) in enumerate(results.items())
+    )
+    by_source = reduce(DataFrame.union, sizes).groupBy("step", "stage", "source")
+    return by_source.agg(F.count("*").alias("documents"), F.sum("words").alias("words"))
+
+
+def _digest(docs: DataFrame) -> str:
+    """A number that changes with any of the documents, but not with their order."""
+    return str(docs.select(F.sum(F.xxhash64(*DOCUMENT_COLUMNS).cast("decimal(28, 0)"))).first()[0])

@@ -11,7 +11,7 @@ import corpus_pipeline
 from quotemill.llm.identifiers import identifier_spans
 from quotemill.llm.queries import PACKING_VOCABULARY
 from quotemill.workspace import materialize
-from tests.llm.corpora import ODD_DOCUMENTS, edited, ids_of, read, unpacked
+from tests.llm.corpora import ODD_DOCUMENTS, edited, ids_of, read, tuples, unpacked, words_of
 
 NOISE, DIGITS, NEAR_COPY = 9001, 9002, 9003
 
@@ -68,14 +68,43 @@ def test_every_copy_in_the_mix_is_packed(results):
     assert Counter(t for row in results["packing"].collect() for t in unpacked(row.ids)) == expected
 
 
-def test_odd_documents_from_end_to_end(spark, odd_corpus_dir):
-    pieces = corpus_pipeline.run(spark, odd_corpus_dir).collect()
+@pytest.fixture(scope="module")
+def odd_pieces(spark, odd_corpus_dir):
+    return corpus_pipeline.run(spark, odd_corpus_dir)
+
+
+def test_odd_documents_from_end_to_end(odd_pieces):
+    pieces = odd_pieces.collect()
     assert {piece.doc_id for piece in pieces} == {None, 1, 6, 7}
     masked = ODD_DOCUMENTS[8][1].replace("kim@example.org", "[EMAIL]")
     packed = [unpacked(piece.ids) for piece in pieces if piece.doc_id == 7]
     assert packed == [ids_of(masked, PACKING_VOCABULARY)] * 2
 
 
+def test_a_stopped_run_goes_on_where_it_was(
+    spark, odd_corpus_dir, empty_corpus_dir, odd_pieces, tmp_path, monkeypatch
+):
+    def broken(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+    stages, folder = corpus_pipeline.STAGES, f"{tmp_path}/corpus"
+    failing = [(name, broken) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + failing[2:])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_resumably(spark, odd_corpus_dir, folder)
+    report = corpus_pipeline.stage_report(spark, odd_corpus_dir, folder)
+    totals = report.groupBy("step", "stage").sum("documents", "words").orderBy("step").collect()
+    assert [row[1:3] for row in totals] == [("input", 11), ("language", 7), ("near_duplicates", 5)]
+    assert totals[0][3] == sum(len(words_of(row[1])) for row in ODD_DOCUMENTS)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + stages[2:])
+    resumed = corpus_pipeline.run_resumably(spark, odd_corpus_dir, folder)
+    columns = ("doc_id", "piece", "start", "ids")
+    assert tuples(resumed, *columns) == tuples(odd_pieces, *columns)
+    with pytest.raises(ValueError, match="other documents"):
+        corpus_pipeline.run_resumably(spark, empty_corpus_dir, folder)
+
+
 def test_no_documents_give_no_pieces(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).collect() == []
 
