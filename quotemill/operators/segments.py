@@ -65,6 +65,15 @@ class Segmented:
         """Each row once, partitioned for windows over ``within``."""
         return self._gathered(self.located)
 
+    @cached_property
+    def split_rows(self) -> DataFrame:
+        """The ``rows`` of the series that were split, from the same scan and shuffle."""
+        if not self.has_cuts:
+            return self.rows.limit(0)
+        # A plain filter would move below the shuffle, which Spark could then not reuse.
+        marked = self.rows.groupBy(*self.rows.columns).agg(F.bool_or(IS_SPLIT).alias("_wanted"))
+        return marked.where("_wanted").drop("_wanted")
+
     def with_lookback(self, count: int) -> DataFrame:
         """``rows``, plus for each segment copies of at least ``count`` rows just before it.
 

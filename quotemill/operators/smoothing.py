@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.series import DAILY, Series
-from quotemill.operators.segments import IS_SPLIT, Segmented
+from quotemill.operators.segments import Segmented
 from quotemill.settings import FAST_SPAN, SIGNAL_SPAN, SLOW_SPAN
 
 MACD_SPANS = (FAST_SPAN, SLOW_SPAN, SIGNAL_SPAN)
@@ -193,7 +193,7 @@ def with_long_exponential_averages(
         segmented.rows.withColumn("_nth", F.row_number().over(within.ordered)), price, within, spans
     )
     offsets = with_start_offsets(
-        segment_averages(segmented.rows.where(IS_SPLIT), price, within, spans),
+        segment_averages(segmented.split_rows, price, within, spans),
         segmented.across,
         spans,
     )

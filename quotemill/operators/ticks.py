@@ -19,7 +19,7 @@ from quotemill.operators.indicators import (
     with_rsi,
     with_volatility,
 )
-from quotemill.operators.segments import BORROWED, IS_SPLIT, SEGMENT, Segmented, split_series
+from quotemill.operators.segments import BORROWED, SEGMENT, Segmented, split_series
 from quotemill.operators.smoothing import (
     MACD_SPANS,
     corrected_averages,
@@ -91,11 +91,9 @@ def forward_fill(ticks: DataFrame) -> DataFrame:
                 THEN struct(_start + _last._row AS _row, _last.tick_id, _last.price) END"""
     )
     inherited = (
-        segmented.summarise(
-            segmented.rows.where(IS_SPLIT).withColumn("_row", row_number),
-            F.count("*").alias("_rows"),
-            F.max(quote).alias("_last"),
-        )
+        segmented.split_rows.withColumn("_row", row_number)
+        .groupBy(*within.keys)
+        .agg(F.count("*").alias("_rows"), F.max(quote).alias("_last"))
         .withColumn("_start", F.coalesce(F.sum("_rows").over(across.earlier), F.lit(0)))
         .withColumn("_inherited", F.last(last_quote, ignorenulls=True).over(across.earlier))
     )

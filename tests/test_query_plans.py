@@ -60,3 +60,13 @@ def test_no_window_takes_the_ticks_of_a_whole_symbol(spark, tiny_dir, plan_of, n
     assert over_ticks
     assert all("_segment" in window for window in over_ticks)
     assert not re.search("Python|NestedLoop|Cartesian|SinglePartition", plan)
+
+
+@pytest.mark.parametrize("name", ["tick_macd_signal", "tick_forward_fill"])
+def test_segments_and_their_summaries_share_one_shuffle(spark, tiny_dir, plan_of, name):
+    rows = all_jobs()[name](with_segment_rows(spark, 100), tiny_dir)
+    rows.collect()
+    executed = plan_of(rows).partition("== Initial Plan ==")[0]
+    shuffles = re.findall(r"- (\w*Exchange) .*REPARTITION_BY_NUM", executed)
+    assert shuffles.count("Exchange") == 1
+    assert "ReusedExchange" in shuffles
