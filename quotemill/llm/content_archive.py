@@ -78,7 +78,7 @@ def archive_records(records: DataFrame, folder: str) -> ContentArchive:
     """
     records = records.where(F.col("record").isNotNull())
     header, payload = split_record(F.col("record"))
-    others = records.drop("record").columns
+    others = [f"`{name.replace('`', '``')}`" for name in records.drop("record").columns]
     headers = records.select(
         header.alias("header"),
         _address(payload).alias("payload_sha256"),

@@ -68,12 +68,11 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     table stays empty, and a length outside 1 to ``capacity`` is refused.
     """
     spark = pieces.sparkSession
-    whole = F.struct(*pieces.drop("sequence_id", "offset").columns)
     with Scratch(spark, "packing") as scratch:
         rows = scratch.table(
-            pieces.select(
+            pieces.drop("sequence_id", "offset").select(
                 *("length", "doc_id", "piece"),
-                whole.alias("row"),
+                F.struct("*").alias("row"),
                 F.monotonically_increasing_id().alias("copy"),
             )
         )
