@@ -83,8 +83,8 @@ class Segmented:
         return self._gathered(own.unionByName(self._borrowed(count)) if self.has_cuts else own)
 
     def summarise(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        """One row per segment, for the series that were split."""
-        return rows.where(IS_SPLIT).groupBy(*self.within.keys).agg(*aggregates)
+        """One row per segment of ``rows``, which derive from ``split_rows``."""
+        return rows.groupBy(*self.within.keys).agg(*aggregates)
 
     def attach(self, rows: DataFrame, summaries: DataFrame, *columns: str) -> DataFrame:
         """Add columns of ``summaries`` to their segments' rows; null in series not split."""

@@ -78,7 +78,8 @@ def describe_segments(segmented: Segmented, value: str) -> DataFrame:
     are interpolated between the values at two ranks, so they are exact.
     """
     keys, within, across = segmented.series.keys, segmented.within, segmented.across
-    sizes = segmented.summarise(segmented.rows, F.count(value).alias("_size")).withColumns(
+    size = F.count(value).alias("_size")
+    sizes = segmented.summarise(segmented.split_rows, size).withColumns(
         {
             "_smaller": F.sum("_size").over(across.earlier),
             "_total": F.sum("_size").over(across.whole),

@@ -91,9 +91,11 @@ def forward_fill(ticks: DataFrame) -> DataFrame:
                 THEN struct(_start + _last._row AS _row, _last.tick_id, _last.price) END"""
     )
     inherited = (
-        segmented.split_rows.withColumn("_row", row_number)
-        .groupBy(*within.keys)
-        .agg(F.count("*").alias("_rows"), F.max(quote).alias("_last"))
+        segmented.summarise(
+            segmented.split_rows.withColumn("_row", row_number),
+            F.count("*").alias("_rows"),
+            F.max(quote).alias("_last"),
+        )
         .withColumn("_start", F.coalesce(F.sum("_rows").over(across.earlier), F.lit(0)))
         .withColumn("_inherited", F.last(last_quote, ignorenulls=True).over(across.earlier))
     )

@@ -92,7 +92,9 @@ def minute_bar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_tick_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the count, mean, deviation, extremes and exact quartiles of its finite prices."""
     delivered = read_ticks(spark, data_dir)
-    prices = delivered.select("symbol", "tick_id", finite_or_null("price").alias("price"))
+    # Spark would infer this filter for the segment sizes alone, and then scan the ticks twice.
+    named = delivered.where("symbol IS NOT NULL")
+    prices = named.select("symbol", "tick_id", finite_or_null("price").alias("price"))
     by_price = Series(("symbol",), ("price", "tick_id"))
     return describe_segments(split_series(prices, by_price, at_most=delivered.count()), "price")
 

@@ -62,7 +62,7 @@ def test_no_window_takes_the_ticks_of_a_whole_symbol(spark, tiny_dir, plan_of, n
     assert not re.search("Python|NestedLoop|Cartesian|SinglePartition", plan)
 
 
-@pytest.mark.parametrize("name", ["tick_macd_signal", "tick_forward_fill"])
+@pytest.mark.parametrize("name", ["tick_macd_signal", "tick_forward_fill", "describe_tick_prices"])
 def test_segments_and_their_summaries_share_one_shuffle(spark, tiny_dir, plan_of, name):
     rows = all_jobs()[name](with_segment_rows(spark, 100), tiny_dir)
     rows.collect()
