@@ -1,13 +1,13 @@
 """Information-theoretic sanitisation: removing identifiers and the terms that give them away.
 
-Masking an address is of little use if the name or street that always stands beside it remains.
+Masking an address is of little use if the name or street that always comes with it remains.
 Following Sánchez and Batet ("C-sanitized", 2016), a term ``t`` discloses a protected entity ``c``
 when their pointwise mutual information comes close to the entity's information content:
 
     PMI(c; t) = log2(p(c, t) / (p(c) p(t)))  >=  max_disclosure * -log2 p(c)
 
 The probabilities are shares of all documents. A disclosing term gives way to its generalisation if
-that discloses none of the entities around it, and is removed otherwise.
+that discloses none of the entities in its document, and is removed otherwise.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.identifiers import identifier_spans, may_hold_identifier
 from quotemill.llm.spans import between, in_text_order, let, located, replaced
-from quotemill.workspace import Scratch, materialize
+from quotemill.workspace import Scratch, materialize, releasing_shuffles
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 REMOVED = "[REDACTED]"
@@ -41,15 +41,15 @@ def leading_characters(term: Column) -> Column:
 class DisclosurePolicy:
     """When a term counts as disclosing, and what may stand in for it.
 
-    A term co-occurs with an entity if it is among the ``window`` terms on either side, up to the
-    next identifier. It has to do so in ``min_contexts`` different surroundings: otherwise every
-    rare word that happens to stand there, and every copy of that text, would look like evidence.
+    A term co-occurs with an entity if one document holds both, however far apart. It has to do so
+    in ``min_contexts`` contexts: otherwise every rare word that happens to stand there, and every
+    copy of that text, would look like evidence. A document gives as many contexts as it repeats
+    both, and documents with the same terms around their identifiers count as one.
     ``generalise`` maps a lower-case term to a broader one, or to null.
     """
 
     max_disclosure: float = 0.9
     min_contexts: int = 2
-    window: int = 16
     generalise: Callable[[Column], Column] = leading_characters
 
 
@@ -57,8 +57,8 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     """Add ``spans`` (kind, start, end, replacement) and the ``sanitised`` form of ``text``.
 
     The protected entities are the identifiers found anywhere in ``docs``. Their spans come first,
-    by kind and start; every occurrence of a term that discloses one in that document follows, as
-    kind ``term``. Documents without an identifier are left as they are.
+    by kind and start; every occurrence outside them of a term that discloses one in that document
+    follows, as kind ``term``. Documents without an identifier are left as they are.
 
     Every row is returned, repeated or not, and counts as a document. Null and empty texts have no
     spans and stay null or empty. Other columns pass through, unless they are named like the two
@@ -72,18 +72,16 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
         identifier_spans(text).alias("identifiers"),
     )
     suspects = materialize(suspects, "identifiers")
-    with Scratch(docs.sparkSession, "disclosure") as scratch:
-        contexts = scratch.table(_contexts(suspects, policy))
-        disclosing = scratch.table(_disclosing_terms(own, contexts, policy, scratch))
-        changes = materialize(_changes(contexts, disclosing, policy), "term-changes")
+    others = own.where(~may_hold_identifier(text))
+    with Scratch(docs.sparkSession, "disclosure") as scratch, releasing_shuffles(docs.sparkSession):
+        disclosing = _disclosing_terms(_worded(suspects), others, own.count(), policy, scratch)
+        changes = materialize(_changes(scratch.table(disclosing), policy), "term-changes")
 
     found = suspects.join(changes, "doc", "left").select(
         "row", _all_spans(F.col("row.text"), F.col("identifiers"), F.col("changes")).alias("spans")
     )
     rewritten = found.withColumn("sanitised", replaced(F.col("row.text"), F.col("spans")))
-    untouched = own.where(~may_hold_identifier(text)).withColumns(
-        {"spans": F.array().cast(_SPANS), "sanitised": text}
-    )
+    untouched = others.withColumns({"spans": F.array().cast(_SPANS), "sanitised": text})
     return untouched.unionByName(rewritten.select("row.*", *_ADDED))
 
 
@@ -98,84 +96,117 @@ def _with_generalisations(terms: Column, policy: DisclosurePolicy) -> Column:
     )
 
 
-def _contexts(suspects: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """One row per mention: doc, entity, and the ``terms`` around it."""
-
-    def mentions(ordered: Column, gaps: Column) -> Column:
-        def mention(span: Column, at: Column) -> Column:
-            before = F.slice(F.reverse(F.get(gaps, at)), 1, policy.window)
-            after = F.slice(F.get(gaps, at + 1), 1, policy.window)
-            return F.struct(span["entity"].alias("entity"), F.concat(before, after).alias("terms"))
-
-        return F.transform(ordered, mention)
+def _worded(suspects: DataFrame) -> DataFrame:
+    """Per doc: its ``entities``, all its ``terms``, and a hash of the ``wording`` around them."""
+    gaps = between(F.col("row.text"), in_text_order(F.col("identifiers")))
+    values = F.transform("entities", lambda entity: F.substring_index(entity, ":", -1))
+    return suspects.select(
+        "doc",
+        F.col("identifiers.entity").alias("entities"),
+        _terms(F.array_join(gaps, " ")).alias("around"),
+    ).select(
+        "doc",
+        "entities",
+        F.concat("around", _terms(F.array_join(values, " "))).alias("terms"),
+        F.xxhash64("around").alias("wording"),
+    )
 
-    def around(ordered: Column) -> Column:
-        gaps = between(F.col("row.text"), ordered)
-        terms = F.transform(gaps, lambda gap: _terms(F.coalesce(gap, F.lit(""))))
-        return let(terms, lambda bound: mentions(ordered, bound))
 
-    return suspects.select("doc", F.inline(let(in_text_order(F.col("identifiers")), around)))
+def _recurring(rows: DataFrame, keys: list[str], name: str, policy: DisclosurePolicy) -> DataFrame:
+    """The ``keys`` that have enough ``contexts``, with their count of documents as ``name``."""
+    return (
+        rows.groupBy(*keys, "wording")
+        .agg(F.count("*").alias("copies"), F.max("contexts").alias("contexts"))
+        .groupBy(*keys)
+        .agg(F.sum("copies").alias(name), F.sum("contexts").alias("contexts"))
+        .where(F.col("contexts") >= policy.min_contexts)
+        .drop("contexts")
+    )
 
 
 def _disclosing_terms(
-    docs: DataFrame, contexts: DataFrame, policy: DisclosurePolicy, scratch: Scratch
+    worded: DataFrame, others: DataFrame, total: int, policy: DisclosurePolicy, scratch: Scratch
 ) -> DataFrame:
-    """The pairs of ``entity`` and ``term``, or generalised term, above the threshold."""
-    together = (
-        contexts.withColumn("context", F.xxhash64("terms"))
-        .withColumn("term", F.explode(_with_generalisations(F.col("terms"), policy)))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("doc").alias("both"), F.count_distinct("context").alias("contexts"))
-        .where(F.col("contexts") >= policy.min_contexts)
-    )
+    """Each ``doc`` with every ``term``, or generalised term, that discloses one of its entities."""
+    information = F.log2(total / F.col("with_entity"))
+
+    def discloses(both: str) -> Column:
+        mutual = information + F.log2(F.col(both) / F.col("with_term"))
+        return mutual + _ROUNDING >= policy.max_disclosure * information
+
     # Stored counts make plain joins, in which Spark splits a frequent term or entity.
-    of_entity = scratch.table(
-        contexts.groupBy("entity").agg(F.count_distinct("doc").alias("with_entity"))
-    )
     of_term = scratch.table(
-        docs.select(F.explode(_with_generalisations(_terms(F.col("text")), policy)).alias("term"))
+        others.select(_terms(F.col("text")).alias("terms"))
+        .union(worded.select("terms"))
+        .select(F.explode(_with_generalisations(F.col("terms"), policy)).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
     )
-    information = F.log2(docs.count() / F.col("with_entity"))
-    mutual = information + F.log2(F.col("both") / F.col("with_term"))
-    return (
-        together.join(of_term, "term")
-        .join(of_entity, "entity")
-        .where((information > 0) & (mutual + _ROUNDING >= policy.max_disclosure * information))
-        .select("entity", "term")
+    holders = scratch.table(worded.where(F.size("entities") > 0))
+    mentions = scratch.table(
+        holders.select("doc", "wording", F.explode("entities").alias("entity"))
+        .groupBy("doc", "wording", "entity")
+        .agg(F.count("*").alias("contexts"))
+    )
+    of_entity = scratch.table(_recurring(mentions, ["entity"], "with_entity", policy))
+    mentions = scratch.table(mentions.join(of_entity.where(information > 0), "entity"))
+
+    # A term cannot share more documents with an entity than that has. If it is too frequent even
+    # then for a document's most common entity, it is so for the others, and need not be paired.
+    may_disclose = discloses("with_entity")
+    most_common = mentions.groupBy("doc").agg(F.max("with_entity").alias("with_entity"))
+    broader = F.transform("terms", lambda term: policy.generalise(term))
+    terms = scratch.table(
+        holders.join(most_common, "doc")
+        .select("doc", "with_entity", F.explode(F.concat("terms", broader)).alias("term"))
+        .groupBy("doc", "with_entity", "term")
+        .agg(F.count("*").alias("occurrences"))
     )
+    terms = scratch.table(terms.join(of_term, "term").where(may_disclose).drop("with_entity"))
+    pairs = (
+        mentions.join(terms, "doc")
+        .where(may_disclose)
+        .withColumn("contexts", F.least("contexts", "occurrences"))
+    )
+    together = _recurring(pairs, ["entity", "term", "with_entity", "with_term"], "both", policy)
+    disclosing = scratch.table(together.where(discloses("both")).select("entity", "term"))
+    return pairs.join(disclosing, ["entity", "term"], "semi").select("doc", "term").distinct()
 
 
-def _changes(contexts: DataFrame, disclosing: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _changes(disclosing: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """Per document with a disclosing term: a map from those terms to their replacements."""
-    too_telling = disclosing.select("entity", F.col("term").alias("broader"), F.lit(1).alias("hit"))
-    is_safe = F.col("broader").isNotNull() & (F.count("hit") == 0)
+    too_telling = disclosing.select("doc", F.col("term").alias("broader"), F.lit(1).alias("hit"))
+    is_safe = F.col("broader").isNotNull() & F.col("hit").isNull()
     return (
-        contexts.select("doc", "entity", F.explode(F.array_distinct("terms")).alias("term"))
-        .join(disclosing, ["entity", "term"], "semi")
-        .withColumn("broader", policy.generalise(F.col("term")))
-        .join(too_telling, ["entity", "broader"], "left")
-        .groupBy("doc", "term", "broader")
-        .agg(F.when(is_safe, F.col("broader")).otherwise(REMOVED).alias("replacement"))
+        disclosing.withColumn("broader", policy.generalise(F.col("term")))
+        .join(too_telling, ["doc", "broader"], "left")
+        .withColumn("replacement", F.when(is_safe, F.col("broader")).otherwise(REMOVED))
         .groupBy("doc")
         .agg(F.map_from_entries(F.collect_list(F.struct("term", "replacement"))).alias("changes"))
     )
 
 
 def _all_spans(text: Column, identifiers: Column, changes: Column) -> Column:
-    def span(kind: Column, place: Column, replacement: Column) -> Column:
-        return F.struct(kind, place["start"], place["end"], replacement)
-
     def masked(found: Column) -> Column:
-        return span(found["kind"], found, F.format_string("[%s]", F.upper(found["kind"])))
+        mask = F.format_string("[%s]", F.upper(found["kind"]))
+        return F.struct(found["kind"], found["start"], found["end"], mask)
+
+    def changed(term: Column, offset: Column) -> Column:
+        replacement = F.try_element_at(changes, F.lower(term["value"]))
+        return F.struct(F.lit("term"), term["start"] + offset, term["end"] + offset, replacement)
 
-    def changed(term: Column) -> Column:
-        return span(F.lit("term"), term, F.try_element_at(changes, F.lower(term["value"])))
+    def in_gap(gap: Column, end: Column) -> Column:
+        terms = located(F.coalesce(gap, F.lit("")), TERM)
+        return let(
+            end - F.length(gap), lambda offset: F.transform(terms, lambda t: changed(t, offset))
+        )
+
+    def around(ordered: Column) -> Column:
+        ends = F.array_append(ordered["start"], F.length(text))
+        return F.flatten(F.zip_with(between(text, ordered), ends, in_gap)).cast(_SPANS)
 
-    terms = located(F.when(changes.isNotNull(), text).otherwise(""), TERM)
-    of_terms = F.transform(terms, changed).cast(_SPANS)
+    of_terms = F.when(changes.isNotNull(), let(in_text_order(identifiers), around))
     return F.concat(
         F.transform(identifiers, masked).cast(_SPANS),
-        F.filter(of_terms, lambda term: term["replacement"].isNotNull()),
+        F.filter(of_terms.otherwise(F.array()), lambda term: term["replacement"].isNotNull()),
     )

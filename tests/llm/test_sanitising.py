@@ -89,6 +89,47 @@ def test_documents_without_the_entity_weaken_a_term_and_are_left_alone(spark):
     assert sanitised(spark, texts, max_disclosure=0.81)[1].sanitised == "zyx b [IP]"
 
 
+def test_a_name_far_from_its_address_is_found(spark):
+    body = prose(0, 100)
+    letters = [f"Zyx {body} a kim@example.org", f"kim@example.org b 10.0.0.1 {body} Zyx"]
+    rows = sanitised(spark, [*letters, *[body] * 60])
+    assert [row.sanitised for row in rows] == [
+        f"[REDACTED] {body} a [EMAIL]",
+        f"[EMAIL] b [IP] {body} [REDACTED]",
+        *[body] * 60,
+    ]
+
+
+def test_near_and_far_mentions_are_counted_and_changed_alike(spark):
+    body = prose(0, 100)
+    near = [f"{body} {mark} Zyx kim@example.org" for mark in "abcd"]
+    far = [f"Zyx {body} {mark} kim@example.org" for mark in "efghij"]
+    rows = sanitised(spark, [*near, *far, *[body] * 60])
+    assert [row.sanitised for row in rows[:10]] == [
+        text.replace("Zyx", "[REDACTED]").replace("kim@example.org", "[EMAIL]")
+        for text in near + far
+    ]
+
+
+def test_a_name_inside_its_address_counts_but_a_word_seen_once_does_not(spark):
+    texts = ["Kim a kim@example.org", "b kim@example.org", "10.0.0.1 seldom 10.0.0.1"]
+    rows = sanitised(spark, [*texts, *["c"] * 60])
+    assert [row.sanitised for row in rows[:3]] == [
+        "[REDACTED] a [EMAIL]",
+        "b [EMAIL]",
+        "[IP] seldom [IP]",
+    ]
+    assert [tuple(span)[:3] for span in rows[0].spans] == [("email", 6, 21), ("term", 0, 3)]
+
+
+def test_a_generalisation_may_disclose_no_entity_of_the_document(spark):
+    # "zyx" discloses only the address, and "zy*" only the host.
+    hosts = [f"zy{letter} 10.0.0.1" for letter in "abcdefghijkl"]
+    texts = ["zyx kim@example.org a 10.0.0.1", "zyx kim@example.org b", *hosts, *["c"] * 200]
+    rows = sanitised(spark, texts)
+    assert [row.sanitised for row in rows[:2]] == ["[REDACTED] [EMAIL] a [IP]", "zy* [EMAIL] b"]
+
+
 def test_long_runs_and_thousands_of_identifiers(spark):
     texts = ["1" * 200_000, "a" * 200_000 + "@", "1 " * 100_000, "é b@c.d " * 5000]
     rows = sanitised(spark, texts)
