@@ -142,6 +142,14 @@ def count_sets(baskets: DataFrame, candidates: Sequence[ItemSet]) -> DataFrame:
     return counts.groupBy("items").agg(F.sum("freq").alias("freq"))
 
 
+def count_set_table(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``count_sets`` for any number of equally large candidates, the ``items`` of a table."""
+    if not (sets := candidates.count()) or not (total := baskets.count()):
+        return small_frame(baskets.sparkSession, [], _COUNT_SCHEMA)
+    blocks = math.ceil(sets / MAX_CANDIDATES), math.ceil(total / MAX_CANDIDATES)
+    return _count_in_blocks(candidates, baskets, *blocks)
+
+
 def _require_listable(baskets: DataFrame, min_freq: int) -> None:
     """Fail at once, rather than by exhausting the cluster, if the largest baskets are too alike."""
     at_least_as_large = F.sum("count").over(Window.orderBy(F.desc("size")))

@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations, islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.rule_measures import is_strong, measures, share_at_least
-from quotemill.operators.itemsets import MAX_CANDIDATES, ItemSet, count_sets, tag_baskets
+from quotemill.operators.itemsets import count_set_table, tag_baskets
 from quotemill.settings import MIN_SUPPORT
 from quotemill.sources.tables import stream_table
 from quotemill.streaming.maintainer import Maintainer
-from quotemill.workspace import new_folder
+from quotemill.workspace import new_folder, spread
 
 __all__ = ["stream_tag_pair_rules"]
 
-# Their two million pairs are counted in ten passes over a batch.
-MAX_TRACKED_TAGS = 2_000
-
 
 class TagPairRules(Maintainer):
     """Keeps the table ``rules``.
@@ -52,12 +47,12 @@ class TagPairRules(Maintainer):
         before = self.tags.read_before(batch_id)
         tags = self.tags.replace(_counted_tags(before, arrived), batch_id)
 
-        tracked, known = _tracked(tags), set(_tracked(before))
-        counts = [self.pairs.read_before(batch_id).where(_both_in(tracked))]
-        counts += _count_pairs(arrived, combinations(tracked, 2))
+        candidates = _tracked_pairs(tags, before)
+        counts = [_still_tracked(self.pairs.read_before(batch_id), tags)]
+        counts.append(count_set_table(arrived, candidates))
         if self.baskets.exists(before=batch_id):
-            unknown = (pair for pair in combinations(tracked, 2) if not known.issuperset(pair))
-            counts += _count_pairs(self.baskets.read_before(batch_id), unknown)
+            unknown = candidates.where("is_new")
+            counts.append(count_set_table(self.baskets.read_before(batch_id), unknown))
         totals = reduce(DataFrame.union, counts).groupBy("items").agg(F.sum("freq").alias("freq"))
         pairs = self.pairs.replace(totals, batch_id)
         self.rules.synchronize(_strong_rules(pairs, tags), batch_id)
@@ -96,21 +91,27 @@ def _counted_tags(before: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
-def _tracked(tags: DataFrame) -> list[str]:
+def _tracked(tags: DataFrame) -> DataFrame:
     # Each is in a fortieth of all baskets, so there are at most forty per tag of a mean basket.
-    tracked = tags.where("tracked AND tag != ''").select("tag").take(MAX_TRACKED_TAGS + 1)
-    if len(tracked) > MAX_TRACKED_TAGS:
-        raise ValueError(f"More than {MAX_TRACKED_TAGS} tags are frequent: too many to pair")
-    return sorted(row.tag for row in tracked)
+    return tags.where("tracked AND tag != ''").select("tag")
 
 
-def _both_in(tags: list[str]) -> Column:
-    return F.size(F.array_except("items", F.lit(tags).cast("array<string>"))) == 0
+def _tracked_pairs(tags: DataFrame, before: DataFrame) -> DataFrame:
+    """All pairs of tracked tags as sorted ``items``. One ``is_new`` unless tracked ``before``."""
+    known = _tracked(before).withColumn("known", F.lit(True))
+    tracked = _tracked(tags).join(known, "tag", "left").selectExpr("tag", "known IS NULL")
+    return (
+        spread(tracked.toDF("one", "one_is_new"), "one")
+        .crossJoin(tracked.toDF("other", "other_is_new"))
+        .where("one < other")
+        .selectExpr("array(one, other) AS items", "one_is_new OR other_is_new AS is_new")
+    )
 
 
-def _count_pairs(baskets: DataFrame, pairs: Iterator[ItemSet]) -> Iterator[DataFrame]:
-    while candidates := list(islice(pairs, MAX_CANDIDATES)):
-        yield count_sets(baskets, candidates)
+def _still_tracked(pairs: DataFrame, tags: DataFrame) -> DataFrame:
+    tracked = _tracked(tags)
+    with_first = pairs.join(tracked, F.expr("items[0] = tag"), "left_semi")
+    return with_first.join(tracked, F.expr("items[1] = tag"), "left_semi")
 
 
 def _strong_rules(pairs: DataFrame, tags: DataFrame) -> DataFrame:

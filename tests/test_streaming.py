@@ -204,6 +204,19 @@ def test_pairs_count_from_before_they_were_frequent_and_rules_can_go(spark, tmp_
     assert rules_after(*[["x", "y"]] * 50) == {"xy": 59, "yx": 59}
 
 
+def test_thousands_of_tags_may_be_frequent_in_a_small_first_batch(spark, tmp_path):
+    feed = Feed(tmp_path)
+    wide = [[f"{basket}-{tag}" for tag in range(101)] for basket in range(20)]
+    baskets = [*wide, *[["0-0", "0-1"]] * 80]
+    rows = [{"basket_id": at, "tag_list": basket} for at, basket in enumerate(baskets)]
+    run = partial(tags.stream_tag_pair_rules, spark, feed.data_dir, feed.output_dir)
+
+    feed.deliver("day_tags", awkward.table("day_tags", rows[:20]))
+    assert run().count() == 20 * 101 * 100
+    feed.deliver("day_tags", awkward.table("day_tags", rows[20:]))
+    assert sorted(rule[:3] for rule in run().collect()) == [("0-0", "0-1", 81), ("0-1", "0-0", 81)]
+
+
 def test_streamed_scores_equal_scoring_the_whole_table(spark, awkward_dir, tmp_path, stops):
     feed = Feed(tmp_path)
     fitted = fit_pooled_forest(training_table(spark, awkward_dir), ROUTINE_DIRECTION)
