@@ -123,14 +123,40 @@ def refine_centres(
     return [outcomes[number] for number in range(len(starts))]
 
 
+def _assignments(
+    points: DataFrame, columns: Sequence[str], centre_sets: list[np.ndarray]
+) -> DataFrame:
+    """Every point once per ``start``, with its ``cluster_id`` and ``squared_distance`` there."""
+    # Coordinates and distances are plain columns, so no array is built for each point and start.
+    # Those of the centres that a start lacks are null.
+    clusters = range(max(map(len, centre_sets)))
+    fields = [f"_centre_{cluster}_{i}" for cluster in clusters for i in range(len(columns))]
+    starts = [
+        {"start": start} | dict(zip(fields, centres.ravel().tolist(), strict=False))
+        for start, centres in enumerate(centre_sets)
+    ]
+    schema = ", ".join(["start int", *(f"{field} double" for field in fields)])
+    each_start = f"inline(from_json('{json.dumps(starts)}', 'array<struct<{schema}>>'))"
+
+    def squared_distance(cluster: int) -> str:
+        gaps = [f"({name} - _centre_{cluster}_{i})" for i, name in enumerate(columns)]
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    distances = {f"_distance_{cluster}": F.expr(squared_distance(cluster)) for cluster in clusters}
+    cases = " ".join(f"WHEN {name} THEN {cluster}" for cluster, name in enumerate(distances))
+    return (
+        points.selectExpr(*columns, each_start)
+        .withColumns(distances)
+        .withColumn("squared_distance", F.least(*distances, F.lit(None)))
+        .withColumn("cluster_id", F.expr(f"CASE squared_distance {cases} END"))
+    )
+
+
 def _lloyd_step(
     points: DataFrame, columns: Sequence[str], centre_sets: list[np.ndarray], iteration: int
 ) -> list[Clusters]:
-    paired = points.selectExpr(
-        *columns, f"posexplode({_array_literal(centre_sets)}) AS (start, _centres)"
-    )
     totals = (
-        with_nearest_of(paired, columns, "_centres", max(map(len, centre_sets)))
+        _assignments(points, columns, centre_sets)
         .groupBy("start", "cluster_id")
         .agg(F.count("*"), F.sum("squared_distance"), *map(F.avg, columns))
         .collect()

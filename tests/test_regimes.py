@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from quotemill.operators.clustering import (
+    _assignments,
     best_of_starts,
     cluster_all_rows,
     refine_centres,
@@ -184,3 +185,15 @@ def test_a_shift_moves_the_labels_within_one_step_but_not_those_of_late_days(spa
     assert frame(labelled, "trade_date").regime.tolist() == ["Medium", *["Low Risk"] * 6]
     late, _, _ = follow_days(volatile_days(spark, {-90: 5.5, 6: 5.5}), centres, steps, step_days=7)
     assert late.select("regime", "centres_as_of").collect() == [("Medium", None)] * 2
+
+
+def test_starts_of_any_size_share_a_pass_without_an_array_per_point(spark, capsys):
+    rows = spark.range(5).selectExpr("double(id) AS x")
+    starts = [np.array([[9.0]]), np.array([[3.0], [1.0]]), np.array([[0.0], [0.0], [4.0]])]
+    assigned = _assignments(rows, ["x"], starts)
+    found = frame(assigned, "start", "x")
+    squares = [(np.arange(5) - centres) ** 2 for centres in starts]
+    assert found.cluster_id.tolist() == np.hstack([s.argmin(axis=0) for s in squares]).tolist()
+    assert found.squared_distance.tolist() == np.hstack([s.min(axis=0) for s in squares]).tolist()
+    assigned.explain()
+    assert "array" not in capsys.readouterr().out
