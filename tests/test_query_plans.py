@@ -7,8 +7,11 @@ import re
 import pytest
 
 from quotemill.jobs import all_jobs
+from quotemill.operators.series_forests import fit_series_forests
+from quotemill.plans import forecasting
+from quotemill.plans.features import study_input
 from quotemill.plans.prices import load_prices
-from quotemill.settings import Scope
+from quotemill.settings import LEVEL, Scope
 from tests.compare import with_segment_rows
 
 # One shuffle collapses repeats and one gathers each series; a third pools a few rows per series.
@@ -70,3 +73,9 @@ def test_segments_and_their_summaries_share_one_shuffle(spark, tiny_dir, plan_of
     shuffles = re.findall(r"- (\w*Exchange) .*REPARTITION_BY_NUM", executed)
     assert shuffles.count("Exchange") == 1
     assert "ReusedExchange" in shuffles
+
+
+def test_stored_features_reach_their_forests_in_one_shuffle(spark, tiny_dir, plan_of):
+    features, _ = study_input(spark, tiny_dir, None)
+    plan = plan_of(fit_series_forests(forecasting._split(features), LEVEL))
+    assert plan.count("Exchange") == 1
