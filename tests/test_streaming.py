@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -230,6 +231,30 @@ def test_streamed_scores_equal_scoring_the_whole_table(spark, awkward_dir, tmp_p
     assert_same_rows(streamed, at_once, tolerance=0)
 
 
+def test_only_days_before_the_start_are_prepared_for_the_fit(spark, tmp_path, monkeypatch):
+    feed, closes, learned = Feed(tmp_path), awkward.wander(random.Random(0), 700), []
+    # Scoring starts with the 246th close, which GAP lacks. PAUSED has no bars around that day.
+    gapped = [*closes[:245], None, *closes[246:]]
+    series = {"WHOLE": closes, "GAP": gapped, "PAUSED": closes, "OLD": closes[:230], "NEW": closes}
+    symbol, day = pc.field("symbol"), pc.field("trade_date")
+    is_paused = (symbol == "PAUSED") & (day > date(2022, 12, 20)) & (day < date(2024, 2, 1))
+    is_unlisted = (symbol == "NEW") & (day < bars.SCORING_START)
+    delivered = awkward.bars_of(series, date(2022, 5, 1)).filter(~is_paused & ~is_unlisted)
+    feed.deliver("daily_bars", delivered)
+
+    def fit(rows, forest):
+        learned.append(rows)
+        return fit_pooled_forest(rows, forest)
+
+    monkeypatch.setattr(bars, "fit_pooled_forest", fit)
+    bars.stream_direction_scoring(spark, feed.data_dir, feed.output_dir)
+    [history] = learned
+    expected = training_table(spark, feed.data_dir).where("year(trade_date) < 2023")
+    assert set(frame(expected).symbol) == {"WHOLE", "GAP", "PAUSED", "OLD"}
+    assert_same_rows(history, expected, tolerance=0)
+    assert spark.read.parquet(*history.inputFiles()).count() == expected.count()
+
+
 def test_streamed_scores_beat_chance_on_later_days(spark, sample_dir):
     days = frame(bars.stream_direction_scoring(spark, sample_dir))
     later = f"FROM ({SCORING_ROWS}) WHERE year(trade_date) >= 2023 ORDER BY symbol, trade_date"
